@@ -1,0 +1,282 @@
+"""Run the jobs and queries from a shell or a scheduler.
+
+--source is a data folder with one <name>.parquet per input table, and --target is a warehouse. Where --source is
+optional and left out, the log and the master data are read from the warehouse.
+"""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+from functools import cached_property
+
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from millwright.analytics import reports
+from millwright.analytics.dataset import HISTORY_DAYS
+from millwright.assistant import answers, facts
+from millwright.functions.clock import WINDOW
+from millwright.jobs import dataset, export, features, ingest, metadata
+from millwright.ml import evaluation, fleet_model, machine_models
+from millwright.plans.catalog import named_queries
+from millwright.session import build_session
+from millwright.sources.plant import Plant
+from millwright.sources.schemas import read_input, register_views
+from millwright.sources.warehouse import Warehouse
+from millwright.streaming import downtime, readings, windows
+from millwright.streaming.source import catch_up, reading_stream
+
+STREAMS = {
+    "dedup": readings.first_per_minute,
+    "alerts": readings.raise_alerts,
+    "status": readings.latest_status,
+    "means": windows.window_means,
+    "scores": windows.failure_scores,
+    "stops": downtime.track_stops,
+}
+
+ARGUMENTS = {
+    "name": {"help": "a named query; see `list-queries`", "choices": list(named_queries()), "metavar": "name"},
+    "statement": {"help": "Spark SQL over the input tables, with :name for parameters"},
+    "question": {"help": "a question in Portuguese"},
+    "job": {"choices": list(STREAMS)},
+    "table": {"help": "a table of the warehouse"},
+    "--source": {"help": "the data folder to read"},
+    "--target": {"help": "the root folder of the warehouse"},
+    "--output": {"help": "write the result to this new Parquet folder instead of printing its first rows"},
+    "--param": {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")},
+    "--json": {"action": "store_true", "help": "the source holds a folder of JSON files per site"},
+    "--start": {"type": datetime.fromisoformat, "help": "first time to take, inclusive"},
+    "--end": {"type": datetime.fromisoformat, "help": "last time to take, inclusive"},
+    "--dry-run": {"action": "store_true", "help": "report without writing"},
+    "--mode": {"choices": ["incremental", "full"], "default": "incremental"},
+    "--days": {"type": int, "default": HISTORY_DAYS, "help": "days of history in a full build"},
+    "--window": {"default": WINDOW, "help": "window length in a full build, such as '1 hour'"},
+    "--matrix": {"action": "store_true", "help": "also store the scaled matrices"},
+    "--machine-id": {"type": int},
+    "--machine-name": {},
+    "--no-validation": {"action": "store_true", "help": "skip cross-validation"},
+    "--fleet": {"action": "store_true", "help": "use the fleet model instead of each machine's own"},
+    "--inbox": {"help": "the folder that Parquet files of readings are dropped into"},
+    "--every": {"help": "keep running with this pause, such as '5 minutes', instead of catching up once"},
+    "--max-files": {"type": int, "help": "the most files in one increment"},
+    "--since": {"type": date.fromisoformat, "help": "rewrite only the days from this one on"},
+}
+
+
+class Run:
+    """One invocation: its options, and the session and tables that they point to."""
+
+    def __init__(self, options: argparse.Namespace):
+        self.options = options
+
+    @cached_property
+    def spark(self) -> SparkSession:
+        return build_session(self.options.master)
+
+    @cached_property
+    def warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.options.target)
+
+    @cached_property
+    def plant(self) -> Plant:
+        return Plant.from_folder(self.spark, self.options.source) if self.options.source else self.warehouse.plant()
+
+    def read(self, table: str) -> DataFrame:
+        return read_input(self.spark, self.options.source, table)
+
+
+Result = DataFrame | Row | str | None
+Command = Callable[[Run], Result]
+COMMANDS: dict[Command, list[str]] = {}
+
+
+def command(usage: str = "") -> Callable[[Command], Command]:
+    """Register a command with the arguments that it takes. Those in brackets are optional."""
+
+    def register(function: Command) -> Command:
+        COMMANDS[function] = usage.split()
+        return function
+
+    return register
+
+
+@command()
+def list_queries(run: Run) -> Result:
+    """List the named queries."""
+    return "\n".join(f"{name:30}{function.__doc__}" for name, function in named_queries().items())
+
+
+@command("name --source [--output]")
+def query(run: Run) -> Result:
+    """Run a named query."""
+    return named_queries()[run.options.name](run.spark, run.options.source)
+
+
+@command("statement --source [--param] [--output]")
+def sql(run: Run) -> Result:
+    """Run a SQL statement over the input tables."""
+    register_views(run.spark, run.options.source)
+    return run.spark.sql(run.options.statement, args=dict(run.options.param))
+
+
+@command("question --source")
+def ask(run: Run) -> Result:
+    """Answer one operator question."""
+    asked = run.spark.createDataFrame([(1, run.options.question)], "question_id bigint, question string")
+    reply = answers.generated_answers(asked, facts.fact_context(asked, run.plant), answers.configured_model(run.spark))
+    return "\n".join(row.answer for row in reply.take(1))
+
+
+@command("--source [--machine-id] [--machine-name] [--output]")
+def status(run: Run) -> Result:
+    """Show the latest readings of all machines, or of one."""
+    return reports.machine_status(run.plant, run.options.machine_id, run.options.machine_name)
+
+
+@command("--source --target [--json] [--output]")
+def load_metadata(run: Run) -> Result:
+    """Validate the delivered master data and load each site's newest valid delivery."""
+    from_json = run.options.json
+    files = metadata.read_json_folders(run.spark, run.options.source) if from_json else run.read("metadata_files")
+    return metadata.load_metadata(files, run.warehouse)
+
+
+@command("--source --target")
+def import_log(run: Run) -> Result:
+    """Start the warehouse's sensor log from an existing one."""
+    run.warehouse.readings.replace(run.read("readings"))
+
+
+@command("--source --target [--output]")
+def validate_uploads(run: Run) -> Result:
+    """Sort uploaded samples into valid and quarantined rows."""
+    return ingest.sort_uploads(run.read("inbound_readings"), run.read("sensor_tags"), run.warehouse)
+
+
+@command("--source --target [--start] [--end] [--dry-run]")
+def append_readings(run: Run) -> Result:
+    """Append uploaded samples to the log, skipping minutes that are stored already."""
+    inbound, tags, options = run.read("inbound_readings"), run.read("sensor_tags"), run.options
+    return ingest.append_readings(inbound, tags, run.warehouse, options.start, options.end, not options.dry_run).report
+
+
+@command("--source --target [--output]")
+def backfill_readings(run: Run) -> Result:
+    """Fill holes in the log with uploaded samples, sensor by sensor."""
+    return ingest.backfill_readings(run.read("inbound_readings"), run.read("sensor_tags"), run.warehouse)
+
+
+@command("[--source] --target")
+def compact_readings(run: Run) -> Result:
+    """Store a copy of the log with one row per sensor and time."""
+    ingest.compact_readings(run.plant.readings, run.warehouse)
+
+
+@command("[--source] --target [--mode] [--days] [--window] [--end]")
+def build_dataset(run: Run) -> Result:
+    """Extend the training dataset, or build it from scratch."""
+    job = dataset.build_dataset if run.options.mode == "full" else dataset.refresh_dataset
+    return job(run.plant, run.warehouse, run.options.days, run.options.window, run.options.end)
+
+
+@command("[--source] --target [--output]")
+def repair_dataset(run: Run) -> Result:
+    """Rebuild the windows of the dataset that late readings fall into."""
+    return dataset.repair_dataset(run.plant, run.warehouse)
+
+
+@command("--source --target")
+def refresh(run: Run) -> Result:
+    """Append uploaded samples to the log, then bring the dataset up to date."""
+    return dataset.ingest_and_refresh(*map(run.read, ("inbound_readings", "sensor_tags", "locations")), run.warehouse)
+
+
+@command("--target")
+def export_wide(run: Run) -> Result:
+    """Export the dataset as one wide CSV table per location, and print where."""
+    export.export_wide(run.warehouse)
+    return run.warehouse.wide_export.folder()
+
+
+@command("--target [--matrix]")
+def build_features(run: Run) -> Result:
+    """Run all feature steps on the dataset."""
+    features.build_features(run.warehouse)
+    return features.build_matrix(run.warehouse) if run.options.matrix else None
+
+
+@command("--target [--machine-id] [--machine-name] [--no-validation] [--output]")
+def train(run: Run) -> Result:
+    """Train and save the classifiers of all machines, or of one."""
+    options = run.options
+    report = machine_models.train_models(
+        run.warehouse, options.machine_id, options.machine_name, validate=not options.no_validation
+    )
+    return report.withColumns(evaluation.grades())
+
+
+@command("--target [--output]")
+def train_fleet(run: Run) -> Result:
+    """Train and save one classifier for the whole fleet, and score the weeks that it has not seen."""
+    return fleet_model.train_fleet_model(run.warehouse)
+
+
+@command("--target [--fleet] [--output]")
+def score(run: Run) -> Result:
+    """Score the dataset with the saved classifiers."""
+    if run.options.fleet:
+        return fleet_model.score_with_fleet_model(run.warehouse.dataset.read(), run.warehouse)
+    return machine_models.score_dataset(run.warehouse)
+
+
+@command("job --inbox [--source] --target [--every] [--max-files]")
+def stream(run: Run) -> Result:
+    """Keep a live table current from arriving readings."""
+    arriving = run.plant.with_readings(reading_stream(run.spark, run.options.inbox, run.options.max_files))
+    writer = STREAMS[run.options.job](arriving, run.warehouse)
+    if run.options.every:
+        writer.trigger(processingTime=run.options.every).start().awaitTermination()
+    else:
+        catch_up(writer)
+
+
+@command("table --target [--output]")
+def show(run: Run) -> Result:
+    """Read the current rows of a stored table."""
+    return run.warehouse.tables()[run.options.table].read()
+
+
+@command("table --target [--since]")
+def compact(run: Run) -> Result:
+    """Fold a stored table's batches into one, and print the folders that are still in use."""
+    table = run.warehouse.tables()[run.options.table]
+    table.compact(run.options.since)
+    return "\n".join(table.folders())
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="millwright", description=__doc__)
+    parser.add_argument("--master", help="the Spark master; by default spark-submit decides")
+    parser.set_defaults(output=None)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for function, usage in COMMANDS.items():
+        summary = function.__doc__
+        subparser = commands.add_parser(function.__name__.replace("_", "-"), help=summary, description=summary)
+        subparser.set_defaults(command=function)
+        for word in usage:
+            required = {"required": True} if word.startswith("--") else {}
+            subparser.add_argument(word.strip("[]"), **ARGUMENTS[word.strip("[]")], **required)
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    result = options.command(Run(options))
+    if isinstance(result, DataFrame) and options.output:
+        result.write.parquet(options.output)
+    elif isinstance(result, DataFrame):
+        result.show(50, truncate=60)
+    elif result is not None:
+        print(result)

@@ -22,5 +22,6 @@ def translate(column: Column, mapping: Mapping, otherwise: Any = None) -> Column
 
 
 def grade(column: Column, floors: Mapping[str, float], otherwise: str) -> Column:
-    """The first grade, listed from the highest, whose floor `column` reaches."""
-    return first_match(((column >= floor, name) for name, floor in floors.items()), otherwise)
+    """The first grade, listed from the highest, whose floor `column` reaches. Null has no grade."""
+    reached = [(column >= floor, name) for name, floor in floors.items()]
+    return first_match([*reached, (column.isNotNull(), otherwise)])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millwright.analytics.dataset import LABEL_COLUMNS
 from millwright.functions.text import csv_field
 from millwright.sources.scratch import materialize
-from millwright.sources.table import CSV_OPTIONS
+from millwright.sources.table import READ_OPTIONS
 from millwright.sources.warehouse import Warehouse
 
 LEADING_COLUMNS = ("timestamp", "location_id", "location_name")
@@ -51,7 +51,7 @@ def read_wide_export(warehouse: Warehouse) -> DataFrame:
     width = warehouse.wide_export.notes()["most_columns"]
     fields = [f"field_{number}" for number in range(1, width + 1)]
     schema = ", ".join([*(f"{name} string" for name in fields), "location_id bigint"])
-    options = CSV_OPTIONS | {"header": False, "maxColumns": width + 1, "lineSep": "\n"}
+    options = READ_OPTIONS["csv"] | {"header": False, "maxColumns": width + 1, "lineSep": "\n"}
     cells = (
         warehouse.spark.read.load(warehouse.wide_export.folder(), "csv", schema, **options)
         .select("location_id", "field_1", F.posexplode(F.array(*fields)).alias("index", "text"))

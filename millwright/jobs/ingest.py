@@ -14,7 +14,7 @@ from millwright.functions.text import is_blank
 from millwright.operators.joins import lookup
 from millwright.sources.plant import in_period
 from millwright.sources.scratch import materialize
-from millwright.sources.table import DAY
+from millwright.sources.table import on_days_of
 from millwright.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -93,8 +93,7 @@ def append_readings(
     the result shows what would be added.
     """
     samples = materialize(valid_samples(validate(inbound, tags)).filter(in_period(start, end)))
-    days = [day for (day,) in samples.select(F.to_date("time")).distinct().collect()]
-    stored = warehouse.readings.read_by_day().filter(F.col(DAY).isin(days))
+    stored = warehouse.readings.read_by_day().filter(on_days_of(samples, "time"))
     stored_minutes = stored.select(minute_of("time").alias("minute")).distinct()
     rows = samples.withColumn("minute", minute_of("time")).join(stored_minutes, "minute", "left_anti")
     if write:

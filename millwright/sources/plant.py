@@ -73,7 +73,8 @@ class Plant:
         """Only the readings from `start` to `end`, both inclusive. A log stored by day opens only those days."""
         readings = self.readings.filter(in_period(start, end))
         if DAY in readings.columns:
-            readings = readings.filter(F.col(DAY).between((start or datetime.min).date(), (end or datetime.max).date()))
+            first_day, last_day = (start or datetime.min).date(), (end or datetime.max).date()
+            readings = readings.filter(F.col(DAY).between(str(first_day), str(last_day)))
         return self.with_readings(readings)
 
     def before(self, moment: datetime | None) -> Plant:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millwright.sources.files import SharedPath
+
 SCHEMAS = {
     # The sensor log: one row per sample. It has no key; rows arrive late and more than once.
     "readings": "time timestamp_ntz, tag string, value double, info string, loaded_at timestamp_ntz",
@@ -29,3 +31,10 @@ SCHEMAS = {
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table stored as `<data_dir>/<name>.parquet`, which may be one file or a folder of them."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Make the input tables that the folder has available to `spark.sql` under their names."""
+    for name in SCHEMAS:
+        if SharedPath(spark, f"{data_dir}/{name}.parquet").exists():
+            read_input(spark, data_dir, name).createOrReplaceTempView(name)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,15 +16,12 @@ from millwright.sources.versions import BATCH, Batch, Manifest, Versioned
 
 DAY = "stored_day"
 
-# Standard CSV quoting, with padding, line breaks and microseconds preserved.
-CSV_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "multiLine": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+# Standard CSV quoting. Padding and line breaks survive, and an empty text stays apart from a null.
+WRITE_OPTIONS = {
+    "parquet": {},
+    "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
 }
+READ_OPTIONS = {"parquet": {}, "csv": {"header": True, "escape": '"', "multiLine": True, "nullValue": "\0"}}
 
 
 @dataclass(frozen=True)
@@ -43,7 +40,7 @@ class Table(Versioned):
 
     def read(self, since: date | None = None) -> DataFrame:
         """The current rows; with `since`, only the files of that day and later are opened."""
-        return self._current(lambda rows: rows.filter(F.col(DAY) >= since) if since else rows).drop(DAY)
+        return self._current(lambda rows: rows.filter(F.col(DAY) >= str(since)) if since else rows).drop(DAY)
 
     def read_by_day(self) -> DataFrame:
         """The current rows with the partition column, for callers that add their own filters on it."""
@@ -58,10 +55,9 @@ class Table(Versioned):
         if newest is None:
             return self.read().limit(0)
         wanted = materialize(keys.filter(F.col(self.time_column) <= clock_time(newest)).distinct())
-        days = [day for (day,) in wanted.select(F.to_date(self.time_column)).distinct().collect()]
-        return self._current(
-            lambda rows: rows.filter(F.col(DAY).isin(days)).join(wanted, wanted.columns, "left_semi")
-        ).drop(DAY)
+        is_wanted_day = on_days_of(wanted, self.time_column)
+        rows = self._current(lambda rows: rows.filter(is_wanted_day).join(wanted, wanted.columns, "left_semi"))
+        return rows.drop(DAY)
 
     def newest(self) -> datetime | None:
         """The greatest value of the time column, read from the last day's files alone."""
@@ -103,7 +99,7 @@ class Table(Versioned):
         if self.time_column:
             # Rebalancing gives few files per day and spreads a heavy day over many tasks.
             writer = rows.withColumn(DAY, F.to_date(self.time_column)).hint("rebalance", DAY).write.partitionBy(DAY)
-        writer.save(self._folder(batch), self.file_format, **self._options)
+        writer.save(self._folder(batch), self.file_format, **WRITE_OPTIONS[self.file_format])
         self._commit(Manifest(before.version + 1, (*before.batches, batch), schema.jsonValue(), before.notes | notes))
         return self._scan([batch], schema).drop(BATCH, DAY)
 
@@ -131,15 +127,17 @@ class Table(Versioned):
         if not batches:
             return self.spark.createDataFrame([], stored).limit(0)
         folders = [self._folder(batch) for batch in batches]
-        rows = self.spark.read.load(folders, self.file_format, stored, basePath=self.path, **self._options)
+        reader = self.spark.read.options(basePath=self.path, **READ_OPTIONS[self.file_format])
+        rows = reader.load(folders, self.file_format, stored)
         for day in {batch.replaced_from for batch in batches} - {None}:
             names = [batch.name for batch in batches if batch.replaced_from == day]
-            rows = rows.filter(~F.col(BATCH).isin(names) | (F.col(DAY) < date.fromisoformat(day)))
+            rows = rows.filter(~F.col(BATCH).isin(names) | (F.col(DAY) < day))
         return rows
 
-    @property
-    def _options(self) -> dict:
-        return CSV_OPTIONS if self.file_format == "csv" else {}
+
+def on_days_of(rows: DataFrame, time: str) -> Column:
+    """A partition filter for the days that occur in `rows`. Only the distinct days are collected."""
+    return F.col(DAY).isin([day for (day,) in rows.select(F.to_date(time).cast("string")).distinct().collect()])
 
 
 def _widen(stored: dict | None, new: StructType) -> StructType:
