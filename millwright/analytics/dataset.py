@@ -32,7 +32,7 @@ def dataset_rows(plant: Plant, every: str = WINDOW) -> DataFrame:
     return (
         labelled_windows(plant, every)
         .join(plant.sensors.select("location_id", "location_name", "tag"), "location_id")
-        .join(sensor_series(plant.readings, every=every), ["tag", "window_start"], "left")
+        .join(sensor_series(plant.readings, every=every), ["window_start", "tag"], "left")
         .select("window_start", "location_id", "location_name", "tag", or_zero("value").alias("value"), *LABEL_COLUMNS)
     )
 

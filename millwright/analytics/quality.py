@@ -93,36 +93,28 @@ def minute_gaps(plant: Plant) -> DataFrame:
 def sampling_cadence(plant: Plant, expected: dict[str, int] = SAMPLING_MINUTES) -> DataFrame:
     """How the gaps between each periodic sensor's samples compare with its expected period.
 
-    The median is exact. It is taken from the counts of distinct gap lengths, and since a tag's gaps add up to its
-    period, there are at most sqrt(2 * period in microseconds) of those: eight million for a year.
+    The median is exact. Spark takes it from counts of the distinct gap lengths, and since a tag's gaps add up to its
+    period, there are at most sqrt(2 * period in microseconds) of those, however fast it samples.
     """
     samples = (
         plant.registered.filter(has_label(*expected))
         .select("tag", translate(F.col("label"), expected).alias("expected_minutes"), "time")
         .distinct()
     )
-    gaps = (
+    step, period = F.col("step"), F.col("expected_minutes")
+    return (
         with_previous(samples, "tag", ["time"])
         .dropna(subset="previous")
-        .withColumn("previous_minute", minute_of("previous.time"))
-        .withColumn("step", (minute_of("time") - F.col("previous_minute")).cast("interval minute").cast("long"))
-    )
-    lengths = gaps.groupBy("tag", "expected_minutes", "step", (F.col("time") - F.col("previous.time")).alias("gap"))
-
-    def gaps_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-    step, period, seconds = F.col("step"), F.col("expected_minutes"), in_seconds(F.col("gap"))
-    return (
-        lengths.count()
+        .withColumn("seconds", in_seconds(F.col("time") - F.col("previous.time")))
+        .withColumn("step", (F.col("time") - minute_of("previous.time")).cast("interval minute").cast("long"))
         .groupBy("tag", "expected_minutes")
         .agg(
-            F.sum("count").alias("gaps"),
-            gaps_where(step < period).alias("too_fast"),
-            gaps_where(step == period).alias("on_time"),
-            gaps_where(step > period).alias("too_slow"),
-            F.percentile(seconds, 0.5, F.col("count")).alias("median_gap_seconds"),
-            F.max(seconds).alias("max_gap_seconds"),
+            F.count("*").alias("gaps"),
+            F.count_if(step < period).alias("too_fast"),
+            F.count_if(step == period).alias("on_time"),
+            F.count_if(step > period).alias("too_slow"),
+            F.median("seconds").alias("median_gap_seconds"),
+            F.max("seconds").alias("max_gap_seconds"),
         )
     )
 

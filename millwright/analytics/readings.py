@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from millwright.functions.clock import WINDOW, floor_time
 from millwright.functions.numbers import finite, is_finite, or_zero
+from millwright.functions.rules import first_match
 from millwright.functions.sensors import ANALOG_LABELS, DISCRETE_LABELS, has_label, value_of
 from millwright.functions.states import any_failure_labels, failure_labels, machine_state, modal_state
 from millwright.operators.timeline import runs
 from millwright.sources.plant import Plant
 
-# Rollup grains, from the finest. Each is a whole multiple of the first.
 GRAINS = {"10min": "10 minutes", "1h": "1 hour", "1d": "1 day"}
 
 
@@ -60,7 +60,7 @@ def keep_last(readings: DataFrame) -> DataFrame:
     content = F.struct(value, info)
     return (
         readings.withColumn("value", finite())
-        .groupBy("tag", "time")
+        .groupBy("time", "tag")
         .agg(
             F.min(preference).alias("kept"),
             F.count("*").alias("copies"),
@@ -70,36 +70,23 @@ def keep_last(readings: DataFrame) -> DataFrame:
     )
 
 
-def sensor_rollups(readings: DataFrame) -> DataFrame:
-    """Count, mean, minimum and maximum of each tag's finite values at every grain.
-
-    The log is scanned and shuffled once, at the finest grain. Coarser grains add up its sums and counts, so their
-    means weigh every reading the same.
-    """
-    (finest, finest_length), *coarser = GRAINS.items()
-    level = (
-        readings.filter(is_finite())
-        .groupBy("tag", floor_time("time", finest_length).alias("window_start"))
+def sensor_rollups(readings: DataFrame, grains: dict[str, str] = GRAINS) -> DataFrame:
+    """Count, mean, minimum and maximum of each tag's finite values at every grain, in one scan and one shuffle."""
+    rows = readings.filter(is_finite())
+    for grain, length in grains.items():
+        rows = rows.withColumn(grain, floor_time("time", length))
+    return (
+        rows.groupingSets([["tag", grain] for grain in grains], "tag", *grains)
         .agg(
             F.count("*").alias("reading_count"),
-            F.sum("value").alias("total"),
+            F.avg("value").alias("mean_value"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
         )
-        # Coarser windows imply this filter. Stating it for all grains lets them share the first shuffle.
-        .filter(F.col("window_start").isNotNull())
+        .withColumn("grain", first_match((F.col(grain).isNotNull(), grain) for grain in grains))
+        .withColumn("window_start", F.coalesce(*grains))
+        .select("grain", "tag", "window_start", "reading_count", "mean_value", "min_value", "max_value")
     )
-    rollups = level.withColumn("grain", F.lit(finest))
-    for grain, length in coarser:
-        level = level.groupBy("tag", floor_time("window_start", length).alias("window_start")).agg(
-            F.sum("reading_count").alias("reading_count"),
-            F.sum("total").alias("total"),
-            F.min("min_value").alias("min_value"),
-            F.max("max_value").alias("max_value"),
-        )
-        rollups = rollups.unionByName(level.withColumn("grain", F.lit(grain)))
-    mean = (F.col("total") / F.col("reading_count")).alias("mean_value")
-    return rollups.select("grain", "tag", "window_start", "reading_count", mean, "min_value", "max_value")
 
 
 def label_table(plant: Plant, labels: tuple[str, ...] = ANALOG_LABELS, every: str = "1 hour") -> DataFrame:

@@ -9,8 +9,10 @@ from millwright.functions.sensors import has_label, temperature_alert, value_of
 from millwright.functions.states import reports_state, trouble_counts
 from millwright.functions.text import is_blank
 from millwright.operators.hierarchy import subtree_totals
+from millwright.operators.joins import lookup
 from millwright.operators.ranking import with_place
 from millwright.sources.plant import Plant
+from millwright.sources.scratch import materialize
 
 # A machine's current picture is made up of this many of its newest readings.
 CURRENT_PICTURE = 30
@@ -86,35 +88,17 @@ def week_failures(plant: Plant, days: int = 7, shown: int = 30) -> DataFrame:
     )
 
 
-def status_readings(plant: Plant) -> DataFrame:
-    """The readings that can show in a status: those of labelled sensors, with non-finite values as null."""
-    return plant.located.filter(~is_blank("label")).select(
-        "location_id", "label", "time", "tag", finite().alias("value"), "unit", "info"
-    )
-
-
-def newest_first(rows: DataFrame, *keys: str) -> DataFrame:
-    """Number each key's readings from the newest, as `recency`. Ties go by tag, greatest value, then info."""
-    order = Window.partitionBy(*keys).orderBy(
-        F.desc("time"), F.asc("tag"), F.desc_nulls_last("value"), F.asc_nulls_last("info")
-    )
-    return rows.withColumn("recency", F.row_number().over(order))
-
-
-def newest_per_label(rows: DataFrame, count: int = 1) -> DataFrame:
-    """The newest readings of each location and label. Spark applies such a limit before the shuffle too."""
-    return newest_first(rows, "location_id", "label").filter(F.col("recency") <= count)
-
-
 def machine_status(plant: Plant, machine_id: int | None = None, machine_name: str | None = None) -> DataFrame:
     """The latest reading of every kind of sensor, for all locations or for one by id or name.
 
     `in_newest_30` tells whether the reading is part of the location's current picture or has gone stale.
     """
     # No reading can be in a location's current picture unless it is among as many of its own label's newest.
-    recent = newest_per_label(status_readings(plant.machine(machine_id, machine_name)), CURRENT_PICTURE)
+    # Spark applies this limit before the shuffle too, so a fast probe cannot flood its location's task.
+    candidates = _newest_first(_recent_readings(plant.machine(machine_id, machine_name)), "location_id", "label")
+    candidates = candidates.filter(F.col("recency") <= CURRENT_PICTURE).withColumn("is_latest", F.col("recency") == 1)
     latest = (
-        newest_first(recent.withColumn("is_latest", F.col("recency") == 1), "location_id")
+        _newest_first(candidates, "location_id")
         .withColumn("in_newest_30", F.col("recency") <= CURRENT_PICTURE)
         .withColumn("last_update", F.max("time").over(Window.partitionBy("location_id")))
         .filter("is_latest")
@@ -185,3 +169,28 @@ def subtree_failure_totals(plant: Plant) -> DataFrame:
         *(or_zero(name).alias(name) for name in counts),
     )
     return subtree_totals(nodes, "location_id", "parent_id", ("machines", *counts))
+
+
+def _recent_readings(plant: Plant) -> DataFrame:
+    """Each location's labelled readings back to the latest one of its stalest label. Older ones need no sorting."""
+    last_times = plant.readings.groupBy("tag").agg(F.max("time").alias("last_time"))
+    sensors = (
+        plant.sensors.filter(~is_blank("label"))
+        .join(last_times, "tag")
+        .withColumn("last_time", F.max("last_time").over(Window.partitionBy("location_id", "label")))
+        .withColumn("horizon", F.min("last_time").over(Window.partitionBy("location_id")))
+        .select("tag", "location_id", "label", "unit", "horizon")
+    )
+    return (
+        lookup(plant.readings, materialize(sensors), "tag", spread_by="time")
+        .filter(F.col("time") >= F.col("horizon"))
+        .select("location_id", "label", "time", "tag", finite().alias("value"), "unit", "info")
+    )
+
+
+def _newest_first(rows: DataFrame, *keys: str) -> DataFrame:
+    """Number each key's readings from the newest, as `recency`. Ties go by tag, greatest value, then info."""
+    order = Window.partitionBy(*keys).orderBy(
+        F.desc("time"), F.asc("tag"), F.desc_nulls_last("value"), F.asc_nulls_last("info")
+    )
+    return rows.withColumn("recency", F.row_number().over(order))

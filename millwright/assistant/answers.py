@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millwright.assistant.intents import with_intents
 from millwright.functions.rules import first_match, translate
 from millwright.operators.joins import lookup
+from millwright.operators.partitions import spread
 from millwright.sources.scratch import materialize
 
 # Takes a prompt and returns the reply. It is called on the executors.
@@ -80,8 +81,7 @@ def _ask(prompts: DataFrame, model: LanguageModel) -> DataFrame:
             replies = [(asked, *attempt(prompt)) for asked, prompt in zip(batch["asked"], batch["prompt"])]
             yield pd.DataFrame(replies, columns=["asked", "reply", "error"])
 
-    spread = prompts.repartition(prompts.sparkSession.sparkContext.defaultParallelism, "asked")
-    return materialize(spread.mapInPandas(ask_all, "asked string, reply string, error string"))
+    return materialize(spread(prompts, "asked").mapInPandas(ask_all, "asked string, reply string, error string"))
 
 
 def _digests(facts: DataFrame, lines: int) -> dict[str, Row]:

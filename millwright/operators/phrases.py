@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millwright.operators.partitions import spread
+
 ANCHOR_LENGTH = 12
 CHUNK_LENGTH = 256
 
@@ -26,6 +28,7 @@ def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     last_start = F.least(F.length("_chunk") - (shortest or 1) + 1, F.lit(CHUNK_LENGTH))
     positions = (
         chunks.filter(last_start >= 1)
+        .transform(spread, *others, "_chunk")
         .withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))
         .select(*others, F.substring("_chunk", F.col("_start"), reach).alias("_rest"))
         .withColumn("_anchor", F.substring("_rest", 1, anchor_length))

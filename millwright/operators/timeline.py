@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.clock import floor_time
+from millwright.sources.scratch import materialize
 
 SLICE = "6 hours"
 
@@ -66,7 +67,7 @@ def carry_forward(
 
     `ties` orders rows of equal time; a column may have a value on at most one of them.
     """
-    sliced = _sliced(rows, slice_length)
+    sliced = materialize(_sliced(rows, slice_length))
     closing = sliced.groupBy(key, "_slice").agg(
         *(F.max_by(name, F.when(F.col(name).isNotNull(), F.col("time"))).alias(name) for name in columns)
     )

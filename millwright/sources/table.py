@@ -60,10 +60,14 @@ class Table(Versioned):
         return rows.drop(DAY)
 
     def newest(self) -> datetime | None:
-        """The greatest value of the time column, read from the last day's files alone."""
+        """The greatest value of the time column. Only the last day's files are read, unless they were replaced."""
         last_days = (SharedPath(self.spark, f"{folder}/{DAY}=*").last_match() for folder in self.folders())
         day = max((date.fromisoformat(path.rpartition("=")[2]) for path in last_days if path), default=None)
-        return day and self.read(day).agg(F.max(self.time_column)).first()[0]
+
+        def greatest(since: date | None) -> datetime | None:
+            return self.read(since).agg(F.max(self.time_column)).first()[0]
+
+        return day and (greatest(day) or greatest(None))
 
     def replace(self, rows: DataFrame, since: date | None = None, **notes) -> DataFrame:
         """Put `rows` in place of the whole table, or of its days from `since` on. Returns them as stored."""

@@ -24,6 +24,9 @@ def write_increment(rows: DataFrame, number: int, *steps: Step) -> None:
         if written < number:
             write = table.upsert if table.key else table.append
             write(changes(rows), increment=number)
+        else:
+            # Spark saves the state of an aggregating stream only when the increment is computed.
+            rows.write.format("noop").mode("append").save()
 
 
 def table_writer(stream: DataFrame, checkpoint: str, *steps: Step) -> DataStreamWriter:

@@ -1,7 +1,7 @@
 """Shorthand for building small inputs and for interrupting jobs."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import datetime, timedelta
 from unittest import mock
 
@@ -64,15 +64,25 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
-@contextmanager
-def stopped_before_commit(target: Versioned) -> Iterator[None]:
+def stopped_before_commit(target: Versioned) -> AbstractContextManager:
     """Expect the job inside to die after writing the target's files and before publishing them."""
+    return _stopped(target, commits=False)
+
+
+def stopped_after_commit(target: Versioned) -> AbstractContextManager:
+    """Expect the job inside to die right after publishing to the target."""
+    return _stopped(target, commits=True)
+
+
+@contextmanager
+def _stopped(target: Versioned, commits: bool) -> Iterator[None]:
     commit = Versioned._commit
 
-    def commit_unless_target(self, manifest):
+    def commit_and_stop(self, manifest):
+        if commits or self.path != target.path:
+            commit(self, manifest)
         if self.path == target.path:
             raise InterruptedError("stopped by the test")
-        commit(self, manifest)
 
-    with mock.patch.object(Versioned, "_commit", commit_unless_target), pytest.raises(Exception, match="stopped by"):
+    with mock.patch.object(Versioned, "_commit", commit_and_stop), pytest.raises(Exception, match="stopped by the test"):
         yield

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's, as unordered tables."""
+"""Independent ways to get a result, and comparing results as unordered tables."""
 
 import duckdb
 import numpy as np
@@ -35,6 +35,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         )
 
 
+def pairwise_auc(truth, score) -> float:
+    """The area under the ROC curve, by looking at every pair of a positive and a negative."""
+    truth, score = np.asarray(truth), np.asarray(score)
+    return (np.sign(score[truth == 1, None] - score[truth == 0]).mean() + 1) / 2
+
+
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact_first = sorted(table.schema, key=lambda column: pa.types.is_floating(column.type))
