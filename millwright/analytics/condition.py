@@ -5,11 +5,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.clock import floor_time, in_minutes
+from millwright.functions.clock import in_minutes, window_start
 from millwright.functions.numbers import NEGLIGIBLE, is_finite, ratio
 from millwright.functions.rules import first_match, grade, translate
 from millwright.functions.sensors import ANALOG_LABELS, has_label, value_of
-from millwright.functions.states import CYCLE_DAYS, CYCLE_ORIGIN, DOWN_STATES, cycle_phase, machine_state, reports_state
+from millwright.functions.states import (
+    CYCLE_DAYS,
+    CYCLE_ORIGIN,
+    DOWN_STATES,
+    cycle_phase,
+    known_info,
+    machine_state,
+    reports_state,
+)
+from millwright.functions.tallies import count_readings, mean_value, merged, peak_value
 from millwright.operators.timeline import carry_forward
 from millwright.sources.plant import Plant
 
@@ -51,7 +60,8 @@ def state_bands(plant: Plant, bands: Bands = VALUE_BANDS) -> DataFrame:
         for label, states in bands.items()
     }
     return (
-        plant.located.filter(has_label(*bands) & is_finite())
+        plant.with_labels(*bands)
+        .located.filter(is_finite())
         .withColumns({"band": translate(F.col("label"), band_by_label), "machine_state": machine_state()})
         .groupBy("location_id", "label", "band", "machine_state")
         .agg(F.count("*").alias("reading_count"))
@@ -62,7 +72,8 @@ def state_quantiles(plant: Plant) -> DataFrame:
     """The range and estimated quantiles of every kind of analog sensor in every state, to recalibrate the bands."""
     estimates = F.percentile_approx("value", list(QUANTILES.values()), int(1 / QUANTILE_RANK_ERROR))
     return (
-        plant.registered.filter(has_label(*ANALOG_LABELS) & is_finite())
+        plant.with_labels(*ANALOG_LABELS)
+        .registered.filter(is_finite())
         .groupBy("label", machine_state().alias("machine_state"))
         .agg(
             F.count("*").alias("reading_count"),
@@ -76,9 +87,11 @@ def state_quantiles(plant: Plant) -> DataFrame:
 def alarm_rates(plant: Plant, expected: dict[str, float] = EXPECTED_ALARM_RATES) -> DataFrame:
     """How often each location's alarms are on in each state, and by how much that exceeds the expected rate."""
     return (
-        plant.located.filter(F.lower("label").contains("alarm") & is_finite())
+        plant.with_tags(F.lower("label").contains("alarm"))
+        .where(is_finite())
+        .tallies(known_info(), (F.col("value") != 0).alias("is_on"))
         .groupBy("location_id", machine_state().alias("machine_state"))
-        .agg(F.count("*").alias("reading_count"), F.count_if(F.col("value") != 0).alias("alarms"))
+        .agg(*merged("reading_count"), count_readings(F.col("is_on")).alias("alarms"))
         .withColumn("alarm_rate", F.col("alarms") / F.col("reading_count"))
         .withColumn("expected_rate", translate(F.col("machine_state"), expected))
         .withColumn("excess", F.col("alarm_rate") - F.col("expected_rate"))
@@ -88,14 +101,16 @@ def alarm_rates(plant: Plant, expected: dict[str, float] = EXPECTED_ALARM_RATES)
 def sensor_drift(plant: Plant, recent_windows: int = 12) -> DataFrame:
     """How far each analog sensor's recent level lies from its mean in normal operation, graded by severity."""
     normal_value = F.when(reports_state("normal"), F.col("value"))
+    analog = plant.tags.filter(has_label(*ANALOG_LABELS)).select(F.col("tag_name").alias("tag"))
     series = (
-        plant.registered.filter(has_label(*ANALOG_LABELS) & is_finite())
-        .groupBy("tag", floor_time("time").alias("window_start"))
+        plant.readings.filter(is_finite())
+        .groupBy("tag", window_start())
         .agg(
             F.avg("value").alias("value"),
             F.sum(normal_value).alias("normal_sum"),
             F.count(normal_value).alias("normal_count"),
         )
+        .join(analog, "tag", "left_semi")
     )
     order = Window.partitionBy("tag").orderBy("window_start")
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -119,10 +134,14 @@ def sensor_correlations(plant: Plant, pairs: tuple[tuple[str, str], ...] = LINKE
     """
     measured = sorted({label for pair in pairs for label in pair} - {"production"})
     is_degraded = F.bool_or(reports_state("degrading", "pre_failure", "failure"))
-    windows = plant.located.groupBy("location_id", floor_time("time").alias("window_start")).agg(
-        *(F.avg(value_of(label)).alias(label) for label in measured),
-        F.max(value_of("production")).alias("counter"),
-        F.when(is_degraded, "degraded").otherwise("healthy").alias("regime"),
+    windows = (
+        plant.tallies(window_start(), known_info())
+        .groupBy("location_id", "window_start")
+        .agg(
+            *(mean_value(has_label(label)).alias(label) for label in measured),
+            peak_value(has_label("production")).alias("counter"),
+            F.when(is_degraded, "degraded").otherwise("healthy").alias("regime"),
+        )
     )
 
     earlier = Window.partitionBy("location_id").orderBy("window_start").rowsBetween(Window.unboundedPreceding, -1)
@@ -149,16 +168,16 @@ def cycle_phase_audit(plant: Plant, origin: datetime = CYCLE_ORIGIN, cycle_days:
     """How many of a location's readings in each phase of the nominal wear cycle report that phase's state."""
     phase = F.col("phase")
     expected_state = F.when(phase == "recovery", "normal").otherwise(phase)
-    matching = F.count_if(machine_state() == expected_state)
+    matching = count_readings(machine_state() == expected_state)
     return (
-        plant.located.withColumn("phase", cycle_phase(F.col("time"), origin, cycle_days))
+        plant.tallies(cycle_phase(F.col("time"), origin, cycle_days).alias("phase"), known_info())
         .groupBy("location_id", "phase")
         .agg(
-            F.count("*").alias("reading_count"),
+            *merged("reading_count"),
             matching.alias("matching"),
-            (matching / F.count("*")).alias("match_rate"),
+            (matching / F.sum("reading_count")).alias("match_rate"),
             (~phase.isin(*DOWN_STATES)).alias("planned_available"),
-            F.count_if(reports_state(*DOWN_STATES)).alias("down_readings"),
+            count_readings(reports_state(*DOWN_STATES)).alias("down_readings"),
         )
     )
 
@@ -175,7 +194,8 @@ def info_from_signals(plant: Plant) -> DataFrame:
     }
     messages = [message for _, message in rules.values()] + ["normal"]
     moments = (
-        plant.located.filter(has_label(*rules) & is_finite())
+        plant.with_labels(*rules)
+        .located.filter(is_finite())
         .groupBy("location_id", "time")
         .agg(
             *(F.max(value_of(signal)).alias(signal) for signal in rules),

@@ -4,14 +4,16 @@ It is kept in the long layout, one row per window, location and tag, because a c
 millions of columns. `machine_table` pivots one machine on demand.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.analytics.readings import sensor_series
-from millwright.functions.clock import WINDOW, floor_time
-from millwright.functions.numbers import is_finite, or_zero, ratio
-from millwright.functions.states import any_failure_labels, modal_state
+from millwright.analytics.alignment import sensor_blocks, sensor_cells
+from millwright.analytics.readings import label_table
+from millwright.functions.clock import WINDOW
+from millwright.functions.numbers import or_zero, ratio
+from millwright.functions.tallies import has_value
 from millwright.sources.plant import Plant
+from millwright.sources.table import by_day
 
 HISTORY_DAYS = 90
 LABEL_COLUMNS = ("is_failure", "is_pre_failure", "machine_state")
@@ -19,60 +21,59 @@ LABEL_COLUMNS = ("is_failure", "is_pre_failure", "machine_state")
 
 def labelled_windows(plant: Plant, every: str = WINDOW) -> DataFrame:
     """The examples: one row per location and window with a finite value, labelled from all its readings."""
-    return (
-        plant.located.groupBy(floor_time("time", every).alias("window_start"), "location_id")
-        .agg(*any_failure_labels(), modal_state().alias("machine_state"), F.bool_or(is_finite()).alias("has_value"))
-        .filter("has_value")
-        .drop("has_value")
-    )
+    return label_table(plant, labels=(), every=every)
 
 
 def dataset_rows(plant: Plant, every: str = WINDOW) -> DataFrame:
-    """One row per example and tag of its location, with the tag's mean in the window, or 0 if it has none."""
-    return (
-        labelled_windows(plant, every)
-        .join(plant.sensors.select("location_id", "location_name", "tag"), "location_id")
-        .join(sensor_series(plant.readings, every=every), ["window_start", "tag"], "left")
-        .select("window_start", "location_id", "location_name", "tag", or_zero("value").alias("value"), *LABEL_COLUMNS)
-    )
+    """One row per example and tag of its location, with the tag's mean in the window, or 0 if it has none.
+
+    The rows are arranged by day while they are still packed in blocks, so storing them takes no further shuffle.
+    """
+    blocks = by_day(sensor_blocks(plant, every).filter(has_value()), "window_start")
+    cells = blocks.select("window_start", "location_id", "location_name", sensor_cells(), *LABEL_COLUMNS)
+    return cells.withColumn("value", or_zero("value"))
 
 
-def summarize(examples: DataFrame, tags: DataFrame) -> DataFrame:
-    """One row with the size, period and class balance of the examples. `tags` has a row per `location_id` and tag."""
-    tag_counts = tags.groupBy("location_id").agg(F.count("*").alias("tags"))
-    locations = tag_counts.join(examples.select("location_id").distinct(), "location_id")
-    fleet = locations.agg(F.struct(F.count("*").alias("locations"), or_zero(F.sum("tags")).alias("tags")))
-    per_window = examples.groupBy("window_start").agg(
+def summarize(examples: DataFrame) -> DataFrame:
+    """One row with the size, period and class balance of the examples, which carry their number of `tags`."""
+    subtotals = examples.groupingSets([["window_start"], ["location_id"]], "window_start", "location_id").agg(
         F.count("*").alias("examples"),
+        F.max("tags").alias("tag_count"),
         F.sum("is_failure").alias("failures"),
         F.sum("is_pre_failure").alias("pre_failures"),
     )
-    totals = per_window.agg(
-        *(or_zero(F.sum(name)).alias(name) for name in ("examples", "failures", "pre_failures")),
-        F.count("*").alias("window_count"),
+
+    def over_locations(name: str) -> Column:
+        return or_zero(F.sum(F.when(F.col("location_id").isNotNull(), F.col(name)))).alias(name)
+
+    totals = subtotals.agg(
+        over_locations("examples"),
+        F.count("location_id").alias("location_count"),
+        F.count("window_start").alias("window_count"),
+        over_locations("tag_count"),
         F.min("window_start").alias("first_window"),
         F.max("window_start").alias("last_window"),
+        over_locations("failures"),
+        over_locations("pre_failures"),
     )
-    return totals.withColumn("fleet", fleet.scalar()).select(
-        "examples",
-        F.col("fleet.locations").alias("location_count"),
-        "window_count",
-        F.col("fleet.tags").alias("tag_count"),
-        *("first_window", "last_window", "failures", "pre_failures"),
-        ratio(100 * F.col("failures"), F.col("examples")).alias("failure_percent"),
-        ratio(100 * F.col("pre_failures"), F.col("examples")).alias("pre_failure_percent"),
+    return totals.withColumns(
+        {
+            "failure_percent": ratio(100 * F.col("failures"), F.col("examples")),
+            "pre_failure_percent": ratio(100 * F.col("pre_failures"), F.col("examples")),
+        }
     )
 
 
 def dataset_summary(plant: Plant, every: str = WINDOW) -> DataFrame:
     """What `dataset_rows` would hold, worked out from the examples alone."""
-    return summarize(labelled_windows(plant, every), plant.tags)
+    tag_counts = plant.tags.groupBy("location_id").agg(F.count("*").alias("tags"))
+    return summarize(labelled_windows(plant, every).join(tag_counts, "location_id"))
 
 
-def describe_rows(dataset: DataFrame) -> DataFrame:
-    """The same summary for dataset rows that have been built."""
-    examples = dataset.select("window_start", "location_id", "is_failure", "is_pre_failure").distinct()
-    return summarize(examples, dataset.select("location_id", "tag").distinct())
+def describe_rows(rows: DataFrame) -> DataFrame:
+    """The same summary for the rows that one build has written."""
+    examples = rows.groupBy("window_start", "location_id", "is_failure", "is_pre_failure")
+    return summarize(examples.agg(F.count("*").alias("tags")))
 
 
 def machine_table(dataset: DataFrame, machine_id: int) -> DataFrame:

@@ -24,7 +24,7 @@ LARGEST_CODE = 2**31 - 1
 
 def counter_increases(plant: Plant) -> DataFrame:
     """The increase of every cumulative counter at each of its samples."""
-    return increases(plant.registered.filter(has_label(*COUNTER_LABELS)))
+    return increases(plant.with_labels(*COUNTER_LABELS).registered)
 
 
 def increases(counter_readings: DataFrame, *keep: str) -> DataFrame:
@@ -61,7 +61,7 @@ def production_running_total(plant: Plant) -> DataFrame:
 def sku_campaigns(plant: Plant) -> DataFrame:
     """The runs of one product code on each line, with their length and whether that is unusual."""
     value = F.col("value")
-    codes = plant.located.filter(has_label(*PRODUCT_LABELS) & value.between(0, LARGEST_CODE) & (value == F.rint(value)))
+    codes = plant.with_labels(*PRODUCT_LABELS).located.filter(value.between(0, LARGEST_CODE) & (value == F.rint(value)))
     samples = greatest_per_time(codes, "location_id").withColumn("sku_code", value.cast("int"))
     hours = in_hours(F.col("last_time") - F.col("start_time"))
     return runs(samples, "location_id", "sku_code").select(
@@ -79,7 +79,8 @@ def sku_campaigns(plant: Plant) -> DataFrame:
 def setup_intervals(plant: Plant) -> DataFrame:
     """Every changeover with its length and the products in force when it began and when it ended."""
     samples = (
-        plant.located.filter(has_label("setup_change") & is_finite())
+        plant.with_labels("setup_change")
+        .located.filter(is_finite())
         .groupBy("location_id", "time")
         .agg(F.bool_or(F.col("value") != 0).alias("is_on"))
     )
@@ -112,7 +113,8 @@ def current_products(skus: DataFrame) -> DataFrame:
 def campaign_results(plant: Plant, skus: DataFrame) -> DataFrame:
     """Each campaign's output, rejects and margin, and how far it ran from its product's target temperature."""
     temperatures = (
-        plant.located.filter(has_label("temperature") & is_finite())
+        plant.with_labels("temperature")
+        .located.filter(is_finite())
         .groupBy("location_id", "time")
         .agg(F.sum("value").alias("temperature_sum"), F.count("*").alias("temperature_count"))
     )
@@ -188,12 +190,12 @@ def _length_class(length: Column, shortest: float, longest: float) -> Column:
 
 
 def _production_increases(plant: Plant) -> DataFrame:
-    return increases(plant.located.filter(has_label("production")), "location_id")
+    return increases(plant.with_labels("production").located, "location_id")
 
 
 def _output(plant: Plant) -> DataFrame:
     """Units `produced` and `rejected` at each counter sample of a location."""
-    counted = increases(plant.located.filter(has_label("production", "rejects")), "location_id", "label")
+    counted = increases(plant.with_labels("production", "rejects").located, "location_id", "label")
     return counted.select(
         "location_id",
         "time",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millwright.functions.clock import clock_time, in_minutes, in_seconds, minute_of
 from millwright.functions.numbers import finite, or_zero
 from millwright.functions.rules import first_match, translate
-from millwright.functions.sensors import LEAKAGE_KEYWORDS, RATE_KEYWORDS, STRESS_KEYWORDS, has_label, has_name, tag_kind
+from millwright.functions.sensors import LEAKAGE_KEYWORDS, RATE_KEYWORDS, STRESS_KEYWORDS, has_name, tag_kind
 from millwright.functions.text import first_keyword
 from millwright.operators.timeline import with_previous
 from millwright.sources.plant import Plant
@@ -97,8 +97,8 @@ def sampling_cadence(plant: Plant, expected: dict[str, int] = SAMPLING_MINUTES)
     period, there are at most sqrt(2 * period in microseconds) of those, however fast it samples.
     """
     samples = (
-        plant.registered.filter(has_label(*expected))
-        .select("tag", translate(F.col("label"), expected).alias("expected_minutes"), "time")
+        plant.with_labels(*expected)
+        .registered.select("tag", translate(F.col("label"), expected).alias("expected_minutes"), "time")
         .distinct()
     )
     step, period = F.col("step"), F.col("expected_minutes")

@@ -5,11 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.clock import WINDOW, floor_time
+from millwright.functions.clock import WINDOW, floor_time, window_start
 from millwright.functions.numbers import finite, is_finite, or_zero
 from millwright.functions.rules import first_match
-from millwright.functions.sensors import ANALOG_LABELS, DISCRETE_LABELS, has_label, value_of
-from millwright.functions.states import any_failure_labels, failure_labels, machine_state, modal_state
+from millwright.functions.sensors import ANALOG_LABELS, DISCRETE_LABELS, has_label
+from millwright.functions.states import failure_labels, known_info, machine_state, state_counts, window_labels
+from millwright.functions.tallies import has_value, mean_value, merged
 from millwright.operators.timeline import runs
 from millwright.sources.plant import Plant
 
@@ -31,16 +32,22 @@ def labelled_readings(
     return rows.withColumns({"machine_state": machine_state(), **failure_labels()})
 
 
-def sensor_series(readings: DataFrame, *keep: str, every: str = WINDOW) -> DataFrame:
-    """Each tag's mean finite `value` per window, skipping windows without one. `keep` names columns of the tag.
+def sensor_series(readings: DataFrame, every: str = WINDOW) -> DataFrame:
+    """Each tag's mean finite `value` per window, skipping windows without one.
 
     However fast a sensor samples, its series has at most one row per window of the calendar. That bound is what
     makes an ordinary window function over a whole series safe.
     """
+    return readings.filter(is_finite()).groupBy("tag", window_start(every)).agg(F.avg("value").alias("value"))
+
+
+def located_series(plant: Plant, every: str = WINDOW) -> DataFrame:
+    """`sensor_series` of the sensors whose location exists, with `location_id`."""
     return (
-        readings.filter(is_finite())
-        .groupBy("tag", floor_time("time", every).alias("window_start"), *keep)
-        .agg(F.avg("value").alias("value"))
+        plant.tallies(window_start(every))
+        .filter(has_value())
+        .groupBy("tag", "window_start", "location_id")
+        .agg(mean_value().alias("value"))
     )
 
 
@@ -95,30 +102,32 @@ def label_table(plant: Plant, labels: tuple[str, ...] = ANALOG_LABELS, every: st
     Pivoting on the label instead of the tag gives every machine of the fleet the same columns.
     """
     return (
-        plant.located.groupBy(floor_time("time", every).alias("window_start"), "location_id")
+        plant.tallies(window_start(every), known_info())
+        .groupBy("window_start", "location_id")
         .agg(
-            *(or_zero(F.avg(value_of(label))).alias(f"{label}_mean") for label in labels),
-            *any_failure_labels(),
-            modal_state().alias("machine_state"),
-            F.bool_or(is_finite()).alias("has_value"),
+            *(or_zero(mean_value(has_label(label))).alias(f"{label}_mean") for label in labels),
+            *window_labels(state_counts()),
+            *merged("finite_count"),
         )
-        .filter("has_value")
-        .drop("has_value")
+        .filter(has_value())
+        .drop("finite_count")
     )
 
 
 def label_means(plant: Plant, labels: tuple[str, ...], every: str = WINDOW) -> DataFrame:
     """A wide table with one column of means per label, for the windows that have a finite value of any of them."""
     return (
-        plant.located.filter(has_label(*labels) & is_finite())
-        .groupBy(floor_time("time", every).alias("window_start"), "location_id")
-        .agg(*(or_zero(F.avg(value_of(label))).alias(label) for label in labels))
+        plant.with_labels(*labels)
+        .tallies(window_start(every))
+        .filter(has_value())
+        .groupBy("window_start", "location_id")
+        .agg(*(or_zero(mean_value(has_label(label))).alias(label) for label in labels))
     )
 
 
 def value_changes(plant: Plant, labels: tuple[str, ...] = DISCRETE_LABELS) -> DataFrame:
     """Discrete signals shrunk to the samples at which they change. Carrying them forward restores the rest."""
-    samples = greatest_per_time(plant.registered.filter(has_label(*labels)), "tag")
+    samples = greatest_per_time(plant.with_labels(*labels).registered, "tag")
     return runs(samples, "tag", "value").select(
         "tag", F.col("start_time").alias("time"), "value", "previous_value", "samples"
     )

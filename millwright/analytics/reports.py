@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwright.functions.numbers import finite, is_finite, or_zero
+from millwright.functions.numbers import finite, or_zero
 from millwright.functions.rules import translate
-from millwright.functions.sensors import has_label, temperature_alert, value_of
-from millwright.functions.states import reports_state, trouble_counts
+from millwright.functions.sensors import has_label, temperature_alert
+from millwright.functions.states import known_info, reports_state, trouble_counts
+from millwright.functions.tallies import count_readings, has_value, mean_value, merged, peak_value
 from millwright.functions.text import is_blank
 from millwright.operators.hierarchy import subtree_totals
-from millwright.operators.joins import lookup
+from millwright.operators.joins import fits_broadcast, join_master
 from millwright.operators.ranking import with_place
 from millwright.sources.plant import Plant
-from millwright.sources.scratch import materialize
 
 # A machine's current picture is made up of this many of its newest readings.
 CURRENT_PICTURE = 30
@@ -38,7 +38,7 @@ def sensor_directory(locations: DataFrame, tags: DataFrame) -> DataFrame:
 
 def failure_summary(plant: Plant, days: int = 30) -> DataFrame:
     """Locations placed by their critical failures of the last days, with their anomalies and warnings."""
-    counts = plant.last_days(days).located.groupBy("location_id").agg(*trouble_counts())
+    counts = plant.last_days(days).tallies(known_info()).groupBy("location_id").agg(*trouble_counts())
     return with_place(plant.named(counts), F.desc("critical_failures"), F.asc("location_id"))
 
 
@@ -46,9 +46,11 @@ def highest_values(plant: Plant, label: str, days: int = 7) -> DataFrame:
     """Locations placed by the highest value that their sensors of one label showed in the last days."""
     extremes = (
         plant.last_days(days)
-        .located.filter(has_label(label) & is_finite())
+        .with_labels(label)
+        .tallies()
+        .filter(has_value())
         .groupBy("location_id")
-        .agg(F.avg("value").alias("mean_value"), F.max("value").alias("max_value"), F.min("value").alias("min_value"))
+        .agg(mean_value().alias("mean_value"), *merged("max_value", "min_value"))
     )
     return with_place(plant.named(extremes), F.desc("max_value"), F.asc("location_id"))
 
@@ -68,22 +70,21 @@ def top_vibrations(plant: Plant, days: int = 7) -> DataFrame:
 
 def week_failures(plant: Plant, days: int = 7, shown: int = 30) -> DataFrame:
     """The newest failure and anomaly readings, with the number of critical ones among them and in the whole period."""
-    candidates = (
-        plant.last_days(days).located.filter(reports_state("failure", "pre_failure")).withColumn("value", finite())
-    )
+    troubled = plant.last_days(days).where(reports_state("failure", "pre_failure"))
     is_critical = reports_state("failure")
     order = [F.desc("time"), F.asc("tag"), F.asc("info"), F.desc_nulls_last("value")]
     # These windows see only the rows that the limit lets through.
     ranked = Window.orderBy(*order)
     all_shown = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        candidates.orderBy(*order)
+        troubled.located.withColumn("value", finite())
+        .orderBy(*order)
         .limit(shown)
         .select(
             F.row_number().over(ranked).cast("long").alias("place"),
             *("time", "location_id", "location_name", "tag", "info", "value", "unit"),
             F.count_if(is_critical).over(all_shown).alias("shown_critical"),
-            candidates.agg(F.count_if(is_critical)).scalar().alias("total_critical"),
+            troubled.tallies(known_info()).agg(count_readings(is_critical)).scalar().alias("total_critical"),
         )
     )
 
@@ -93,16 +94,16 @@ def machine_status(plant: Plant, machine_id: int | None = None, machine_name: st
 
     `in_newest_30` tells whether the reading is part of the location's current picture or has gone stale.
     """
+    labelled = plant.machine(machine_id, machine_name).with_tags(~is_blank("label"))
     # No reading can be in a location's current picture unless it is among as many of its own label's newest.
     # Spark applies this limit before the shuffle too, so a fast probe cannot flood its location's task.
-    candidates = _newest_first(_recent_readings(plant.machine(machine_id, machine_name)), "location_id", "label")
-    candidates = candidates.filter(F.col("recency") <= CURRENT_PICTURE).withColumn("is_latest", F.col("recency") == 1)
+    candidates = _newest(_recent_readings(labelled), "location_id", "label")
     latest = (
-        _newest_first(candidates, "location_id")
+        with_recency(candidates.withColumn("is_latest", F.col("recency") == 1), "location_id")
         .withColumn("in_newest_30", F.col("recency") <= CURRENT_PICTURE)
         .withColumn("last_update", F.max("time").over(Window.partitionBy("location_id")))
         .filter("is_latest")
-        .drop("is_latest", "recency")
+        .select("location_id", "label", "time", "tag", "value", "unit", "info", "in_newest_30", "last_update")
     )
     return plant.named(latest)
 
@@ -119,16 +120,18 @@ def machine_cards(status: DataFrame) -> DataFrame:
 
 def area_rollup(plant: Plant, days: int = 30) -> DataFrame:
     """Failures, temperatures and vibrations of the last days per machine, per direct parent and for the fleet."""
+    is_temperature = has_label("temperature")
     per_machine = (
         plant.last_days(days)
         .machines()
-        .located.groupBy("location_id")
+        .tallies(known_info())
+        .groupBy("location_id")
         .agg(
             *trouble_counts(),
-            F.sum(value_of("temperature")).alias("temperature_sum"),
-            F.count(value_of("temperature")).alias("temperature_count"),
-            F.max(value_of("temperature")).alias("max_temperature"),
-            F.max(value_of("vibration")).alias("max_vibration"),
+            F.sum(F.when(is_temperature, F.col("finite_sum"))).alias("temperature_sum"),
+            F.sum(F.when(is_temperature, F.col("finite_count"))).alias("temperature_count"),
+            peak_value(is_temperature).alias("max_temperature"),
+            peak_value(has_label("vibration")).alias("max_vibration"),
         )
     )
     areas = plant.locations.select(F.col("location_id").alias("area_id"))
@@ -171,26 +174,27 @@ def subtree_failure_totals(plant: Plant) -> DataFrame:
     return subtree_totals(nodes, "location_id", "parent_id", ("machines", *counts))
 
 
-def _recent_readings(plant: Plant) -> DataFrame:
-    """Each location's labelled readings back to the latest one of its stalest label. Older ones need no sorting."""
-    last_times = plant.readings.groupBy("tag").agg(F.max("time").alias("last_time"))
-    sensors = (
-        plant.sensors.filter(~is_blank("label"))
-        .join(last_times, "tag")
-        .withColumn("last_time", F.max("last_time").over(Window.partitionBy("location_id", "label")))
-        .withColumn("horizon", F.min("last_time").over(Window.partitionBy("location_id")))
-        .select("tag", "location_id", "label", "unit", "horizon")
-    )
-    return (
-        lookup(plant.readings, materialize(sensors), "tag", spread_by="time")
-        .filter(F.col("time") >= F.col("horizon"))
-        .select("location_id", "label", "time", "tag", finite().alias("value"), "unit", "info")
-    )
-
-
-def _newest_first(rows: DataFrame, *keys: str) -> DataFrame:
+def with_recency(rows: DataFrame, *keys: str) -> DataFrame:
     """Number each key's readings from the newest, as `recency`. Ties go by tag, greatest value, then info."""
     order = Window.partitionBy(*keys).orderBy(
         F.desc("time"), F.asc("tag"), F.desc_nulls_last("value"), F.asc_nulls_last("info")
     )
     return rows.withColumn("recency", F.row_number().over(order))
+
+
+def _newest(rows: DataFrame, *keys: str) -> DataFrame:
+    return with_recency(rows, *keys).filter(F.col("recency") <= CURRENT_PICTURE)
+
+
+def _recent_readings(plant: Plant) -> DataFrame:
+    """The located readings, less most of those that are too old to affect any label's status."""
+    readings = plant.readings.withColumn("value", finite())
+    if not fits_broadcast(plant.sensors):
+        return join_master(_newest(readings, "tag"), plant.sensors, "tag")
+    # Nothing counts from before the latest reading of a location's stalest label. Finding that costs less than a sort.
+    sensors = (
+        join_master(readings.groupBy("tag").agg(F.max("time").alias("last_time")), plant.sensors, "tag")
+        .withColumn("last_time", F.max("last_time").over(Window.partitionBy("location_id", "label")))
+        .withColumn("horizon", F.min("last_time").over(Window.partitionBy("location_id")))
+    )
+    return readings.join(F.broadcast(sensors), "tag").filter(F.col("time") >= F.col("horizon"))

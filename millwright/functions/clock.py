@@ -31,6 +31,11 @@ def floor_time(time: str | Column, every: str = WINDOW) -> Column:
     return F.window(time, every)["start"]
 
 
+def window_start(every: str = WINDOW) -> Column:
+    """The window of a reading, as the column `window_start`."""
+    return floor_time("time", every).alias("window_start")
+
+
 def minute_of(time: str | Column) -> Column:
     """Start of the clock minute holding `time`."""
     return floor_time(time, "1 minute")

@@ -1,5 +1,6 @@
 """Machine conditions: what a reading's `info` says and which machine state that means."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.clock import clock_time
 from millwright.functions.rules import first_match, translate
+from millwright.functions.tallies import count_readings
 
 # The condition messages that machines send, each with the state it stands for. They match by exact text.
 STATE_OF_INFO = {
@@ -47,6 +49,11 @@ def reports_state(*states: str) -> Column:
     return F.col("info").isin([info for info, state in STATE_OF_INFO.items() if state in states])
 
 
+def known_info() -> Column:
+    """A reading's `info` with every unknown text as null, which leaves six values to group by."""
+    return F.when(F.col("info").isin(*STATE_OF_INFO), F.col("info")).alias("info")
+
+
 def state_priority() -> Column:
     """The priority of a reading's state; null if the state is unknown."""
     return translate(F.col("info"), {info: PRIORITY[state] for info, state in STATE_OF_INFO.items()})
@@ -70,23 +77,28 @@ def any_failure_labels() -> list[Column]:
     return [F.max(label).alias(name) for name, label in failure_labels().items()]
 
 
-def modal_state() -> Column:
-    """Aggregate: the group's most frequent state, ties going to the alphabetically first.
+def state_counts() -> dict[str, Column]:
+    """Aggregates over tallies: how many readings report each state, `unknown` included."""
+    counts = {state: count_readings(reports_state(state)) for state in STATE_OF_INFO.values()}
+    return counts | {UNKNOWN: F.sum("reading_count") - sum(counts.values())}
+
 
-    Six counters stay inside generated code and combine before the shuffle, unlike the general `mode`.
-    """
-    counts = {state: F.count_if(reports_state(state)) for state in STATE_OF_INFO.values()}
-    counts[UNKNOWN] = F.count("*") - sum(counts.values())
+def window_labels(counts: Mapping[str, Column]) -> list[Column]:
+    """From `state_counts`: both training labels, and the most frequent state with ties to the alphabetically first."""
     most = F.greatest(*counts.values())
-    return first_match((counts[state] == most, state) for state in sorted(counts))
+    return [
+        (counts["failure"] > 0).cast("int").alias("is_failure"),
+        (sum(counts[state] for state in WARNING_STATES) > 0).cast("int").alias("is_pre_failure"),
+        first_match((counts[state] == most, state) for state in sorted(counts)).alias("machine_state"),
+    ]
 
 
 def trouble_counts() -> list[Column]:
-    """Aggregates: how many readings report a failure, an anomaly and a warning."""
+    """Aggregates over tallies: how many readings report a failure, an anomaly and a warning."""
     return [
-        F.count_if(reports_state("failure")).alias("critical_failures"),
-        F.count_if(reports_state("pre_failure")).alias("anomalies"),
-        F.count_if(reports_state("degrading")).alias("warnings"),
+        count_readings(reports_state("failure")).alias("critical_failures"),
+        count_readings(reports_state("pre_failure")).alias("anomalies"),
+        count_readings(reports_state("degrading")).alias("warnings"),
     ]
 
 

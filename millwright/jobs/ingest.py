@@ -14,7 +14,6 @@ from millwright.functions.text import is_blank
 from millwright.operators.joins import lookup
 from millwright.sources.plant import in_period
 from millwright.sources.scratch import materialize
-from millwright.sources.table import on_days_of
 from millwright.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -93,11 +92,11 @@ def append_readings(
     the result shows what would be added.
     """
     samples = materialize(valid_samples(validate(inbound, tags)).filter(in_period(start, end)))
-    stored = warehouse.readings.read_by_day().filter(on_days_of(samples, "time"))
-    stored_minutes = stored.select(minute_of("time").alias("minute")).distinct()
+    stored_minutes = warehouse.readings.read_days_of(samples).select(minute_of("time").alias("minute")).distinct()
     rows = samples.withColumn("minute", minute_of("time")).join(stored_minutes, "minute", "left_anti")
     if write:
-        rows = _store(rows, warehouse, loaded_at)
+        _store(rows, warehouse, loaded_at)
+        rows = warehouse.readings.last_written()
     report = rows.agg(
         F.count("*").alias("row_count"),
         F.min("time").alias("first_time"),
@@ -135,9 +134,10 @@ def backfill_readings(
 
 def compact_readings(readings: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the log with one row per tag and time, beside the original. Returns the compacted log."""
-    return warehouse.compacted_readings.replace(keep_last(readings))
+    warehouse.compacted_readings.replace(keep_last(readings))
+    return warehouse.compacted_readings.read()
 
 
-def _store(samples: DataFrame, warehouse: Warehouse, loaded_at: datetime | None) -> DataFrame:
+def _store(samples: DataFrame, warehouse: Warehouse, loaded_at: datetime | None) -> None:
     stamp = clock_time(loaded_at) if loaded_at else F.localtimestamp()
-    return warehouse.readings.append(samples.select(*SAMPLE_COLUMNS, stamp.alias("loaded_at")))
+    warehouse.readings.append(samples.select(*SAMPLE_COLUMNS, stamp.alias("loaded_at")))

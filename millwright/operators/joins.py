@@ -1,9 +1,23 @@
 """Joining a large, skewed table to master data of any size."""
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from math import ceil, log2
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 32
+from millwright.functions.rules import first_match
+from millwright.operators.partitions import shuffle_partitions
+from millwright.sources.scratch import materialize
+
+# The share of the facts that is counted to find hot keys. It decides only where rows are joined, never which.
+COUNTED_SHARE = 0.01
+
+# So many of the most frequent keys may be salted. Any other holds under a thousandth of the rows and is joined as it is.
+SALTED_KEYS = 1000
+
+# A hot key is cut into pieces this much smaller than a partition, so that it does no harm when a few of them meet.
+PIECES_PER_PARTITION = 8
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -12,20 +26,55 @@ def fits_broadcast(rows: DataFrame) -> bool:
     Spark's own estimate of a join is the product of its sides, which rules out even tiny ones. For master tables
     joined on their keys, the sum of the sources is the better measure. A source of unknown size never fits.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size())) <= limit
+    size = sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+    return size <= _broadcast_limit(rows)
+
+
+def measured(master: DataFrame) -> DataFrame:
+    """The same rows, written out first if only their true size can tell whether they fit a broadcast.
+
+    The sensors of one machine are a few rows, however large the tables that they were picked from.
+    """
+    return master if _broadcast_limit(master) < 0 or fits_broadcast(master) else materialize(master)
+
+
+def join_master(rows: DataFrame, master: DataFrame, *keys: str) -> DataFrame:
+    """Inner join of rows that have no hot key, such as aggregates per window, to master data of any size."""
+    return rows.join(master.hint("broadcast" if fits_broadcast(master) else "shuffle_hash"), list(keys))
 
 
 def lookup(facts: DataFrame, master: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Inner or left join of `facts` to `master`, which has at most one row per key.
 
-    Master data that fits is broadcast, and the facts stay where they are. Beyond that size the facts of each key
-    are spread over `SALTS` partitions by the hash of `spread_by`, and meet a copy of their master row there.
-    Adaptive execution splits any partition that is still too large.
+    Master data that fits is broadcast, and the facts stay where they are. Beyond that size both sides are shuffled.
+    The facts of a hot key are then salted by the hash of `spread_by`, and its master row is copied to every salt.
+    A stream cannot be counted in advance, so it is not salted: join inside `foreachBatch` if it has hot keys.
     """
     if fits_broadcast(master):
         return facts.join(F.broadcast(master), key, how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    copies = master.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    if facts.isStreaming:
+        return facts.join(master, key, how)
+    salts = _salts_per_key(facts, key)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copies = master.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("shuffle_hash"), [key, "_salt"], how).drop("_salt")
+
+
+def _salts_per_key(facts: DataFrame, key: str) -> Column:
+    """The number of salts of a key: a power of two in proportion to its share of the facts, and 1 for most keys."""
+    pieces = PIECES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    counts = facts.select(key).sample(COUNTED_SHARE, seed=0).rollup(key).count()
+    hottest = counts.orderBy(F.desc("count")).take(1 + SALTED_KEYS)
+    total = hottest[0]["count"] if hottest else 0
+
+    keys_by_salts = defaultdict(list)
+    for value, count in hottest:
+        if value is not None and count * pieces > total:
+            keys_by_salts[2 ** ceil(log2(count * pieces / total))].append(value)
+    tiers = [(F.col(key).isin(values), salts) for salts, values in keys_by_salts.items()]
+    return first_match([(F.col(key).isNull(), pieces), *tiers], 1)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

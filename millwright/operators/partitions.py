@@ -1,13 +1,18 @@
-"""Partitioning for work that is heavy per byte."""
+"""Partitioning for work that is heavy per byte.
 
-from pyspark.sql import DataFrame
+Spark sizes its tasks by bytes, so a few megabytes that are about to be multiplied or modelled would run in one.
+"""
 
+from pyspark.sql import DataFrame, SparkSession
 
-def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
-    """Hash the rows over all cores.
 
-    Spark sizes its tasks by bytes, so a few megabytes that are about to be multiplied or modelled would run in one.
-    """
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *keys: str, tasks_per_core: int = 1) -> DataFrame:
+    """Hash the rows over all cores."""
     spark = rows.sparkSession
     by_cores = tasks_per_core * spark.sparkContext.defaultParallelism
-    return rows.repartition(max(by_cores, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+    return rows.repartition(max(by_cores, shuffle_partitions(spark)), *keys)

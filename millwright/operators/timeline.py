@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from millwright.functions.clock import floor_time
 from millwright.sources.scratch import materialize
 
-SLICE = "6 hours"
+# This cuts the busiest key into 144 pieces a day, and leaves at most twice as many edges per day to be pooled.
+SLICE = "10 minutes"
 
 Totals = Mapping[str, Callable[[str], Column]]
 

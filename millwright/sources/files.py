@@ -1,5 +1,7 @@
 """The few file operations that Spark has no DataFrame call for, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -14,8 +16,13 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def matches(self) -> list[str]:
+        """Treat the path as a glob pattern and return its matches in order."""
+        found = self._fs.globStatus(self._path)
+        return [path.toString() for path in self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)] if found else []
+
     def last_match(self) -> str | None:
-        """Treat the path as a glob pattern and return the match that sorts last."""
+        """The last of `matches`, without fetching the others."""
         matches = self._fs.globStatus(self._path)
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
@@ -41,10 +48,22 @@ class SharedPath:
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self._path.toString()} to {target._path.toString()}")
 
-    def make_folder(self, temporary: bool = False) -> None:
-        """Create a new folder; fail if there is one. A temporary folder is removed when the application ends."""
+    def make_folder(self) -> None:
+        """Create a new folder; fail if there is one."""
         if self.exists():
             raise FileExistsError(self._path.toString())
         self._fs.mkdirs(self._path)
-        if temporary:
-            self._fs.deleteOnExit(self._path)
+
+
+class TemporaryFolder(SharedPath):
+    """A folder with a new name of its own, made here and removed no later than when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.location = f"{parent}/millwright-{uuid.uuid4().hex}"
+        super().__init__(spark, self.location)
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

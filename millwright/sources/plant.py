@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.functions.clock import clock_time
-from millwright.operators.joins import lookup
+from millwright.functions.sensors import has_label
+from millwright.functions.tallies import MERGED_BY, merged, tally_of_reading
+from millwright.operators.joins import fits_broadcast, join_master, lookup, measured
 from millwright.sources.schemas import read_input
-from millwright.sources.table import DAY
+from millwright.sources.versions import DAY
 
 
 def in_period(start: datetime | None, end: datetime | None, time: str = "time") -> Column:
@@ -34,6 +36,19 @@ def is_chosen(machine_id: int | None = None, machine_name: str | None = None) ->
     return F.lit(True)
 
 
+def tally(readings: DataFrame, sensors: DataFrame, *keys: Column) -> DataFrame:
+    """Tallies of the readings with the columns of their sensor, ready to be grouped by those columns and `keys`.
+
+    `keys` are named expressions on a reading with a bounded number of values, such as its window. Sensors that fit
+    a broadcast meet each reading where it lies. Otherwise the log is first reduced to one tally per tag and keys, so
+    no raw reading is shuffled and the fastest probe weighs no more in the join than any other sensor.
+    """
+    tallies = readings.select("tag", *keys, *tally_of_reading())
+    if not fits_broadcast(sensors):
+        tallies = tallies.groupBy(tallies.drop(*MERGED_BY).columns).agg(*merged())
+    return join_master(tallies, sensors, "tag")
+
+
 @dataclass(frozen=True, eq=False)
 class Plant:
     """Readings, sensor tags and locations of one plant or a whole fleet, from any source.
@@ -69,6 +84,10 @@ class Plant:
         """The same master data with another log, which may be a stream."""
         return replace(self, readings=readings)
 
+    def where(self, condition: Column) -> Plant:
+        """Only the readings that meet the condition."""
+        return self.with_readings(self.readings.filter(condition))
+
     def between(self, start: datetime | None = None, end: datetime | None = None) -> Plant:
         """Only the readings from `start` to `end`, both inclusive. A log stored by day opens only those days."""
         readings = self.readings.filter(in_period(start, end))
@@ -91,7 +110,15 @@ class Plant:
 
     def loaded_by(self, moment: datetime | None) -> Plant:
         """Only the readings that had been stored at `moment`."""
-        return self.with_readings(self.readings.filter(in_period(None, moment, "loaded_at")))
+        return self.where(in_period(None, moment, "loaded_at"))
+
+    def with_tags(self, condition: Column) -> Plant:
+        """Only the sensors whose row in `tags` meets the condition."""
+        return replace(self, tags=self.tags.filter(condition))
+
+    def with_labels(self, *labels: str) -> Plant:
+        """Only the sensors that have exactly one of these labels."""
+        return self.with_tags(has_label(*labels))
 
     def machines(self) -> Plant:
         """Only the locations that are marked as machines."""
@@ -105,7 +132,7 @@ class Plant:
     def sensors(self) -> DataFrame:
         """One row per `tag` whose location exists, with the facts of both."""
         places = self.locations.select("location_id", "location_name", "equipment_code")
-        return self._signals.join(places, "location_id")
+        return measured(self._signals.join(places, "location_id"))
 
     @cached_property
     def located(self) -> DataFrame:
@@ -115,7 +142,11 @@ class Plant:
     @cached_property
     def registered(self) -> DataFrame:
         """The readings of registered tags, with the tag's columns, whether or not its location exists."""
-        return lookup(self.readings, self._signals, "tag", spread_by="time")
+        return lookup(self.readings, measured(self._signals), "tag", spread_by="time")
+
+    def tallies(self, *keys: Column) -> DataFrame:
+        """The readings of `sensors` as tallies. Prefer this to `located` wherever single readings do not matter."""
+        return tally(self.readings, self.sensors, *keys)
 
     def named(self, rows: DataFrame) -> DataFrame:
         """Put `location_name` after `location_id` on rows that are already reduced to a few per location."""

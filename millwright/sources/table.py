@@ -1,20 +1,16 @@
 """Stored tables of plain Parquet or CSV files that can be replaced, appended to and upserted in one step."""
 
-import dataclasses
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millwright.functions.clock import clock_time
 from millwright.sources.files import SharedPath
 from millwright.sources.scratch import materialize
-from millwright.sources.versions import BATCH, Batch, Manifest, Versioned
-
-DAY = "stored_day"
+from millwright.sources.versions import BATCH, DAY, Folder, Manifest, Versioned
 
 # Standard CSV quoting. Padding and line breaks survive, and an empty text stays apart from a null.
 WRITE_OPTIONS = {
@@ -28,120 +24,143 @@ READ_OPTIONS = {"parquet": {}, "csv": {"header": True, "escape": '"', "multiLine
 class Table(Versioned):
     """A stored table.
 
-    Rows that share `key` are replaced together. An upsert writes only the rows that changed, and reading keeps the
-    newest batch of each key. `time_column` partitions the files by day, and must be part of the key if there is
-    one. A table with declared `columns` reads as empty until it is first written.
+    Rows that share `key` are replaced together. An upsert writes only the rows that changed, and reading drops the
+    rows that they replace. `time_column` partitions the files by day, and must be part of the key if there is one.
+    Rows are shuffled into their days before they are written, unless they always `arrive_by_day`. A table with
+    declared `columns` reads as empty until it is first written.
+
+    Keyword arguments of a write are saved as notes, in the same step as its rows.
     """
 
     key: tuple[str, ...] = ()
     time_column: str | None = None
     columns: str | None = None
     file_format: str = "parquet"
+    arrive_by_day: bool = False
 
     def read(self, since: date | None = None) -> DataFrame:
-        """The current rows; with `since`, only the files of that day and later are opened."""
-        return self._current(lambda rows: rows.filter(F.col(DAY) >= str(since)) if since else rows).drop(DAY)
+        """The current rows; with `since`, only the files of that day and later are listed and opened."""
+        return self.read_by_day(since).drop(DAY)
+
+    def read_by_day(self, since: date | None = None) -> DataFrame:
+        """`read` with the partition column, for callers that add their own filters on it."""
+        manifest = self.manifest()
+        return self._current(manifest, [folder for folder in manifest.folders if not _is_before(folder, since)])
 
-    def read_by_day(self) -> DataFrame:
-        """The current rows with the partition column, for callers that add their own filters on it."""
-        return self._current(lambda rows: rows)
+    def read_days_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the days that occur in the time column of `rows`. Only those days are collected."""
+        manifest = self.manifest()
+        days = {day for (day,) in rows.select(F.to_date(self.time_column).cast("string")).distinct().collect()}
+        return self._current(manifest, [folder for folder in manifest.folders if folder.day in days]).drop(DAY)
 
     def matching(self, keys: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of `keys`, which has the time column and more of the key.
+        """The current rows that agree with a row of `keys`, which has the time column and more of the key."""
+        last_day = self.last_day()
+        if last_day is None:
+            return self.read()
+        wanted = materialize(keys.filter(F.to_date(self.time_column) <= last_day.isoformat()).distinct())
+        stored = self.read_days_of(wanted)
+        return stored.join(wanted, wanted.columns, "left_semi").select(stored.columns)
+
+    def last_written(self) -> DataFrame:
+        """The rows of the latest write."""
+        manifest = self.manifest()
+        return self._scan(manifest, manifest.added()).drop(BATCH, DAY)
 
-        Keys newer than the table are set aside first, and only the days of the others are opened.
-        """
-        newest = self.newest()
-        if newest is None:
-            return self.read().limit(0)
-        wanted = materialize(keys.filter(F.col(self.time_column) <= clock_time(newest)).distinct())
-        is_wanted_day = on_days_of(wanted, self.time_column)
-        rows = self._current(lambda rows: rows.filter(is_wanted_day).join(wanted, wanted.columns, "left_semi"))
-        return rows.drop(DAY)
+    def last_day(self) -> date | None:
+        """The newest day that has rows. No file is opened."""
+        return max((date.fromisoformat(folder.day) for folder in self.manifest().folders), default=None)
 
     def newest(self) -> datetime | None:
-        """The greatest value of the time column. Only the last day's files are read, unless they were replaced."""
-        last_days = (SharedPath(self.spark, f"{folder}/{DAY}=*").last_match() for folder in self.folders())
-        day = max((date.fromisoformat(path.rpartition("=")[2]) for path in last_days if path), default=None)
-
-        def greatest(since: date | None) -> datetime | None:
-            return self.read(since).agg(F.max(self.time_column)).first()[0]
-
-        return day and (greatest(day) or greatest(None))
-
-    def replace(self, rows: DataFrame, since: date | None = None, **notes) -> DataFrame:
-        """Put `rows` in place of the whole table, or of its days from `since` on. Returns them as stored."""
+        """The greatest value of the time column, from the files of the last day."""
+        last_day = self.last_day()
+        return last_day and self.read(last_day).agg(F.max(self.time_column)).first()[0]
+
+    def replace(self, rows: DataFrame, since: date | None = None, **notes) -> None:
+        """Put `rows` in place of the whole table, or of its days from `since` on."""
+        kept = _until(self.manifest(), since)
+        self._publish(kept, self._write(kept, rows), rows.schema, notes)
+
+    def replace_unless_empty(self, rows: DataFrame, **notes) -> bool:
+        """Put `rows` in place of all stored days if there are any rows, and tell whether there were."""
+        kept = _until(self.manifest(), None)
+        written = self._write(kept, rows)
+        if written:
+            self._publish(kept, written, rows.schema, notes)
+        return bool(written)
+
+    def append(self, rows: DataFrame, **notes) -> None:
+        """Add `rows`."""
         before = self.manifest()
-        if since is None:
-            return self._add(Manifest(before.version, notes=before.notes), rows, False, notes)
-        cut = since.isoformat()
-        kept = [dataclasses.replace(old, replaced_from=min(old.replaced_from or cut, cut)) for old in before.batches]
-        return self._add(dataclasses.replace(before, batches=tuple(kept)), rows, False, notes)
+        self._publish(before, self._write(before, rows), rows.schema, notes)
 
-    def append(self, rows: DataFrame, **notes) -> DataFrame:
-        """Add `rows`. Returns them as stored."""
-        return self._add(self.manifest(), rows, False, notes)
-
-    def upsert(self, rows: DataFrame, **notes) -> DataFrame:
-        """Add `rows` in place of all stored rows with the same key. Returns them as stored.
+    def upsert(self, rows: DataFrame, **notes) -> None:
+        """Add `rows` in place of all stored rows with the same key.
 
         The table keeps every column that either side has; a column that a row's batch lacks reads as null.
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
         before = self.manifest()
-        return self._add(before, rows, bool(before.batches), notes)
+        stored_days = {folder.day for folder in before.folders}
+        written = [Folder(new.batch, new.day, corrects=new.day in stored_days) for new in self._write(before, rows)]
+        self._publish(before, written, rows.schema, notes)
 
     def compact(self, since: date | None = None) -> None:
         """Rewrite the table, or its days from `since` on, as one batch, which makes it cheaper to read."""
         self.replace(self.read(since), since)
 
-    def _add(self, before: Manifest, rows: DataFrame, is_upsert: bool, notes: dict) -> DataFrame:
-        batch = before.next_batch(is_upsert)
-        schema = _widen(before.schema, rows.schema.toNullable())
-        writer = rows.write
+    def _write(self, before: Manifest, rows: DataFrame) -> list[Folder]:
+        batch = before.next_batch()
+        location, writer = self._location(Folder(batch)), rows.write
         if self.time_column:
-            # Rebalancing gives few files per day and spreads a heavy day over many tasks.
-            writer = rows.withColumn(DAY, F.to_date(self.time_column)).hint("rebalance", DAY).write.partitionBy(DAY)
-        writer.save(self._folder(batch), self.file_format, **WRITE_OPTIONS[self.file_format])
-        self._commit(Manifest(before.version + 1, (*before.batches, batch), schema.jsonValue(), before.notes | notes))
-        return self._scan([batch], schema).drop(BATCH, DAY)
-
-    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Resolve upserts among the rows that `narrow` keeps."""
-        manifest = self.manifest()
+            arranged = rows if self.arrive_by_day else by_day(rows, self.time_column)
+            writer = arranged.withColumn(DAY, F.to_date(self.time_column)).write.partitionBy(DAY)
+        writer.save(location, self.file_format, **WRITE_OPTIONS[self.file_format])
+        if not self.time_column:
+            return [Folder(batch)]
+        days = SharedPath(self.spark, f"{location}/{DAY}=*").matches()
+        return [Folder(batch, path.rpartition("=")[2]) for path in days]
+
+    def _publish(self, before: Manifest, written: Sequence[Folder], schema: StructType, notes: dict) -> None:
+        widened = _widen(before.schema, schema.toNullable()).jsonValue()
+        self._commit(Manifest(before.version + 1, (*before.folders, *written), widened, before.notes | notes))
+
+    def _current(self, manifest: Manifest, folders: Sequence[Folder]) -> DataFrame:
+        """The rows of the folders, without those whose key a later one of them corrects."""
+        rows = self._scan(manifest, folders)
+        if correcting := [folder for folder in folders if folder.corrects]:
+            newest = self._scan(manifest, correcting).groupBy(*self.key).agg(F.max(BATCH).alias("_newest"))
+            is_current = F.col("_newest").isNull() | (F.col(BATCH) >= F.col("_newest"))
+            rows = rows.join(newest, list(self.key), "left").filter(is_current).to(rows.schema)
+        return rows.drop(BATCH)
+
+    def _scan(self, manifest: Manifest, folders: Sequence[Folder]) -> DataFrame:
         if manifest.schema is None and self.columns is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         schema = StructType.fromJson(manifest.schema) if manifest.schema else StructType.fromDDL(self.columns)
-        plain = self._scan([batch for batch in manifest.batches if not batch.is_upsert], schema)
-        rows = narrow(plain)
-        upserts = [batch for batch in manifest.batches if batch.is_upsert]
-        if upserts:
-            changes = newest = narrow(self._scan(upserts, schema))
-            if len(upserts) > 1:
-                latest = F.max(BATCH).over(Window.partitionBy(*self.key))
-                newest = changes.withColumn("_latest", latest).filter(F.col(BATCH) == F.col("_latest")).drop("_latest")
-            rows = rows.join(changes.select(*self.key), list(self.key), "left_anti").unionByName(newest)
-        return rows.to(plain.schema).drop(BATCH)
-
-    def _scan(self, batches: Sequence[Batch], schema: StructType) -> DataFrame:
-        stored = StructType(list(schema)).add(BATCH, "string")
+        schema.add(BATCH, "string")
         if self.time_column:
-            stored.add(DAY, "date")
-        if not batches:
-            return self.spark.createDataFrame([], stored).limit(0)
-        folders = [self._folder(batch) for batch in batches]
+            schema.add(DAY, "date")
+        if not folders:
+            return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.options(basePath=self.path, **READ_OPTIONS[self.file_format])
-        rows = reader.load(folders, self.file_format, stored)
-        for day in {batch.replaced_from for batch in batches} - {None}:
-            names = [batch.name for batch in batches if batch.replaced_from == day]
-            rows = rows.filter(~F.col(BATCH).isin(names) | (F.col(DAY) < day))
-        return rows
+        return reader.load([self._location(folder) for folder in folders], self.file_format, schema)
+
+
+def by_day(rows: DataFrame, time: str) -> DataFrame:
+    """Bring the rows of each day together, which gives few files per day. A heavy day is split over many tasks."""
+    return rows.withColumn(DAY, F.to_date(time)).hint("rebalance", DAY).drop(DAY)
+
+
+def _until(manifest: Manifest, day: date | None) -> Manifest:
+    """What remains of a table whose days from `day` on are replaced. Without a day, that is only its notes."""
+    earlier = tuple(folder for folder in manifest.folders if _is_before(folder, day))
+    return Manifest(manifest.version, earlier, manifest.schema if day else None, manifest.notes)
 
 
-def on_days_of(rows: DataFrame, time: str) -> Column:
-    """A partition filter for the days that occur in `rows`. Only the distinct days are collected."""
-    return F.col(DAY).isin([day for (day,) in rows.select(F.to_date(time).cast("string")).distinct().collect()])
+def _is_before(folder: Folder, day: date | None) -> bool:
+    return day is not None and folder.day is not None and folder.day < day.isoformat()
 
 
 def _widen(stored: dict | None, new: StructType) -> StructType:

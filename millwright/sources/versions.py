@@ -3,7 +3,7 @@
 Overwriting in place loses data when a job stops midway. So every write goes to a new batch folder, and counts only
 once a small JSON manifest names it:
 
-    <path>/batch=00000002-1f3a9c0e/...
+    <path>/batch=00000002-1f3a9c0e/stored_day=2026-03-08/...
     <path>/_manifests/00000002.json
 
 A stopped write leaves readers with what they had, and nothing is ever deleted. A path takes one writer at a time.
@@ -13,35 +13,40 @@ import json
 import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from millwright.sources.files import SharedPath
 
 BATCH = "batch"
+DAY = "stored_day"
 
 
-@dataclass(frozen=True)
-class Batch:
-    """One written folder. Its days from `replaced_from` on, an ISO date, have been rewritten by a later batch."""
+class Folder(NamedTuple):
+    """The files of one write, or of one ISO day of it. If it `corrects`, its keys may also be in earlier folders."""
 
-    name: str
-    is_upsert: bool = False
-    replaced_from: str | None = None
+    batch: str
+    day: str | None = None
+    corrects: bool = False
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """The batches that make up one version, oldest first, and the notes that jobs saved with them."""
+    """The folders that make up one version, oldest first, and the notes that jobs saved with them."""
 
     version: int = 0
-    batches: tuple[Batch, ...] = ()
+    folders: tuple[Folder, ...] = ()
     schema: dict | None = None
     notes: dict = field(default_factory=dict)
 
-    def next_batch(self, is_upsert: bool = False) -> Batch:
+    def next_batch(self) -> str:
         """Names sort by version, and never meet the folder of an attempt that was stopped."""
-        return Batch(f"{self.version + 1:08d}-{uuid.uuid4().hex[:8]}", is_upsert)
+        return f"{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+
+    def added(self) -> list[Folder]:
+        """The folders that this version brought."""
+        return [folder for folder in self.folders if folder.batch.startswith(f"{self.version:08d}-")]
 
 
 @dataclass(frozen=True)
@@ -56,7 +61,7 @@ class Versioned:
         if newest is None:
             return Manifest()
         content = json.loads(SharedPath(self.spark, newest).read_text())
-        return Manifest(**{**content, "batches": tuple(Batch(**batch) for batch in content["batches"])})
+        return Manifest(**{**content, "folders": tuple(Folder(*folder) for folder in content["folders"])})
 
     def exists(self) -> bool:
         return self.manifest().version > 0
@@ -67,10 +72,11 @@ class Versioned:
 
     def folders(self) -> list[str]:
         """The batch folders in use, oldest first. A retention job may remove any other."""
-        return [self._folder(batch) for batch in self.manifest().batches]
+        return sorted({self._location(Folder(folder.batch)) for folder in self.manifest().folders})
 
-    def _folder(self, batch: Batch) -> str:
-        return f"{self.path}/{BATCH}={batch.name}"
+    def _location(self, folder: Folder) -> str:
+        batch = f"{self.path}/{BATCH}={folder.batch}"
+        return f"{batch}/{DAY}={folder.day}" if folder.day else batch
 
     def _commit(self, manifest: Manifest) -> None:
         draft = SharedPath(self.spark, f"{self.path}/_manifests/{uuid.uuid4().hex}.draft")
@@ -84,9 +90,9 @@ class Artifact(Versioned):
     def publish(self, write: Callable[[str], None], **notes) -> None:
         """Let `write` fill a new folder, then make that the current one."""
         before = self.manifest()
-        batch = before.next_batch()
-        write(self._folder(batch))
-        self._commit(Manifest(before.version + 1, (batch,), notes=notes))
+        folder = Folder(before.next_batch())
+        write(self._location(folder))
+        self._commit(Manifest(before.version + 1, (folder,), notes=notes))
 
     def folder(self) -> str:
         """The current folder."""

@@ -53,8 +53,8 @@ class Warehouse:
         self.quarantine = self._table("quarantine")
 
         # Training data.
-        self.dataset = self._table("dataset", MACHINE_WINDOW, "window_start", DATASET)
-        self.dataset_csv = self._table("dataset_csv", (), "window_start", DATASET, "csv")
+        self.dataset = self._table("dataset", MACHINE_WINDOW, "window_start", DATASET, arrive_by_day=True)
+        self.dataset_csv = self._table("dataset_csv", (), "window_start", DATASET, "csv", arrive_by_day=True)
         self.wide_dataset = self._table("wide_dataset", MACHINE_WINDOW, "window_start")
         self.wide_export = Artifact(spark, f"{self.root}/wide_export")
         self.features = self._table("features")
@@ -96,8 +96,8 @@ class Warehouse:
         """Where a stream records its progress. It belongs with the tables that the stream writes."""
         return f"{self.root}/checkpoints/{stream}"
 
-    def _table(self, name: str, *layout) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", *layout)
+    def _table(self, name: str, *layout, **options) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", *layout, **options)
 
 
 def _one_per_key(records: DataFrame, key: str) -> DataFrame:

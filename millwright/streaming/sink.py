@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from millwright.sources.scratch import scratch_scope
 from millwright.sources.table import Table
 
 # A table, and the function that turns an increment into the rows to write there.
@@ -23,7 +24,8 @@ def write_increment(rows: DataFrame, number: int, *steps: Step) -> None:
             raise RuntimeError(f"{table.path} is ahead of its stream; was the checkpoint lost?")
         if written < number:
             write = table.upsert if table.key else table.append
-            write(changes(rows), increment=number)
+            with scratch_scope():
+                write(changes(rows), increment=number)
         else:
             # Spark saves the state of an aggregating stream only when the increment is computed.
             rows.write.format("noop").mode("append").save()
@@ -34,8 +36,3 @@ def table_writer(stream: DataFrame, checkpoint: str, *steps: Step) -> DataStream
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda rows, number: write_increment(rows, number, *steps)
     )
-
-
-def as_is(rows: DataFrame) -> DataFrame:
-    """The step for a stream that already yields the rows to write."""
-    return rows

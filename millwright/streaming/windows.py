@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from millwright.functions.clock import floor_time
-from millwright.functions.numbers import finite
-from millwright.functions.states import failure_labels
+from millwright.functions.clock import window_start
+from millwright.functions.states import failure_labels, known_info
+from millwright.functions.tallies import mean_value, merged
 from millwright.ml.machine_models import score_windows
 from millwright.sources.plant import Plant
 from millwright.sources.table import Table
 from millwright.sources.warehouse import MACHINE_WINDOW, Warehouse
 from millwright.streaming.sink import Step, table_writer
 
+SUMS = ("reading_count", "finite_count", "finite_sum")
+
 
 def window_means(plant: Plant, warehouse: Warehouse) -> DataStreamWriter:
     """Keep in `live_windows` each tag's count, mean and labels per window. A late reading corrects its window."""
@@ -34,14 +36,9 @@ def failure_scores(plant: Plant, warehouse: Warehouse) -> DataStreamWriter:
 
 
 def _contributions(plant: Plant, readings: DataFrame) -> DataFrame:
-    """Each reading as a window of its own."""
-    return plant.with_readings(readings).located.select(
-        *("tag", floor_time("time").alias("window_start"), "location_id"),
-        F.lit(1).alias("reading_count"),
-        finite().isNotNull().cast("int").alias("finite_count"),
-        finite().alias("finite_sum"),
-        *(label.alias(name) for name, label in failure_labels().items()),
-    )
+    """What the readings add to their windows."""
+    tallies = plant.with_readings(readings).tallies(window_start(), known_info()).withColumns(failure_labels())
+    return tallies.select("tag", *MACHINE_WINDOW, *SUMS, *failure_labels())
 
 
 def _add_up(plant: Plant, table: Table) -> Step:
@@ -55,8 +52,8 @@ def _add_up(plant: Plant, table: Table) -> Step:
             .groupBy("tag", "window_start")
             .agg(
                 F.max("location_id").alias("location_id"),
-                *(F.sum(name).alias(name) for name in ("reading_count", "finite_count", "finite_sum")),
-                F.try_divide(F.sum("finite_sum"), F.sum("finite_count")).alias("mean_value"),
+                *merged(*SUMS),
+                mean_value().alias("mean_value"),
                 *(F.max(name).alias(name) for name in failure_labels()),
             )
         )

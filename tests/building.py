@@ -17,6 +17,14 @@ from millwright.sources.versions import Versioned
 
 MONDAY = datetime(2026, 1, 5)
 
+# Master data too large to broadcast, several partitions, and a time zone that has daylight saving.
+LARGE_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
 
 def at(**offset: float) -> datetime:
     return MONDAY + timedelta(**offset)
@@ -84,5 +92,6 @@ def _stopped(target: Versioned, commits: bool) -> Iterator[None]:
         if self.path == target.path:
             raise InterruptedError("stopped by the test")
 
-    with mock.patch.object(Versioned, "_commit", commit_and_stop), pytest.raises(Exception, match="stopped by the test"):
-        yield
+    with mock.patch.object(Versioned, "_commit", commit_and_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

@@ -7,12 +7,12 @@ from pyspark.sql import SparkSession
 from millwright import Plant, Warehouse
 from millwright.session import build_session
 from tests import awkward_plant
-from tests.building import session_settings
+from tests.building import LARGE_CLUSTER, session_settings
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -53,12 +53,5 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def large_cluster(spark) -> Iterator[None]:
-    """Master data too large to broadcast, many partitions, and a time zone that has daylight saving."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-        "spark.sql.session.timeZone": "America/New_York",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, LARGE_CLUSTER):
         yield

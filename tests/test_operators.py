@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millwright.operators.hierarchy import subtree_totals
-from millwright.operators.joins import fits_broadcast, lookup
+from millwright.operators.joins import fits_broadcast, lookup, measured
 from millwright.operators.phrases import find_phrases
 from millwright.operators.ranking import running_counts, with_place
 from tests.building import arrow_table, column, frame, session_settings
@@ -22,6 +22,14 @@ def test_only_master_data_of_a_known_small_size_is_broadcast(spark, awkward):
         assert not fits_broadcast(awkward.sensors)
 
 
+def test_a_few_rows_of_large_master_data_are_measured_and_then_fit(spark):
+    large = spark.range(10**7)
+    assert not fits_broadcast(large.filter("id < 5"))
+    few = measured(large.filter("id < 5"))
+    assert fits_broadcast(few) and column(few, "id") == [0, 1, 2, 3, 4]
+    assert not fits_broadcast(measured(large.select(F.xxhash64("id").alias("id"))))
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_lookup_is_exact_and_spreads_a_hot_key(spark, large_cluster, how):
     facts = spark.range(6000).withColumn("key", F.when(F.col("id") < 5000, 0).otherwise(F.nullif("id", F.lit(5500))))

@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 
 from millwright.sources.database import conform
-from millwright.sources.scratch import materialize, scratch_folder
+from millwright.sources.files import SharedPath
+from millwright.sources.scratch import materialize, scratch_folder, scratch_scope
 from millwright.sources.table import Table
 from millwright.sources.versions import Artifact
 from tests.building import at, frame, stopped_before_commit, tuples
@@ -57,6 +58,15 @@ def test_replacing_and_compacting_recent_days_keeps_the_earlier_ones(table, rows
     assert texts(table.read()) == "bdf" and len(table.folders()) == 1
 
 
+def test_only_the_days_asked_for_are_listed(table, rows):
+    table.replace(rows((0, 1, "a"), (1, 1, "b"), (2, 1, "c")))
+    table.upsert(rows((1, 1, "d"), (3, 1, "e")))
+    assert texts(table.last_written()) == "de"
+    assert len(table.read(since=at(days=2).date()).inputFiles()) == 2
+    one_day = table.read_days_of(rows((1, 7), (9, 7)))
+    assert texts(one_day) == "d" and len(one_day.inputFiles()) == 2
+
+
 @pytest.mark.parametrize("write", [Table.replace, Table.append, Table.upsert])
 def test_a_stopped_write_changes_nothing_and_can_be_repeated(table, rows, write):
     table.replace(rows((0, 1, "a")), step=1)
@@ -103,6 +113,15 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark, tmp_path):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    before = scratch_folder(spark)
+    with pytest.raises(InterruptedError), scratch_scope():
+        inside = scratch_folder(spark)
+        raise InterruptedError
+    after = scratch_folder(spark)
+    assert [SharedPath(spark, folder).exists() for folder in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -11,7 +11,7 @@ from millwright.ml.machine_models import score_windows, train_models
 from millwright.plans.catalog import sql_statement
 from millwright.plans.streams import stream_failure_scoring
 from millwright.streaming import downtime, readings, windows
-from millwright.streaming.sink import as_is, write_increment
+from millwright.streaming.sink import write_increment
 from millwright.streaming.source import catch_up, reading_stream, replay
 from tests.awkward_plant import END
 from tests.building import arrow_table, at, frame, one_machine, stopped_after_commit, stopped_before_commit, tuples
@@ -97,7 +97,8 @@ def test_a_replay_has_as_many_increments_as_asked(spark, warehouse):
 
 
 def test_a_lost_checkpoint_is_reported_instead_of_skipping_data(spark, warehouse):
-    rows, step = frame(spark, [(1, at(), 0)], warehouse.live_moments.columns), (warehouse.live_moments, as_is)
+    rows = frame(spark, [(1, at(), 0)], warehouse.live_moments.columns)
+    step = warehouse.live_moments, lambda increment: increment
     write_increment(rows, 5, step)
     with pytest.raises(RuntimeError, match="checkpoint"):
         write_increment(rows, 0, step)
