@@ -20,14 +20,15 @@ SENSORS_PER_BLOCK = 16
 BLOCK = ("location_id", "block")
 
 
-def sensor_blocks(plant: Plant, every: str = WINDOW) -> DataFrame:
+def sensor_blocks(plant: Plant, every: str = WINDOW, only: DataFrame | None = None) -> DataFrame:
     """One row per window and block with its `tags` and their mean `values`, which `sensor_cells` unpacks.
 
-    Every row also has the labels and the `finite_count` of the location's whole window.
+    Every row also has the labels and the `finite_count` of the location's whole window. `only` limits the
+    result to its pairs of `window_start` and `location_id`.
     """
     sensors = _numbered(plant.sensors)
     layouts = sensors.groupBy(*BLOCK, "location_name").agg(F.sort_array(F.collect_list("tag")).alias("tags"))
-    return join_master(_completed(_reported_blocks(plant.readings, sensors, every)), layouts, *BLOCK)
+    return join_master(_completed(_reported_blocks(plant.readings, sensors, every, only)), layouts, *BLOCK)
 
 
 def sensor_cells() -> Column:
@@ -48,9 +49,11 @@ def _numbered(sensors: DataFrame) -> DataFrame:
     )
 
 
-def _reported_blocks(readings: DataFrame, sensors: DataFrame, every: str) -> DataFrame:
+def _reported_blocks(readings: DataFrame, sensors: DataFrame, every: str, only: DataFrame | None) -> DataFrame:
     keys = ("window_start", *BLOCK, "last_block")
     tallies = tally(readings, sensors, window_start(every), known_info())
+    if only is not None:
+        tallies = tallies.join(only, ["window_start", "location_id"], "left_semi")
     if not fits_broadcast(sensors):
         # The join has scattered each machine's sensors, so they are brought together before their rows get wide.
         tallies = tallies.repartition(*keys)

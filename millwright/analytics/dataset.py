@@ -24,12 +24,13 @@ def labelled_windows(plant: Plant, every: str = WINDOW) -> DataFrame:
     return label_table(plant, labels=(), every=every)
 
 
-def dataset_rows(plant: Plant, every: str = WINDOW) -> DataFrame:
+def dataset_rows(plant: Plant, every: str = WINDOW, only: DataFrame | None = None) -> DataFrame:
     """One row per example and tag of its location, with the tag's mean in the window, or 0 if it has none.
 
-    The rows are arranged by day while they are still packed in blocks, so storing them takes no further shuffle.
+    `only` names the examples to build, if not all. The rows are arranged by day while they are still packed in
+    blocks, so storing them takes no further shuffle.
     """
-    blocks = by_day(sensor_blocks(plant, every).filter(has_value()), "window_start")
+    blocks = by_day(sensor_blocks(plant, every, only).filter(has_value()), "window_start")
     cells = blocks.select("window_start", "location_id", "location_name", sensor_cells(), *LABEL_COLUMNS)
     return cells.withColumn("value", or_zero("value"))
 

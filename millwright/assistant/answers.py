@@ -1,27 +1,18 @@
 """Answers to operator questions: by a language model where one is given and works, by rule otherwise."""
 
-from collections.abc import Callable, Iterator
-from pkgutil import resolve_name
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from millwright.assistant.intents import with_intents
+from millwright.assistant.language_model import CallLimits, LanguageModel, ask
 from millwright.functions.rules import first_match, translate
 from millwright.operators.joins import lookup
-from millwright.operators.partitions import spread
 from millwright.sources.scratch import materialize
 
-# Takes a prompt and returns the reply. It is called on the executors.
-LanguageModel = Callable[[str], str]
-
-# The session setting that names the language model, as `package.module:function`.
-MODEL_SETTING = "spark.millwright.languageModel"
-
 # A report may have a line for every machine of the fleet. Texts quote its first lines and say how many follow.
 LINES_PER_ANSWER = 10
 LINES_PER_PROMPT = 200
+MORE_LINES = "... e mais %d"
 
 PROMPT = (
     "You support the operators of an industrial plant. Reply briefly, in the language of the question, and use "
@@ -30,12 +21,6 @@ PROMPT = (
 )
 
 
-def configured_model(spark: SparkSession) -> LanguageModel | None:
-    """The language model that the session names, if any."""
-    name = spark.conf.get(MODEL_SETTING, None)
-    return resolve_name(name) if name else None
-
-
 def fallback_answers(questions: DataFrame, facts: DataFrame) -> DataFrame:
     """An answer by rule to every question that is not a command, from the `fact_context` of those questions."""
     return _by_rule(questions, _digests(facts, LINES_PER_ANSWER)).select(
@@ -43,20 +28,26 @@ def fallback_answers(questions: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def generated_answers(questions: DataFrame, facts: DataFrame, model: LanguageModel | None) -> DataFrame:
+def generated_answers(
+    questions: DataFrame,
+    facts: DataFrame,
+    model: LanguageModel | None,
+    named_facts: DataFrame | None = None,
+    limits: CallLimits = CallLimits(),
+) -> DataFrame:
     """The model's answer to every question that is not a command, given only that question's facts.
 
-    Equal prompts are sent once. Where the model is absent, fails or says nothing, the answer is by rule: `source`
-    tells which it was, and `error` why.
+    Those are the `facts` of its intents and the `named_facts` of the machines that it names. Equal questions are
+    asked once. Where the model is absent, fails or says nothing, the answer is by rule: `source` tells which it was,
+    and `error` why.
     """
     digests = _digests(facts, LINES_PER_PROMPT)
     rows = _by_rule(questions, digests).withColumn("asked", F.coalesce("question", F.lit("")))
     if model is None:
         rows = rows.withColumns({"reply": F.lit(None).cast("string"), "error": F.lit("no language model is set")})
     else:
-        prompt = F.format_string(PROMPT, _quoted_facts(digests, LINES_PER_PROMPT), "asked")
-        prompts = rows.select("asked", "intents").distinct().select("asked", prompt.alias("prompt"))
-        rows = lookup(rows, _ask(prompts, model), "asked", spread_by="question_id")
+        replies = ask(_prompts(rows, digests, named_facts), model, limits)
+        rows = lookup(rows, replies, "asked", spread_by="question_id")
     return rows.select(
         "question_id",
         F.when(F.col("reply").isNull(), "rules").otherwise("model").alias("source"),
@@ -66,22 +57,29 @@ def generated_answers(questions: DataFrame, facts: DataFrame, model: LanguageMod
     )
 
 
-def _ask(prompts: DataFrame, model: LanguageModel) -> DataFrame:
-    """The replies, written down at once: they cost money and would differ if a lost partition were computed again."""
-
-    def attempt(prompt: str) -> tuple[str | None, str | None]:
-        try:
-            reply = model(prompt).strip()
-        except Exception as error:
-            return None, repr(error)
-        return (reply, None) if reply else (None, "empty reply")
-
-    def ask_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            replies = [(asked, *attempt(prompt)) for asked, prompt in zip(batch["asked"], batch["prompt"])]
-            yield pd.DataFrame(replies, columns=["asked", "reply", "error"])
-
-    return materialize(spread(prompts, "asked").mapInPandas(ask_all, "asked string, reply string, error string"))
+def _prompts(rows: DataFrame, digests: dict[str, Row], named_facts: DataFrame | None) -> DataFrame:
+    """One prompt per distinct text that was `asked`."""
+    texts = rows.groupBy("asked", "intents").agg(F.min("question_id").alias("question_id"))
+    passages = [_quoted_facts(digests, LINES_PER_PROMPT)]
+    if named_facts is not None:
+        texts = texts.join(_machine_passages(materialize(named_facts)), "question_id", "left")
+        passages.append(F.col("passage"))
+    return texts.select("asked", F.format_string(PROMPT, F.concat_ws("\n\n", *passages), "asked").alias("prompt"))
+
+
+def _machine_passages(named_facts: DataFrame) -> DataFrame:
+    """Per question, the first lines on the machines that it names. Every plant may have a machine of that name."""
+    place = F.row_number().over(Window.partitionBy("question_id").orderBy("location_id"))
+    quoted = (
+        named_facts.withColumn("place", place)
+        .filter(F.col("place") <= LINES_PER_PROMPT)
+        .groupBy("question_id")
+        .agg(F.sort_array(F.collect_list("line")).alias("lines"))
+    )
+    rest = F.col("count") - LINES_PER_PROMPT
+    passage = F.concat_ws("\n", "lines", F.when(rest > 0, F.format_string(MORE_LINES, rest)))
+    counted = quoted.join(named_facts.groupBy("question_id").count(), "question_id")
+    return counted.select("question_id", passage.alias("passage"))
 
 
 def _digests(facts: DataFrame, lines: int) -> dict[str, Row]:
@@ -131,7 +129,7 @@ def _asks(intent: str) -> Column:
 
 def _quoted_facts(digests: dict[str, Row], lines: int) -> Column:
     def passage(digest: Row) -> str:
-        rest = [f"... e mais {digest.size - lines}"] if digest.size > lines else []
+        rest = [MORE_LINES % (digest.size - lines)] if digest.size > lines else []
         return "\n".join([fact.line for fact in digest.first[:lines]] + rest)
 
     passages = F.concat_ws("\n\n", *(F.when(_asks(intent), passage(digests[intent])) for intent in sorted(digests)))

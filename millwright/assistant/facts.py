@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.analytics import reports
-from millwright.assistant.intents import MACHINE_WORDS, question_intents
+from millwright.assistant.intents import MACHINE_WORDS, mentioned_machines, question_intents
 from millwright.functions.rules import translate
+from millwright.operators.joins import lookup
 from millwright.sources.plant import Plant
+from millwright.sources.scratch import materialize
 
 # How many rows of the two failure reports an answer is based on.
 WEEK_FAILURES_SHOWN = 10
@@ -45,13 +47,34 @@ def facts_for_question(questions: DataFrame, facts: DataFrame, question_id: int)
     return question_intents(questions.filter(F.col("question_id") == question_id)).join(facts, "intent")
 
 
+def named_machine_facts(questions: DataFrame, plant: Plant) -> DataFrame:
+    """One row per question and machine that it names in full, with the machine's current picture as one line.
+
+    A machine word only leads to the first machine of its kind. This is what answers a question about any other.
+    """
+    mentions = materialize(mentioned_machines(questions, plant.locations))
+    named = replace(plant, locations=plant.locations.join(mentions.select("location_id").distinct(), "location_id"))
+    readings = F.array_join(F.sort_array(F.collect_list(_reading())), "; ")
+    pictures = (
+        reports.machine_status(named)
+        .filter("in_newest_30")
+        .groupBy("location_id", "location_name", "last_update")
+        .agg(
+            F.count("*").alias("sensors"),
+            F.format_string("%s (local %d), %s", _name(), "location_id", readings).alias("line"),
+        )
+    )
+    facts = lookup(mentions, materialize(pictures), "location_id", spread_by="question_id")
+    return facts.select("question_id", *pictures.columns)
+
+
 def _temperatures(plant: Plant) -> DataFrame:
     line = F.format_string("%s: pico de %.1f °C e média de %.1f °C (%s)", _name(), "max_value", "mean_value", "alert")
     return _facts(reports.top_temperatures(plant), "alert", "max_value", line)
 
 
 def _week_failures(plant: Plant) -> DataFrame:
-    minute = F.col("time").cast("string").substr(1, len("yyyy-MM-dd HH:mm"))
+    minute = F.format_string("%02d/%02d %02d:%02d", *(part("time") for part in (F.day, F.month, F.hour, F.minute)))
     line = F.format_string("%s, %s: %s em %s", minute, _name(), "info", "tag")
     return _facts(reports.week_failures(plant, shown=WEEK_FAILURES_SHOWN), "info", "value", line)
 
@@ -82,8 +105,7 @@ def _machine_pictures(plant: Plant, words: list[str]) -> DataFrame:
         .filter("in_newest_30")
         .withColumn("place", F.row_number().over(Window.partitionBy("location_id").orderBy("label")))
     )
-    reading = F.coalesce(F.col("value").cast("string"), F.lit("sem valor"))
-    line = F.concat_ws(" ", F.format_string("%s, %s:", _name(), "label"), reading, "unit")
+    line = F.format_string("%s, %s", _name(), _reading())
     return _facts(picture, "label", "value", line).withColumn("intent", F.explode(F.array_compact(intents)))
 
 
@@ -93,6 +115,11 @@ def _general(plant: Plant) -> DataFrame:
     return _facts(row, None, None, line)
 
 
+def _reading() -> Column:
+    value = F.coalesce(F.col("value").cast("string"), F.lit("sem valor"))
+    return F.concat_ws(" ", F.concat("label", F.lit(":")), value, "unit")
+
+
 def _name() -> Column:
     return F.coalesce("location_name", F.format_string("local %d", "location_id"))
 

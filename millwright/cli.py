@@ -1,31 +1,57 @@
 """Run the jobs and queries from a shell or a scheduler.
 
---source is a data folder with one <name>.parquet per input table, and --target is a warehouse. Where --source is
-optional and left out, the log and the master data are read from the warehouse.
+--source is a data folder with one <name>.parquet per input table, or the JDBC URL of a database, and --target is a
+warehouse. Where --source is optional and left out, the log and the master data are read from the warehouse.
 """
 
 import argparse
+import inspect
 import logging
+import os
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from millwright.analytics import reports
+from millwright.analytics import condition, production, quality, reliability, reports
 from millwright.analytics.dataset import HISTORY_DAYS
-from millwright.assistant import answers, facts
+from millwright.analytics.readings import labelled_readings
+from millwright.assistant.language_model import configured_model
 from millwright.functions.clock import WINDOW
-from millwright.jobs import dataset, export, features, ingest, metadata
+from millwright.jobs import answers, dataset, export, features, ingest, metadata
 from millwright.ml import evaluation, fleet_model, machine_models
 from millwright.plans.catalog import named_queries
 from millwright.session import build_session
+from millwright.sources.database import Database, conform
 from millwright.sources.plant import Plant
-from millwright.sources.schemas import read_input, register_views
+from millwright.sources.schemas import SCHEMAS, read_input, register_views
+from millwright.sources.table import Table
 from millwright.sources.warehouse import Warehouse
 from millwright.streaming import downtime, readings, windows
 from millwright.streaming.source import catch_up, reading_stream
 
+# The connection properties of a database, each with the environment variable that it is taken from.
+CREDENTIALS = {"user": "MILLWRIGHT_DB_USER", "password": "MILLWRIGHT_DB_PASSWORD"}
+
+REPORTS = {
+    "readings": labelled_readings,
+    "failures": reports.failure_summary,
+    "temperatures": reports.top_temperatures,
+    "vibrations": reports.top_vibrations,
+    "newest-failures": reports.week_failures,
+    "areas": reports.area_rollup,
+    "criticality": reliability.criticality_ranking,
+    "worklist": reliability.maintenance_worklist,
+    "episodes": reliability.state_episodes,
+    "availability": reliability.daily_availability,
+    "reliability": reliability.reliability_summary,
+    "campaigns": production.sku_campaigns,
+    "shifts": production.shift_report,
+    "drift": condition.sensor_drift,
+    "gaps": quality.minute_gaps,
+}
+
 STREAMS = {
     "dedup": readings.first_per_minute,
     "alerts": readings.raise_alerts,
@@ -37,11 +63,15 @@ STREAMS = {
 
 ARGUMENTS = {
     "name": {"help": "a named query; see `list-queries`", "choices": list(named_queries()), "metavar": "name"},
-    "statement": {"help": "Spark SQL over the input tables, with :name for parameters"},
+    "statement": {"help": "Spark SQL, with :name for parameters"},
     "question": {"help": "a question in Portuguese"},
+    "report": {"choices": list(REPORTS)},
     "job": {"choices": list(STREAMS)},
     "table": {"help": "a table of the warehouse"},
-    "--source": {"help": "the data folder to read"},
+    "--source": {"help": "the data folder or JDBC URL to read"},
+    "--database": {"help": "the JDBC URL to write to"},
+    "--replace": {"action": "store_true", "help": "drop the database's table and create it anew instead of appending"},
+    "--last-days": {"type": int, "help": "how many days to look back"},
     "--target": {"help": "the root folder of the warehouse"},
     "--output": {"help": "write the result to this new Parquet folder instead of printing its first rows"},
     "--param": {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")},
@@ -60,7 +90,7 @@ ARGUMENTS = {
     "--inbox": {"help": "the folder that Parquet files of readings are dropped into"},
     "--every": {"help": "keep running with this pause, such as '5 minutes', instead of catching up once"},
     "--max-files": {"type": int, "help": "the most files in one increment"},
-    "--since": {"type": date.fromisoformat, "help": "rewrite only the days from this one on"},
+    "--since": {"type": date.fromisoformat, "help": "take only the days from this one on"},
 }
 
 
@@ -80,10 +110,28 @@ class Run:
 
     @cached_property
     def plant(self) -> Plant:
-        return Plant.from_folder(self.spark, self.options.source) if self.options.source else self.warehouse.plant()
+        source = self.options.source
+        if not source and not self.options.target:
+            raise SystemExit("give --source or --target")
+        if not source:
+            return self.warehouse.plant()
+        return self.database(source).plant() if source.startswith("jdbc:") else Plant.from_folder(self.spark, source)
 
     def read(self, table: str) -> DataFrame:
-        return read_input(self.spark, self.options.source, table)
+        source = self.options.source
+        if source.startswith("jdbc:"):
+            return self.database(source).read(table)
+        return read_input(self.spark, source, table)
+
+    def database(self, url: str) -> Database:
+        properties = {name: os.environ[variable] for name, variable in CREDENTIALS.items() if variable in os.environ}
+        return Database(self.spark, url, properties)
+
+    def table(self) -> Table:
+        tables = self.warehouse.tables()
+        if self.options.table not in tables:
+            raise SystemExit(f"the warehouse has no table {self.options.table}; choose from {', '.join(tables)}")
+        return tables[self.options.table]
 
 
 Result = DataFrame | Row | str | None
@@ -109,26 +157,48 @@ def list_queries(run: Run) -> Result:
 
 @command("name --source [--output]")
 def query(run: Run) -> Result:
-    """Run a named query."""
+    """Run a named query over a data folder."""
     return named_queries()[run.options.name](run.spark, run.options.source)
 
 
-@command("statement --source [--param] [--output]")
+@command("report [--source] [--target] [--machine-id] [--machine-name] [--last-days] [--start] [--end] [--output]")
+def report(run: Run) -> Result:
+    """Run a report for any period, and for all machines or one. --end is taken as the present."""
+    options, function = run.options, REPORTS[run.options.report]
+    plant = run.plant.machine(options.machine_id, options.machine_name).between(options.start)
+    plant = plant.as_of(options.end) if options.end else plant
+    if options.last_days is None:
+        return function(plant)
+    if "days" in inspect.signature(function).parameters:
+        return function(plant, days=options.last_days)
+    return function(plant.last_days(options.last_days))
+
+
+@command("statement [--source] [--target] [--param] [--output]")
 def sql(run: Run) -> Result:
-    """Run a SQL statement over the input tables."""
-    register_views(run.spark, run.options.source)
+    """Run a SQL statement over the tables of a warehouse and of a data folder, which wins where names are equal."""
+    if run.options.target:
+        run.warehouse.register_views()
+    if run.options.source:
+        register_views(run.spark, run.options.source)
     return run.spark.sql(run.options.statement, args=dict(run.options.param))
 
 
-@command("question --source")
+@command("question [--source] [--target]")
 def ask(run: Run) -> Result:
     """Answer one operator question."""
-    asked = run.spark.createDataFrame([(1, run.options.question)], "question_id bigint, question string")
-    reply = answers.generated_answers(asked, facts.fact_context(asked, run.plant), answers.configured_model(run.spark))
-    return "\n".join(row.answer for row in reply.take(1))
+    asked = run.spark.createDataFrame([(1, datetime.now(), run.options.question)], SCHEMAS["operator_questions"])
+    return "\n".join(row.answer for row in answers.answer(asked, run.plant, configured_model(run.spark)).take(1))
 
 
-@command("--source [--machine-id] [--machine-name] [--output]")
+@command("--source --target [--output]")
+def answer_questions(run: Run) -> Result:
+    """Answer and store the operator questions that the language model has not answered yet."""
+    questions = run.read("operator_questions")
+    return answers.answer_open_questions(questions, run.plant, run.warehouse, configured_model(run.spark))
+
+
+@command("[--source] [--target] [--machine-id] [--machine-name] [--output]")
 def status(run: Run) -> Result:
     """Show the latest readings of all machines, or of one."""
     return reports.machine_status(run.plant, run.options.machine_id, run.options.machine_name)
@@ -241,16 +311,25 @@ def stream(run: Run) -> Result:
         catch_up(writer)
 
 
-@command("table --target [--output]")
+@command("table --target [--since] [--output]")
 def show(run: Run) -> Result:
     """Read the current rows of a stored table."""
-    return run.warehouse.tables()[run.options.table].read()
+    return run.table().read(run.options.since)
+
+
+@command("table --target --database [--since] [--replace]")
+def publish(run: Run) -> Result:
+    """Copy a stored table to a database. The log and the master data go without the warehouse's own bookkeeping."""
+    name, rows = run.options.table, run.table().read(run.options.since)
+    if name in SCHEMAS:
+        rows = conform(rows, name).drop("loaded_at")
+    run.database(run.options.database).write(rows, name, run.options.replace)
 
 
 @command("table --target [--since]")
 def compact(run: Run) -> Result:
     """Fold a stored table's batches into one, and print the folders that are still in use."""
-    table = run.warehouse.tables()[run.options.table]
+    table = run.table()
     table.compact(run.options.since)
     return "\n".join(table.folders())
 
@@ -273,10 +352,11 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("millwright").setLevel(logging.INFO)
     result = options.command(Run(options))
     if isinstance(result, DataFrame) and options.output:
         result.write.parquet(options.output)
     elif isinstance(result, DataFrame):
-        result.show(50, truncate=60)
+        (result.orderBy("place") if "place" in result.columns else result).show(50, truncate=60)
     elif result is not None:
         print(result)

@@ -41,6 +41,11 @@ def minute_of(time: str | Column) -> Column:
     return floor_time(time, "1 minute")
 
 
+def days_between(first: str | Column, last: str | Column) -> Column:
+    """The calendar days from that of one time to that of another, as an array."""
+    return F.transform(F.sequence(F.lit(0), F.datediff(last, first)), lambda ahead: F.date_add(first, ahead))
+
+
 def in_seconds(span: Column) -> Column:
     """A difference of two times in fractional seconds."""
     return span.cast("decimal(20,6)").cast("double")

@@ -14,6 +14,7 @@ from millwright.functions.text import is_blank
 from millwright.operators.joins import lookup
 from millwright.sources.plant import in_period
 from millwright.sources.scratch import materialize
+from millwright.sources.table import days_of
 from millwright.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -92,7 +93,8 @@ def append_readings(
     the result shows what would be added.
     """
     samples = materialize(valid_samples(validate(inbound, tags)).filter(in_period(start, end)))
-    stored_minutes = warehouse.readings.read_days_of(samples).select(minute_of("time").alias("minute")).distinct()
+    stored = warehouse.readings.read_days(days_of(samples, "time"))
+    stored_minutes = stored.select(minute_of("time").alias("minute")).distinct()
     rows = samples.withColumn("minute", minute_of("time")).join(stored_minutes, "minute", "left_anti")
     if write:
         _store(rows, warehouse, loaded_at)
@@ -121,7 +123,7 @@ def backfill_readings(
     )
     # Readings from before the oldest offer can neither block one nor make one late.
     stored = warehouse.readings.read(since=offers.agg(F.min(F.to_date("time"))).first()[0])
-    taken = stored.select("tag", minute_of("time").alias("minute_start")).join(offers, slot, "left_semi").distinct()
+    taken = stored.select("tag", minute_of("time").alias("minute_start")).distinct().join(offers, slot, "left_semi")
     newest = stored.groupBy("tag").agg(F.max("time").alias("newest"))
     inserted = materialize(
         offers.join(taken, slot, "left_anti")

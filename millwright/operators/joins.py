@@ -13,7 +13,7 @@ from millwright.sources.scratch import materialize
 # The share of the facts that is counted to find hot keys. It decides only where rows are joined, never which.
 COUNTED_SHARE = 0.01
 
-# So many of the most frequent keys may be salted. Any other holds under a thousandth of the rows and is joined as it is.
+# So many of the most frequent keys may be salted. Any other holds under 0.1% of the rows and is joined as it is.
 SALTED_KEYS = 1000
 
 # A hot key is cut into pieces this much smaller than a partition, so that it does no harm when a few of them meet.

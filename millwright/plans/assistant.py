@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from millwright.assistant import answers, facts, intents
+from millwright.assistant.language_model import configured_model
+from millwright.jobs.answers import answer_open_questions
 from millwright.sources.plant import Plant
 from millwright.sources.schemas import read_input
+from millwright.sources.warehouse import Warehouse
 
 
 def question_intents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,6 +20,11 @@ def question_machine_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return intents.mentioned_machine_states(_questions(spark, data_dir), Plant.from_folder(spark, data_dir))
 
 
+def question_machine_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current readings of every machine that a question names."""
+    return facts.named_machine_facts(_questions(spark, data_dir), Plant.from_folder(spark, data_dir))
+
+
 def assistant_fact_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plant facts for every intent that operators asked about."""
     return facts.fact_context(_questions(spark, data_dir), Plant.from_folder(spark, data_dir))
@@ -29,8 +37,8 @@ def assistant_fallback_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assistant_generated_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every question answered by the session's language model, or by rule where there is none or it fails."""
-    model = answers.configured_model(spark)
-    return answers.generated_answers(_questions(spark, data_dir), assistant_fact_context(spark, data_dir), model)
+    plant, warehouse = Plant.from_folder(spark, data_dir), Warehouse.temporary(spark)
+    return answer_open_questions(_questions(spark, data_dir), plant, warehouse, configured_model(spark))
 
 
 def _questions(spark: SparkSession, data_dir: str) -> DataFrame:

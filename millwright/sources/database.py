@@ -1,18 +1,22 @@
-"""Reading and writing the same tables in a relational database, through Spark's JDBC connector.
+"""Reading and writing the plant's tables in a relational database, through Spark's JDBC connector.
 
 The database's JDBC library must be on Spark's class path. Credentials are passed as connection properties.
 """
 
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millwright.sources.plant import Plant
 from millwright.sources.schemas import SCHEMAS
 
+# What a plant's database usually calls the tables. Any other table goes by its own name.
+TABLE_NAMES = {"readings": "event", "sensor_tags": "tag", "locations": "location", "skus": "sku"}
+
 INSERT_BATCH_ROWS = 500
 
 
@@ -20,43 +24,53 @@ INSERT_BATCH_ROWS = 500
 class Database:
     """A JDBC URL with its connection properties, and the most connections that a job may open at once."""
 
+    spark: SparkSession
     url: str
     properties: dict[str, str] = field(default_factory=dict, repr=False)
     connections: int = 16
+    table_names: dict[str, str] = field(default_factory=TABLE_NAMES.copy)
+
+    def read(self, name: str) -> DataFrame:
+        """An input table with its declared columns. Each connection fetches its own stretch of the log."""
+        stretches = time_stretches(*self._period, self.connections) if name == "readings" else None
+        return conform(self._fetch(self._table(name), stretches), name)
 
-    def read(self, spark: SparkSession, table: str, like: str, **options) -> DataFrame:
-        """A database table with the columns and types of the input table named `like`."""
-        rows = spark.read.format("jdbc").options(**self._options(table), preferTimestampNTZ=True, **options).load()
-        return conform(rows, like)
-
-    def plant(
-        self,
-        spark: SparkSession,
-        start: datetime,
-        end: datetime,
-        readings: str = "readings",
-        tags: str = "sensor_tags",
-        locations: str = "locations",
-    ) -> Plant:
-        """The readings of a period with the master data. Each connection fetches its own stretch of the period."""
-        stretches = {"partitionColumn": "time", "lowerBound": str(start), "upperBound": str(end)}
-        return Plant(
-            self.read(spark, readings, "readings", **stretches),
-            self.read(spark, tags, "sensor_tags"),
-            self.read(spark, locations, "locations"),
-        ).between(start, end)
-
-    def write(self, rows: DataFrame, table: str, replace: bool = False) -> None:
-        """Append to a database table, or replace its rows.
+    def plant(self) -> Plant:
+        """The log with its master data. Filters on the period are sent to the database."""
+        return Plant(self.read("readings"), self.read("sensor_tags"), self.read("locations"), clock=self._period[1])
+
+    def write(self, rows: DataFrame, name: str, replace: bool = False) -> None:
+        """Append to a table, or drop it and create it anew.
 
         Each task commits on its own, so a task that is run again may insert its rows twice. Load a staging table
         and merge it in the database where that matters.
         """
-        writer = rows.write.format("jdbc").options(**self._options(table), batchsize=INSERT_BATCH_ROWS)
-        writer.mode("overwrite" if replace else "append").save()
+        options = {"batchsize": str(INSERT_BATCH_ROWS), "numPartitions": str(self.connections)}
+        rows.write.jdbc(self.url, self._table(name), "overwrite" if replace else "append", self.properties | options)
+
+    @cached_property
+    def _period(self) -> Row:
+        extremes = f'SELECT min("time") AS first_time, max("time") AS last_time FROM {self._table("readings")}'
+        return self._fetch(f"({extremes}) extremes").first()
+
+    def _table(self, name: str) -> str:
+        return self.table_names.get(name, name)
+
+    def _fetch(self, table: str, predicates: list[str] | None = None) -> DataFrame:
+        properties = self.properties | {"preferTimestampNTZ": "true"}
+        return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=properties)
+
+
+def time_stretches(first: datetime | None, last: datetime | None, count: int) -> list[str] | None:
+    """SQL conditions that cut a period into equal stretches, open at both ends; None if there is nothing to cut.
 
-    def _options(self, table: str) -> dict:
-        return {**self.properties, "url": self.url, "dbtable": table, "numPartitions": self.connections}
+    Spark's own `partitionColumn` does not accept a time without a zone.
+    """
+    if first == last or count < 2:
+        return None
+    cuts = [f"TIMESTAMP '{first + (last - first) * step / count}'" for step in range(1, count)]
+    inner = [f'"time" >= {start} AND "time" < {end}' for start, end in zip(cuts, cuts[1:])]
+    return [f'"time" < {cuts[0]}', *inner, f'"time" >= {cuts[-1]}']
 
 
 def conform(rows: DataFrame, like: str) -> DataFrame:

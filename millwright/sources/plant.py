@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Set
 from dataclasses import dataclass, replace
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,6 +97,12 @@ class Plant:
             readings = readings.filter(F.col(DAY).between(str(first_day), str(last_day)))
         return self.with_readings(readings)
 
+    def on_days(self, days: Set[str]) -> Plant:
+        """Only the readings of these ISO days, of which there must be at least one."""
+        span = self.between(datetime.fromisoformat(min(days))).before(datetime.fromisoformat(max(days)) + timedelta(1))
+        day = F.col(DAY) if DAY in self.readings.columns else F.to_date("time")
+        return span.where(day.isin(*map(date.fromisoformat, days)))
+
     def before(self, moment: datetime | None) -> Plant:
         """Only the readings from before `moment`."""
         return self.between(end=moment and moment - timedelta.resolution)

@@ -1,6 +1,7 @@
 """Stored tables of plain Parquet or CSV files that can be replaced, appended to and upserted in one step."""
 
-from collections.abc import Sequence
+import dataclasses
+from collections.abc import Sequence, Set
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -47,10 +48,9 @@ class Table(Versioned):
         manifest = self.manifest()
         return self._current(manifest, [folder for folder in manifest.folders if not _is_before(folder, since)])
 
-    def read_days_of(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the days that occur in the time column of `rows`. Only those days are collected."""
+    def read_days(self, days: Set[str]) -> DataFrame:
+        """The current rows of these ISO days."""
         manifest = self.manifest()
-        days = {day for (day,) in rows.select(F.to_date(self.time_column).cast("string")).distinct().collect()}
         return self._current(manifest, [folder for folder in manifest.folders if folder.day in days]).drop(DAY)
 
     def matching(self, keys: DataFrame) -> DataFrame:
@@ -59,13 +59,13 @@ class Table(Versioned):
         if last_day is None:
             return self.read()
         wanted = materialize(keys.filter(F.to_date(self.time_column) <= last_day.isoformat()).distinct())
-        stored = self.read_days_of(wanted)
+        stored = self.read_days(days_of(wanted, self.time_column))
         return stored.join(wanted, wanted.columns, "left_semi").select(stored.columns)
 
     def last_written(self) -> DataFrame:
         """The rows of the latest write."""
         manifest = self.manifest()
-        return self._scan(manifest, manifest.added()).drop(BATCH, DAY)
+        return self._scan(manifest, manifest.added_after(manifest.version - 1)).drop(BATCH, DAY)
 
     def last_day(self) -> date | None:
         """The newest day that has rows. No file is opened."""
@@ -76,19 +76,27 @@ class Table(Versioned):
         last_day = self.last_day()
         return last_day and self.read(last_day).agg(F.max(self.time_column)).first()[0]
 
-    def replace(self, rows: DataFrame, since: date | None = None, **notes) -> None:
-        """Put `rows` in place of the whole table, or of its days from `since` on."""
-        kept = _until(self.manifest(), since)
+    def replace(self, rows: DataFrame, **notes) -> None:
+        """Put `rows` in place of the whole table."""
+        kept = _emptied(self.manifest())
         self._publish(kept, self._write(kept, rows), rows.schema, notes)
 
     def replace_unless_empty(self, rows: DataFrame, **notes) -> bool:
         """Put `rows` in place of all stored days if there are any rows, and tell whether there were."""
-        kept = _until(self.manifest(), None)
+        kept = _emptied(self.manifest())
         written = self._write(kept, rows)
         if written:
             self._publish(kept, written, rows.schema, notes)
         return bool(written)
 
+    def replace_days(self, rows: DataFrame, **notes) -> None:
+        """Put `rows` in place of the stored days that occur in them."""
+        before = self.manifest()
+        written = self._write(before, rows)
+        new_days = {folder.day for folder in written}
+        others = tuple(folder for folder in before.folders if folder.day not in new_days)
+        self._publish(dataclasses.replace(before, folders=others), written, rows.schema, notes)
+
     def append(self, rows: DataFrame, **notes) -> None:
         """Add `rows`."""
         before = self.manifest()
@@ -108,7 +116,7 @@ class Table(Versioned):
 
     def compact(self, since: date | None = None) -> None:
         """Rewrite the table, or its days from `since` on, as one batch, which makes it cheaper to read."""
-        self.replace(self.read(since), since)
+        self.replace_days(self.read(since))
 
     def _write(self, before: Manifest, rows: DataFrame) -> list[Folder]:
         batch = before.next_batch()
@@ -148,15 +156,18 @@ class Table(Versioned):
         return reader.load([self._location(folder) for folder in folders], self.file_format, schema)
 
 
+def days_of(rows: DataFrame, time: str) -> set[str]:
+    """The ISO days that occur in a time column."""
+    return {day for (day,) in rows.select(F.to_date(time).cast("string")).distinct().collect()}
+
+
 def by_day(rows: DataFrame, time: str) -> DataFrame:
     """Bring the rows of each day together, which gives few files per day. A heavy day is split over many tasks."""
     return rows.withColumn(DAY, F.to_date(time)).hint("rebalance", DAY).drop(DAY)
 
 
-def _until(manifest: Manifest, day: date | None) -> Manifest:
-    """What remains of a table whose days from `day` on are replaced. Without a day, that is only its notes."""
-    earlier = tuple(folder for folder in manifest.folders if _is_before(folder, day))
-    return Manifest(manifest.version, earlier, manifest.schema if day else None, manifest.notes)
+def _emptied(manifest: Manifest) -> Manifest:
+    return Manifest(manifest.version, notes=manifest.notes)
 
 
 def _is_before(folder: Folder, day: date | None) -> bool:

@@ -44,9 +44,9 @@ class Manifest:
         """Names sort by version, and never meet the folder of an attempt that was stopped."""
         return f"{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
 
-    def added(self) -> list[Folder]:
-        """The folders that this version brought."""
-        return [folder for folder in self.folders if folder.batch.startswith(f"{self.version:08d}-")]
+    def added_after(self, version: int) -> list[Folder]:
+        """The folders that came with later versions than the given one."""
+        return [folder for folder in self.folders if int(folder.batch.partition("-")[0]) > version]
 
 
 @dataclass(frozen=True)

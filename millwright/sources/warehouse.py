@@ -30,6 +30,7 @@ STOPS = """
 LIVE_SCORES = """
     location_id bigint, window_start timestamp_ntz, is_pre_failure int, probability double, threshold double,
     predicted int"""
+ANSWERS = "question_id bigint, source string, fact_count bigint, answer string, error string"
 
 MACHINE_WINDOW = ("window_start", "location_id")
 
@@ -67,6 +68,9 @@ class Warehouse:
         self.fleet_model = Artifact(spark, f"{self.root}/fleet_model")
         self.scores = self._table("scores")
 
+        # What the assistant has replied.
+        self.answers = self._table("answers", ("question_id",), None, ANSWERS)
+
         # Kept current by the streams.
         self.live_readings = self._table("live_readings", (), "minute_start", FIRST_READINGS)
         self.live_windows = self._table("live_windows", ("window_start", "tag"), "window_start", WINDOW_SUMS)
@@ -86,6 +90,12 @@ class Warehouse:
         """All tables by name, written or not."""
         return {name: table for name, table in vars(self).items() if isinstance(table, Table)}
 
+    def register_views(self) -> None:
+        """Make the current rows of every written table available to `spark.sql` under the table's name."""
+        for name, table in self.tables().items():
+            if table.exists():
+                table.read().createOrReplaceTempView(name)
+
     def plant(self) -> Plant:
         """The stored log with the stored master data, of which one record per key is used."""
         tags = _one_per_key(self.sensor_tags.read(), "tag_name")

@@ -1,8 +1,14 @@
-"""The questions and the stand-in language models here are made up for the tests."""
+"""The questions, the stand-in language models, their address and their key are made up for the tests."""
+
+import io
+import json
+from unittest import mock
 
 import pytest
 
-from millwright.assistant import answers, facts
+from millwright.assistant import answers, facts, language_model
+from millwright.assistant.language_model import CallLimits, ask
+from millwright.jobs.answers import answer, answer_open_questions
 from millwright.plans.assistant import assistant_generated_answers
 from tests.building import at, column, frame, one_machine, session_settings, tuples
 
@@ -64,5 +70,55 @@ def test_errors_and_empty_replies_fall_back_to_the_rules(questions, context):
 
 def test_the_session_names_the_model(spark, awkward_dir):
     assert set(column(assistant_generated_answers(spark, awkward_dir), "source")) == {"rules"}
-    with session_settings(spark, {answers.MODEL_SETTING: "string:capwords"}):
+    with session_settings(spark, {language_model.MODEL_SETTING: "string:capwords"}):
         assert set(column(assistant_generated_answers(spark, awkward_dir), "source")) == {"model"}
+
+
+def test_a_url_as_the_model_is_called_as_a_chat_endpoint(spark, monkeypatch):
+    settings = {language_model.MODEL_SETTING: "https://model.example/chat", language_model.MODEL_NAME_SETTING: "small"}
+    with session_settings(spark, settings):
+        model = language_model.configured_model(spark)
+    monkeypatch.setenv(language_model.KEY_VARIABLE, "made-up")
+    response = io.StringIO(json.dumps({"choices": [{"message": {"content": "tudo bem"}}]}))
+    with mock.patch("urllib.request.urlopen", return_value=response) as post:
+        assert model("e então?") == "tudo bem"
+    (request,) = post.call_args.args
+    assert (request.full_url, request.get_header("Authorization")) == ("https://model.example/chat", "Bearer made-up")
+    sent = json.loads(request.data)
+    assert (sent["model"], sent["messages"]) == ("small", [{"role": "user", "content": "e então?"}])
+
+
+def test_a_call_is_tried_again_after_a_connection_error(spark):
+    seen = []
+
+    def fails_twice(prompt: str) -> str:
+        seen.append(prompt)
+        if seen.count(prompt) < 3:
+            raise ConnectionResetError
+        return prompt.upper()
+
+    prompts = frame(spark, [(1, "a"), (2, "b")], "id int, prompt string")
+    assert tuples(ask(prompts, fails_twice, CallLimits(first_pause_seconds=0))) == [(1, "A", None), (2, "B", None)]
+
+
+def test_an_outage_stops_the_calls_but_every_prompt_gets_an_outcome(spark):
+    def unreachable(prompt: str) -> str:
+        raise ConnectionRefusedError
+
+    prompts = spark.range(9).selectExpr("string(id) AS prompt")
+    outcomes = ask(prompts, unreachable, CallLimits(connections=1, attempts=1, failures_in_a_row=2))
+    assert column(outcomes, "error") == ["ConnectionRefusedError()"] * 2 + ["not asked after 2 failures in a row"] * 7
+
+
+def test_a_prompt_has_the_readings_of_the_machine_that_is_named(spark, awkward):
+    asked = frame(spark, [(1, at(), "e a Caldeira 10?"), (2, at(), "e a caldeira?")], "operator_questions")
+    named, unnamed = column(answer(asked, awkward, model=str), "answer", "question_id")
+    assert "Caldeira 10 (local 4), alarm: " in named and "Caldeira 10" not in unnamed
+
+
+def test_a_rerun_asks_only_what_the_model_has_not_answered(spark, questions, warehouse):
+    plant = one_machine(spark, [(at(), "temperature", 260, "normal")])
+    answer_open_questions(questions, plant, warehouse, lambda prompt: "" if "quais" in prompt else "first")
+    rerun = answer_open_questions(questions, plant, warehouse, lambda prompt: "second")
+    assert column(rerun, "question_id") == [1, 2]
+    assert column(warehouse.answers.read(), "answer", "question_id") == ["first", "second", "second", "first", "first"]

@@ -1,10 +1,12 @@
 import shutil
+from datetime import datetime
 
 import pytest
 
-from millwright.cli import main
+from millwright.cli import REPORTS, main
 from millwright.plans.catalog import named_queries
 from tests.building import column
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
@@ -34,6 +36,21 @@ def test_one_question_and_one_status(run, awkward_dir):
     assert "only_counter" in run("status", "--source", awkward_dir, "--machine-id", "7")
 
 
+@pytest.mark.parametrize("report", ["failures", "availability"])
+def test_a_report_takes_a_machine_and_a_period(spark, run, awkward, awkward_dir, tmp_path, report):
+    narrowing = "--machine-id", "4", "--end", "2026-03-08 12:00", "--last-days", "1"
+    run("report", report, "--source", awkward_dir, *narrowing, "--output", str(tmp_path / "result"))
+    period = awkward.machine(4).between(datetime(2026, 3, 7, 12), datetime(2026, 3, 8, 12))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "result")), REPORTS[report](period))
+
+
+def test_a_missing_source_and_an_unknown_table_are_explained(run, warehouse):
+    with pytest.raises(SystemExit, match="--source or --target"):
+        run("status")
+    with pytest.raises(SystemExit, match="choose from .*dataset"):
+        run("show", "datset", "--target", warehouse.root)
+
+
 def test_from_deliveries_to_scores(run, small_dir, warehouse, tmp_path):
     source, target = ("--source", small_dir), ("--target", warehouse.root)
     assert "loaded" in run("load-metadata", *source, *target)
@@ -43,6 +60,8 @@ def test_from_deliveries_to_scores(run, small_dir, warehouse, tmp_path):
     assert "examples" in run("build-dataset", *target, "--mode", "full", "--days", "80", "--end", "2026-04-01")
     run("refresh", *source, *target)
     run("repair-dataset", *target)
+    assert "critical_failures" in run("report", "failures", *target)
+    assert "pre_failure" in run("sql", "SELECT DISTINCT machine_state FROM dataset", *target)
     assert run("export-wide", *target).strip() == warehouse.wide_export.folder()
     assert "kept_features" in run("build-features", *target, "--matrix")
 

@@ -4,10 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from millwright.sources.database import conform
 from millwright.sources.files import SharedPath
 from millwright.sources.scratch import materialize, scratch_folder, scratch_scope
-from millwright.sources.table import Table
+from millwright.sources.table import Table, days_of
 from millwright.sources.versions import Artifact
 from tests.building import at, frame, stopped_before_commit, tuples
 
@@ -46,16 +45,18 @@ def test_upserts_replace_whole_key_groups_and_the_newest_wins(table, rows):
     assert table.newest() == at(days=2)
 
 
-def test_replacing_and_compacting_recent_days_keeps_the_earlier_ones(table, rows):
+def test_replacing_and_compacting_some_days_keeps_the_others(table, rows):
     table.replace(rows((0, 1, "a"), (1, 1, "b"), (5, 1, "c")))
     table.upsert(rows((0, 1, "d"), (3, 1, "e")))
-    table.replace(rows((2, 1, "f")), since=at(days=2).date())
-    assert texts(table.read()) == "bdf"
-    assert table.newest() == at(days=2)
+    table.replace_days(rows((3, 2, "f"), (5, 2, "g")))
+    assert texts(table.read()) == "bdfg"
+    assert table.newest() == at(days=5)
     table.compact(since=at(days=1).date())
-    assert texts(table.read()) == "bdf"
+    assert texts(table.read()) == "bdfg"
     table.compact()
-    assert texts(table.read()) == "bdf" and len(table.folders()) == 1
+    assert texts(table.read()) == "bdfg" and len(table.folders()) == 1
+    table.replace(rows((2, 1, "h")))
+    assert table.newest() == at(days=2)
 
 
 def test_only_the_days_asked_for_are_listed(table, rows):
@@ -63,7 +64,7 @@ def test_only_the_days_asked_for_are_listed(table, rows):
     table.upsert(rows((1, 1, "d"), (3, 1, "e")))
     assert texts(table.last_written()) == "de"
     assert len(table.read(since=at(days=2).date()).inputFiles()) == 2
-    one_day = table.read_days_of(rows((1, 7), (9, 7)))
+    one_day = table.read_days(days_of(rows((1, 7), (9, 7)), "time"))
     assert texts(one_day) == "d" and len(one_day.inputFiles()) == 2
 
 
@@ -126,8 +127,3 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
-
-
-def test_database_rows_are_conformed_to_the_declared_schema(spark):
-    fetched = frame(spark, [(7, "flow", at(), 3)], "id int, tag string, time timestamp_ntz, value int")
-    assert tuples(conform(fetched, "readings")) == [(at(), "flow", 3.0, None, at())]
