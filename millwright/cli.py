@@ -20,11 +20,11 @@ from millwright.analytics.readings import labelled_readings
 from millwright.assistant.language_model import configured_model
 from millwright.functions.clock import WINDOW
 from millwright.jobs import answers, dataset, export, features, ingest, metadata
-from millwright.ml import evaluation, fleet_model, machine_models
+from millwright.ml import evaluation, feature_models, fleet_model, machine_models
 from millwright.plans.catalog import named_queries
 from millwright.session import build_session
 from millwright.sources.database import Database, conform
-from millwright.sources.plant import Plant
+from millwright.sources.plant import Plant, is_chosen
 from millwright.sources.schemas import SCHEMAS, read_input, register_views
 from millwright.sources.table import Table
 from millwright.sources.warehouse import Warehouse
@@ -86,7 +86,8 @@ ARGUMENTS = {
     "--machine-id": {"type": int},
     "--machine-name": {},
     "--no-validation": {"action": "store_true", "help": "skip cross-validation"},
-    "--fleet": {"action": "store_true", "help": "use the fleet model instead of each machine's own"},
+    "--tune-on": {"choices": ["test", "folds"], "default": "test", "help": "the rows that choose the threshold"},
+    "--model": {"choices": ["sensors", "features", "fleet"], "default": "sensors", "help": "which models to use"},
     "--inbox": {"help": "the folder that Parquet files of readings are dropped into"},
     "--every": {"help": "keep running with this pause, such as '5 minutes', instead of catching up once"},
     "--max-files": {"type": int, "help": "the most files in one increment"},
@@ -127,6 +128,9 @@ class Run:
         properties = {name: os.environ[variable] for name, variable in CREDENTIALS.items() if variable in os.environ}
         return Database(self.spark, url, properties)
 
+    def training(self) -> dict:
+        return {"validate": not self.options.no_validation, "tune_on": self.options.tune_on}
+
     def table(self) -> Table:
         tables = self.warehouse.tables()
         if self.options.table not in tables:
@@ -276,14 +280,24 @@ def build_features(run: Run) -> Result:
     return features.build_matrix(run.warehouse) if run.options.matrix else None
 
 
-@command("--target [--machine-id] [--machine-name] [--no-validation] [--output]")
+@command("--target [--machine-id] [--machine-name] [--no-validation] [--tune-on] [--output]")
 def train(run: Run) -> Result:
     """Train and save the classifiers of all machines, or of one."""
-    options = run.options
-    report = machine_models.train_models(
-        run.warehouse, options.machine_id, options.machine_name, validate=not options.no_validation
-    )
-    return report.withColumns(evaluation.grades())
+    machine = run.options.machine_id, run.options.machine_name
+    return machine_models.train_models(run.warehouse, *machine, **run.training()).withColumns(evaluation.grades())
+
+
+@command("--target [--no-validation] [--tune-on] [--output]")
+def train_on_features(run: Run) -> Result:
+    """Train and save classifiers that see the engineered features instead of the bare sensor values."""
+    return feature_models.train_on_features(run.warehouse, **run.training()).withColumns(evaluation.grades())
+
+
+@command("--target [--machine-id] [--machine-name] [--output]")
+def importances(run: Run) -> Result:
+    """Show the sensors that matter most to the saved classifiers."""
+    chosen = is_chosen(run.options.machine_id, run.options.machine_name)
+    return machine_models.top_features(run.warehouse.models.read().filter(chosen))
 
 
 @command("--target [--output]")
@@ -292,10 +306,12 @@ def train_fleet(run: Run) -> Result:
     return fleet_model.train_fleet_model(run.warehouse)
 
 
-@command("--target [--fleet] [--output]")
+@command("--target [--model] [--output]")
 def score(run: Run) -> Result:
     """Score the dataset with the saved classifiers."""
-    if run.options.fleet:
+    if run.options.model == "features":
+        return feature_models.score_features(run.warehouse.features.read(), run.warehouse.feature_models.read())
+    if run.options.model == "fleet":
         return fleet_model.score_with_fleet_model(run.warehouse.dataset.read(), run.warehouse)
     return machine_models.score_dataset(run.warehouse)
 

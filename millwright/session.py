@@ -8,12 +8,28 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split an oversized join partition even when that costs a following aggregation one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # An increment of a stream has more generated classes than the default cache keeps for the next one.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+# On one machine, listing a folder or opening a file costs far less than Spark assumes for a remote store.
+LOCAL_DEFAULTS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, the choice is left to spark-submit."""
     builder = SparkSession.builder.appName("millwright").config(map={**SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark):
+        one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        for name, default in (LOCAL_DEFAULTS | one_per_core).items():
+            spark.conf.set(name, spark.conf.get(name, default))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"

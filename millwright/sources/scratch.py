@@ -8,6 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millwright.session import is_local
 from millwright.sources.files import TemporaryFolder
 
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
@@ -48,6 +49,6 @@ def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return Path(tempfile.gettempdir()).as_uri()

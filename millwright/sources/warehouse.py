@@ -65,6 +65,7 @@ class Warehouse:
 
         # Models and their output.
         self.models = self._table("models", ("location_id",))
+        self.feature_models = self._table("feature_models")
         self.fleet_model = Artifact(spark, f"{self.root}/fleet_model")
         self.scores = self._table("scores")
 

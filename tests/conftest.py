@@ -12,7 +12,8 @@ from tests.building import LARGE_CLUSTER, session_settings
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    """As on a cluster, a task that fails gets another attempt."""
+    session = build_session("local[*, 2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
