@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from millwright.functions.clock import WINDOW, window_start
 from millwright.functions.states import known_info, state_counts, window_labels
 from millwright.functions.tallies import mean_value, merged
-from millwright.operators.joins import fits_broadcast, join_master
+from millwright.operators.joins import join_master
+from millwright.operators.sizes import fits_broadcast
 from millwright.sources.plant import Plant, tally
 
 # Most machines need only one block of this size.

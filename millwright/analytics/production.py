@@ -19,6 +19,7 @@ from millwright.sources.scratch import materialize
 CAMPAIGN_HOURS = (8, 72)
 SETUP_MINUTES = (30, 180)
 
+OUTPUT_LABELS = ("production", "rejects")
 LARGEST_CODE = 2**31 - 1
 
 
@@ -78,6 +79,7 @@ def sku_campaigns(plant: Plant) -> DataFrame:
 
 def setup_intervals(plant: Plant) -> DataFrame:
     """Every changeover with its length and the products in force when it began and when it ended."""
+    plant = plant.extract("setup_change", *PRODUCT_LABELS)
     samples = (
         plant.with_labels("setup_change")
         .located.filter(is_finite())
@@ -112,6 +114,7 @@ def current_products(skus: DataFrame) -> DataFrame:
 
 def campaign_results(plant: Plant, skus: DataFrame) -> DataFrame:
     """Each campaign's output, rejects and margin, and how far it ran from its product's target temperature."""
+    plant = plant.extract("temperature", *OUTPUT_LABELS, *PRODUCT_LABELS)
     temperatures = (
         plant.with_labels("temperature")
         .located.filter(is_finite())
@@ -134,9 +137,10 @@ def campaign_results(plant: Plant, skus: DataFrame) -> DataFrame:
 
 def campaign_oee(plant: Plant, skus: DataFrame) -> DataFrame:
     """Each campaign's overall equipment effectiveness: availability times performance times quality, unclipped."""
-    periods = _campaign_periods(plant)
+    lines = plant.extract(*OUTPUT_LABELS, *PRODUCT_LABELS)
+    periods = _campaign_periods(lines)
     campaigns = (
-        _with_totals(periods, _output(plant))
+        _with_totals(periods, _output(lines))
         .filter(F.col("period_end") > F.col("start_time"))
         .join(_downtime(periods, plant), ["location_id", "start_time"], "left")
     )
@@ -195,7 +199,7 @@ def _production_increases(plant: Plant) -> DataFrame:
 
 def _output(plant: Plant) -> DataFrame:
     """Units `produced` and `rejected` at each counter sample of a location."""
-    counted = increases(plant.with_labels("production", "rejects").located, "location_id", "label")
+    counted = increases(plant.with_labels(*OUTPUT_LABELS).located, "location_id", "label")
     return counted.select(
         "location_id",
         "time",

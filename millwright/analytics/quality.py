@@ -11,7 +11,7 @@ from millwright.functions.rules import first_match, translate
 from millwright.functions.sensors import LEAKAGE_KEYWORDS, RATE_KEYWORDS, STRESS_KEYWORDS, has_name, tag_kind
 from millwright.functions.text import first_keyword
 from millwright.operators.timeline import with_previous
-from millwright.sources.plant import Plant
+from millwright.sources.plant import Plant, latest
 
 # The minutes expected between two samples, by label.
 SAMPLING_MINUTES = {
@@ -59,7 +59,7 @@ def sensor_profile(readings: DataFrame) -> DataFrame:
         F.avg(finite()).alias("mean_value"),
         F.stddev_samp(finite()).alias("std_value"),
     )
-    silence = readings.agg(F.max("time")).scalar() - F.col("last_time")
+    silence = clock_time(latest(readings)) - F.col("last_time")
     return profile.select(
         *("tag", "reading_count", "finite_count", "first_time", "last_time"),
         F.floor(in_minutes(silence)).alias("silent_minutes"),

@@ -10,8 +10,9 @@ from millwright.functions.states import known_info, reports_state, trouble_count
 from millwright.functions.tallies import count_readings, has_value, mean_value, merged, peak_value
 from millwright.functions.text import is_blank
 from millwright.operators.hierarchy import subtree_totals
-from millwright.operators.joins import fits_broadcast, join_master
+from millwright.operators.joins import join_master
 from millwright.operators.ranking import with_place
+from millwright.operators.sizes import fits_broadcast
 from millwright.sources.plant import Plant
 
 # A machine's current picture is made up of this many of its newest readings.
@@ -193,7 +194,7 @@ def _recent_readings(plant: Plant) -> DataFrame:
         return join_master(_newest(readings, "tag"), plant.sensors, "tag")
     # Nothing counts from before the latest reading of a location's stalest label. Finding that costs less than a sort.
     sensors = (
-        join_master(readings.groupBy("tag").agg(F.max("time").alias("last_time")), plant.sensors, "tag")
+        join_master(plant.located.groupBy("tag").agg(F.max("time").alias("last_time")), plant.sensors, "tag")
         .withColumn("last_time", F.max("last_time").over(Window.partitionBy("location_id", "label")))
         .withColumn("horizon", F.min("last_time").over(Window.partitionBy("location_id")))
     )

@@ -8,13 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.analytics.dataset import LABEL_COLUMNS
+from millwright.functions.arrays import values_for_keys
 from millwright.functions.text import csv_field
 from millwright.sources.scratch import materialize
-from millwright.sources.table import READ_OPTIONS
 from millwright.sources.warehouse import Warehouse
 
 LEADING_COLUMNS = ("timestamp", "location_id", "location_name")
 
+# A CSV record ends at the first line break outside quotes. Inside a quoted field, a quote is doubled.
+RECORD_PATTERN = r'((?:"[^"]*+"|[^"\n]++)++)'
+QUOTED_FIELD_PATTERN = r'"((?:[^"]++|"")*+)"'
+
 
 def export_wide(warehouse: Warehouse) -> None:
     """Replace the export with a folder `location_id=<id>` per location, holding one CSV file in time order."""
@@ -24,7 +28,7 @@ def export_wide(warehouse: Warehouse) -> None:
         "location_id", _line(*map(F.lit, LEADING_COLUMNS), F.transform("tags", csv_field), *map(F.lit, LABEL_COLUMNS))
     )
     # A sensor that was registered after a window was stored has an empty cell there.
-    cells = F.transform("tags", lambda tag: F.coalesce(F.try_element_at("values", tag).cast("string"), F.lit("")))
+    cells = F.array_join(values_for_keys("values", "tags").cast("array<string>"), ",", null_replacement="")
     rows = (
         dataset.groupBy("location_id", "window_start", "location_name", *LABEL_COLUMNS)
         .agg(F.map_from_entries(F.collect_list(F.struct("tag", "value"))).alias("values"))
@@ -41,35 +45,39 @@ def export_wide(warehouse: Warehouse) -> None:
         .sortWithinPartitions("location_id", F.asc_nulls_first("window_start"))
         .drop("window_start")
     )
-    widest = layouts.agg(F.max(F.array_size("tags"))).first()[0] or 0
-    writer = lines.write.partitionBy("location_id").option("maxRecordsPerFile", 0)
-    warehouse.wide_export.publish(writer.text, most_columns=len(LEADING_COLUMNS) + widest + len(LABEL_COLUMNS))
+    warehouse.wide_export.publish(lines.write.partitionBy("location_id").option("maxRecordsPerFile", 0).text)
 
 
 def read_wide_export(warehouse: Warehouse) -> DataFrame:
-    """The sensor cells of all exported tables, one row each, named by the header of their own file."""
-    width = warehouse.wide_export.notes()["most_columns"]
-    fields = [f"field_{number}" for number in range(1, width + 1)]
-    schema = ", ".join([*(f"{name} string" for name in fields), "location_id bigint"])
-    options = READ_OPTIONS["csv"] | {"header": False, "maxColumns": width + 1, "lineSep": "\n"}
-    cells = (
-        warehouse.spark.read.load(warehouse.wide_export.folder(), "csv", schema, **options)
-        .select("location_id", "field_1", F.posexplode(F.array(*fields)).alias("index", "text"))
-        .withColumn("column_number", F.col("index") + 1)
-        .filter(F.col("text").isNotNull() & (F.col("column_number") > len(LEADING_COLUMNS)))
-    )
-    is_header = F.col("field_1") == LEADING_COLUMNS[0]
-    names = cells.filter(is_header).groupBy("location_id").agg(
-        F.sort_array(F.collect_list(F.struct("column_number", F.col("text").alias("tag")))).alias("names")
-    )
-    sensors = names.select("location_id", F.inline(F.slice("names", 1, F.array_size("names") - len(LABEL_COLUMNS))))
+    """The sensor cells of all exported tables, one row each, named by the header of their own file.
+
+    Spark's CSV reader would give every file the columns of the widest. A file has at most one line per window of
+    the calendar, so each is read whole and taken apart by its own header, in which only the tags are quoted.
+    """
+    files = warehouse.spark.read.text(warehouse.wide_export.folder(), wholetext=True, recursiveFileLookup=True)
+    quoted_tags = F.regexp_extract_all(F.regexp_extract("value", RECORD_PATTERN, 1), F.lit(QUOTED_FIELD_PATTERN))
+    records = F.regexp_extract_all("value", F.lit(RECORD_PATTERN))
+    # A location's name may contain commas, so the cells are counted from the end of the record.
+    width = F.array_size("tags")
+    values = F.slice("fields", -width - len(LABEL_COLUMNS), width)
     return (
-        cells.filter(~is_header)
-        .join(sensors, ["location_id", "column_number"])
+        files.withColumn("tags", F.transform(quoted_tags, lambda tag: F.replace(tag, F.lit('""'), F.lit('"'))))
+        .select("tags", F.posexplode(records).alias("line_number", "record"))
+        .filter(F.col("line_number") > 0)
+        .withColumn("fields", F.split("record", ","))
         .select(
-            *("location_id", "tag", "column_number"),
-            F.col("field_1").cast("timestamp_ntz").alias("window_start"),
-            F.col("text").cast("double").alias("value"),
+            F.col("fields")[0].cast("timestamp_ntz").alias("window_start"),
+            F.col("fields")[1].cast("long").alias("location_id"),
+            "tags",
+            values.alias("values"),
+        )
+        .select("location_id", "window_start", F.posexplode(F.arrays_zip("tags", "values")).alias("index", "cell"))
+        .select(
+            "location_id",
+            F.col("cell.tags").alias("tag"),
+            (F.col("index") + len(LEADING_COLUMNS) + 1).alias("column_number"),
+            "window_start",
+            F.nullif("cell.values", F.lit("")).cast("double").alias("value"),
         )
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from millwright.functions.rules import first_match
 from millwright.operators.partitions import shuffle_partitions
-from millwright.sources.scratch import materialize
+from millwright.operators.sizes import fits_broadcast
 
 # The share of the facts that is counted to find hot keys. It decides only where rows are joined, never which.
 COUNTED_SHARE = 0.01
@@ -20,25 +20,6 @@ SALTED_KEYS = 1000
 PIECES_PER_PARTITION = 8
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the files behind `rows` add up to no more than `spark.sql.autoBroadcastJoinThreshold`.
-
-    Spark's own estimate of a join is the product of its sides, which rules out even tiny ones. For master tables
-    joined on their keys, the sum of the sources is the better measure. A source of unknown size never fits.
-    """
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    size = sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
-    return size <= _broadcast_limit(rows)
-
-
-def measured(master: DataFrame) -> DataFrame:
-    """The same rows, written out first if only their true size can tell whether they fit a broadcast.
-
-    The sensors of one machine are a few rows, however large the tables that they were picked from.
-    """
-    return master if _broadcast_limit(master) < 0 or fits_broadcast(master) else materialize(master)
-
-
 def join_master(rows: DataFrame, master: DataFrame, *keys: str) -> DataFrame:
     """Inner join of rows that have no hot key, such as aggregates per window, to master data of any size."""
     return rows.join(master.hint("broadcast" if fits_broadcast(master) else "shuffle_hash"), list(keys))
@@ -74,7 +55,3 @@ def _salts_per_key(facts: DataFrame, key: str) -> Column:
             keys_by_salts[2 ** ceil(log2(count * pieces / total))].append(value)
     tiers = [(F.col(key).isin(values), salts) for salts, values in keys_by_salts.items()]
     return first_match([(F.col(key).isNull(), pieces), *tiers], 1)
-
-
-def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -13,10 +13,16 @@ from pyspark.sql import functions as F
 from millwright.functions.clock import clock_time
 from millwright.functions.sensors import has_label
 from millwright.functions.tallies import MERGED_BY, merged, tally_of_reading
-from millwright.operators.joins import fits_broadcast, join_master, lookup, measured
+from millwright.operators.joins import join_master, lookup
+from millwright.operators.sizes import fits_broadcast, measured, source_bytes
 from millwright.sources.schemas import read_input
+from millwright.sources.scratch import materialize
 from millwright.sources.versions import DAY
 
+# From this size on, the newest time of a log is first sought among its last days by the wall clock.
+LARGE_LOG_BYTES = 2**30
+LAST_DAYS = timedelta(days=2)
+
 
 def in_period(start: datetime | None, end: datetime | None, time: str = "time") -> Column:
     """Whether `time` lies from `start` to `end`, both inclusive and both optional."""
@@ -37,6 +43,16 @@ def is_chosen(machine_id: int | None = None, machine_name: str | None = None) ->
     return F.lit(True)
 
 
+def latest(readings: DataFrame, time: str = "time") -> datetime | None:
+    """The greatest value of a time column. In a log that is still being fed, file statistics skip nearly all data."""
+
+    def greatest_since(start: datetime | None) -> datetime | None:
+        return readings.filter(in_period(start, None, time)).agg(F.max(time)).first()[0]
+
+    recent = greatest_since(datetime.now() - LAST_DAYS) if source_bytes(readings) >= LARGE_LOG_BYTES else None
+    return recent or greatest_since(None)
+
+
 def tally(readings: DataFrame, sensors: DataFrame, *keys: Column) -> DataFrame:
     """Tallies of the readings with the columns of their sensor, ready to be grouped by those columns and `keys`.
 
@@ -71,7 +87,7 @@ class Plant:
     @cached_property
     def now(self) -> datetime | None:
         """The present, or None for an empty log. It is a plain value so that filters on it reach the scan."""
-        return self.clock or self.readings.agg(F.max("time")).first()[0]
+        return self.clock or latest(self.readings)
 
     def days_ago(self, days: float) -> datetime | None:
         """The time so many days before the present."""
@@ -127,13 +143,23 @@ class Plant:
         """Only the sensors that have exactly one of these labels."""
         return self.with_tags(has_label(*labels))
 
+    def extract(self, *labels: str) -> Plant:
+        """`with_labels` for several passes. If picking the readings shuffles the whole log, that is done only once."""
+        chosen = self.with_labels(*labels)
+        if fits_broadcast(chosen.sensors):
+            return chosen
+        return chosen.with_readings(materialize(chosen.located.select(self.readings.columns)))
+
     def machines(self) -> Plant:
         """Only the locations that are marked as machines."""
         return replace(self, locations=self.locations.filter("is_machine"))
 
     def machine(self, machine_id: int | None = None, machine_name: str | None = None) -> Plant:
-        """Only the location with this id, or else those with this name."""
-        return replace(self, locations=self.locations.filter(is_chosen(machine_id, machine_name)))
+        """Only the location with this id, or else those with this name, and their tags. Without either, all."""
+        if machine_id is None and machine_name is None:
+            return self
+        chosen = self.locations.filter(is_chosen(machine_id, machine_name))
+        return replace(self, locations=chosen, tags=self.tags.join(chosen, "location_id", "left_semi"))
 
     @cached_property
     def sensors(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """Stored tables of plain Parquet or CSV files that can be replaced, appended to and upserted in one step."""
 
 import dataclasses
+from collections import Counter
 from collections.abc import Sequence, Set
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -20,6 +21,9 @@ WRITE_OPTIONS = {
 }
 READ_OPTIONS = {"parquet": {}, "csv": {"header": True, "escape": '"', "multiLine": True, "nullValue": "\0"}}
 
+# A day that has come to lie in so many folders is rewritten as one before more is added, so that reading stays cheap.
+CROWDED_FOLDERS = 64
+
 
 @dataclass(frozen=True)
 class Table(Versioned):
@@ -99,6 +103,7 @@ class Table(Versioned):
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Add `rows`."""
+        self._compact_crowded_days()
         before = self.manifest()
         self._publish(before, self._write(before, rows), rows.schema, notes)
 
@@ -109,6 +114,7 @@ class Table(Versioned):
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
+        self._compact_crowded_days()
         before = self.manifest()
         stored_days = {folder.day for folder in before.folders}
         written = [Folder(new.batch, new.day, corrects=new.day in stored_days) for new in self._write(before, rows)]
@@ -118,6 +124,11 @@ class Table(Versioned):
         """Rewrite the table, or its days from `since` on, as one batch, which makes it cheaper to read."""
         self.replace_days(self.read(since))
 
+    def _compact_crowded_days(self) -> None:
+        per_day = Counter(folder.day for folder in self.manifest().folders)
+        if crowded := {day for day, folders in per_day.items() if folders >= CROWDED_FOLDERS}:
+            self.replace_days(self.read_days(crowded))
+
     def _write(self, before: Manifest, rows: DataFrame) -> list[Folder]:
         batch = before.next_batch()
         location, writer = self._location(Folder(batch)), rows.write

@@ -41,22 +41,24 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        per_site = {"key": ("site",)}
+        per_window = {"key": MACHINE_WINDOW, "time_column": "window_start"}
 
         # Master data.
-        self.locations = self._table("locations", ("site",))
-        self.skus = self._table("skus", ("site",))
-        self.sensor_tags = self._table("sensor_tags", ("site",))
+        self.locations = self._table("locations", **per_site)
+        self.skus = self._table("skus", **per_site)
+        self.sensor_tags = self._table("sensor_tags", **per_site)
 
         # The sensor log and its intake.
-        self.readings = self._table("readings", (), "time", SCHEMAS["readings"])
-        self.compacted_readings = self._table("compacted_readings", (), "time")
+        self.readings = self._table("readings", SCHEMAS["readings"], time_column="time")
+        self.compacted_readings = self._table("compacted_readings", time_column="time")
         self.valid_samples = self._table("valid_samples")
         self.quarantine = self._table("quarantine")
 
         # Training data.
-        self.dataset = self._table("dataset", MACHINE_WINDOW, "window_start", DATASET, arrive_by_day=True)
-        self.dataset_csv = self._table("dataset_csv", (), "window_start", DATASET, "csv", arrive_by_day=True)
-        self.wide_dataset = self._table("wide_dataset", MACHINE_WINDOW, "window_start")
+        self.dataset = self._table("dataset", DATASET, **per_window, arrive_by_day=True)
+        self.dataset_csv = self._table("dataset_csv", DATASET, **per_window, arrive_by_day=True, file_format="csv")
+        self.wide_dataset = self._table("wide_dataset", **per_window)
         self.wide_export = Artifact(spark, f"{self.root}/wide_export")
         self.features = self._table("features")
         self.sensor_scales = self._table("sensor_scales")
@@ -64,23 +66,27 @@ class Warehouse:
         self.feature_matrix = self._table("feature_matrix")
 
         # Models and their output.
-        self.models = self._table("models", ("location_id",))
+        self.models = self._table("models", key=("location_id",))
         self.feature_models = self._table("feature_models")
         self.fleet_model = Artifact(spark, f"{self.root}/fleet_model")
         self.scores = self._table("scores")
 
         # What the assistant has replied.
-        self.answers = self._table("answers", ("question_id",), None, ANSWERS)
+        self.answers = self._table("answers", ANSWERS, key=("question_id",))
 
         # Kept current by the streams.
-        self.live_readings = self._table("live_readings", (), "minute_start", FIRST_READINGS)
-        self.live_windows = self._table("live_windows", ("window_start", "tag"), "window_start", WINDOW_SUMS)
-        self.live_status = self._table("live_status", ("location_id", "label"), None, STATUS)
-        self.live_alerts = self._table("live_alerts", (), "time", ALERTS)
-        self.live_moments = self._table("live_moments", (), "time", MOMENTS)
-        self.live_stops = self._table("live_stops", ("location_id", "start_time"), None, STOPS)
-        self.live_inputs = self._table("live_inputs", (*MACHINE_WINDOW, "tag"), "window_start", WINDOW_SUMS)
-        self.live_scores = self._table("live_scores", MACHINE_WINDOW, "window_start", LIVE_SCORES)
+        self.live_readings = self._table("live_readings", FIRST_READINGS, time_column="minute_start")
+        self.live_status = self._table("live_status", STATUS, key=("location_id", "label"))
+        self.live_alerts = self._table("live_alerts", ALERTS, time_column="time")
+        self.live_moments = self._table("live_moments", MOMENTS, time_column="time")
+        self.live_stops = self._table("live_stops", STOPS, key=("location_id", "start_time"))
+        self.live_windows = self._table(
+            "live_windows", WINDOW_SUMS, key=("window_start", "tag"), time_column="window_start"
+        )
+        self.live_inputs = self._table(
+            "live_inputs", WINDOW_SUMS, key=(*MACHINE_WINDOW, "tag"), time_column="window_start"
+        )
+        self.live_scores = self._table("live_scores", LIVE_SCORES, **per_window)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -107,8 +113,8 @@ class Warehouse:
         """Where a stream records its progress. It belongs with the tables that the stream writes."""
         return f"{self.root}/checkpoints/{stream}"
 
-    def _table(self, name: str, *layout, **options) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", *layout, **options)
+    def _table(self, name: str, columns: str | None = None, **layout) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", columns=columns, **layout)
 
 
 def _one_per_key(records: DataFrame, key: str) -> DataFrame:

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from millwright.operators.hierarchy import subtree_totals
-from millwright.operators.joins import fits_broadcast, lookup, measured
+from millwright.operators.joins import lookup
 from millwright.operators.phrases import find_phrases
 from millwright.operators.ranking import running_counts, with_place
+from millwright.operators.sizes import fits_broadcast, measured
 from tests.building import arrow_table, column, frame, session_settings
 from tests.comparing import assert_same_rows
 

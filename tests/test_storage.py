@@ -59,6 +59,17 @@ def test_replacing_and_compacting_some_days_keeps_the_others(table, rows):
     assert table.newest() == at(days=2)
 
 
+@pytest.mark.parametrize("time_column", ["time", None])
+def test_endless_upserts_do_not_pile_up_folders(spark, tmp_path, rows, monkeypatch, time_column):
+    monkeypatch.setattr("millwright.sources.table.CROWDED_FOLDERS", 3)
+    table = Table(spark, str(tmp_path), ("time", "machine"), time_column)
+    table.replace(rows((0, 1, "a")), since_start=True)
+    for step, text in enumerate("bcdefgh"):
+        table.upsert(rows((1, step % 2, text)))
+        assert texts(table.last_written()) == text and len(table.folders()) <= 4
+    assert (texts(table.read()), table.notes()) == ("agh", {"since_start": True})
+
+
 def test_only_the_days_asked_for_are_listed(table, rows):
     table.replace(rows((0, 1, "a"), (1, 1, "b"), (2, 1, "c")))
     table.upsert(rows((1, 1, "d"), (3, 1, "e")))

@@ -138,6 +138,18 @@ def test_reports_can_run_as_of_an_earlier_time(spark):
     assert reports.top_vibrations(plant.as_of(datetime(2030, 1, 1))).isEmpty()
 
 
+@pytest.mark.parametrize("days_silent", [0, 30])
+def test_the_present_of_a_large_log_is_found_whether_or_not_it_is_still_fed(spark, monkeypatch, days_silent):
+    monkeypatch.setattr("millwright.sources.plant.LARGE_LOG_BYTES", 0)
+    newest = datetime.now() - timedelta(days_silent)
+    assert one_machine(spark, [(newest - timedelta(days), "flow") for days in (9, 0, 1)]).now == newest
+
+
+def test_choosing_a_machine_also_narrows_reports_on_single_sensors(awkward):
+    drifting = set(column(condition.sensor_drift(awkward.machine(6)), "tag"))
+    assert drifting == {"M6.flow", "M6.vibration", "M6.current", "M6.level"}
+
+
 def test_status_of_one_machine_by_id_or_name(awkward):
     everything = reports.machine_status(awkward)
     assert tuples(reports.machine_status(awkward, machine_id=4)) == tuples(everything.filter("location_id = 4"))
