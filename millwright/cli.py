@@ -156,7 +156,13 @@ def command(usage: str = "") -> Callable[[Command], Command]:
 @command()
 def list_queries(run: Run) -> Result:
     """List the named queries."""
-    return "\n".join(f"{name:30}{function.__doc__}" for name, function in named_queries().items())
+    return "\n".join(f"{name:30}{function.__doc__.splitlines()[0]}" for name, function in named_queries().items())
+
+
+@command("name")
+def describe(run: Run) -> Result:
+    """Tell what a named query returns and what it is for."""
+    return inspect.getdoc(named_queries()[run.options.name])
 
 
 @command("name --source [--output]")

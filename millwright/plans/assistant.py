@@ -11,32 +11,52 @@ from millwright.sources.warehouse import Warehouse
 
 
 def question_intents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reports that each question asks for."""
+    """The reports that each question asks for.
+
+    One row per question and intent, found by keywords. This decides which facts an answer is given.
+    """
     return intents.question_intents(_questions(spark, data_dir))
 
 
 def question_machine_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The machines that each question names, and their state when it was asked."""
+    """The machines that each question names, and their state when it was asked.
+
+    One row per question and machine. It shows what an operator was looking at, and whether questions come before
+    failures.
+    """
     return intents.mentioned_machine_states(_questions(spark, data_dir), Plant.from_folder(spark, data_dir))
 
 
 def question_machine_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current readings of every machine that a question names."""
+    """The current readings of every machine that a question names.
+
+    One row per question and machine with readings. A language model gets these lines with the question.
+    """
     return facts.named_machine_facts(_questions(spark, data_dir), Plant.from_folder(spark, data_dir))
 
 
 def assistant_fact_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plant facts for every intent that operators asked about."""
+    """The plant facts for every intent that operators asked about.
+
+    One row per fact with a readable line. Each report is computed once, however many questions ask for it.
+    """
     return facts.fact_context(_questions(spark, data_dir), Plant.from_folder(spark, data_dir))
 
 
 def assistant_fallback_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every question answered by rule."""
+    """Every question answered by rule.
+
+    One row per question that is not a command. These answers need no language model, so operators always get one.
+    """
     return answers.fallback_answers(_questions(spark, data_dir), assistant_fact_context(spark, data_dir))
 
 
 def assistant_generated_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every question answered by the session's language model, or by rule where there is none or it fails."""
+    """Every question answered by the session's language model, or by rule where there is none or it fails.
+
+    One row per question that is not a command. The model sees only that question's facts, and `source` tells who
+    answered.
+    """
     plant, warehouse = Plant.from_folder(spark, data_dir), Warehouse.temporary(spark)
     return answer_open_questions(_questions(spark, data_dir), plant, warehouse, configured_model(spark))
 

@@ -7,35 +7,60 @@ from millwright.sources.plant import Plant
 
 
 def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each analog sensor has moved from its healthy baseline."""
+    """How far each analog sensor has moved from its healthy baseline.
+
+    One row per tag and window, graded by severity. A slow shift means wear or a lost calibration, and trips no fixed
+    limit.
+    """
     return condition.sensor_drift(Plant.from_folder(spark, data_dir))
 
 
 def state_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Analog readings counted by value band and reported state."""
+    """Analog readings counted by value band and reported state.
+
+    One row per location, label, band and state. Many readings whose band is not their state mean that the bands do
+    not suit the machine.
+    """
     return condition.state_bands(Plant.from_folder(spark, data_dir))
 
 
 def approx_state_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated spread of every kind of sensor in every machine state."""
+    """The estimated spread of every kind of sensor in every machine state.
+
+    One row per label and state with the range and three quantiles, from which to set new value bands.
+    """
     return condition.state_quantiles(Plant.from_folder(spark, data_dir))
 
 
 def alarm_rate_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observed against expected alarm rates per location and state."""
+    """Observed against expected alarm rates per location and state.
+
+    Alarms that are often on in normal running get ignored, and alarms that stay off in a failure are broken.
+    """
     return condition.alarm_rates(Plant.from_folder(spark, data_dir))
 
 
 def sensor_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The physical links between sensors, measured in healthy and in degraded windows."""
+    """The physical links between sensors, measured in healthy and in degraded windows.
+
+    One row per location, regime and pair of signals. A link that is missing points to a faulty or mislabelled
+    sensor.
+    """
     return condition.sensor_correlations(Plant.from_folder(spark, data_dir))
 
 
 def cycle_phase_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How closely reported states follow the nominal ten-day wear cycle."""
+    """How closely reported states follow the nominal ten-day wear cycle.
+
+    One row per location and phase. A poor match means that maintenance by the calendar does not fit that machine.
+    """
     return condition.cycle_phase_audit(Plant.from_folder(spark, data_dir))
 
 
 def info_from_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The condition message that each location's own signals imply."""
+    """The condition message that each location's own signals imply.
+
+    One row per location and time, with whether a reading said the same. It labels readings that came without a
+    condition, and audits the others.
+    """
     return condition.info_from_signals(Plant.from_folder(spark, data_dir))

@@ -20,19 +20,31 @@ REPLAYED_DAYS = 7
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, period and class balance of the dataset."""
+    """Size, period and class balance of the dataset.
+
+    One row, worked out without building the dataset: a check, before training, that there are enough examples of
+    trouble.
+    """
     return dataset.dataset_summary(Plant.from_folder(spark, data_dir).last_days(dataset.HISTORY_DAYS))
 
 
 def dataset_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the labelled 10-minute dataset of the last 90 days."""
+    """Build and store the labelled 10-minute dataset of the last 90 days.
+
+    One row per window, location and registered tag, with the tag's mean or 0 and the window's labels. Features and
+    models all start from this table. A CSV copy is kept beside it.
+    """
     warehouse = Warehouse.temporary(spark)
     jobs.build_dataset(Plant.from_folder(spark, data_dir), warehouse)
     return warehouse.dataset.read()
 
 
 def dataset_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dataset after a first run a week ago and an incremental run now."""
+    """The dataset after a first run a week ago and an incremental run now.
+
+    The second run reads the log only from the newest stored window on, which is what makes frequent refreshes cheap.
+    Readings that came late for older windows wait for a repair.
+    """
     plant, warehouse = Plant.from_folder(spark, data_dir), Warehouse.temporary(spark)
     last_run = plant.days_ago(REPLAYED_DAYS)
     jobs.refresh_dataset(plant.loaded_by(last_run), warehouse, end=last_run)
@@ -41,14 +53,21 @@ def dataset_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def dataset_late_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that a repair rewrites in a dataset of all time that was built a week ago."""
+    """The rows that a repair rewrites in a dataset of all time that was built a week ago.
+
+    One row per tag of every window that a reading loaded since then falls into, with its old and its new value.
+    """
     plant, warehouse = Plant.from_folder(spark, data_dir), Warehouse.temporary(spark)
     jobs.store_dataset(plant.loaded_by(plant.days_ago(REPLAYED_DAYS)), warehouse, days=None)
     return jobs.repair_dataset(plant, warehouse)
 
 
 def dataset_merge_new_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A wide table with flow, stored a week ago, merged with one of the last two weeks that has vibration instead."""
+    """A wide table with flow, stored a week ago, merged with one of the last two weeks that has vibration instead.
+
+    Sensors come and go, so the merged table keeps the columns of both. Where both have a window, the new row wins
+    whole, and `origin` tells which one a row is.
+    """
     plant, warehouse = Plant.from_folder(spark, data_dir), Warehouse.temporary(spark)
     stored = label_means(plant.before(plant.midnight(REPLAYED_DAYS)), ("temperature", "pressure", "flow"))
     new = label_means(plant.between(plant.midnight(2 * REPLAYED_DAYS)), ("temperature", "pressure", "vibration"))
@@ -58,7 +77,10 @@ def dataset_merge_new_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_to_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dataset rows that the routine run writes after appending the uploads to a copy of the log."""
+    """The dataset rows that the routine run writes after appending the uploads to a copy of the log.
+
+    This is the job to schedule after every load. The result starts at the window that was the newest before the run.
+    """
     plant, warehouse = Plant.from_folder(spark, data_dir), Warehouse.temporary(spark)
     warehouse.readings.replace(plant.readings)
     jobs.store_dataset(plant, warehouse)
@@ -68,7 +90,11 @@ def ingest_to_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export one wide CSV table per location, and describe its sensor columns as they read back."""
+    """Export one wide CSV table per location, and describe its sensor columns as they read back.
+
+    One row per location and sensor column with its place, row count, range and mean. The files are for spreadsheets
+    and single-machine tools.
+    """
     warehouse = with_dataset(Plant.from_folder(spark, data_dir))
     export.export_wide(warehouse)
     return export.describe_export(warehouse)

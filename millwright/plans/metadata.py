@@ -8,15 +8,27 @@ from millwright.sources.warehouse import Warehouse
 
 
 def metadata_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each site's newest valid delivery, and give the verdict on every delivery."""
+    """Load each site's newest valid delivery, and give the verdict on every delivery.
+
+    One row per delivery: loaded, with its record counts, or else its first fault and the file that has it. A faulty
+    delivery changes no table, so a site keeps working on its last good master data.
+    """
     return metadata.load_metadata(read_input(spark, data_dir, "metadata_files"), Warehouse.temporary(spark))
 
 
 def metadata_current_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed sensor list in force at each site, with each sensor's location."""
+    """The typed sensor list in force at each site, with each sensor's location.
+
+    One row per record of the site's newest valid delivery, repeated and nameless records included. It shows what a
+    load would put in force.
+    """
     return metadata.current_tags(read_input(spark, data_dir, "metadata_files"))
 
 
 def metadata_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null and repeated record keys in every delivered file."""
+    """Null and repeated record keys in every delivered file.
+
+    One row per well-formed file. A null key loses readings in a join and a repeated one multiplies them, so sites
+    should fix both before a load.
+    """
     return metadata.check_keys(read_input(spark, data_dir, "metadata_files"))

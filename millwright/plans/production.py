@@ -8,35 +8,57 @@ from millwright.sources.schemas import read_input
 
 
 def counter_increases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cumulative counters turned into the increase at each sample."""
+    """Cumulative counters turned into the increase at each sample.
+
+    One row per tag and time. Increases can be summed over any period, and a reset does not turn them negative.
+    """
     return production.counter_increases(Plant.from_folder(spark, data_dir))
 
 
 def production_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's daily and lifetime output."""
+    """Each location's daily and lifetime output.
+
+    One row per location and day with output. The total keeps growing when a counter is reset.
+    """
     return production.production_running_total(Plant.from_folder(spark, data_dir))
 
 
 def sku_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The production campaigns of every line."""
+    """The production campaigns of every line.
+
+    One row per run of one product code. Runs under 8 or over 72 hours are flagged for the planners.
+    """
     return production.sku_campaigns(Plant.from_folder(spark, data_dir))
 
 
 def setup_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product changeover, with the products before and after."""
+    """Every product changeover, with the products before and after.
+
+    One row per changeover. It is time without output, so those outside 30 to 180 minutes are flagged.
+    """
     return production.setup_intervals(Plant.from_folder(spark, data_dir))
 
 
 def campaign_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each campaign's output, rejects, margin and temperature offset."""
+    """Each campaign's output, rejects, margin and temperature offset.
+
+    One row per campaign: what it earned, and whether it ran at its product's target temperature.
+    """
     return production.campaign_results(Plant.from_folder(spark, data_dir), read_input(spark, data_dir, "skus"))
 
 
 def campaign_oee(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each campaign's overall equipment effectiveness."""
+    """Each campaign's overall equipment effectiveness.
+
+    One row per campaign with availability, performance and quality apart, to show which of the three loses the most.
+    """
     return production.campaign_oee(Plant.from_folder(spark, data_dir), read_input(spark, data_dir, "skus"))
 
 
 def shift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every machine's work shifts summed up for the handover."""
+    """Every machine's work shifts summed up for the handover.
+
+    One row per machine, day and shift with its output, its minutes in trouble and its peak temperature and
+    vibration.
+    """
     return production.shift_report(Plant.from_folder(spark, data_dir))

@@ -8,45 +8,78 @@ from millwright.sources.schemas import read_input
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings without a sensor, sensors without a location or readings, and locations without their parent."""
+    """Readings without a sensor, sensors without a location or readings, and locations without their parent.
+
+    One row per problem and subject. The joins of all other reports drop these silently, and this is the account of
+    what they lose.
+    """
     return quality.orphan_references(Plant.from_folder(spark, data_dir))
 
 
 def tag_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sensor's kind of signal and volume."""
+    """Every sensor's kind of signal and volume.
+
+    One row per registered tag. The kind decides how a signal is to be read: a counter is differenced, an analog
+    value averaged.
+    """
     return quality.tag_kinds(read_input(spark, data_dir, "sensor_tags"), read_input(spark, data_dir, "readings"))
 
 
 def leakage_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which sensors stay out of models, and which get lag and rate features."""
+    """Which sensors stay out of models, and which get lag and rate features.
+
+    One row per registered tag. Output and counters fall because a machine has failed, so a model that saw them would
+    only seem to predict.
+    """
     return quality.tag_roles(read_input(spark, data_dir, "sensor_tags"))
 
 
 def info_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log profiled by reported condition."""
+    """The log profiled by reported condition.
+
+    One row per distinct `info` text. Misspelt conditions get rows of their own, because everything else treats them
+    as unknown.
+    """
     return quality.info_distribution(read_input(spark, data_dir, "readings"))
 
 
 def sensor_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sensor's history in one row, to find dead, stuck and silent ones."""
+    """Every sensor's history in one row, to find dead, stuck and silent ones.
+
+    It has the volume, period, silence and spread of each tag in the log, registered or not.
+    """
     return quality.sensor_profile(read_input(spark, data_dir, "readings"))
 
 
 def minute_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of minutes in which a location sent nothing."""
+    """The stretches of minutes in which a location sent nothing.
+
+    One row per gap, to be fetched again from the plant. A gap that reaches the present is marked as ongoing.
+    """
     return quality.minute_gaps(Plant.from_folder(spark, data_dir))
 
 
 def sampling_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well every periodic sensor keeps its sampling period."""
+    """How well every periodic sensor keeps its sampling period.
+
+    One row per tag with its gaps counted as too fast, on time or too slow, to find pollers that are overloaded or
+    set up wrongly.
+    """
     return quality.sampling_cadence(Plant.from_folder(spark, data_dir))
 
 
 def approx_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated numbers of reporting sensors, locations and sensor-minutes per day and trailing week."""
+    """Estimated numbers of reporting sensors, locations and sensor-minutes per day and trailing week.
+
+    One row per day. Sketches make it cheap enough to run often, and a drop shows that part of the fleet has gone
+    quiet.
+    """
     return quality.daily_coverage(Plant.from_folder(spark, data_dir))
 
 
 def sku_margin_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each product's margin adds up, and which catalogue row is in force for a code."""
+    """Whether each product's margin adds up, and which catalogue row is in force for a code.
+
+    One row per catalogue row. Prices are typed by hand, and campaign margins depend on them.
+    """
     return quality.sku_margin_check(read_input(spark, data_dir, "skus"))

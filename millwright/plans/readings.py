@@ -10,42 +10,71 @@ from millwright.sources.warehouse import Warehouse
 
 
 def labelled_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading with its sensor, location, machine state and training labels."""
+    """Every reading with its sensor, location, machine state and training labels.
+
+    This is the log as analysts query it. Readings of unknown sensors or locations drop out, and repeats stay.
+    """
     return readings.labelled_readings(Plant.from_folder(spark, data_dir))
 
 
 def sensor_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sensor downsampled to 10-minute, hourly and daily figures."""
+    """Every sensor downsampled to 10-minute, hourly and daily figures.
+
+    One row per grain, tag and window with the count, mean and extremes of its finite readings, for charts over long
+    periods.
+    """
     return readings.sensor_rollups(read_input(spark, data_dir, "readings"))
 
 
 def hourly_label_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per location and hour, with a column per kind of sensor."""
+    """One row per location and hour, with a column per kind of sensor.
+
+    Every machine has the same columns, with the training labels and the most frequent state, so the fleet can be
+    compared or modelled in one table.
+    """
     return readings.label_table(Plant.from_folder(spark, data_dir))
 
 
 def on_change_compression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discrete signals reduced to their changes."""
+    """Discrete signals reduced to their changes.
+
+    One row per change of a flag or product code, with the value before and the number of samples that it stands for.
+    Nothing is lost, and far less needs storing.
+    """
     return readings.value_changes(Plant.from_folder(spark, data_dir))
 
 
 def inbound_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the uploads into valid and quarantined rows, and account for each upload."""
+    """Sort the uploads into valid and quarantined rows, and account for each upload.
+
+    One row per upload and outcome. The counts add up to the input, so a sender can see what became of every row.
+    """
     return ingest.sort_uploads(*_uploads(spark, data_dir), Warehouse.temporary(spark))
 
 
 def readings_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that appending the uploads adds to a copy of the log."""
+    """The rows that appending the uploads adds to a copy of the log.
+
+    A minute for which the log has any reading is taken as loaded already, which makes sending an upload twice
+    harmless.
+    """
     return ingest.append_readings(*_uploads(spark, data_dir), _log_copy(spark, data_dir)).rows
 
 
 def readings_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The samples with which the uploads fill holes in a copy of the log."""
+    """The samples with which the uploads fill holes in a copy of the log.
+
+    One row per tag and minute that had no reading. Unlike an append, this repairs a single sensor while the others
+    of that minute are stored.
+    """
     return ingest.backfill_readings(*_uploads(spark, data_dir), _log_copy(spark, data_dir))
 
 
 def readings_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log compacted to one row per sensor and time, the latest load winning."""
+    """The log compacted to one row per sensor and time, the latest load winning.
+
+    Each row tells how many copies there were and whether they disagreed, so corrections stay traceable.
+    """
     return ingest.compact_readings(read_input(spark, data_dir, "readings"), Warehouse.temporary(spark))
 
 

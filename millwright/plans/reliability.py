@@ -7,30 +7,50 @@ from millwright.sources.plant import Plant
 
 
 def state_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's history as episodes of one state."""
+    """Each location's history as episodes of one state.
+
+    One row per episode with its start, end and length. Availability and all other reliability figures are built on
+    these.
+    """
     return reliability.state_episodes(Plant.from_folder(spark, data_dir))
 
 
 def daily_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each machine's downtime and availability day by day."""
+    """Each machine's downtime and availability day by day.
+
+    One row per machine and day. Episodes are split at midnight, so a long stop counts on every day that it covers.
+    """
     return reliability.daily_availability(Plant.from_folder(spark, data_dir))
 
 
 def reliability_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each machine's stops and its mean times between failures and to repair."""
+    """Each machine's stops and its mean times between failures and to repair.
+
+    One row per machine, with breakdowns and planned stops apart: the figures by which maintenance is judged.
+    """
     return reliability.reliability_summary(Plant.from_folder(spark, data_dir))
 
 
 def warning_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each failure was announced, and how long before."""
+    """Whether each failure was announced, and how long before.
+
+    One row per failure. The lead time is how long a crew would have had to prevent it.
+    """
     return reliability.warning_lead_times(Plant.from_folder(spark, data_dir))
 
 
 def maintenance_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The machines whose latest state calls for maintenance."""
+    """The machines whose latest state calls for maintenance.
+
+    One row per machine in failure or pre-failure, with how long that has lasted and how often it has failed since
+    its last service.
+    """
     return reliability.maintenance_worklist(Plant.from_folder(spark, data_dir))
 
 
 def criticality_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Today's machines ranked by failures, warnings and lowest health."""
+    """Today's machines ranked by failures, warnings and lowest health.
+
+    One row per machine that reported today: the order in which to look at them.
+    """
     return reliability.criticality_ranking(Plant.from_folder(spark, data_dir))

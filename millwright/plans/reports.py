@@ -9,52 +9,87 @@ from millwright.sources.schemas import read_input
 
 
 def machine_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All machines by name, with the number of sensors on each."""
+    """All machines by name, with the number of sensors on each.
+
+    One row per machine, also for those without a sensor, which nothing else would report on.
+    """
     locations, tags = read_input(spark, data_dir, "locations"), read_input(spark, data_dir, "sensor_tags")
     return reports.machine_directory(locations, tags)
 
 
 def sensor_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All registered sensors by location and name."""
+    """All registered sensors by location and name.
+
+    One row per tag: the inventory to check when a signal is missing from a report.
+    """
     locations, tags = read_input(spark, data_dir, "locations"), read_input(spark, data_dir, "sensor_tags")
     return reports.sensor_directory(locations, tags)
 
 
 def failure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locations ranked by critical failures over the last 30 days."""
+    """Locations ranked by critical failures over the last 30 days.
+
+    One row per location that reported, with its readings of failures, anomalies and warnings. It shows where
+    maintenance effort is needed most.
+    """
     return reports.failure_summary(Plant.from_folder(spark, data_dir))
 
 
 def top_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locations ranked by their highest temperature of the last week, with an alert level."""
+    """Locations ranked by their highest temperature of the last week, with an alert level.
+
+    One row per location with a temperature reading. Above 230 °C needs attention, and above 250 °C is critical.
+    """
     return reports.top_temperatures(Plant.from_folder(spark, data_dir))
 
 
 def top_vibrations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locations ranked by their highest vibration of the last week."""
+    """Locations ranked by their highest vibration of the last week.
+
+    One row per location with a vibration reading. High vibration is the usual first sign of mechanical wear.
+    """
     return reports.top_vibrations(Plant.from_folder(spark, data_dir))
 
 
 def week_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 30 newest failure and anomaly readings of the last week."""
+    """The 30 newest failure and anomaly readings of the last week.
+
+    Each row also has the number of critical readings among those shown and in the whole week, so the limit hides
+    nothing.
+    """
     return reports.week_failures(Plant.from_folder(spark, data_dir))
 
 
 def machine_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest reading of every kind of sensor at every location."""
+    """The latest reading of every kind of sensor at every location.
+
+    One row per location and label. `in_newest_30` tells a current value from that of a sensor which has fallen
+    silent.
+    """
     return reports.machine_status(Plant.from_folder(spark, data_dir))
 
 
 def machine_status_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's current picture as one JSON document, for dashboards."""
+    """Each location's current picture as one JSON document, for dashboards.
+
+    The document maps each label among the location's newest readings to its value, unit and condition.
+    """
     return reports.machine_cards(machine_status(spark, data_dir)).withColumn("sensors", F.to_json("sensors"))
 
 
 def area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last 30 days rolled up from machines to their areas and the fleet."""
+    """The last 30 days rolled up from machines to their areas and the fleet.
+
+    One row per machine, one per area and one in total, with failure counts, temperatures and peak vibration, for the
+    managers of each level.
+    """
     return reports.area_rollup(Plant.from_folder(spark, data_dir))
 
 
 def subtree_failure_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Machines, readings and failures below every site, area and section."""
+    """Machines, readings and failures below every site, area and section.
+
+    One row per location with its root and depth. The hierarchy may have any depth, and a loop in it is counted once
+    instead of stopping the report.
+    """
     return reports.subtree_failure_totals(Plant.from_folder(spark, data_dir))

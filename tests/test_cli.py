@@ -20,6 +20,7 @@ def run(spark, capsys):
 
 def test_queries_can_be_listed_and_run(spark, run, small_dir, tmp_path):
     assert len(run("list-queries").splitlines()) == len(named_queries())
+    assert "One row per gap" in run("describe", "minute_gaps")
     assert "critical_failures" in run("query", "failure_summary", "--source", small_dir)
     run("query", "sku_margin_check", "--source", small_dir, "--output", str(tmp_path / "result"))
     assert spark.read.parquet(str(tmp_path / "result")).count() == 40
