@@ -93,8 +93,8 @@ def minute_gaps(plant: Plant) -> DataFrame:
 def sampling_cadence(plant: Plant, expected: dict[str, int] = SAMPLING_MINUTES) -> DataFrame:
     """How the gaps between each periodic sensor's samples compare with its expected period.
 
-    The median is exact. Spark takes it from counts of the distinct gap lengths, and since a tag's gaps add up to its
-    period, there are at most sqrt(2 * period in microseconds) of those, however fast it samples.
+    The median is exact, and is taken from counts of the distinct gap lengths. A tag's gaps add up to its history, so
+    there are at most sqrt(2 * history in microseconds) such lengths, however fast it samples.
     """
     samples = (
         plant.with_labels(*expected)
@@ -102,18 +102,19 @@ def sampling_cadence(plant: Plant, expected: dict[str, int] = SAMPLING_MINUTES)
         .distinct()
     )
     step, period = F.col("step"), F.col("expected_minutes")
+    verdicts = {"too_fast": step < period, "on_time": step == period, "too_slow": step > period}
     return (
         with_previous(samples, "tag", ["time"])
         .dropna(subset="previous")
         .withColumn("seconds", in_seconds(F.col("time") - F.col("previous.time")))
         .withColumn("step", (F.col("time") - minute_of("previous.time")).cast("interval minute").cast("long"))
+        .groupBy("tag", "expected_minutes", "seconds", "step")
+        .agg(F.count("*").alias("times"))
         .groupBy("tag", "expected_minutes")
         .agg(
-            F.count("*").alias("gaps"),
-            F.count_if(step < period).alias("too_fast"),
-            F.count_if(step == period).alias("on_time"),
-            F.count_if(step > period).alias("too_slow"),
-            F.median("seconds").alias("median_gap_seconds"),
+            F.sum("times").alias("gaps"),
+            *(or_zero(F.sum(F.when(applies, F.col("times")))).alias(name) for name, applies in verdicts.items()),
+            F.percentile("seconds", 0.5, F.col("times")).alias("median_gap_seconds"),
             F.max("seconds").alias("max_gap_seconds"),
         )
     )

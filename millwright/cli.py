@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 
 from millwright.analytics import condition, production, quality, reliability, reports
 from millwright.analytics.dataset import HISTORY_DAYS
@@ -100,10 +100,7 @@ class Run:
 
     def __init__(self, options: argparse.Namespace):
         self.options = options
-
-    @cached_property
-    def spark(self) -> SparkSession:
-        return build_session(self.options.master)
+        self.spark = build_session(options.master) if "source" in options or "target" in options else None
 
     @cached_property
     def warehouse(self) -> Warehouse:
@@ -380,5 +377,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(options.output)
     elif isinstance(result, DataFrame):
         (result.orderBy("place") if "place" in result.columns else result).show(50, truncate=60)
+    elif isinstance(result, Row):
+        print("\n".join(f"{name}: {value}" for name, value in result.asDict().items()))
     elif result is not None:
         print(result)

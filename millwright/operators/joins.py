@@ -30,6 +30,7 @@ def lookup(facts: DataFrame, master: DataFrame, key: str, spread_by: str, how: s
 
     Master data that fits is broadcast, and the facts stay where they are. Beyond that size both sides are shuffled.
     The facts of a hot key are then salted by the hash of `spread_by`, and its master row is copied to every salt.
+    Adaptive execution splits a partition that is still too large, as happens with masses of identical rows.
     A stream cannot be counted in advance, so it is not salted: join inside `foreachBatch` if it has hot keys.
     """
     if fits_broadcast(master):

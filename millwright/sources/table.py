@@ -147,11 +147,14 @@ class Table(Versioned):
 
     def _current(self, manifest: Manifest, folders: Sequence[Folder]) -> DataFrame:
         """The rows of the folders, without those whose key a later one of them corrects."""
-        rows = self._scan(manifest, folders)
-        if correcting := [folder for folder in folders if folder.corrects]:
+        correcting = [folder for folder in folders if folder.corrects]
+        corrected_days = {folder.day for folder in correcting}
+        rows = self._scan(manifest, [folder for folder in folders if folder.day not in corrected_days])
+        if correcting:
+            in_doubt = self._scan(manifest, [folder for folder in folders if folder.day in corrected_days])
             newest = self._scan(manifest, correcting).groupBy(*self.key).agg(F.max(BATCH).alias("_newest"))
             is_current = F.col("_newest").isNull() | (F.col(BATCH) >= F.col("_newest"))
-            rows = rows.join(newest, list(self.key), "left").filter(is_current).to(rows.schema)
+            rows = rows.union(in_doubt.join(newest, list(self.key), "left").filter(is_current).to(rows.schema))
         return rows.drop(BATCH)
 
     def _scan(self, manifest: Manifest, folders: Sequence[Folder]) -> DataFrame:

@@ -1,5 +1,8 @@
 import shutil
+import subprocess
+import sys
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -68,6 +71,8 @@ def test_from_deliveries_to_scores(run, small_dir, warehouse, tmp_path):
 
     machine = warehouse.dataset.read().groupBy("location_id").count().orderBy("count").tail(1)[0].location_id
     assert "recall_grade" in run("train", *target, "--machine-id", str(machine), "--no-validation")
+    command = [sys.executable, "-m", "millwright", "importances", *target, "--machine-id", str(machine)]
+    assert "importance" in subprocess.check_output(command, cwd=Path(__file__).parents[1], text=True, timeout=300)
     run("score", *target)
     assert set(column(warehouse.scores.read(), "location_id")) == {machine}
 
