@@ -64,6 +64,11 @@ def state_of_priority(priority: Column) -> Column:
     return translate(priority, {rank: state for state, rank in PRIORITY.items()})
 
 
+def has_priority_of(*states: str) -> Column:
+    """Whether the column `priority` stands for one of the states."""
+    return F.col("priority").isin([PRIORITY[state] for state in states])
+
+
 def failure_labels() -> dict[str, Column]:
     """The two 0/1 training labels of a reading."""
     return {

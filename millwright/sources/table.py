@@ -58,7 +58,7 @@ class Table(Versioned):
         return self._current(manifest, [folder for folder in manifest.folders if folder.day in days]).drop(DAY)
 
     def matching(self, keys: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of `keys`, which has the time column and more of the key."""
+        """The current rows that agree with a row of `keys`, which has the time column and any others."""
         last_day = self.last_day()
         if last_day is None:
             return self.read()

@@ -43,6 +43,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         per_site = {"key": ("site",)}
         per_window = {"key": MACHINE_WINDOW, "time_column": "window_start"}
+        per_tag_window = {"key": ("window_start", "tag"), "time_column": "window_start"}
 
         # Master data.
         self.locations = self._table("locations", **per_site)
@@ -80,12 +81,8 @@ class Warehouse:
         self.live_alerts = self._table("live_alerts", ALERTS, time_column="time")
         self.live_moments = self._table("live_moments", MOMENTS, time_column="time")
         self.live_stops = self._table("live_stops", STOPS, key=("location_id", "start_time"))
-        self.live_windows = self._table(
-            "live_windows", WINDOW_SUMS, key=("window_start", "tag"), time_column="window_start"
-        )
-        self.live_inputs = self._table(
-            "live_inputs", WINDOW_SUMS, key=(*MACHINE_WINDOW, "tag"), time_column="window_start"
-        )
+        self.live_windows = self._table("live_windows", WINDOW_SUMS, **per_tag_window)
+        self.live_inputs = self._table("live_inputs", WINDOW_SUMS, **per_tag_window)
         self.live_scores = self._table("live_scores", LIVE_SCORES, **per_window)
 
     @classmethod

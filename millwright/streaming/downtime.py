@@ -1,11 +1,15 @@
 """The live table of machine stops."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from millwright.analytics.reliability import state_moments, stops
+from millwright.functions.states import DOWN_STATES, has_priority_of
 from millwright.operators.joins import lookup
+from millwright.operators.timeline import as_of
 from millwright.sources.plant import Plant
 from millwright.sources.scratch import materialize
 from millwright.sources.warehouse import Warehouse
@@ -21,9 +25,11 @@ def track_stops(plant: Plant, warehouse: Warehouse) -> DataStreamWriter:
     def moments(readings: DataFrame) -> DataFrame:
         return state_moments(plant.with_readings(readings))
 
-    def corrections(readings: DataFrame) -> DataFrame:
-        earliest = plant.with_readings(readings).located.groupBy("location_id").agg(F.min("time").alias("since"))
-        return _corrections(earliest, warehouse)
+    def corrections(_: DataFrame) -> DataFrame:
+        news = warehouse.live_moments.last_written()
+        if warehouse.live_stops.exists():
+            news = contradicting(news, current_stops(warehouse))
+        return _corrections(news.groupBy("location_id").agg(F.min("time").alias("since")), warehouse)
 
     steps = (warehouse.live_moments, moments), (warehouse.live_stops, corrections)
     return table_writer(plant.readings, warehouse.checkpoint("stops"), *steps)
@@ -34,8 +40,19 @@ def current_stops(warehouse: Warehouse) -> DataFrame:
     return warehouse.live_stops.read().filter(~F.col("is_withdrawn")).drop("is_withdrawn")
 
 
+def contradicting(moments: DataFrame, known_stops: DataFrame) -> DataFrame:
+    """The moments that disagree with the known stops. Most moments, late or not, only confirm them."""
+    history = known_stops.select(
+        "location_id", F.col("start_time").alias("time"), F.struct("end_time", "is_breakdown").alias("stop")
+    )
+    is_in_stop = F.col("stop").isNotNull() & ~(F.col("stop.end_time") <= F.col("time")).eqNullSafe(True)
+    is_unexpected = has_priority_of(*DOWN_STATES) != is_in_stop
+    is_new_breakdown = has_priority_of("failure") & ~F.col("stop.is_breakdown")
+    return as_of(moments, history, "location_id").filter(is_unexpected | is_new_breakdown)
+
+
 def _corrections(earliest: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Work out each location's stops again from its earliest new reading, or from the start of the stop around it.
+    """Work out each location's stops again from `since`, or from the start of the stop around that time.
 
     Stops that ended before that cannot change. One that is not found again is marked as withdrawn.
     """
@@ -44,9 +61,9 @@ def _corrections(earliest: DataFrame, warehouse: Warehouse) -> DataFrame:
     in_doubt = materialize(earliest.join(stored, (F.col("location_id") == F.col("stopped")) & may_change, "left"))
     restart = F.min(F.least("since", "start_time"))
     restarts = in_doubt.groupBy("location_id").agg(restart.alias("restart"))
-    recent = warehouse.live_moments.read(since=in_doubt.agg(F.to_date(restart)).first()[0])
+    first_day = in_doubt.agg(F.to_date(restart)).first()[0]
     history = (
-        lookup(recent, restarts, "location_id", spread_by="time")
+        lookup(warehouse.live_moments.read(since=first_day or date.max), restarts, "location_id", spread_by="time")
         .filter(F.col("time") >= F.col("restart"))
         .groupBy("location_id", "time")
         .agg(F.max("priority").alias("priority"))

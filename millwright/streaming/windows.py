@@ -27,26 +27,23 @@ def failure_scores(plant: Plant, warehouse: Warehouse) -> DataStreamWriter:
     The saved models are loaded for every increment, so retraining takes effect without a restart.
     """
 
-    def rescore(readings: DataFrame) -> DataFrame:
-        cells = warehouse.live_inputs.matching(_contributions(plant, readings).select(*MACHINE_WINDOW))
-        return score_windows(cells.withColumnRenamed("mean_value", "value"), warehouse.models.read())
+    def rescore(_: DataFrame) -> DataFrame:
+        changed = warehouse.live_inputs.last_written().select(*MACHINE_WINDOW)
+        cells = warehouse.live_inputs.matching(changed).withColumnRenamed("mean_value", "value")
+        models = warehouse.models.read().join(changed.select("location_id").distinct(), "location_id", "left_semi")
+        return score_windows(cells, models)
 
     steps = _add_up(plant, warehouse.live_inputs), (warehouse.live_scores, rescore)
     return table_writer(plant.readings, warehouse.checkpoint("failure_scores"), *steps)
 
 
-def _contributions(plant: Plant, readings: DataFrame) -> DataFrame:
-    """What the readings add to their windows."""
-    tallies = plant.with_readings(readings).tallies(window_start(), known_info()).withColumns(failure_labels())
-    return tallies.select("tag", *MACHINE_WINDOW, *SUMS, *failure_labels())
-
-
 def _add_up(plant: Plant, table: Table) -> Step:
     """Sums and counts are stored beside each mean, so a window is corrected without its earlier readings."""
 
     def changed_windows(readings: DataFrame) -> DataFrame:
-        new = _contributions(plant, readings)
-        stored = table.matching(new.select(*table.key)).drop("location_id", "mean_value")
+        tallies = plant.with_readings(readings).tallies(window_start(), known_info()).withColumns(failure_labels())
+        new = tallies.select("tag", *MACHINE_WINDOW, *SUMS, *failure_labels())
+        stored = table.matching(readings.select(window_start(), "tag")).drop("location_id", "mean_value")
         return (
             new.unionByName(stored, allowMissingColumns=True)
             .groupBy("tag", "window_start")

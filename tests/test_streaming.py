@@ -1,10 +1,13 @@
+import random
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from millwright import Plant
 from millwright.analytics.dataset import dataset_rows
+from millwright.analytics.reliability import state_moments, stops
 from millwright.jobs.dataset import store_dataset
 from millwright.ml.forest import ForestSettings
 from millwright.ml.machine_models import score_windows, train_models
@@ -13,7 +16,7 @@ from millwright.plans.streams import stream_failure_scoring
 from millwright.streaming import downtime, readings, windows
 from millwright.streaming.sink import write_increment
 from millwright.streaming.source import catch_up, reading_stream, replay
-from tests.awkward_plant import END
+from tests.awkward_plant import END, KNOWN_INFO
 from tests.building import arrow_table, at, frame, one_machine, stopped_after_commit, stopped_before_commit, tuples
 from tests.comparing import assert_same_rows, pairwise_auc, run_sql
 
@@ -85,8 +88,32 @@ def test_late_readings_extend_split_and_remove_stops(spark, warehouse, inbox):
         rows = [(at(days=day), "flow", None, info) for day, info in arriving.items()]
         pq.write_table(arrow_table(rows, "readings"), inbox / f"{number}.parquet")
         catch_up(writer)
-        stops = tuples(downtime.current_stops(warehouse), "start_time", "end_time", "is_breakdown")
-        assert stops == [(at(days=start), end and at(days=end), is_breakdown) for start, end, is_breakdown in expected]
+        found = tuples(downtime.current_stops(warehouse), "start_time", "end_time", "is_breakdown")
+        assert found == [(at(days=start), end and at(days=end), is_breakdown) for start, end, is_breakdown in expected]
+
+
+def test_late_readings_that_confirm_the_stops_rewrite_nothing(spark, warehouse):
+    told = {0: "normal", 2: "critical_failure", 4: "normal", 6: "scheduled_maintenance"}
+    confirming = {1: "warning_detected", 2: "critical_failure", 3: "scheduled_maintenance", 4: "normal", 5: "normal"}
+    loads = [(at(days=10), told), (at(days=20), confirming)]
+    rows = [(at(days=day), "flow", None, info, loaded) for loaded, load in loads for day, info in load.items()]
+    replay(one_machine(spark, rows), warehouse, downtime.track_stops, increments=2)
+    assert downtime.current_stops(warehouse).count() == 2 and warehouse.live_stops.last_written().isEmpty()
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_stops_equal_the_batch_result_in_any_order_of_arrival(spark, warehouse, seed):
+    """Hundreds of tiny histories, so that every way in which one reading can meet the stored stops occurs alone."""
+    rng, machines = random.Random(seed), range(400)
+    rows = [
+        (at(hours=rng.randrange(6)), str(machine), None, rng.choice(KNOWN_INFO), at(days=load))
+        for machine in machines
+        for load in (1, 1, 1, 1, 2, 3)
+    ]
+    tags = frame(spark, [(str(machine), machine) for machine in machines], "sensor_tags")
+    plant = Plant(frame(spark, rows, "readings"), tags, frame(spark, [(machine,) for machine in machines], "locations"))
+    replay(plant, warehouse, downtime.track_stops)
+    assert_same_rows(downtime.current_stops(warehouse), stops(state_moments(plant)))
 
 
 def test_a_replay_has_as_many_increments_as_asked(spark, warehouse):
