@@ -10,12 +10,16 @@ from pyspark.sql import functions as F
 from millwright.analytics.alignment import sensor_blocks, sensor_cells
 from millwright.analytics.readings import label_table
 from millwright.functions.clock import WINDOW
-from millwright.functions.numbers import or_zero, ratio
+from millwright.functions.numbers import finite, or_zero, ratio
 from millwright.functions.tallies import has_value
+from millwright.operators.joins import join_master
 from millwright.sources.plant import Plant
 from millwright.sources.table import by_day
 
 HISTORY_DAYS = 90
+
+# The wide layout has these columns before and after those of the sensors.
+LEADING_COLUMNS = ("timestamp", "location_id", "location_name")
 LABEL_COLUMNS = ("is_failure", "is_pre_failure", "machine_state")
 
 
@@ -79,16 +83,23 @@ def describe_rows(rows: DataFrame) -> DataFrame:
 
 def machine_table(dataset: DataFrame, machine_id: int) -> DataFrame:
     """One machine's part of the dataset in the wide layout, with a column per tag in name order."""
-    identity = ["timestamp", "location_id", "location_name"]
-    wide = (
-        dataset.filter(F.col("location_id") == machine_id)
-        .withColumnRenamed("window_start", "timestamp")
-        .groupBy(*identity, *LABEL_COLUMNS)
-        .pivot("tag")
-        .max("value")
+    rows = dataset.filter(F.col("location_id") == machine_id)
+    tags = sorted(tag for (tag,) in rows.select("tag").distinct().collect())
+    cells = (F.max(F.when(F.col("tag") == tag, F.col("value"))) for tag in tags)
+    wide = rows.groupBy("window_start", "location_id", "location_name").agg(*cells, *map(F.max, LABEL_COLUMNS))
+    return wide.toDF(*LEADING_COLUMNS, *tags, *LABEL_COLUMNS)
+
+
+def from_wide(wide: DataFrame, tags: DataFrame) -> DataFrame:
+    """Dataset rows from a table in the wide layout, with each sensor's column kept only for its own location."""
+    fixed = [*LEADING_COLUMNS, *LABEL_COLUMNS]
+    quoted = ("`" + name.replace("`", "``") + "`" for name in wide.columns if name not in fixed)
+    cells = wide.unpivot(fixed, list(quoted), "tag", "value")
+    return join_master(cells, tags.select("location_id", F.col("tag_name").alias("tag")), "location_id", "tag").select(
+        F.col("timestamp").cast("timestamp_ntz").alias("window_start"),
+        F.col("location_id").cast("long"),
+        *("location_name", "tag"),
+        or_zero(finite()).cast("double").alias("value"),
+        *(F.col(label).cast("int") for label in ("is_failure", "is_pre_failure")),
+        "machine_state",
     )
-    # Columns are picked by position because tag names contain dots.
-    labels = range(len(identity), len(identity) + len(LABEL_COLUMNS))
-    order = [*range(labels.start), *range(labels.stop, len(wide.columns)), *labels]
-    numbered = wide.toDF(*map(str, range(len(wide.columns))))
-    return numbered.select(*map(str, order)).toDF(*(wide.columns[index] for index in order))

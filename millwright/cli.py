@@ -69,6 +69,7 @@ ARGUMENTS = {
     "job": {"choices": list(STREAMS)},
     "table": {"help": "a table of the warehouse"},
     "--source": {"help": "the data folder or JDBC URL to read"},
+    "--wide": {"help": "a Parquet table with a column per sensor, and with times no finer than microseconds"},
     "--database": {"help": "the JDBC URL to write to"},
     "--replace": {"action": "store_true", "help": "drop the database's table and create it anew instead of appending"},
     "--last-days": {"type": int, "help": "how many days to look back"},
@@ -257,6 +258,13 @@ def build_dataset(run: Run) -> Result:
     return job(run.plant, run.warehouse, run.options.days, run.options.window, run.options.end)
 
 
+@command("--wide [--source] --target [--window]")
+def import_dataset(run: Run) -> Result:
+    """Start the training dataset from an existing one that has a column per sensor."""
+    wide = run.spark.read.parquet(run.options.wide)
+    return dataset.import_dataset(wide, run.plant.tags, run.warehouse, run.options.window)
+
+
 @command("[--source] --target [--output]")
 def repair_dataset(run: Run) -> Result:
     """Rebuild the windows of the dataset that late readings fall into."""

@@ -7,14 +7,12 @@ by a single job that is partitioned by location, instead of one pivot and one jo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.analytics.dataset import LABEL_COLUMNS
+from millwright.analytics.dataset import LABEL_COLUMNS, LEADING_COLUMNS
 from millwright.functions.arrays import values_for_keys
 from millwright.functions.text import csv_field
 from millwright.sources.scratch import materialize
 from millwright.sources.warehouse import Warehouse
 
-LEADING_COLUMNS = ("timestamp", "location_id", "location_name")
-
 # A CSV record ends at the first line break outside quotes. Inside a quoted field, a quote is doubled.
 RECORD_PATTERN = r'((?:"[^"]*+"|[^"\n]++)++)'
 QUOTED_FIELD_PATTERN = r'"((?:[^"]++|"")*+)"'
