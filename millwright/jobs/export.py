@@ -13,13 +13,16 @@ from millwright.functions.text import csv_field
 from millwright.sources.scratch import materialize
 from millwright.sources.warehouse import Warehouse
 
+# One folder for all locations would be slow to list, and may be more than a file system allows.
+SHARDS = 100
+
 # A CSV record ends at the first line break outside quotes. Inside a quoted field, a quote is doubled.
 RECORD_PATTERN = r'((?:"[^"]*+"|[^"\n]++)++)'
 QUOTED_FIELD_PATTERN = r'"((?:[^"]++|"")*+)"'
 
 
 def export_wide(warehouse: Warehouse) -> None:
-    """Replace the export with a folder `location_id=<id>` per location, holding one CSV file in time order."""
+    """Replace the export with one CSV file per location, in time order, in `shard=<id % 100>/location_id=<id>`."""
     dataset = warehouse.dataset.read()
     layouts = materialize(dataset.groupBy("location_id").agg(F.sort_array(F.collect_set("tag")).alias("tags")))
     headers = layouts.select(
@@ -40,10 +43,11 @@ def export_wide(warehouse: Warehouse) -> None:
     lines = (
         rows.unionByName(headers, allowMissingColumns=True)
         .repartition("location_id")
-        .sortWithinPartitions("location_id", F.asc_nulls_first("window_start"))
+        .withColumn("shard", F.pmod("location_id", F.lit(SHARDS)))
+        .sortWithinPartitions("shard", "location_id", F.asc_nulls_first("window_start"))
         .drop("window_start")
     )
-    warehouse.wide_export.publish(lines.write.partitionBy("location_id").option("maxRecordsPerFile", 0).text)
+    warehouse.wide_export.publish(lines.write.partitionBy("shard", "location_id").option("maxRecordsPerFile", 0).text)
 
 
 def read_wide_export(warehouse: Warehouse) -> DataFrame:

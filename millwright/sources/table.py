@@ -24,6 +24,9 @@ READ_OPTIONS = {"parquet": {}, "csv": {"header": True, "escape": '"', "multiLine
 # A day that has come to lie in so many folders is rewritten as one before more is added, so that reading stays cheap.
 CROWDED_FOLDERS = 64
 
+# What Spark calls the folder of the rows whose partition column is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Table(Versioned):
@@ -138,8 +141,10 @@ class Table(Versioned):
         writer.save(location, self.file_format, **WRITE_OPTIONS[self.file_format])
         if not self.time_column:
             return [Folder(batch)]
-        days = SharedPath(self.spark, f"{location}/{DAY}=*").matches()
-        return [Folder(batch, path.rpartition("=")[2]) for path in days]
+        days = [path.rpartition("=")[2] for path in SharedPath(self.spark, f"{location}/{DAY}=*").matches()]
+        if NULL_PARTITION in days:
+            raise ValueError(f"{self.path} cannot store rows without a {self.time_column}")
+        return [Folder(batch, day) for day in days]
 
     def _publish(self, before: Manifest, written: Sequence[Folder], schema: StructType, notes: dict) -> None:
         widened = _widen(before.schema, schema.toNullable()).jsonValue()

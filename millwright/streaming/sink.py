@@ -17,7 +17,10 @@ Step = tuple[Table, Callable[[DataFrame], DataFrame]]
 
 
 def write_increment(rows: DataFrame, number: int, *steps: Step) -> None:
-    """Run the steps that have not seen this increment, in order. Tables with a key are upserted, others appended to."""
+    """Run the steps that have not seen this increment, in order. Tables with a key are upserted, others appended to.
+
+    Whatever a step writes to scratch space is removed when the step ends, so it must keep no DataFrame for the next.
+    """
     for table, changes in steps:
         written = table.notes().get("increment", -1)
         if written > number:

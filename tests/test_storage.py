@@ -96,6 +96,13 @@ def test_replacing_deletes_nothing_and_does_not_disturb_readers(table, rows):
     assert texts(reader) == "a" and files <= set(Path(table.path).rglob("*"))
 
 
+def test_a_row_without_a_time_is_refused_and_changes_nothing(spark, table, rows):
+    table.replace(rows((0, 1, "a")))
+    with pytest.raises(ValueError, match="without a time"):
+        table.append(frame(spark, [(at(), 2, "b"), (None, 3, "c")], COLUMNS))
+    assert texts(table.read()) == "a"
+
+
 def test_columns_can_be_added_but_not_retyped(table, rows):
     table.replace(rows((0, 1, "a")))
     table.upsert(rows((1, 1, "b")).withColumnRenamed("text", "other"))

@@ -17,7 +17,16 @@ from millwright.streaming import downtime, readings, windows
 from millwright.streaming.sink import write_increment
 from millwright.streaming.source import catch_up, reading_stream, replay
 from tests.awkward_plant import END, KNOWN_INFO
-from tests.building import arrow_table, at, frame, one_machine, stopped_after_commit, stopped_before_commit, tuples
+from tests.building import (
+    arrow_table,
+    at,
+    frame,
+    one_machine,
+    session_settings,
+    stopped_after_commit,
+    stopped_before_commit,
+    tuples,
+)
 from tests.comparing import assert_same_rows, pairwise_auc, run_sql
 
 JOBS = {
@@ -57,6 +66,21 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, awkward, awkwar
     assert_same_rows(stored.select(expected.column_names), expected)
 
 
+@pytest.mark.parametrize("name", ["stream_machine_status", "stream_alerts"])
+def test_master_data_that_had_to_be_measured_lasts_for_all_increments(spark, awkward, awkward_dir, warehouse, name):
+    job, table = JOBS[name]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
+        replay(awkward, warehouse, job)
+    assert_same_rows(warehouse.tables()[table].read(), run_sql(sql_statement(name), awkward_dir))
+
+
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_the_status_stream_keeps_running_without_any_known_sensor(spark, awkward, warehouse, threshold):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        replay(awkward.with_labels("unheard of"), warehouse, readings.latest_status)
+    assert warehouse.live_status.read().isEmpty()
+
+
 def test_live_scores_equal_batch_scores_of_the_final_windows(spark, awkward, warehouse, inbox):
     store_dataset(awkward, warehouse)
     train_models(warehouse, settings=ForestSettings(trees=10), validate=False)
