@@ -1,3 +1,5 @@
+"""The commands, end to end. The question and the hostile parameter are made up for the tests."""
+
 import shutil
 import subprocess
 import sys
@@ -6,7 +8,8 @@ from pathlib import Path
 
 import pytest
 
-from millwright.cli import REPORTS, main
+from millwright.cli import main
+from millwright.cli.options import REPORTS
 from millwright.plans.catalog import named_queries
 from tests.building import column
 from tests.comparing import assert_same_rows

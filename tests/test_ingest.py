@@ -1,3 +1,5 @@
+"""Taking uploads into the log. The samples, broken ones included, are made up for the tests."""
+
 import pytest
 
 from millwright.analytics.readings import keep_last

@@ -1,3 +1,5 @@
+"""Loading master data. The deliveries, broken ones included, are made up for the tests."""
+
 import json
 from decimal import Decimal
 

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from millwright import Plant
 from millwright.analytics.dataset import dataset_rows
+from millwright.analytics.readings import labelled_readings
 from millwright.plans import condition, production, quality, reliability, reports
 from millwright.plans.catalog import named_queries
 from tests.awkward_plant import END
+from tests.building import session_settings
 
 QUERIES = named_queries()
 TOPICS = {topic.__name__ for topic in (condition, production, quality, reliability, reports)}
@@ -62,3 +64,21 @@ def test_series_are_aggregated_before_their_single_sort(spark, small_dir, name):
 @pytest.mark.parametrize("name", ["sensor_rollups", "info_from_signals", "health_score", "sampling_cadence", "roc_auc"])
 def test_the_log_is_scanned_once(spark, small_dir, name):
     assert executed_plans(spark, name, small_dir).count("FileScan parquet [time") == 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["failure_summary", "top_vibrations", "area_rollup", "hourly_label_table", "health_score", "series_fill"],
+)
+def test_without_broadcasts_the_log_is_reduced_before_its_first_shuffle(spark, awkward_dir, large_cluster, name):
+    above_the_scan, _ = executed_plans(spark, name, awkward_dir).split("FileScan parquet [time")
+    assert "HashAggregate" in above_the_scan.rpartition("Exchange ")[2]
+
+
+def test_one_machine_of_a_fleet_too_large_to_broadcast_needs_no_shuffle(spark, awkward, capsys):
+    many_more = spark.range(10**6).selectExpr("md5(string(id)) AS tag_name", "2L AS location_id")
+    fleet = Plant(awkward.readings, awkward.tags.unionByName(many_more, allowMissingColumns=True), awkward.locations)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1MB"}):
+        for plant, is_shuffled in ((fleet, True), (fleet.machine(3), False)):
+            labelled_readings(plant).explain()
+            assert ("Exchange hash" in capsys.readouterr().out) == is_shuffled
