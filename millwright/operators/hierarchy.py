@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwright.functions.numbers import or_zero
+from millwright.operators.joins import lookup
 from millwright.sources.scratch import materialize
 
 
@@ -16,20 +17,20 @@ def subtree_totals(nodes: DataFrame, node: str, parent: str, measures: Sequence[
     loop; a node on a loop has the whole loop, and all that hangs from it, below it.
 
     This is pointer jumping: every pass doubles the distance covered, so depth d takes about log2(d) passes with one
-    row per node, and no pairs of ancestors and descendants are ever listed.
+    row per node, and no pairs of ancestors and descendants are ever listed. Whole subtrees come to point at the same
+    ancestor, so the joins are salted.
     """
-    known = nodes.select(F.col(node).alias("jump"))
+    nodes = materialize(nodes)
+    known = nodes.select(F.col(node).alias(parent), F.col(node).alias("jump"))
     has_parent = F.col("jump").isNotNull()
-    state = start = materialize(
-        nodes.join(known, F.col(parent) == F.col("jump"), "left").select(
-            F.col(node).alias("id"),
-            "jump",
-            F.when(~has_parent, F.col(node)).alias("root_id"),
-            has_parent.cast("int").alias("depth"),
-            F.col(node).alias("lowest_seen"),
-            F.lit(True).alias("saw_lower"),
-            *measures,
-        )
+    state = start = lookup(nodes, known, parent, spread_by=node, how="left").select(
+        F.col(node).alias("id"),
+        "jump",
+        F.when(~has_parent, F.col(node)).alias("root_id"),
+        has_parent.cast("int").alias("depth"),
+        F.col(node).alias("lowest_seen"),
+        F.lit(True).alias("saw_lower"),
+        *measures,
     )
     targets_before = None
     while True:
@@ -51,7 +52,7 @@ def _double(state: DataFrame, measures: Sequence[str]) -> DataFrame:
     ahead = state.select(F.col("id").alias("jump"), F.struct("jump", "root_id", "depth", "lowest_seen").alias("ahead"))
     below = state.groupBy(F.col("jump").alias("id")).agg(_sums(measures).alias("below"))
     return (
-        state.join(ahead, "jump", "left")
+        lookup(state, ahead, "jump", spread_by="id", how="left")
         .join(below, "id", "left")
         .select(
             "id",
