@@ -20,9 +20,9 @@ SALTED_KEYS = 1000
 PIECES_PER_PARTITION = 8
 
 
-def join_master(rows: DataFrame, master: DataFrame, *keys: str) -> DataFrame:
-    """Inner join of rows that have no hot key, such as aggregates per window, to master data of any size."""
-    return rows.join(master.hint("broadcast" if fits_broadcast(master) else "shuffle_hash"), list(keys))
+def join_master(rows: DataFrame, master: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Inner or left join of rows that have no hot key, such as aggregates per window, to master data of any size."""
+    return rows.join(master.hint("broadcast" if fits_broadcast(master) else "shuffle_hash"), list(keys), how)
 
 
 def lookup(facts: DataFrame, master: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
