@@ -1,5 +1,7 @@
 """Array and map expressions that Spark has no single function for."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +16,8 @@ def values_for_keys(mapping: str | Column, keys: str | Column) -> Column:
         positions, mapping, lambda _, position, value: F.struct(position.isNull(), position, value.alias("value"))
     )
     return F.slice(F.sort_array(F.map_values(paired))["value"], 1, F.array_size(keys))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with the value computed once. Inside array functions, Spark computes it anew for every use."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

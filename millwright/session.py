@@ -1,5 +1,8 @@
 """The Spark session used by the command line. Library functions work with any session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -33,3 +36,19 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
     return spark.sparkContext.master.split("[")[0] == "local"
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

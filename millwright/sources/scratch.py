@@ -1,16 +1,19 @@
 """Scratch space that outlives any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.session import is_local
+from millwright.session import is_local, session_settings
 from millwright.sources.files import TemporaryFolder
 
+# Once a result is stored, nothing reads the shuffle files that led to it again.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
@@ -41,10 +44,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    with session_settings(spark, FREE_SHUFFLE_FILES):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def result_only(job: Callable[[], DataFrame]) -> DataFrame:
+    """Run a job of several steps, materialize its result, and remove all other scratch folders that it made."""
+    with scratch_scope():
+        result = materialize(job())
+        result_folder = _made_in_scope.get().pop()
+    _made_in_scope.get([]).append(result_folder)
+    return result
+
+
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:

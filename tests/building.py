@@ -60,18 +60,6 @@ def tuples(rows: DataFrame, *names: str) -> list[tuple]:
     return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def stopped_before_commit(target: Versioned) -> AbstractContextManager:
     """Expect the job inside to die after writing the target's files and before publishing them."""
     return _stopped(target, commits=False)

@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from millwright import Plant, Warehouse
-from millwright.session import build_session
+from millwright.session import build_session, session_settings
 from tests import awkward_plant
-from tests.building import LARGE_CLUSTER, session_settings
+from tests.building import LARGE_CLUSTER
 
 
 @pytest.fixture(scope="session")

@@ -9,8 +9,9 @@ import pytest
 from millwright.analytics.alignment import SENSORS_PER_BLOCK
 from millwright.analytics.dataset import dataset_rows
 from millwright.analytics.features import filled_series
+from millwright.session import session_settings
 from millwright.sources.warehouse import DATASET
-from tests.building import arrow_table, at, one_machine, session_settings
+from tests.building import arrow_table, at, one_machine
 from tests.comparing import assert_same_rows
 
 TAGS = [f"sensor {number:03d}" for number in range(4 * SENSORS_PER_BLOCK + 1)]

@@ -10,7 +10,8 @@ from millwright.assistant import answers, facts, language_model
 from millwright.assistant.language_model import CallLimits, ask
 from millwright.jobs.answers import answer, answer_open_questions
 from millwright.plans.assistant import assistant_generated_answers
-from tests.building import at, column, frame, one_machine, session_settings, tuples
+from millwright.session import session_settings
+from tests.building import at, column, frame, one_machine, tuples
 
 TEXTS = ["qual a temperatura?", "quais máquinas?", "quais máquinas?", "teve alguma falha na semana?", "sair", None]
 

@@ -11,7 +11,8 @@ from millwright.operators.joins import lookup
 from millwright.operators.phrases import find_phrases
 from millwright.operators.ranking import running_counts, with_place
 from millwright.operators.sizes import fits_broadcast, measured
-from tests.building import arrow_table, column, frame, session_settings
+from millwright.session import session_settings
+from tests.building import arrow_table, column, frame
 from tests.comparing import assert_same_rows
 
 

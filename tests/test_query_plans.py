@@ -10,8 +10,8 @@ from millwright.analytics.dataset import dataset_rows
 from millwright.analytics.readings import labelled_readings
 from millwright.plans import condition, production, quality, reliability, reports
 from millwright.plans.catalog import named_queries
+from millwright.session import session_settings
 from tests.awkward_plant import END
-from tests.building import session_settings
 
 QUERIES = named_queries()
 TOPICS = {topic.__name__ for topic in (condition, production, quality, reliability, reports)}

@@ -11,7 +11,8 @@ from millwright.analytics.readings import keep_last, labelled_readings
 from millwright.jobs.dataset import build_dataset
 from millwright.ml.forest import ForestSettings
 from millwright.ml.machine_models import REPORT_COLUMNS, fit_models
-from tests.building import MONDAY, column, one_machine, session_settings
+from millwright.session import session_settings
+from tests.building import MONDAY, column, one_machine
 from tests.comparing import assert_same_rows
 
 
