@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # An increment of a stream has more generated classes than the default cache keeps for the next one.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python line behind every column expression costs more calls into the JVM than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # On one machine, listing a folder or opening a file costs far less than Spark assumes for a remote store.
