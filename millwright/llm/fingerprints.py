@@ -1,73 +1,56 @@
 """Document fingerprints that can be subtracted: invertible Bloom lookup tables of paragraph digests.
 
 Each distinct paragraph is hashed to a digest, which is added to one cell in each of three rows of a table. A cell holds
-a count, the XOR of its digests and the XOR of their checksums. Subtracting the tables of two versions cancels all shared
-paragraphs, however many they are. A cell left with a single digest gives it away, and taking that digest out of its
-other cells uncovers more (Goodrich and Mitzenmacher, 2011). If this peeling gets stuck, the table was too small for the
-difference, and a larger one is tried.
+a count, the XOR of its digests and the XOR of their checksums. Subtracting the tables of two versions cancels all
+shared paragraphs, however many they are. A cell left with a single digest gives it away, and taking that digest out of
+its other cells uncovers more (Goodrich and Mitzenmacher, 2011). If this peeling gets stuck, the table was too small for
+the difference, and a larger one is tried.
 
-Everything here is a column expression of built-in functions, so nothing is shuffled.
+All of this is SQL on arrays within a row, so nothing is shuffled. The public functions take column names, and the
+private ones take and give SQL text.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.arrays import let
-from millwright.llm.documents import WHITESPACE, lines
-
 ROWS = 3
 # Cells per row of a stored fingerprint. It decodes a difference of up to about seventy paragraphs.
 WIDTH = 32
 # Only occupied cells are held, so even the widest retry costs no more than the text has paragraphs.
-RETRY_FACTORS = [4**attempt for attempt in range(1, 16)]
+RETRY_WIDTHS = [WIDTH * 4**attempt for attempt in range(1, 13)]
 # Peeling that needs more passes counts as stuck and is retried too.
 PEELING_PASSES = 24
 
+DIFFERENCE_TYPE = "struct<removed: array<bigint>, added: array<bigint>, width: bigint, likeness: double>"
+
 
-def paragraph_digests(text: str | Column) -> Column:
+def paragraph_digests(text: str) -> Column:
     """The distinct 64-bit digests of the lines that are not blank, without the white space around them."""
-    paragraphs = F.array_remove(F.transform(lines(text), lambda line: F.btrim(line, F.lit(WHITESPACE))), "")
-    return F.array_distinct(F.transform(paragraphs, lambda paragraph: F.xxhash64(paragraph)))
+    return F.expr(_digests(_quoted(text)))
 
 
-def fingerprint(text: str | Column, width: int = WIDTH) -> Column:
-    """The table of a text as a string: its width, then its occupied cells. A null text is an empty one."""
-    cells = F.transform(
-        _summed(_entries(_signed(paragraph_digests(text), 1), F.lit(width).cast("bigint"))),
-        lambda cell: F.concat_ws(":", cell["place"], cell["count"], F.hex(cell["digests"]), F.hex(cell["checks"])),
-    )
-    return F.concat_ws(" ", F.lit(str(width)), cells)
+def fingerprint(text: str) -> Column:
+    """The table of a text as a string of its occupied cells. A null text is an empty one."""
+    cell = "cell -> concat_ws(':', string(cell.place), string(cell.n), string(cell.digests), string(cell.checks))"
+    return F.expr(f"concat_ws(' ', 'w{WIDTH}', transform({_table(_digests(_quoted(text)), f'{WIDTH}L')}, {cell}))")
 
 
-def difference(old_fingerprint: str | Column, new_fingerprint: str | Column) -> Column:
-    """What changed between two stored fingerprints; null if they are too small to tell, or differ in width.
+def difference(old_fingerprint: str, new_fingerprint: str) -> Column:
+    """What changed between two stored fingerprints, or null if they are too small to tell.
 
     The result has the digests `removed` and `added`, the `width` that decoded them, and `likeness`: shared paragraphs
     over all paragraphs of both versions, which is 1 for two texts without any.
     """
+    return F.expr(_decoded(_parsed(_quoted(old_fingerprint)), _parsed(_quoted(new_fingerprint)), f"{WIDTH}L"))
 
-    def compare(both: Column) -> Column:
-        old, new = both[0], both[1]
-        return F.when(old[0] == new[0], _decoded(_parsed(old), _parsed(new), old[0].cast("bigint")))
 
-    return let(F.array(F.split(old_fingerprint, " "), F.split(new_fingerprint, " ")), compare)
-
-
-def reconcile(
-    old_fingerprint: str | Column, new_fingerprint: str | Column, old_text: str | Column, new_text: str | Column
-) -> Column:
+def reconcile(old_fingerprint: str, new_fingerprint: str, old_text: str, new_text: str) -> Column:
     """The `difference` of two fingerprints. Only where that fails are the texts read, to build ever larger tables."""
-
-    def retry(both: Column) -> Column:
-        def attempt(width: Column) -> Column:
-            return _decoded(*(_summed(_entries(both[side], width)) for side in (0, 1)), width)
-
-        widths = F.lit([WIDTH * factor for factor in RETRY_FACTORS]).cast("array<bigint>")
-        nothing = F.lit(None).cast("struct<removed: array<bigint>, added: array<bigint>, width: bigint, likeness: double>")
-        return F.aggregate(widths, nothing, lambda found, width: F.coalesce(found, attempt(width)))
-
-    digests = F.array(*(_signed(paragraph_digests(text), 1) for text in (old_text, new_text)))
-    return F.coalesce(difference(old_fingerprint, new_fingerprint), let(digests, retry))
+    attempt = _decoded(_table("versions[0]", "wider"), _table("versions[1]", "wider"), "wider")
+    widths = ", ".join(f"{width}L" for width in RETRY_WIDTHS)
+    retries = f"aggregate(array({widths}), cast(null AS {DIFFERENCE_TYPE}), (done, wider) -> coalesce(done, {attempt}))"
+    versions = f"array({_digests(_quoted(old_text))}, {_digests(_quoted(new_text))})"
+    return F.coalesce(difference(old_fingerprint, new_fingerprint), F.expr(_let(retries, versions=versions)))
 
 
 def compare_versions(versions: DataFrame, old: str, *new: str) -> DataFrame:
@@ -83,100 +66,85 @@ def compare_versions(versions: DataFrame, old: str, *new: str) -> DataFrame:
     )
 
 
-def _checksum(digest: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(digest), 16)
-
-
-def _cell(place: Column, count: Column, digests: Column, checks: Column) -> Column:
-    return F.struct(place.alias("place"), count.alias("count"), digests.alias("digests"), checks.alias("checks"))
-
+def _quoted(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
 
-def _item(digest: Column, sign: Column) -> Column:
-    return F.struct(digest.alias("digest"), sign.alias("sign"))
 
+def _let(body: str, **values: str) -> str:
+    """`body` with named values that are each computed once. A value may use those before it."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
 
-def _signed(digests: Column, sign: int) -> Column:
-    return F.transform(digests, lambda digest: _item(digest, F.lit(sign)))
 
+def _digests(text: str) -> str:
+    lines = rf"transform(split(coalesce({text}, ''), '\n'), line -> btrim(line, ' \t\u000B\u000C\r'))"
+    return f"array_distinct(transform(array_remove({lines}, ''), paragraph -> xxhash64(paragraph)))"
 
-def _entries(items: Column, width: Column) -> Column:
-    """What signed digests add to a table: one cell in each row. Every width hashes differently."""
 
-    def cells(item: Column) -> Column:
-        places = (row * width + F.pmod(F.xxhash64(item["digest"], width + row), width) for row in range(ROWS))
-        return F.array(*(_cell(place, item["sign"], item["digest"], _checksum(item["digest"])) for place in places))
+def _checksum(digest: str) -> str:
+    return f"shiftrightunsigned(xxhash64({digest}), 16)"
 
-    return F.flatten(F.transform(items, cells))
 
+def _cell(place: str, count: str, digests: str, checks: str) -> str:
+    return f"named_struct('place', {place}, 'n', {count}, 'digests', {digests}, 'checks', {checks})"
 
-def _summed(entries: Column) -> Column:
-    """Add up the entries of each place, and keep the cells that are not empty."""
 
-    def add(left: Column, right: Column) -> Column:
-        digests, checks = (left[name].bitwiseXOR(right[name]) for name in ("digests", "checks"))
-        return _cell(left["place"], left["count"] + right["count"], digests, checks)
+def _entries(digests: str, sign: int, width: str) -> str:
+    """What adding or taking out digests does to a table: one cell in each row. Every width hashes differently."""
+    places = (f"{row} * {width} + pmod(xxhash64(digest, {width} + {row}), {width})" for row in range(ROWS))
+    cells = ", ".join(_cell(place, str(sign), "digest", _checksum("digest")) for place in places)
+    return f"flatten(transform({digests}, digest -> array({cells})))"
 
-    def run_bounds(ordered: Column) -> Column:
-        positions = F.sequence(F.lit(0), F.size(ordered))
-        return F.filter(positions, lambda i: ~F.get(ordered, i)["place"].eqNullSafe(F.get(ordered, i - 1)["place"]))
-
-    def run_sums(ordered: Column, bounds: Column) -> Column:
-        def total(end: Column, run: Column) -> Column:
-            start = F.get(bounds, run)
-            return F.aggregate(F.slice(ordered, start + 2, end - start - 1), F.get(ordered, start), add)
-
-        return F.transform(F.slice(bounds, 2, F.size(bounds)), total)
-
-    sums = let(F.sort_array(entries), lambda ordered: let(run_bounds(ordered), lambda bounds: run_sums(ordered, bounds)))
-    return F.filter(sums, lambda cell: (cell["count"] != 0) | (cell["digests"] != 0) | (cell["checks"] != 0))
-
-
-def _subtracted(table: Column, entries: Column) -> Column:
-    negated = F.transform(entries, lambda cell: _cell(cell["place"], -cell["count"], cell["digests"], cell["checks"]))
-    return _summed(F.concat(table, negated))
-
-
-def _parsed(parts: Column) -> Column:
-    def cell(fields: Column) -> Column:
-        digests, checks = (F.conv(fields[i], 16, -10).cast("bigint") for i in (2, 3))
-        return _cell(fields[0].cast("bigint"), fields[1].cast("int"), digests, checks)
-
-    return F.transform(F.transform(F.slice(parts, 2, F.size(parts)), lambda part: F.split(part, ":")), cell)
 
+def _summed(entries: str) -> str:
+    """Add up the entries of each place, and keep the cells that are not empty. Numbers sort faster than cells."""
+    added = _cell("total.place", "total.n + one.n", "total.digests ^ one.digests", "total.checks ^ one.checks")
+    rest_of_run = "transform(sequence(bounds[run - 1], stop - 2), i -> ordered[i])"
+    run_total = f"""CASE WHEN run = 0 THEN null
+                         WHEN stop - bounds[run - 1] = 1 THEN ordered[stop - 1]
+                         ELSE aggregate({rest_of_run}, ordered[stop - 1], (total, one) -> {added}) END"""
+    order = "sort_array(transform(entries, (entry, i) -> shiftleft(entry.place, 32) | i))"
+    return _let(
+        f"filter(transform(bounds, (stop, run) -> {run_total}), cell -> cell.checks != 0 OR cell.digests != 0)",
+        entries=entries,
+        ordered=f"transform({order}, sort_key -> entries[int(sort_key & 4294967295L)])",
+        bounds="filter(sequence(0, size(ordered)), i -> NOT get(ordered, i).place <=> get(ordered, i - 1).place)",
+    )
 
-def _peeled(table: Column, width: Column) -> Column:
-    """All signed digests in a table, or null if some cannot be reached. Each pass takes all lone digests at once."""
 
-    def state(cells: Column, found: Column, is_done: Column) -> Column:
-        return F.struct(cells.alias("cells"), found.alias("found"), is_done.alias("is_done"))
+def _table(digests: str, width: str) -> str:
+    return _summed(_entries(digests, 1, width))
 
-    def lone_digests(cells: Column) -> Column:
-        lone = F.filter(cells, lambda cell: (F.abs(cell["count"]) == 1) & (cell["checks"] == _checksum(cell["digests"])))
-        return F.transform(lone, lambda cell: _item(cell["digests"], cell["count"]))
 
-    def take_out(now: Column, items: Column) -> Column:
-        rest = _subtracted(now["cells"], _entries(items, width))
-        return state(rest, F.concat(now["found"], items), F.size(items) == 0)
+def _parsed(printed: str) -> str:
+    fields = f"transform(filter(split({printed}, ' '), (part, i) -> i > 0), part -> split(part, ':'))"
+    return f"transform({fields}, f -> {_cell('bigint(f[0])', 'int(f[1])', 'bigint(f[2])', 'bigint(f[3])')})"
 
-    def one_pass(now: Column, _: Column) -> Column:
-        items = let(lone_digests(now["cells"]), lambda lone: F.concat(*(_signed(_with_sign(lone, s), s) for s in (1, -1))))
-        return F.when(now["is_done"], now).otherwise(let(items, lambda bound: take_out(now, bound)))
 
-    start = state(table, F.array().cast("array<struct<digest: bigint, sign: int>>"), F.lit(False))
-    passes = F.sequence(F.lit(1), F.lit(PEELING_PASSES))
-    return F.aggregate(passes, start, one_pass, lambda end: F.when(F.size(end["cells"]) == 0, end["found"]))
+def _peeled(table: str, width: str) -> str:
+    """The digests counted +1 and -1 in a table, and the `cells` left over. A pass takes all lone digests at once."""
 
+    def state(cells: str, plus: str, minus: str, is_over: str) -> str:
+        return f"named_struct('cells', {cells}, 'removed', {plus}, 'added', {minus}, 'is_over', {is_over})"
 
-def _with_sign(items: Column, sign: int) -> Column:
-    return F.array_distinct(F.filter(items, lambda item: item["sign"] == sign)["digest"])
+    def lone(count: int) -> str:
+        return f"array_distinct(filter(now.cells, c -> c.n = {count} AND c.checks = {_checksum('c.digests')}).digests)"
 
+    rest = _summed(f"concat(now.cells, {_entries('gone', -1, width)}, {_entries('come', 1, width)})")
+    after = state(rest, "concat(now.removed, gone)", "concat(now.added, come)", "size(gone) + size(come) = 0")
+    one_pass = f"(now, pass) -> if(now.is_over, now, {_let(after, gone=lone(1), come=lone(-1))})"
+    none = "cast(array() AS array<bigint>)"
+    return f"aggregate(sequence(1, {PEELING_PASSES}), {state(table, none, none, 'false')}, {one_pass})"
 
-def _decoded(old: Column, new: Column, width: Column) -> Column:
-    def change(old_table: Column, found: Column) -> Column:
-        removed, added = (F.sort_array(_with_sign(found, sign)) for sign in (1, -1))
-        before = F.aggregate(old_table["count"], F.lit(0), lambda total, count: total + count) / ROWS
-        likeness = F.coalesce(F.try_divide(before - F.size(removed), before + F.size(added)), F.lit(1.0))
-        fields = removed.alias("removed"), added.alias("added"), width.alias("width"), likeness.alias("likeness")
-        return F.when(found.isNotNull(), F.struct(*fields))
 
-    return let(old, lambda table: let(_peeled(_subtracted(table, new), width), lambda found: change(table, found)))
+def _decoded(old: str, new: str, width: str) -> str:
+    negated = f"transform({new}, cell -> {_cell('cell.place', '-cell.n', 'cell.digests', 'cell.checks')})"
+    return _let(
+        f"""if(size(peeled.cells) > 0, null, named_struct(
+                'removed', sort_array(peeled.removed), 'added', sort_array(peeled.added), 'width', {width},
+                'likeness', coalesce(try_divide(held - size(peeled.removed), held + size(peeled.added)), 1D)))""",
+        old_table=old,
+        held=f"aggregate(old_table, 0, (total, cell) -> total + cell.n) / {ROWS}",
+        peeled=_peeled(_summed(f"concat(old_table, {negated})"), width),
+    )
