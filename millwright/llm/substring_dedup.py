@@ -62,8 +62,8 @@ def dedup_substrings(docs: DataFrame, width: int = WIDTH, subtree_bytes: int = S
 
     def rest(spaced_words: Column) -> Column:
         starts, ends = F.array_prepend(removed["end"], 0), F.array_append(removed["start"], F.size(spaced_words))
-        gaps = F.zip_with(starts, ends, lambda start, end: F.slice(spaced_words, start + 1, end - start))
-        return F.array_join(F.flatten(gaps), "")
+        gaps = F.zip_with(starts, ends, lambda start, end: F.when(start < end, F.sequence(start, end - 1)))
+        return F.array_join(F.transform(F.flatten(F.array_compact(gaps)), lambda i: F.get(spaced_words, i)), "")
 
     spaced = F.regexp_extract_all("text", F.lit(rf"\G[\x20\x09-\x0D]*+{WORD}"), 0)
     return attach(docs, per_document).withColumns(
