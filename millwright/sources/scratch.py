@@ -15,6 +15,7 @@ from millwright.sources.files import TemporaryFolder
 FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+_is_inner_step: ContextVar[bool] = ContextVar("is_inner_step", default=False)
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -44,16 +45,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    with session_settings(spark, FREE_SHUFFLE_FILES):
+    with session_settings(spark, FREE_SHUFFLE_FILES if _is_inner_step.get() else {}):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def result_only(job: Callable[[], DataFrame]) -> DataFrame:
-    """Run a job of several steps, materialize its result, and remove all other scratch folders that it made."""
-    with scratch_scope():
-        result = materialize(job())
-        result_folder = _made_in_scope.get().pop()
+    """Run a job of several steps, materialize its result, and remove all other scratch folders that it made.
+
+    The shuffle files of each step are freed as soon as it is stored, so the job needs the disk of its largest step.
+    """
+    token = _is_inner_step.set(True)
+    try:
+        with scratch_scope():
+            result = materialize(job())
+            result_folder = _made_in_scope.get().pop()
+    finally:
+        _is_inner_step.reset(token)
     _made_in_scope.get([]).append(result_folder)
     return result
 
