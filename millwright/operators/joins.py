@@ -22,11 +22,11 @@ PIECES_PER_PARTITION = 8
 
 def join_master(rows: DataFrame, master: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Inner or left join of rows that have no hot key, such as aggregates per window, to master data of any size."""
-    return rows.join(master.hint("broadcast" if fits_broadcast(master) else "shuffle_hash"), list(keys), how)
+    return rows.join(F.broadcast(master) if fits_broadcast(master) else master, list(keys), how)
 
 
 def lookup(facts: DataFrame, master: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Inner or left join of `facts` to `master`, which has at most one row per key.
+    """Inner or left join of `facts` to `master`, which has no hot key of its own.
 
     Master data that fits is broadcast, and the facts stay where they are. Beyond that size both sides are shuffled.
     The facts of a hot key are then salted by the hash of `spread_by`, and its master row is copied to every salt.
@@ -40,7 +40,7 @@ def lookup(facts: DataFrame, master: DataFrame, key: str, spread_by: str, how: s
     salts = _salts_per_key(facts, key)
     salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copies = master.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies.hint("shuffle_hash"), [key, "_salt"], how).drop("_salt")
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def _salts_per_key(facts: DataFrame, key: str) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millwright.operators.joins import lookup
 from millwright.operators.partitions import spread
 
 ANCHOR_LENGTH = 12
@@ -16,7 +17,7 @@ def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
 
     Each position of a text is first joined on its next few characters to the distinct openings and lengths of the
     phrases, and the survivors are joined on the whole phrase. The work is therefore linear in the texts, however
-    many phrases there are and however many of them open alike.
+    many phrases there are and however many of them open alike. Frequent openings and phrases are salted.
     """
     shortest, longest = phrases.agg(F.min(F.length("phrase")), F.max(F.length("phrase"))).first()
     anchor_length, reach = min(shortest or 1, ANCHOR_LENGTH), (longest or 1) + 1
@@ -30,19 +31,21 @@ def find_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
         chunks.filter(last_start >= 1)
         .transform(spread, *others, "_chunk")
         .withColumn("_start", F.explode(F.sequence(F.lit(1), last_start)))
-        .select(*others, F.substring("_chunk", F.col("_start"), reach).alias("_rest"))
+        .withColumn("_origin", F.hash(*others, "_start"))
+        .select(*others, "_origin", F.substring("_chunk", F.col("_start"), reach).alias("_rest"))
         .withColumn("_anchor", F.substring("_rest", 1, anchor_length))
     )
     openings = phrases.select(
         F.substring("phrase", 1, anchor_length).alias("_anchor"), F.length("phrase").alias("_length")
     ).distinct()
     candidates = (
-        positions.join(openings, "_anchor")
+        lookup(positions, openings, "_anchor", spread_by="_origin")
         .filter(F.col("_length") <= F.length("_rest"))
         .select(
             *others,
+            "_origin",
             F.substring("_rest", 1, F.col("_length")).alias("phrase"),
             F.substring("_rest", F.col("_length") + 1, 1).alias("next_character"),
         )
     )
-    return candidates.join(phrases, "phrase")
+    return lookup(candidates, phrases, "phrase", spread_by="_origin").drop("_origin")
