@@ -19,7 +19,7 @@ SHIFT_ENDS = {"madrugada": 6, "manha": 14, "tarde": 22, "noite": 24}
 
 
 def clock_time(moment: datetime | None) -> Column:
-    """A naive datetime as a literal that reaches the Parquet scan as a filter."""
+    """A naive datetime as a literal that no time zone can move."""
     return F.lit(moment and moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 

@@ -4,23 +4,23 @@ Every location has its own columns, and a DataFrame has one schema. So the lines
 by a single job that is partitioned by location, instead of one pivot and one job per machine.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.analytics.dataset import LABEL_COLUMNS, LEADING_COLUMNS
 from millwright.functions.arrays import values_for_keys
 from millwright.functions.text import csv_field
-from millwright.sources.scratch import materialize
+from millwright.sources.scratch import materialize, scratch_scope
 from millwright.sources.warehouse import Warehouse
 
 # One folder for all locations would be slow to list, and may be more than a file system allows.
 SHARDS = 100
 
-# A CSV record ends at the first line break outside quotes. Inside a quoted field, a quote is doubled.
-RECORD_PATTERN = r'((?:"[^"]*+"|[^"\n]++)++)'
+# Inside a quoted field, a quote is doubled.
 QUOTED_FIELD_PATTERN = r'"((?:[^"]++|"")*+)"'
 
 
+@scratch_scope()
 def export_wide(warehouse: Warehouse) -> None:
     """Replace the export with one CSV file per location, in time order, in `shard=<id % 100>/location_id=<id>`."""
     dataset = warehouse.dataset.read()
@@ -53,19 +53,18 @@ def export_wide(warehouse: Warehouse) -> None:
 def read_wide_export(warehouse: Warehouse) -> DataFrame:
     """The sensor cells of all exported tables, one row each, named by the header of their own file.
 
-    Spark's CSV reader would give every file the columns of the widest. A file has at most one line per window of
-    the calendar, so each is read whole and taken apart by its own header, in which only the tags are quoted.
+    Spark's CSV reader would give every file the columns of the widest. So the files are read line by line, and each
+    record is taken apart by its file's header, in which only the tags are quoted.
     """
-    files = warehouse.spark.read.text(warehouse.wide_export.folder(), wholetext=True, recursiveFileLookup=True)
-    quoted_tags = F.regexp_extract_all(F.regexp_extract("value", RECORD_PATTERN, 1), F.lit(QUOTED_FIELD_PATTERN))
-    records = F.regexp_extract_all("value", F.lit(RECORD_PATTERN))
+    quoted_tags = F.regexp_extract_all("record", F.lit(QUOTED_FIELD_PATTERN))
+    tags = F.when(F.col("number") == 1, F.transform(quoted_tags, lambda tag: F.replace(tag, F.lit('""'), F.lit('"'))))
     # A location's name may contain commas, so the cells are counted from the end of the record.
     width = F.array_size("tags")
     values = F.slice("fields", -width - len(LABEL_COLUMNS), width)
     return (
-        files.withColumn("tags", F.transform(quoted_tags, lambda tag: F.replace(tag, F.lit('""'), F.lit('"'))))
-        .select("tags", F.posexplode(records).alias("line_number", "record"))
-        .filter(F.col("line_number") > 0)
+        _records(warehouse)
+        .withColumn("tags", F.first(tags).over(Window.partitionBy("file").orderBy("number")))
+        .filter(F.col("number") > 1)
         .withColumn("fields", F.split("record", ","))
         .select(
             F.col("fields")[0].cast("timestamp_ntz").alias("window_start"),
@@ -98,5 +97,20 @@ def describe_export(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _records(warehouse: Warehouse) -> DataFrame:
+    """The CSV records of each exported `file`, with their `number` from 1. A line break within quotes ends none."""
+    lines = warehouse.spark.read.text(warehouse.wide_export.folder(), lineSep="\n", recursiveFileLookup=True)
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    so_far = Window.partitionBy("file").orderBy("position").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return (
+        lines.select(F.xxhash64("_metadata.file_path").alias("file"), position.alias("position"), "value")
+        .withColumn("opens_record", (F.sum(quotes).over(so_far) - quotes) % 2 == 0)
+        .withColumn("number", F.count_if("opens_record").over(so_far))
+        .groupBy("file", "number")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("position", "value")))["value"], "\n").alias("record"))
+    )
+
+
 def _line(*fields: str | Column) -> Column:
     return F.concat_ws(",", *fields).alias("line")

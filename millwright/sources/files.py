@@ -16,6 +16,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def has(self, name: str) -> bool:
+        """Whether this folder holds a file or folder of that relative path."""
+        return self._fs.exists(self._path.suffix(f"/{name}"))
+
     def matches(self) -> list[str]:
         """Treat the path as a glob pattern and return its matches in order."""
         found = self._fs.globStatus(self._path)

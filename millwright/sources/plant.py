@@ -14,15 +14,12 @@ from millwright.functions.clock import clock_time
 from millwright.functions.sensors import has_label
 from millwright.functions.tallies import MERGED_BY, merged, tally_of_reading
 from millwright.operators.joins import join_master, lookup
-from millwright.operators.sizes import fits_broadcast, measured, source_bytes
+from millwright.operators.sizes import fits_broadcast, measured
+from millwright.sources.log_files import LogFiles
 from millwright.sources.schemas import read_input
 from millwright.sources.scratch import materialize
 from millwright.sources.versions import DAY
 
-# From this size on, the newest time of a log is first sought among its last days by the wall clock.
-LARGE_LOG_BYTES = 2**30
-LAST_DAYS = timedelta(days=2)
-
 
 def in_period(start: datetime | None, end: datetime | None, time: str = "time") -> Column:
     """Whether `time` lies from `start` to `end`, both inclusive and both optional."""
@@ -44,13 +41,8 @@ def is_chosen(machine_id: int | None = None, machine_name: str | None = None) ->
 
 
 def latest(readings: DataFrame, time: str = "time") -> datetime | None:
-    """The greatest value of a time column. In a log that is still being fed, file statistics skip nearly all data."""
-
-    def greatest_since(start: datetime | None) -> datetime | None:
-        return readings.filter(in_period(start, None, time)).agg(F.max(time)).first()[0]
-
-    recent = greatest_since(datetime.now() - LAST_DAYS) if source_bytes(readings) >= LARGE_LOG_BYTES else None
-    return recent or greatest_since(None)
+    """The greatest value of a time column."""
+    return readings.agg(F.max(time)).first()[0]
 
 
 def tally(readings: DataFrame, sensors: DataFrame, *keys: Column) -> DataFrame:
@@ -71,23 +63,27 @@ class Plant:
     """Readings, sensor tags and locations of one plant or a whole fleet, from any source.
 
     The narrowing methods return a new `Plant`, so every report also runs for a period, for one machine, or as it
-    would have run at an earlier time. `clock` fixes the present; by default that is the newest reading.
+    would have run at an earlier time. `clock` fixes the present; by default that is the newest reading. A period
+    opens only the days of a stored log, or the `files` of a data folder, that overlap it.
     """
 
     readings: DataFrame
     tags: DataFrame
     locations: DataFrame
     clock: datetime | None = None
+    files: LogFiles | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Plant:
         """Open the Parquet tables of a data folder."""
-        return cls(*(read_input(spark, data_dir, name) for name in ("readings", "sensor_tags", "locations")))
+        log, tags, locations = (read_input(spark, data_dir, name) for name in ("readings", "sensor_tags", "locations"))
+        return cls(log, tags, locations, files=LogFiles(log))
 
     @cached_property
     def now(self) -> datetime | None:
-        """The present, or None for an empty log. It is a plain value so that filters on it reach the scan."""
-        return self.clock or latest(self.readings)
+        """The present, or None for an empty log."""
+        is_whole_log = self.files is not None and self.readings is self.files.log
+        return self.clock or (self.files.newest() if is_whole_log else latest(self.readings))
 
     def days_ago(self, days: float) -> datetime | None:
         """The time so many days before the present."""
@@ -99,19 +95,19 @@ class Plant:
 
     def with_readings(self, readings: DataFrame) -> Plant:
         """The same master data with another log, which may be a stream."""
-        return replace(self, readings=readings)
+        return replace(self, readings=readings, files=None)
 
     def where(self, condition: Column) -> Plant:
         """Only the readings that meet the condition."""
-        return self.with_readings(self.readings.filter(condition))
+        return replace(self, readings=self.readings.filter(condition))
 
     def between(self, start: datetime | None = None, end: datetime | None = None) -> Plant:
-        """Only the readings from `start` to `end`, both inclusive. A log stored by day opens only those days."""
-        readings = self.readings.filter(in_period(start, end))
-        if DAY in readings.columns:
-            first_day, last_day = (start or datetime.min).date(), (end or datetime.max).date()
-            readings = readings.filter(F.col(DAY).between(str(first_day), str(last_day)))
-        return self.with_readings(readings)
+        """Only the readings from `start` to `end`, both inclusive."""
+        period = self._within(start, end, "time")
+        if DAY not in self.readings.columns:
+            return period
+        first_day, last_day = (start or datetime.min).date(), (end or datetime.max).date()
+        return period.where(F.col(DAY).between(str(first_day), str(last_day)))
 
     def on_days(self, days: Set[str]) -> Plant:
         """Only the readings of these ISO days, of which there must be at least one."""
@@ -135,6 +131,10 @@ class Plant:
         """Only the readings that had been stored at `moment`."""
         return self.where(in_period(None, moment, "loaded_at"))
 
+    def loaded_after(self, moment: datetime | None) -> Plant:
+        """Only the readings that were stored after `moment`."""
+        return self._within(moment and moment + timedelta.resolution, None, "loaded_at")
+
     def with_tags(self, condition: Column) -> Plant:
         """Only the sensors whose row in `tags` meets the condition."""
         return replace(self, tags=self.tags.filter(condition))
@@ -185,6 +185,12 @@ class Plant:
         """Put `location_name` after `location_id` on rows that are already reduced to a few per location."""
         return self.locations.select("location_id", "location_name").join(rows, "location_id")
 
+    def _within(self, start: datetime | None, end: datetime | None, time: str) -> Plant:
+        if start is None and end is None:
+            return self
+        condition = in_period(start, end, time)
+        return self.where(condition & self.files.overlap(start, end, time) if self.files else condition)
+
     @property
     def _signals(self) -> DataFrame:
         return self.tags.select(F.col("tag_name").alias("tag"), "location_id", "label", "unit", "is_critical")

@@ -1,17 +1,14 @@
 """Stored tables of plain Parquet or CSV files that can be replaced, appended to and upserted in one step."""
 
-import dataclasses
-from collections import Counter
 from collections.abc import Sequence, Set
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millwright.sources.files import SharedPath
-from millwright.sources.scratch import materialize
 from millwright.sources.versions import BATCH, DAY, Folder, Manifest, Versioned
 
 # Standard CSV quoting. Padding and line breaks survive, and an empty text stays apart from a null.
@@ -20,9 +17,8 @@ WRITE_OPTIONS = {
     "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
 }
 READ_OPTIONS = {"parquet": {}, "csv": {"header": True, "escape": '"', "multiLine": True, "nullValue": "\0"}}
-
-# A day that has come to lie in so many folders is rewritten as one before more is added, so that reading stays cheap.
-CROWDED_FOLDERS = 64
+# A filter on the sort column skips whole pages, so a sorted table has small ones.
+SMALL_PAGES = {"parquet.page.row.count.limit": 1000}
 
 # What Spark calls the folder of the rows whose partition column is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -30,12 +26,11 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Table(Versioned):
-    """A stored table.
+    """A stored table. Its `folders` hold exactly the current rows, for any reader of Parquet or CSV.
 
-    Rows that share `key` are replaced together. An upsert writes only the rows that changed, and reading drops the
-    rows that they replace. `time_column` partitions the files by day, and must be part of the key if there is one.
-    Rows are shuffled into their days before they are written, unless they always `arrive_by_day`. A table with
-    declared `columns` reads as empty until it is first written.
+    Rows that share `key` are replaced together. `time_column` partitions the files by day, and must be part of the key
+    if there is one. Rows are shuffled into their days before they are written, unless they always `arrive_by_day`.
+    Each file is ordered by `sort_column`. A table with declared `columns` reads as empty until it is first written.
 
     Keyword arguments of a write are saved as notes, in the same step as its rows.
     """
@@ -45,6 +40,7 @@ class Table(Versioned):
     columns: str | None = None
     file_format: str = "parquet"
     arrive_by_day: bool = False
+    sort_column: str | None = None
 
     def read(self, since: date | None = None) -> DataFrame:
         """The current rows; with `since`, only the files of that day and later are listed and opened."""
@@ -60,19 +56,16 @@ class Table(Versioned):
         manifest = self.manifest()
         return self._current(manifest, [folder for folder in manifest.folders if folder.day in days]).drop(DAY)
 
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of `keys`, which has the time column and any others."""
-        last_day = self.last_day()
-        if last_day is None:
-            return self.read()
-        wanted = materialize(keys.filter(F.to_date(self.time_column) <= last_day.isoformat()).distinct())
-        stored = self.read_days(days_of(wanted, self.time_column))
-        return stored.join(wanted, wanted.columns, "left_semi").select(stored.columns)
+    def written_after(self, version: int) -> DataFrame:
+        """The rows of the folders that later versions brought. No other file is opened."""
+        manifest = self.manifest()
+        return self._scan(manifest.schema, manifest.added_after(version)).drop(BATCH, DAY)
 
     def last_written(self) -> DataFrame:
-        """The rows of the latest write."""
+        """The rows that the latest write was given."""
         manifest = self.manifest()
-        return self._scan(manifest, manifest.added_after(manifest.version - 1)).drop(BATCH, DAY)
+        folders = [folder for folder in manifest.folders if folder.batch == manifest.last_batch]
+        return self._scan(manifest.schema, folders).drop(BATCH, DAY)
 
     def last_day(self) -> date | None:
         """The newest day that has rows. No file is opened."""
@@ -84,61 +77,78 @@ class Table(Versioned):
         return last_day and self.read(last_day).agg(F.max(self.time_column)).first()[0]
 
     def replace(self, rows: DataFrame, **notes) -> None:
-        """Put `rows` in place of the whole table."""
-        kept = _emptied(self.manifest())
-        self._publish(kept, self._write(kept, rows), rows.schema, notes)
+        """Put `rows` in place of the whole table. Only this can change its columns."""
+        before = self.manifest()
+        self._publish(before, [], self._write(before, rows), _schema_of(rows), notes)
 
     def replace_unless_empty(self, rows: DataFrame, **notes) -> bool:
         """Put `rows` in place of all stored days if there are any rows, and tell whether there were."""
-        kept = _emptied(self.manifest())
-        written = self._write(kept, rows)
+        before = self.manifest()
+        written = self._write(before, rows)
         if written:
-            self._publish(kept, written, rows.schema, notes)
+            self._publish(before, [], written, _schema_of(rows), notes)
         return bool(written)
 
     def replace_days(self, rows: DataFrame, **notes) -> None:
         """Put `rows` in place of the stored days that occur in them."""
         before = self.manifest()
-        written = self._write(before, rows)
-        new_days = {folder.day for folder in written}
-        others = tuple(folder for folder in before.folders if folder.day not in new_days)
-        self._publish(dataclasses.replace(before, folders=others), written, rows.schema, notes)
+        schema, written = _agreed_schema(before, rows), self._write(before, rows)
+        days = {folder.day for folder in written}
+        self._publish(before, [folder for folder in before.folders if folder.day not in days], written, schema, notes)
 
     def append(self, rows: DataFrame, **notes) -> None:
         """Add `rows`."""
-        self._compact_crowded_days()
         before = self.manifest()
-        self._publish(before, self._write(before, rows), rows.schema, notes)
+        schema = _agreed_schema(before, rows)
+        self._publish(before, before.folders, self._write(before, rows), schema, notes)
 
     def upsert(self, rows: DataFrame, **notes) -> None:
         """Add `rows` in place of all stored rows with the same key.
 
-        The table keeps every column that either side has; a column that a row's batch lacks reads as null.
+        Only the folders that hold such a key are rewritten, and the new rows get folders of their own. So when the same
+        keys change again and again, as the newest window does, each time costs one small folder.
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to upsert by")
-        self._compact_crowded_days()
-        before = self.manifest()
-        stored_days = {folder.day for folder in before.folders}
-        written = [Folder(new.batch, new.day, corrects=new.day in stored_days) for new in self._write(before, rows)]
-        self._publish(before, written, rows.schema, notes)
+        before, key = self.manifest(), list(self.key)
+        schema, written = _agreed_schema(before, rows), self._write(before, rows)
+        days = {folder.day for folder in written}
+        kept = [folder for folder in before.folders if folder.day not in days]
+        if in_doubt := [folder for folder in before.folders if folder.day in days]:
+            new_keys = self._scan(schema, written).select(key).distinct()
+            shares = _replaced_shares(self._scan(schema, in_doubt), new_keys)
+            kept += [folder for folder, share in shares.items() if share == 0]
+            if mixed := [folder for folder, share in shares.items() if 0 < share < 1]:
+                survivors = self._scan(schema, mixed).join(new_keys, key, "left_anti").select(rows.columns)
+                kept += self._write(before, survivors, is_scattered=True)
+        self._publish(before, kept, written, schema, notes)
+
+    def mirror(self, source: "Table") -> None:
+        """Become a copy of a table that is partitioned alike. Only its folders that are new here are written."""
+        before, wanted = self.manifest(), source.manifest()
+        copies = {Folder(folder.origin, folder.day): folder for folder in before.folders}
+        missing = [folder for folder in wanted.folders if folder not in copies]
+        for batch in {folder.batch for folder in missing}:
+            rows = source._scan(wanted.schema, [folder for folder in missing if folder.batch == batch]).drop(BATCH, DAY)
+            copies |= {Folder(batch, copy.day): copy._replace(origin=batch) for copy in self._write(before, rows)}
+        if missing or len(copies) > len(wanted.folders):
+            older = [copies[folder] for folder in wanted.folders if folder.batch != wanted.last_batch]
+            newest = [copies[folder] for folder in wanted.folders if folder.batch == wanted.last_batch]
+            self._publish(before, older, newest, wanted.schema, {})
 
     def compact(self, since: date | None = None) -> None:
         """Rewrite the table, or its days from `since` on, as one batch, which makes it cheaper to read."""
         self.replace_days(self.read(since))
 
-    def _compact_crowded_days(self) -> None:
-        per_day = Counter(folder.day for folder in self.manifest().folders)
-        if crowded := {day for day, folders in per_day.items() if folders >= CROWDED_FOLDERS}:
-            self.replace_days(self.read_days(crowded))
-
-    def _write(self, before: Manifest, rows: DataFrame) -> list[Folder]:
-        batch = before.next_batch()
-        location, writer = self._location(Folder(batch)), rows.write
+    def _write(self, before: Manifest, rows: DataFrame, is_scattered: bool = False) -> list[Folder]:
+        batch, partitions, options = before.next_batch(), [], WRITE_OPTIONS[self.file_format]
         if self.time_column:
-            arranged = rows if self.arrive_by_day else by_day(rows, self.time_column)
-            writer = arranged.withColumn(DAY, F.to_date(self.time_column)).write.partitionBy(DAY)
-        writer.save(location, self.file_format, **WRITE_OPTIONS[self.file_format])
+            rows = rows if self.arrive_by_day and not is_scattered else by_day(rows, self.time_column)
+            rows, partitions = rows.withColumn(DAY, F.to_date(self.time_column)), [DAY]
+        if self.sort_column:
+            rows, options = rows.sortWithinPartitions(*partitions, self.sort_column), options | SMALL_PAGES
+        location = self._location(Folder(batch))
+        rows.write.save(location, self.file_format, partitionBy=partitions or None, **options)
         if not self.time_column:
             return [Folder(batch)]
         days = [path.rpartition("=")[2] for path in SharedPath(self.spark, f"{location}/{DAY}=*").matches()]
@@ -146,26 +156,19 @@ class Table(Versioned):
             raise ValueError(f"{self.path} cannot store rows without a {self.time_column}")
         return [Folder(batch, day) for day in days]
 
-    def _publish(self, before: Manifest, written: Sequence[Folder], schema: StructType, notes: dict) -> None:
-        widened = _widen(before.schema, schema.toNullable()).jsonValue()
-        self._commit(Manifest(before.version + 1, (*before.folders, *written), widened, before.notes | notes))
+    def _publish(
+        self, before: Manifest, kept: Sequence[Folder], written: Sequence[Folder], schema: dict, notes: dict
+    ) -> None:
+        last_batch = written[0].batch if written else None
+        self._commit(Manifest(before.version + 1, (*kept, *written), schema, before.notes | notes, last_batch))
 
     def _current(self, manifest: Manifest, folders: Sequence[Folder]) -> DataFrame:
-        """The rows of the folders, without those whose key a later one of them corrects."""
-        correcting = [folder for folder in folders if folder.corrects]
-        corrected_days = {folder.day for folder in correcting}
-        rows = self._scan(manifest, [folder for folder in folders if folder.day not in corrected_days])
-        if correcting:
-            in_doubt = self._scan(manifest, [folder for folder in folders if folder.day in corrected_days])
-            newest = self._scan(manifest, correcting).groupBy(*self.key).agg(F.max(BATCH).alias("_newest"))
-            is_current = F.col("_newest").isNull() | (F.col(BATCH) >= F.col("_newest"))
-            rows = rows.union(in_doubt.join(newest, list(self.key), "left").filter(is_current).to(rows.schema))
-        return rows.drop(BATCH)
-
-    def _scan(self, manifest: Manifest, folders: Sequence[Folder]) -> DataFrame:
-        if manifest.schema is None and self.columns is None:
+        return self._scan(manifest.schema, folders).drop(BATCH)
+
+    def _scan(self, stored_schema: dict | None, folders: Sequence[Folder]) -> DataFrame:
+        if stored_schema is None and self.columns is None:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        schema = StructType.fromJson(manifest.schema) if manifest.schema else StructType.fromDDL(self.columns)
+        schema = StructType.fromJson(stored_schema) if stored_schema else StructType.fromDDL(self.columns)
         schema.add(BATCH, "string")
         if self.time_column:
             schema.add(DAY, "date")
@@ -175,6 +178,20 @@ class Table(Versioned):
         return reader.load([self._location(folder) for folder in folders], self.file_format, schema)
 
 
+class ChangeLog(Table):
+    """The output of a stream that keeps correcting old rows. Its folders hold every version of a row.
+
+    An upsert only appends, so an increment never touches what is stored. Reading takes each key's greatest `batch`.
+    """
+
+    def upsert(self, rows: DataFrame, **notes) -> None:
+        self.append(rows, **notes)
+
+    def _current(self, manifest: Manifest, folders: Sequence[Folder]) -> DataFrame:
+        is_newest = F.col(BATCH) == F.max(BATCH).over(Window.partitionBy(*self.key))
+        return self._scan(manifest.schema, folders).withColumn(BATCH, is_newest).filter(BATCH).drop(BATCH)
+
+
 def days_of(rows: DataFrame, time: str) -> set[str]:
     """The ISO days that occur in a time column."""
     return {day for (day,) in rows.select(F.to_date(time).cast("string")).distinct().collect()}
@@ -185,20 +202,28 @@ def by_day(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn(DAY, F.to_date(time)).hint("rebalance", DAY).drop(DAY)
 
 
-def _emptied(manifest: Manifest) -> Manifest:
-    return Manifest(manifest.version, notes=manifest.notes)
-
-
 def _is_before(folder: Folder, day: date | None) -> bool:
     return day is not None and folder.day is not None and folder.day < day.isoformat()
 
 
-def _widen(stored: dict | None, new: StructType) -> StructType:
-    """The stored columns followed by those that only the new rows have."""
-    schema = StructType.fromJson(stored) if stored else StructType()
-    for column in new:
-        if column.name not in schema.names:
-            schema.add(column.name, column.dataType)
-        elif schema[column.name].dataType != column.dataType:
-            raise ValueError(f"column {column.name} is stored as {schema[column.name].dataType.simpleString()}")
-    return schema
+def _replaced_shares(stored: DataFrame, new_keys: DataFrame) -> dict[Folder, float]:
+    """For each folder that has rows, the share of them that has one of the keys."""
+    day = F.col(DAY).cast("string") if DAY in stored.columns else F.lit(None)
+    marked = stored.join(new_keys.withColumn("_is_replaced", F.lit(True)), new_keys.columns, "left")
+    shares = marked.groupBy(BATCH, day).agg(F.count("_is_replaced") / F.count("*"))
+    return {Folder(batch, day): share for batch, day, share in shares.collect()}
+
+
+def _schema_of(rows: DataFrame) -> dict:
+    return rows.schema.toNullable().jsonValue()
+
+
+def _agreed_schema(stored: Manifest, rows: DataFrame) -> dict:
+    """The stored columns, which the rows must have too."""
+
+    def types(schema: StructType) -> set[tuple[str, str]]:
+        return {(column.name, column.dataType.simpleString()) for column in schema}
+
+    if stored.schema and (differing := types(StructType.fromJson(stored.schema)) ^ types(rows.schema)):
+        raise ValueError(f"the rows and the stored table differ in these columns: {sorted(differing)}")
+    return stored.schema or _schema_of(rows)

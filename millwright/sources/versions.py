@@ -11,6 +11,7 @@ A stopped write leaves readers with what they had, and nothing is ever deleted.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -24,21 +25,22 @@ DAY = "stored_day"
 
 
 class Folder(NamedTuple):
-    """The files of one write, or of one ISO day of it. If it `corrects`, its keys may also be in earlier folders."""
+    """The files of one write, or of one ISO day of it. A copy names the batch that it was made from as `origin`."""
 
     batch: str
     day: str | None = None
-    corrects: bool = False
+    origin: str | None = None
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """The folders that make up one version, oldest first, and the notes that jobs saved with them."""
+    """The folders that make up one version, and the notes that jobs saved with them."""
 
     version: int = 0
     folders: tuple[Folder, ...] = ()
     schema: dict | None = None
     notes: dict = field(default_factory=dict)
+    last_batch: str | None = None
 
     def next_batch(self) -> str:
         """Names sort by version, and never meet the folder of an attempt that was stopped."""
@@ -57,22 +59,30 @@ class Versioned:
     path: str
 
     def manifest(self) -> Manifest:
-        newest = SharedPath(self.spark, f"{self.path}/_manifests/*.json").last_match()
-        if newest is None:
+        version = self._newest_version()
+        if not version:
             return Manifest()
-        content = json.loads(SharedPath(self.spark, newest).read_text())
+        content = json.loads(SharedPath(self.spark, f"{self.path}/{_manifest_file(version)}").read_text())
         return Manifest(**{**content, "folders": tuple(Folder(*folder) for folder in content["folders"])})
 
     def exists(self) -> bool:
-        return self.manifest().version > 0
+        return SharedPath(self.spark, self.path).has(_manifest_file(1))
 
     def notes(self) -> dict:
         """Progress marks and settings that were saved in the same step as the files."""
         return self.manifest().notes
 
     def folders(self) -> list[str]:
-        """The batch folders in use, oldest first. A retention job may remove any other."""
-        return sorted({self._location(Folder(folder.batch)) for folder in self.manifest().folders})
+        """The folders of the current files, to hand to any outside reader. A retention job may remove other data."""
+        return sorted(map(self._location, self.manifest().folders))
+
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a logarithmic number of looks finds the last one without listing them all."""
+        root, beyond = SharedPath(self.spark, self.path), 1
+        while root.has(_manifest_file(beyond)):
+            beyond *= 2
+        unknown = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(unknown, True, key=lambda version: not root.has(_manifest_file(version)))
 
     def _location(self, folder: Folder) -> str:
         batch = f"{self.path}/{BATCH}={folder.batch}"
@@ -81,7 +91,7 @@ class Versioned:
     def _commit(self, manifest: Manifest) -> None:
         draft = SharedPath(self.spark, f"{self.path}/_manifests/{uuid.uuid4().hex}.draft")
         draft.create(json.dumps(asdict(manifest)))
-        draft.move_to(SharedPath(self.spark, f"{self.path}/_manifests/{manifest.version:08d}.json"))
+        draft.move_to(SharedPath(self.spark, f"{self.path}/{_manifest_file(manifest.version)}"))
 
 
 class Artifact(Versioned):
@@ -99,3 +109,7 @@ class Artifact(Versioned):
         if not self.exists():
             raise FileNotFoundError(f"nothing has been published to {self.path}")
         return self.folders()[0]
+
+
+def _manifest_file(version: int) -> str:
+    return f"_manifests/{version:08d}.json"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millwright.sources.plant import Plant
 from millwright.sources.schemas import SCHEMAS
 from millwright.sources.scratch import scratch_folder
-from millwright.sources.table import Table
+from millwright.sources.table import ChangeLog, Table
 from millwright.sources.versions import Artifact
 
 DATASET = """
@@ -16,9 +16,9 @@ DATASET = """
     is_pre_failure int, machine_state string"""
 FIRST_READINGS = """
     tag string, minute_start timestamp_ntz, loaded_at timestamp_ntz, time timestamp_ntz, value double, info string"""
-WINDOW_SUMS = """
-    tag string, window_start timestamp_ntz, location_id bigint, reading_count bigint, finite_count bigint,
-    finite_sum double, mean_value double, is_failure int, is_pre_failure int"""
+WINDOW_MEANS = """
+    tag string, window_start timestamp_ntz, location_id bigint, reading_count bigint, mean_value double,
+    is_failure int, is_pre_failure int"""
 STATUS = "location_id bigint, label string, time timestamp_ntz, tag string, value double, unit string, info string"
 ALERTS = """
     time timestamp_ntz, tag string, alert string, value double, location_id bigint, location_name string,
@@ -79,11 +79,10 @@ class Warehouse:
         self.live_readings = self._table("live_readings", FIRST_READINGS, time_column="minute_start")
         self.live_status = self._table("live_status", STATUS, key=("location_id", "label"))
         self.live_alerts = self._table("live_alerts", ALERTS, time_column="time")
-        self.live_moments = self._table("live_moments", MOMENTS, time_column="time")
-        self.live_stops = self._table("live_stops", STOPS, key=("location_id", "start_time"))
-        self.live_windows = self._table("live_windows", WINDOW_SUMS, **per_tag_window)
-        self.live_inputs = self._table("live_inputs", WINDOW_SUMS, **per_tag_window)
-        self.live_scores = self._table("live_scores", LIVE_SCORES, **per_window)
+        self.live_moments = self._table("live_moments", MOMENTS, time_column="time", sort_column="location_id")
+        self.live_stops = self._table("live_stops", STOPS, ChangeLog, key=("location_id", "start_time"))
+        self.live_windows = self._table("live_windows", WINDOW_MEANS, ChangeLog, **per_tag_window)
+        self.live_scores = self._table("live_scores", LIVE_SCORES, ChangeLog, **per_window)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -110,8 +109,8 @@ class Warehouse:
         """Where a stream records its progress. It belongs with the tables that the stream writes."""
         return f"{self.root}/checkpoints/{stream}"
 
-    def _table(self, name: str, columns: str | None = None, **layout) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", columns=columns, **layout)
+    def _table(self, name: str, columns: str | None = None, kind: type[Table] = Table, **layout) -> Table:
+        return kind(self.spark, f"{self.root}/{name}", columns=columns, **layout)
 
 
 def _one_per_key(records: DataFrame, key: str) -> DataFrame:

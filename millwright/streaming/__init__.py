@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep the live tables current as readings arrive.
 
-Readings can be weeks late and still count, so no job sets a watermark, which would drop them. Spark's state store
-is used only where the keys are bounded. Everything else keeps its state in the table that it writes, partitioned by
-day, and opens only the days that an increment touches.
+Readings can be weeks late and still count, so no job sets a watermark, which would drop them. Sums and seen minutes
+live in Spark's RocksDB state store, on disk, where an increment looks up only its own keys. Only the rows that it
+changes are written.
 
 Each job takes a `Plant` whose readings are a stream and returns a writer. The caller sets a trigger and starts it.
 """

@@ -1,8 +1,10 @@
 """The live table of machine stops."""
 
+from collections import defaultdict
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,6 +17,9 @@ from millwright.sources.scratch import materialize
 from millwright.sources.warehouse import Warehouse
 from millwright.streaming.sink import table_writer
 
+# The locations whose moments are read again are described to the scan by at most so many ranges of ids.
+ID_RANGES = 256
+
 
 def track_stops(plant: Plant, warehouse: Warehouse) -> DataStreamWriter:
     """Open, close and correct stops as readings arrive. `current_stops` reads the result.
@@ -28,8 +33,8 @@ def track_stops(plant: Plant, warehouse: Warehouse) -> DataStreamWriter:
     def corrections(_: DataFrame) -> DataFrame:
         news = warehouse.live_moments.last_written()
         if warehouse.live_stops.exists():
-            news = contradicting(news, current_stops(warehouse))
-        return _corrections(news.groupBy("location_id").agg(F.min("time").alias("since")), warehouse)
+            news = contradicting(news, _stops_in_doubt(_earliest(news), warehouse, "inner"))
+        return _corrections(_earliest(news), warehouse)
 
     steps = (warehouse.live_moments, moments), (warehouse.live_stops, corrections)
     return table_writer(plant.readings, warehouse.checkpoint("stops"), *steps)
@@ -51,19 +56,53 @@ def contradicting(moments: DataFrame, known_stops: DataFrame) -> DataFrame:
     return as_of(moments, history, "location_id").filter(is_unexpected | is_new_breakdown)
 
 
+def moments_around(restarts: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The stored moments of each location from its `restart` on, with few others.
+
+    Moments are stored by day and sorted by location, so ranges of ids skip the pages of other machines. Ranges that
+    reach back about equally far share a scan, so one very late reading opens old days for its own range only.
+    """
+    table, location = warehouse.live_moments, F.col("location_id")
+    lowest, highest = restarts.agg(F.min(location), F.max(location)).first()
+    if lowest is None:
+        return table.read(since=date.max)
+    ranges = restarts.groupBy(F.floor(location / ((highest - lowest) // ID_RANGES + 1))).agg(
+        F.min(location).alias("low"), F.max(location).alias("high"), F.to_date(F.min("restart")).alias("day")
+    )
+    by_age, last_day = defaultdict(list), table.last_day()
+    for ids in ranges.collect():
+        by_age[(last_day - ids.day).days.bit_length()].append(ids)
+    scans = (table.read(since=min(ids.day for ids in alike)).filter(_in_any(alike)) for alike in by_age.values())
+    return reduce(DataFrame.union, scans)
+
+
+def _in_any(ranges: list[Row]) -> Column:
+    """As a balanced tree, which stays shallow however many ranges there are."""
+    if len(ranges) == 1:
+        return F.col("location_id").between(ranges[0].low, ranges[0].high)
+    return _in_any(ranges[::2]) | _in_any(ranges[1::2])
+
+
+def _earliest(moments: DataFrame) -> DataFrame:
+    return moments.groupBy("location_id").agg(F.min("time").alias("since"))
+
+
+def _stops_in_doubt(earliest: DataFrame, warehouse: Warehouse, how: str) -> DataFrame:
+    """Join each location to its stops that had not ended before its `since`."""
+    stored = current_stops(warehouse).withColumnRenamed("location_id", "stopped")
+    may_change = F.col("end_time").isNull() | (F.col("end_time") >= F.col("since"))
+    return earliest.join(stored, (F.col("location_id") == F.col("stopped")) & may_change, how)
+
+
 def _corrections(earliest: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Work out each location's stops again from `since`, or from the start of the stop around that time.
 
     Stops that ended before that cannot change. One that is not found again is marked as withdrawn.
     """
-    stored = current_stops(warehouse).withColumnRenamed("location_id", "stopped")
-    may_change = F.col("end_time").isNull() | (F.col("end_time") >= F.col("since"))
-    in_doubt = materialize(earliest.join(stored, (F.col("location_id") == F.col("stopped")) & may_change, "left"))
-    restart = F.min(F.least("since", "start_time"))
-    restarts = in_doubt.groupBy("location_id").agg(restart.alias("restart"))
-    first_day = in_doubt.agg(F.to_date(restart)).first()[0]
+    in_doubt = materialize(_stops_in_doubt(earliest, warehouse, "left"))
+    restarts = in_doubt.groupBy("location_id").agg(F.min(F.least("since", "start_time")).alias("restart"))
     history = (
-        lookup(warehouse.live_moments.read(since=first_day or date.max), restarts, "location_id", spread_by="time")
+        lookup(moments_around(restarts, warehouse), restarts, "location_id", spread_by="time")
         .filter(F.col("time") >= F.col("restart"))
         .groupBy("location_id", "time")
         .agg(F.max("priority").alias("priority"))

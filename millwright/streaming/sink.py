@@ -12,6 +12,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from millwright.sources.scratch import scratch_scope
 from millwright.sources.table import Table
 
+# State on local disk, of which each increment saves only its changes. A session's own choices come first.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 # A table, and the function that turns an increment into the rows to write there.
 Step = tuple[Table, Callable[[DataFrame], DataFrame]]
 
@@ -39,3 +48,11 @@ def table_writer(stream: DataFrame, checkpoint: str, *steps: Step) -> DataStream
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
         lambda rows, number: write_increment(rows, number, *steps)
     )
+
+
+def changes_writer(aggregates: DataFrame, checkpoint: str, step: Step) -> DataStreamWriter:
+    """A writer that passes the groups that each increment changes through the step."""
+    settings = aggregates.sparkSession.conf
+    for name, default in STATE_DEFAULTS.items():
+        settings.set(name, settings.get(name, default))
+    return table_writer(aggregates, checkpoint, step).outputMode("update")

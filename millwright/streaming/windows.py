@@ -1,24 +1,35 @@
 """Streams that work on windows: the mean of every sensor, and the risk of every machine."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from millwright.functions.clock import window_start
-from millwright.functions.states import failure_labels, known_info
-from millwright.functions.tallies import mean_value, merged
+from millwright.functions.numbers import finite
+from millwright.functions.states import any_failure_labels, failure_labels
+from millwright.ml.examples import TARGET
 from millwright.ml.machine_models import score_windows
+from millwright.operators.joins import join_master
 from millwright.sources.plant import Plant
-from millwright.sources.table import Table
+from millwright.sources.scratch import materialize
 from millwright.sources.warehouse import MACHINE_WINDOW, Warehouse
-from millwright.streaming.sink import Step, table_writer
-
-SUMS = ("reading_count", "finite_count", "finite_sum")
+from millwright.streaming.sink import changes_writer
 
 
 def window_means(plant: Plant, warehouse: Warehouse) -> DataStreamWriter:
     """Keep in `live_windows` each tag's count, mean and labels per window. A late reading corrects its window."""
-    return table_writer(plant.readings, warehouse.checkpoint("window_means"), _add_up(plant, warehouse.live_windows))
+    table, sensors = warehouse.live_windows, plant.sensors.select("tag", "location_id")
+    means = plant.readings.groupBy("tag", window_start()).agg(
+        F.count("*").alias("reading_count"), F.avg(finite()).alias("mean_value"), *any_failure_labels()
+    )
+
+    def located(changed: DataFrame) -> DataFrame:
+        return join_master(changed, sensors, "tag").select("tag", *MACHINE_WINDOW, *changed.columns[2:])
+
+    return changes_writer(means, warehouse.checkpoint("window_means"), (table, located))
 
 
 def failure_scores(plant: Plant, warehouse: Warehouse) -> DataStreamWriter:
@@ -26,33 +37,35 @@ def failure_scores(plant: Plant, warehouse: Warehouse) -> DataStreamWriter:
 
     The saved models are loaded for every increment, so retraining takes effect without a restart.
     """
+    sums = join_master(_partial_sums(plant.readings), plant.sensors.select("tag", "location_id"), "tag")
+    windows = sums.groupBy(*MACHINE_WINDOW).agg(
+        F.max(TARGET).alias(TARGET), F.collect_list(F.struct("tag", "value_sum", "value_count")).alias("sums")
+    )
 
-    def rescore(_: DataFrame) -> DataFrame:
-        changed = warehouse.live_inputs.last_written().select(*MACHINE_WINDOW)
-        cells = warehouse.live_inputs.matching(changed).withColumnRenamed("mean_value", "value")
+    def rescore(increment: DataFrame) -> DataFrame:
+        changed = materialize(increment)
+        cells = (
+            changed.select(*MACHINE_WINDOW, TARGET, F.inline("sums"))
+            .groupBy(*MACHINE_WINDOW, TARGET, "tag")
+            .agg(F.try_divide(F.sum("value_sum"), F.sum("value_count")).alias("value"))
+        )
         models = warehouse.models.read().join(changed.select("location_id").distinct(), "location_id", "left_semi")
         return score_windows(cells, models)
 
-    steps = _add_up(plant, warehouse.live_inputs), (warehouse.live_scores, rescore)
-    return table_writer(plant.readings, warehouse.checkpoint("failure_scores"), *steps)
-
-
-def _add_up(plant: Plant, table: Table) -> Step:
-    """Sums and counts are stored beside each mean, so a window is corrected without its earlier readings."""
-
-    def changed_windows(readings: DataFrame) -> DataFrame:
-        tallies = plant.with_readings(readings).tallies(window_start(), known_info()).withColumns(failure_labels())
-        new = tallies.select("tag", *MACHINE_WINDOW, *SUMS, *failure_labels())
-        stored = table.matching(readings.select(window_start(), "tag")).drop("location_id", "mean_value")
-        return (
-            new.unionByName(stored, allowMissingColumns=True)
-            .groupBy("tag", "window_start")
-            .agg(
-                F.max("location_id").alias("location_id"),
-                *merged(*SUMS),
-                mean_value().alias("mean_value"),
-                *(F.max(name).alias(name) for name in failure_labels()),
-            )
-        )
+    return changes_writer(windows, warehouse.checkpoint("failure_scores"), (warehouse.live_scores, rescore))
+
+
+def _partial_sums(readings: DataFrame) -> DataFrame:
+    """Sums per tag and window within each batch of rows, so that a fast probe adds little to its machine's state.
+
+    A stream that corrects its results may aggregate only once, so this first stage is done inside the tasks.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(["tag", "window_start", TARGET], use_threads=False)
+            yield from groups.aggregate([("value", "sum"), ("value", "count")]).to_batches()
 
-    return table, changed_windows
+    values = readings.select("tag", window_start(), failure_labels()[TARGET].alias(TARGET), finite().alias("value"))
+    sums = f"tag string, window_start timestamp_ntz, {TARGET} int, value_sum double, value_count bigint"
+    return values.mapInArrow(add_up, sums)

@@ -41,6 +41,14 @@ def pairwise_auc(truth, score) -> float:
     return (np.sign(score[truth == 1, None] - score[truth == 0]).mean() + 1) / 2
 
 
+def scanned_rows(rows: DataFrame) -> int:
+    """How many rows the file scans of a plan without shuffles produce, before any filter."""
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    scans = execution.executedPlan().collectLeaves()
+    return sum(scans.apply(i).metrics().apply("numOutputRows").value() for i in range(scans.size()))
+
+
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact_first = sorted(table.schema, key=lambda column: pa.types.is_floating(column.type))

@@ -6,7 +6,7 @@ import pytest
 
 from millwright.sources.files import SharedPath
 from millwright.sources.scratch import materialize, scratch_folder, scratch_scope
-from millwright.sources.table import Table, days_of
+from millwright.sources.table import ChangeLog, Table, days_of
 from millwright.sources.versions import Artifact
 from tests.building import at, frame, stopped_before_commit, tuples
 
@@ -33,7 +33,9 @@ def test_an_unwritten_table_is_empty_only_if_its_columns_are_declared(spark, tab
         Table(spark, table.path).read()
 
 
-def test_upserts_replace_whole_key_groups_and_the_newest_wins(table, rows):
+@pytest.mark.parametrize("kind, in_files", [(Table, "cdegh"), (ChangeLog, "abcdefgh")])
+def test_upserts_replace_whole_key_groups_and_the_newest_wins(spark, tmp_path, rows, kind, in_files):
+    table = kind(spark, str(tmp_path), ("time", "machine"), "time", COLUMNS)
     table.replace(rows((0, 1, "a"), (0, 1, "b"), (0, 2, "c"), (1, 1, "d")))
     table.upsert(rows((0, 1, "e"), (2, 1, "f")))
     assert texts(table.read()) == "cdef"
@@ -41,7 +43,7 @@ def test_upserts_replace_whole_key_groups_and_the_newest_wins(table, rows):
     table.upsert(rows())
     assert texts(table.read()) == "cdegh"
     assert texts(table.read(since=at(days=1).date())) == "dgh"
-    assert texts(table.matching(rows((0, 1), (0, 1), (2, 1), (1, 2), (9, 1)).drop("text"))) == "egh"
+    assert texts(spark.read.parquet(*table.folders())) == in_files
     assert table.newest() == at(days=2)
 
 
@@ -54,19 +56,18 @@ def test_replacing_and_compacting_some_days_keeps_the_others(table, rows):
     table.compact(since=at(days=1).date())
     assert texts(table.read()) == "bdfg"
     table.compact()
-    assert texts(table.read()) == "bdfg" and len(table.folders()) == 1
+    assert texts(table.read()) == "bdfg" and len({Path(folder).parent for folder in table.folders()}) == 1
     table.replace(rows((2, 1, "h")))
     assert table.newest() == at(days=2)
 
 
 @pytest.mark.parametrize("time_column", ["time", None])
-def test_endless_upserts_do_not_pile_up_folders(spark, tmp_path, rows, monkeypatch, time_column):
-    monkeypatch.setattr("millwright.sources.table.CROWDED_FOLDERS", 3)
+def test_endless_upserts_do_not_pile_up_folders(spark, tmp_path, rows, time_column):
     table = Table(spark, str(tmp_path), ("time", "machine"), time_column)
     table.replace(rows((0, 1, "a")), since_start=True)
     for step, text in enumerate("bcdefgh"):
         table.upsert(rows((1, step % 2, text)))
-        assert texts(table.last_written()) == text and len(table.folders()) <= 4
+        assert texts(table.last_written()) == text and len(table.folders()) <= 3
     assert (texts(table.read()), table.notes()) == ("agh", {"since_start": True})
 
 
@@ -76,7 +77,7 @@ def test_only_the_days_asked_for_are_listed(table, rows):
     assert texts(table.last_written()) == "de"
     assert len(table.read(since=at(days=2).date()).inputFiles()) == 2
     one_day = table.read_days(days_of(rows((1, 7), (9, 7)), "time"))
-    assert texts(one_day) == "d" and len(one_day.inputFiles()) == 2
+    assert texts(one_day) == "d" and len(one_day.inputFiles()) == 1
 
 
 @pytest.mark.parametrize("write", [Table.replace, Table.append, Table.upsert])
@@ -103,12 +104,22 @@ def test_a_row_without_a_time_is_refused_and_changes_nothing(spark, table, rows)
     assert texts(table.read()) == "a"
 
 
-def test_columns_can_be_added_but_not_retyped(table, rows):
+def test_only_replacing_the_table_can_change_its_columns(table, rows):
     table.replace(rows((0, 1, "a")))
-    table.upsert(rows((1, 1, "b")).withColumnRenamed("text", "other"))
-    assert tuples(table.read(), "time", "text", "other") == [(at(), "a", None), (at(days=1), None, "b")]
+    renamed = rows((1, 1, "b")).withColumnRenamed("text", "other")
+    with pytest.raises(ValueError, match="other"):
+        table.append(renamed)
     with pytest.raises(ValueError, match="machine"):
-        table.upsert(rows((1, 1, "b")).selectExpr("time", "string(machine) AS machine"))
+        table.upsert(rows((1, 1, "b")).selectExpr("time", "string(machine) AS machine", "text"))
+    table.replace(renamed)
+    assert tuples(table.read(), "other") == [("b",)]
+
+
+def test_the_newest_of_many_versions_is_found(spark, tmp_path):
+    artifact = Artifact(spark, str(tmp_path))
+    for version in range(1, 19):
+        artifact.publish(lambda folder: None)
+        assert artifact.manifest().version == version
 
 
 def test_awkward_text_survives_csv(spark, tmp_path, rows):

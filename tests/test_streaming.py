@@ -1,5 +1,6 @@
 import random
 from datetime import timedelta
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,21 +14,14 @@ from millwright.ml.forest import ForestSettings
 from millwright.ml.machine_models import score_windows, train_models
 from millwright.plans.catalog import sql_statement
 from millwright.plans.streams import stream_failure_scoring
+from millwright.session import session_settings
+from millwright.sources.table import Table
 from millwright.streaming import downtime, readings, windows
 from millwright.streaming.sink import write_increment
 from millwright.streaming.source import catch_up, reading_stream, replay
 from tests.awkward_plant import END, KNOWN_INFO
-from tests.building import (
-    arrow_table,
-    at,
-    frame,
-    one_machine,
-    session_settings,
-    stopped_after_commit,
-    stopped_before_commit,
-    tuples,
-)
-from tests.comparing import assert_same_rows, pairwise_auc, run_sql
+from tests.building import arrow_table, at, frame, one_machine, stopped_after_commit, stopped_before_commit, tuples
+from tests.comparing import assert_same_rows, pairwise_auc, run_sql, scanned_rows
 
 JOBS = {
     "stream_window_means": (windows.window_means, "live_windows"),
@@ -140,6 +134,27 @@ def test_stops_equal_the_batch_result_in_any_order_of_arrival(spark, warehouse,
     assert_same_rows(downtime.current_stops(warehouse), stops(state_moments(plant)))
 
 
+@pytest.mark.parametrize("name, changed_rows", [("stream_window_means", 20), ("stream_minute_dedup", 10)])
+def test_late_readings_on_many_days_read_none_of_those_days(spark, warehouse, name, changed_rows):
+    history = [(at(days=day, hours=hour), "flow", 1, "normal", at(days=20)) for day in range(20) for hour in range(9)]
+    late = [(at(days=day, minutes=day % 2), "flow", 3, "normal", at(days=21)) for day in range(20)]
+    job, table = JOBS[name]
+    with mock.patch.object(Table, "_scan", side_effect=AssertionError("a stored table was read")):
+        replay(one_machine(spark, history + late), warehouse, job, increments=2)
+    assert warehouse.tables()[table].last_written().count() == changed_rows
+
+
+def test_a_late_stop_rereads_the_moments_of_its_own_machine_only(spark, warehouse):
+    moments = spark.range(160_000).selectExpr(
+        "id % 40 AS location_id", f"TIMESTAMP_NTZ '{at()}' + id * INTERVAL 2 SECONDS AS time", "0 AS priority"
+    )
+    warehouse.live_moments.append(moments)
+    restarts = frame(spark, [(3, at()), (30, at(days=3))], "location_id bigint, restart timestamp_ntz")
+    needed = moments.join(restarts, "location_id").filter("time >= restart").count()
+    found = downtime.moments_around(restarts, warehouse)
+    assert found.count() == needed and scanned_rows(found) < 3 * needed
+
+
 def test_a_replay_has_as_many_increments_as_asked(spark, warehouse):
     plant = one_machine(spark, [(at(), "flow", n, "normal", at(hours=n)) for n in range(9)])
     replay(plant, warehouse, windows.window_means, increments=4)
