@@ -142,7 +142,7 @@ def keep_good(
 
 def _cutoffs(rule: Rule, control: RiskControl) -> Column:
     ratio = (rule.strict / rule.lenient) ** (1 / max(control.levels - 1, 1))
-    return F.lit([rule.lenient * ratio**level for level in range(control.levels)])
+    return F.expr(f"array({', '.join(f'{rule.lenient * ratio**level}D' for level in range(control.levels))})")
 
 
 def _first_level(control: RiskControl) -> Column:
