@@ -37,10 +37,16 @@ def sensor_directory(locations: DataFrame, tags: DataFrame) -> DataFrame:
     return with_place(rows, F.asc_nulls_last("location_id"), F.asc("tag_name"))
 
 
-def failure_summary(plant: Plant, days: int = 30) -> DataFrame:
-    """Locations placed by their critical failures of the last days, with their anomalies and warnings."""
-    counts = plant.last_days(days).tallies(known_info()).groupBy("location_id").agg(*trouble_counts())
-    return with_place(plant.named(counts), F.desc("critical_failures"), F.asc("location_id"))
+def failure_summary(plant: Plant, days: int = 30, shown: int | None = None) -> DataFrame:
+    """Locations placed by their critical failures of the last days, with their anomalies and warnings.
+
+    To get only the first few, give their number as `shown`, and the rest of the fleet is not sorted.
+    """
+    counts = plant.named(plant.last_days(days).tallies(known_info()).groupBy("location_id").agg(*trouble_counts()))
+    order = F.desc("critical_failures"), F.asc("location_id")
+    if shown is None:
+        return with_place(counts, *order)
+    return counts.orderBy(*order).limit(shown).withColumn("place", F.count("*").over(Window.orderBy(*order)))
 
 
 def highest_values(plant: Plant, label: str, days: int = 7) -> DataFrame:

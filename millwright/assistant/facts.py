@@ -6,6 +6,7 @@ question text ever becomes part of a query. The lines are in Portuguese, like th
 
 from dataclasses import replace
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,16 +23,54 @@ WEEK_FAILURES_SHOWN = 10
 FAILURE_RANKING_SHOWN = 5
 
 
+class Evidence(NamedTuple):
+    """All that some questions are answered from: the `fact_context`, every machine `named`, and the week's totals."""
+
+    facts: DataFrame
+    named: DataFrame
+    shown_critical: int = 0
+    total_critical: int = 0
+
+
+def gather_evidence(questions: DataFrame, plant: Plant) -> Evidence:
+    """Work out and store the facts of the questions, so that any number of answers can use them."""
+    asked = _asked_intents(questions)
+    week = materialize(reports.week_failures(plant)) if "week_failures" in asked else None
+    totals = None if week is None else week.select("shown_critical", "total_critical").first()
+    stored = materialize(_intent_facts(asked, plant, week)), materialize(_named_machines(questions, plant))
+    return Evidence(*stored, *(totals or ()))
+
+
 def fact_context(questions: DataFrame, plant: Plant) -> DataFrame:
     """One row per fact of each intent that some question has, with the number of such `questions`."""
-    asked = dict(question_intents(questions).groupBy("intent").count().collect())
+    return _intent_facts(_asked_intents(questions), plant, reports.week_failures(plant))
+
+
+def facts_for_question(questions: DataFrame, facts: DataFrame, question_id: int) -> DataFrame:
+    """The rows of `fact_context` that one question is answered from."""
+    return question_intents(questions.filter(F.col("question_id") == question_id)).join(facts, "intent")
+
+
+def named_machine_facts(questions: DataFrame, plant: Plant) -> DataFrame:
+    """One row per question and machine with readings that it names in full, with its current picture as one line.
+
+    A machine word only leads to the first machine of its kind. This is what answers a question about any other.
+    """
+    return _named_machines(questions, plant).filter(F.col("sensors") > 0)
+
+
+def _asked_intents(questions: DataFrame) -> dict[str, int]:
+    return dict(question_intents(questions).groupBy("intent").count().collect())
+
+
+def _intent_facts(asked: dict[str, int], plant: Plant, week: DataFrame | None) -> DataFrame:
     gatherers = {
-        "temperature": _temperatures,
-        "week_failures": _week_failures,
-        "machine_list": _machine_list,
-        "failure_summary": _failure_ranking,
+        "temperature": lambda: _temperatures(plant),
+        "week_failures": lambda: _week_failures(week),
+        "machine_list": lambda: _machine_list(plant),
+        "failure_summary": lambda: _failure_ranking(plant),
     }
-    parts = [gather(plant).withColumn("intent", F.lit(name)) for name, gather in gatherers.items() if name in asked]
+    parts = [gather().withColumn("intent", F.lit(name)) for name, gather in gatherers.items() if name in asked]
     if words := [word for word in MACHINE_WORDS if word in asked]:
         parts.append(_machine_pictures(plant, words))
     return (
@@ -42,27 +81,17 @@ def fact_context(questions: DataFrame, plant: Plant) -> DataFrame:
     )
 
 
-def facts_for_question(questions: DataFrame, facts: DataFrame, question_id: int) -> DataFrame:
-    """The rows of `fact_context` that one question is answered from."""
-    return question_intents(questions.filter(F.col("question_id") == question_id)).join(facts, "intent")
-
-
-def named_machine_facts(questions: DataFrame, plant: Plant) -> DataFrame:
-    """One row per question and machine that it names in full, with the machine's current picture as one line.
-
-    A machine word only leads to the first machine of its kind. This is what answers a question about any other.
-    """
+def _named_machines(questions: DataFrame, plant: Plant) -> DataFrame:
     mentions = materialize(mentioned_machines(questions, plant.locations))
     named = replace(plant, locations=plant.locations.join(mentions.select("location_id").distinct(), "location_id"))
-    readings = F.array_join(F.sort_array(F.collect_list(_reading())), "; ")
+    readings = F.array_join(F.sort_array(F.collect_list(_reading())), "; ").alias("readings")
+    status = reports.machine_status(named).filter("in_newest_30")
+    current = status.groupBy("location_id", "last_update").agg(F.count("*").alias("sensors"), readings)
+    line = F.format_string("%s (local %d), %s", _name(), "location_id", "readings").alias("line")
     pictures = (
-        reports.machine_status(named)
-        .filter("in_newest_30")
-        .groupBy("location_id", "location_name", "last_update")
-        .agg(
-            F.count("*").alias("sensors"),
-            F.format_string("%s (local %d), %s", _name(), "location_id", readings).alias("line"),
-        )
+        named.locations.join(current, "location_id", "left")
+        .fillna({"sensors": 0, "readings": "sem leituras"})
+        .select("location_id", "location_name", "last_update", "sensors", line)
     )
     facts = lookup(mentions, materialize(pictures), "location_id", spread_by="question_id")
     return facts.select("question_id", *pictures.columns)
@@ -73,10 +102,10 @@ def _temperatures(plant: Plant) -> DataFrame:
     return _facts(reports.top_temperatures(plant), "alert", "max_value", line)
 
 
-def _week_failures(plant: Plant) -> DataFrame:
+def _week_failures(week: DataFrame) -> DataFrame:
     minute = F.format_string("%02d/%02d %02d:%02d", *(part("time") for part in (F.day, F.month, F.hour, F.minute)))
     line = F.format_string("%s, %s: %s em %s", minute, _name(), "info", "tag")
-    return _facts(reports.week_failures(plant, shown=WEEK_FAILURES_SHOWN), "info", "value", line)
+    return _facts(week.filter(F.col("place") <= WEEK_FAILURES_SHOWN), "info", "value", line)
 
 
 def _machine_list(plant: Plant) -> DataFrame:
@@ -85,7 +114,7 @@ def _machine_list(plant: Plant) -> DataFrame:
 
 
 def _failure_ranking(plant: Plant) -> DataFrame:
-    worst = reports.failure_summary(plant).filter(F.col("place") <= FAILURE_RANKING_SHOWN)
+    worst = reports.failure_summary(plant, shown=FAILURE_RANKING_SHOWN)
     line = F.format_string("%s: %d leituras em falha crítica", _name(), "critical_failures")
     return _facts(worst, "location_name", "critical_failures", line)
 

@@ -24,6 +24,7 @@ LanguageModel = Callable[[str], str]
 # The session names its model as the URL of a chat-completions endpoint, or as `package.module:function`.
 MODEL_SETTING = "spark.millwright.languageModel"
 MODEL_NAME_SETTING = "spark.millwright.languageModelName"
+CONNECTIONS_SETTING = "spark.millwright.languageModelConnections"
 
 # The endpoint's key is read from the executors' environment, so it never appears in a plan or a task.
 KEY_VARIABLE = "MILLWRIGHT_MODEL_KEY"
@@ -32,13 +33,15 @@ KEY_VARIABLE = "MILLWRIGHT_MODEL_KEY"
 class CallLimits(NamedTuple):
     """How hard a job may press the model. The pause doubles after every failed attempt.
 
-    A connection stops asking once so many prompts in a row have failed, so that an outage does not stall the job.
+    Every prompt is sent. Once so many in a row have failed, each gets a single attempt after the first pause until one
+    works again, so that an outage neither stalls the job nor floods the model.
     """
 
     connections: int = 8
     attempts: int = 3
     first_pause_seconds: float = 0.5
     failures_in_a_row: int = 10
+    questions_per_save: int = 10_000
 
 
 def chat_endpoint(url: str, model_name: str, timeout_seconds: float = 60) -> LanguageModel:
@@ -63,6 +66,11 @@ def configured_model(spark: SparkSession) -> LanguageModel | None:
     return resolve_name(name) if name else None
 
 
+def configured_limits(spark: SparkSession) -> CallLimits:
+    """The default limits, with as many connections as the session allows."""
+    return CallLimits(connections=int(spark.conf.get(CONNECTIONS_SETTING, str(CallLimits().connections))))
+
+
 def ask(prompts: DataFrame, model: LanguageModel, limits: CallLimits = CallLimits()) -> DataFrame:
     """Replace each row's `prompt` with the model's `reply`, or else with the `error` that prevented one.
 
@@ -86,8 +94,6 @@ class _Connection:
         self.model, self.limits, self.failures = model, limits, 0
 
     def ask(self, prompt: str) -> tuple[str | None, str | None]:
-        if self.failures >= self.limits.failures_in_a_row:
-            return None, f"not asked after {self.failures} failures in a row"
         try:
             reply = self._with_retries(prompt).strip()
         except Exception as error:
@@ -97,6 +103,9 @@ class _Connection:
         return (reply, None) if reply else (None, "empty reply")
 
     def _with_retries(self, prompt: str) -> str:
+        if self.failures >= self.limits.failures_in_a_row:
+            time.sleep(self.limits.first_pause_seconds)
+            return self.model(prompt)
         for attempt in range(self.limits.attempts - 1):
             try:
                 return self.model(prompt)

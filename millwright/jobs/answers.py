@@ -1,12 +1,15 @@
 """Answering the operator questions that are still open, and storing the answers."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwright.assistant.answers import generated_answers
-from millwright.assistant.facts import fact_context, named_machine_facts
+from millwright.assistant.facts import gather_evidence
 from millwright.assistant.language_model import CallLimits, LanguageModel
 from millwright.sources.plant import Plant
+from millwright.sources.scratch import scratch_scope
 from millwright.sources.warehouse import Warehouse
 
 
@@ -14,8 +17,7 @@ def answer(
     questions: DataFrame, plant: Plant, model: LanguageModel | None, limits: CallLimits = CallLimits()
 ) -> DataFrame:
     """Gather the facts that the questions need, and answer them."""
-    named = named_machine_facts(questions, plant) if model else None
-    return generated_answers(questions, fact_context(questions, plant), model, named, limits)
+    return generated_answers(questions, gather_evidence(questions, plant), model, limits)
 
 
 def answer_open_questions(
@@ -27,8 +29,15 @@ def answer_open_questions(
 ) -> DataFrame:
     """Answer and store every question that the model has not answered yet. Returns this run's answers.
 
-    So a rerun pays for no reply twice, and replaces answers by rule with the model's once it works again.
+    The model's answers are saved in portions. So a rerun pays for no saved reply twice, and replaces answers by rule
+    with the model's once it works again.
     """
     settled = warehouse.answers.read().filter(F.col("source") == "model")
-    warehouse.answers.upsert(answer(questions.join(settled, "question_id", "left_anti"), plant, model, limits))
-    return warehouse.answers.last_written()
+    still_open = questions.join(settled, "question_id", "left_anti")
+    evidence = gather_evidence(still_open, plant)
+    portions = ceil(still_open.select("question").distinct().count() / limits.questions_per_save) if model else 1
+    for portion in range(portions):
+        with scratch_scope():
+            chosen = still_open.filter(F.pmod(F.hash("question"), F.lit(portions)) == portion)
+            warehouse.answers.upsert(generated_answers(chosen, evidence, model, limits))
+    return warehouse.answers.read().join(still_open, "question_id", "left_semi")

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millwright.assistant import answers, facts, intents
-from millwright.assistant.language_model import configured_model
+from millwright.assistant import answers, facts, intents, priorities, prompts
+from millwright.assistant.language_model import configured_limits, configured_model
 from millwright.jobs.answers import answer_open_questions
 from millwright.sources.plant import Plant
 from millwright.sources.schemas import read_input
@@ -48,7 +48,25 @@ def assistant_fallback_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per question that is not a command. These answers need no language model, so operators always get one.
     """
-    return answers.fallback_answers(_questions(spark, data_dir), assistant_fact_context(spark, data_dir))
+    return answers.fallback_answers(*_with_evidence(spark, data_dir))
+
+
+def assistant_priority_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers to the questions on which machine is the most critical today, and which need maintenance.
+
+    One row per question and topic, with the size of the topic's list, its first machine, and what to do about it.
+    """
+    questions, plant = _questions(spark, data_dir), Plant.from_folder(spark, data_dir)
+    return priorities.priority_answers(questions, priorities.priority_lists(questions, plant))
+
+
+def assistant_prompt_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outline of every question's prompt.
+
+    One row per question and section with its heading and number of facts. It shows what a language model is told,
+    also about empty reports, without calling one. The command `prompt` prints a whole prompt.
+    """
+    return prompts.prompt_sections(*_with_evidence(spark, data_dir))
 
 
 def assistant_generated_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +76,13 @@ def assistant_generated_answers(spark: SparkSession, data_dir: str) -> DataFrame
     answered.
     """
     plant, warehouse = Plant.from_folder(spark, data_dir), Warehouse.temporary(spark)
-    return answer_open_questions(_questions(spark, data_dir), plant, warehouse, configured_model(spark))
+    model = configured_model(spark), configured_limits(spark)
+    return answer_open_questions(_questions(spark, data_dir), plant, warehouse, *model)
+
+
+def _with_evidence(spark: SparkSession, data_dir: str) -> tuple[DataFrame, facts.Evidence]:
+    questions = _questions(spark, data_dir)
+    return questions, facts.gather_evidence(questions, Plant.from_folder(spark, data_dir))
 
 
 def _questions(spark: SparkSession, data_dir: str) -> DataFrame:

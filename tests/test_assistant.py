@@ -6,7 +6,8 @@ from unittest import mock
 
 import pytest
 
-from millwright.assistant import answers, facts, language_model
+from millwright import Plant
+from millwright.assistant import answers, facts, language_model, priorities, prompts
 from millwright.assistant.language_model import CallLimits, ask
 from millwright.jobs.answers import answer, answer_open_questions
 from millwright.plans.assistant import assistant_generated_answers
@@ -18,17 +19,32 @@ TEXTS = ["qual a temperatura?", "quais máquinas?", "quais máquinas?", "teve al
 
 @pytest.fixture(scope="module")
 def questions(spark):
-    return frame(spark, [(number, at(), text) for number, text in enumerate(TEXTS)], "operator_questions")
+    return asking(spark, *TEXTS)
 
 
 @pytest.fixture(scope="module")
 def context(spark, questions):
-    return facts.fact_context(questions, one_machine(spark, [(at(), "temperature", 260, "normal")]))
+    return facts.gather_evidence(questions, one_machine(spark, [(at(), "temperature", 260, "normal")]))
+
+
+@pytest.fixture(scope="module")
+def boilers(spark) -> Plant:
+    """250 machines, each as hot as its number. Number 9 has failed, and number 4 is about to."""
+    numbers, trouble = range(1, 251), {9: "critical_failure", 4: "anomaly_detected"}
+    return Plant(
+        frame(spark, [(at(), f"temp {n}", n, trouble.get(n, "normal")) for n in numbers], "readings"),
+        frame(spark, [(f"temp {n}", n, None, "temperature") for n in numbers], "sensor_tags"),
+        frame(spark, [(n, None, f"Caldeira {n}", None, True) for n in numbers], "locations"),
+    )
+
+
+def asking(spark, *texts: str):
+    return frame(spark, [(number, at(), text) for number, text in enumerate(texts)], "operator_questions")
 
 
 def test_only_asked_intents_get_facts_and_a_question_finds_its_own(questions, context):
-    assert tuples(context, "intent", "questions") == [("general", 1), ("machine_list", 2), ("temperature", 1)]
-    assert tuples(facts.facts_for_question(questions, context, 0), "detail", "value") == [("critical", 260)]
+    assert tuples(context.facts, "intent", "questions") == [("general", 1), ("machine_list", 2), ("temperature", 1)]
+    assert tuples(facts.facts_for_question(questions, context.facts, 0), "detail", "value") == [("critical", 260)]
 
 
 def test_answers_by_rule(spark, questions, context):
@@ -37,7 +53,7 @@ def test_answers_by_rule(spark, questions, context):
     assert kinds == ["hottest_machine", "facts", "facts", "no_failures", "facts"]
     assert all(texts) and "260.0" in texts[0] and "Prensa 1" in texts[1] == texts[2]
 
-    without_temperatures = facts.fact_context(questions, one_machine(spark, [(at(), "flow", 1, "critical_failure")]))
+    without_temperatures = facts.gather_evidence(questions, one_machine(spark, [(at(), "flow", 1, "critical_failure")]))
     kinds = column(answers.fallback_answers(questions, without_temperatures), "answer_kind", "question_id")
     assert kinds == ["no_temperature_data", "facts", "facts", "facts", "facts"]
 
@@ -51,9 +67,9 @@ def test_the_model_sees_each_distinct_question_once_with_only_its_facts(question
         return prompt
 
     answered = answers.generated_answers(questions, context, echo)
-    prompts = column(answered, "answer", "question_id")
+    sent = column(answered, "answer", "question_id")
     assert column(answered, "source") == ["model"] * 5 and calls.read_text() == "...."
-    assert TEXTS[0] in prompts[0] and "260.0" in prompts[0] and "260.0" not in prompts[1]
+    assert TEXTS[0] in sent[0] and "260.0" in sent[0] and "260.0" not in sent[1]
 
 
 def test_errors_and_empty_replies_fall_back_to_the_rules(questions, context):
@@ -98,17 +114,56 @@ def test_a_call_is_tried_again_after_a_connection_error(spark):
             raise ConnectionResetError
         return prompt.upper()
 
-    prompts = frame(spark, [(1, "a"), (2, "b")], "id int, prompt string")
-    assert tuples(ask(prompts, fails_twice, CallLimits(first_pause_seconds=0))) == [(1, "A", None), (2, "B", None)]
+    texts = frame(spark, [(1, "a"), (2, "b")], "id int, prompt string")
+    assert tuples(ask(texts, fails_twice, CallLimits(first_pause_seconds=0))) == [(1, "A", None), (2, "B", None)]
+
+
+def test_a_model_that_recovers_from_an_outage_answers_all_later_prompts(spark):
+    calls = []
+
+    def recovering(prompt: str) -> str:
+        calls.append(prompt)
+        if len(calls) <= 25:
+            raise ConnectionRefusedError
+        return "fine"
+
+    texts = spark.range(100).selectExpr("string(id) AS prompt")
+    outcomes = ask(texts, recovering, CallLimits(connections=1, attempts=2, first_pause_seconds=0))
+    assert column(outcomes, "reply") == [None] * 15 + ["fine"] * 85
+
+
+def test_every_fact_of_a_large_fleet_reaches_the_model_and_rules_describe_the_named_machine(spark, boilers, monkeypatch):
+    monkeypatch.setattr(answers, "REPLIES_PER_MERGE", 2)
+    asked = asking(spark, "quais máquinas?", "Como está a Caldeira 7?", "teve alguma falha na semana?", "está quente?")
+    evidence = facts.gather_evidence(asked, boilers)
+    assert column(prompts.prompt_parts(asked, evidence).filter("part = 1"), "parts", "question_id") == [3, 1, 1, 3]
+
+    def echo_unless_hot(prompt: str) -> str:
+        if "Caldeira 7?" in prompt or "pico de 3.0" in prompt:
+            raise ValueError("refused")
+        return prompt
+
+    answered = answers.generated_answers(asked, evidence, echo_unless_hot).orderBy("question_id").collect()
+    assert [row.source for row in answered] == ["model", "rules", "model", "rules"]
+    fleet, named, week, heat = (row.answer for row in answered)
+    assert all(fleet.count(f"Caldeira {n}, com 1 sensores") == 1 for n in range(1, 251))
+    assert named == "Caldeira 7 (local 7), temperature: 7.0"
+    assert "1 leituras em falha crítica no total" in week
+    assert "250 máquinas medidas, 20 em alerta" in heat and "Caldeira 250: pico" in heat
+
 
+def test_a_prompt_tells_a_quiet_week_from_missing_data(questions, context):
+    (prompt,) = column(prompts.prompt_parts(questions.filter("question_id = 3"), context), "prompt")
+    assert "não houve nenhuma, com 0 leituras" in prompt and "não há dados" not in prompt and TEXTS[3] in prompt
 
-def test_an_outage_stops_the_calls_but_every_prompt_gets_an_outcome(spark):
-    def unreachable(prompt: str) -> str:
-        raise ConnectionRefusedError
 
-    prompts = spark.range(9).selectExpr("string(id) AS prompt")
-    outcomes = ask(prompts, unreachable, CallLimits(connections=1, attempts=1, failures_in_a_row=2))
-    assert column(outcomes, "error") == ["ConnectionRefusedError()"] * 2 + ["not asked after 2 failures in a row"] * 7
+def test_priority_questions_name_the_first_machine_and_list_them_all(spark, boilers):
+    asked = asking(spark, "Qual a mais CRÍTICA?", "precisa de manutenção?", "bom dia")
+    lists = priorities.priority_lists(asked, boilers)
+    critical, due = priorities.priority_answers(asked, lists).orderBy("question_id").collect()
+    assert (critical[1:5], due[1:5]) == (("criticality", 250, 1, 9), ("maintenance", 2, 1, 9))
+    assert "250" in critical.answer and "Caldeira 9" in critical.answer and "Caldeira 9" in due.answer
+    assert column(priorities.machines_for_question(asked, lists, 1), "location_id", "place") == [9, 4]
 
 
 def test_a_prompt_has_the_readings_of_the_machine_that_is_named(spark, awkward):
@@ -119,7 +174,8 @@ def test_a_prompt_has_the_readings_of_the_machine_that_is_named(spark, awkward):
 
 def test_a_rerun_asks_only_what_the_model_has_not_answered(spark, questions, warehouse):
     plant = one_machine(spark, [(at(), "temperature", 260, "normal")])
-    answer_open_questions(questions, plant, warehouse, lambda prompt: "" if "quais" in prompt else "first")
+    limits = CallLimits(connections=1, questions_per_save=3)
+    answer_open_questions(questions, plant, warehouse, lambda prompt: "" if "quais" in prompt else "first", limits)
     rerun = answer_open_questions(questions, plant, warehouse, lambda prompt: "second")
     assert column(rerun, "question_id") == [1, 2]
     assert column(warehouse.answers.read(), "answer", "question_id") == ["first", "second", "second", "first", "first"]
