@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, Row
 from millwright.analytics import condition, production, quality, reliability, reports
 from millwright.analytics.dataset import HISTORY_DAYS
 from millwright.analytics.readings import labelled_readings
+from millwright.assistant.language_model import CallLimits, LanguageModel, configured_limits, configured_model
 from millwright.functions.clock import WINDOW
+from millwright.ml.examples import TARGETS, Goal
 from millwright.plans.catalog import named_queries
 from millwright.session import build_session
 from millwright.sources.database import Database
@@ -56,6 +58,7 @@ ARGUMENTS = {
     "name": {"help": "a named query; see `list-queries`", "choices": list(named_queries()), "metavar": "name"},
     "statement": {"help": "Spark SQL, with :name for parameters"},
     "question": {"help": "a question in Portuguese"},
+    "question_id": {"type": int, "help": "the id of a row of operator_questions"},
     "report": {"choices": list(REPORTS)},
     "job": {"choices": list(STREAMS)},
     "table": {"help": "a table of the warehouse"},
@@ -77,6 +80,8 @@ ARGUMENTS = {
     "--matrix": {"action": "store_true", "help": "also store the scaled matrices"},
     "--machine-id": {"type": int},
     "--machine-name": {},
+    "--predict": {"choices": TARGETS, "default": Goal().target, "help": "the label to learn"},
+    "--test-share": {"type": float, "default": Goal().test_share, "help": "the share of each class to hold out"},
     "--no-validation": {"action": "store_true", "help": "skip cross-validation"},
     "--tune-on": {"choices": ["test", "folds"], "default": "test", "help": "the rows that choose the threshold"},
     "--model": {"choices": ["sensors", "features", "fleet"], "default": "sensors", "help": "which models to use"},
@@ -117,8 +122,14 @@ class Run:
         properties = {name: os.environ[variable] for name, variable in CREDENTIALS.items() if variable in os.environ}
         return Database(self.spark, url, properties)
 
+    def language_model(self) -> tuple[LanguageModel | None, CallLimits]:
+        return configured_model(self.spark), configured_limits(self.spark)
+
+    def goal(self) -> Goal:
+        return Goal(self.options.predict, self.options.test_share)
+
     def training(self) -> dict:
-        return {"validate": not self.options.no_validation, "tune_on": self.options.tune_on}
+        return {"validate": not self.options.no_validation, "tune_on": self.options.tune_on, "goal": self.goal()}
 
     def table(self) -> Table:
         tables = self.warehouse.tables()

@@ -3,8 +3,12 @@
 import inspect
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from millwright.analytics import reports
-from millwright.assistant.language_model import configured_model
+from millwright.assistant.facts import gather_evidence
+from millwright.assistant.priorities import machines_for_question, priority_answers, priority_lists
+from millwright.assistant.prompts import prompt_parts
 from millwright.cli.options import REPORTS, Result, Run, command
 from millwright.jobs import answers
 from millwright.ml import machine_models
@@ -64,7 +68,24 @@ def sql(run: Run) -> Result:
 def ask(run: Run) -> Result:
     """Answer one operator question."""
     asked = run.spark.createDataFrame([(1, datetime.now(), run.options.question)], SCHEMAS["operator_questions"])
-    return "\n".join(row.answer for row in answers.answer(asked, run.plant, configured_model(run.spark)).take(1))
+    urgent = priority_answers(asked, priority_lists(asked, run.plant))
+    replies = urgent.collect() + answers.answer(asked, run.plant, *run.language_model()).collect()
+    return "\n\n".join(row.answer for row in replies)
+
+
+@command("question_id --source")
+def prompt(run: Run) -> Result:
+    """Print the whole prompt of a stored question, with all its facts. No language model is called."""
+    asked = run.read("operator_questions").filter(F.col("question_id") == run.options.question_id)
+    parts = prompt_parts(asked, gather_evidence(asked, run.plant)).orderBy("part")
+    return "\n\n".join(part.prompt for part in parts.toLocalIterator())
+
+
+@command("question_id --source [--output]")
+def priorities(run: Run) -> Result:
+    """List the machines behind a stored question on criticality or maintenance, most urgent first."""
+    asked = run.read("operator_questions").filter(F.col("question_id") == run.options.question_id)
+    return machines_for_question(asked, priority_lists(asked, run.plant), run.options.question_id)
 
 
 @command("--target [--machine-id] [--machine-name] [--output]")
@@ -78,3 +99,9 @@ def importances(run: Run) -> Result:
 def show(run: Run) -> Result:
     """Read the current rows of a stored table."""
     return run.table().read(run.options.since)
+
+
+@command("table --target")
+def folders(run: Run) -> Result:
+    """List the folders that make up a stored table now, for any reader of Parquet or CSV."""
+    return "\n".join(run.table().folders())

@@ -1,6 +1,5 @@
 """Commands that run a job."""
 
-from millwright.assistant.language_model import configured_model
 from millwright.cli.options import STREAMS, Result, Run, command
 from millwright.jobs import answers, dataset, export, features, ingest, metadata
 from millwright.ml import evaluation, feature_models, fleet_model, machine_models
@@ -13,7 +12,7 @@ from millwright.streaming.source import catch_up, reading_stream
 def answer_questions(run: Run) -> Result:
     """Answer and store the operator questions that the language model has not answered yet."""
     questions = run.read("operator_questions")
-    return answers.answer_open_questions(questions, run.plant, run.warehouse, configured_model(run.spark))
+    return answers.answer_open_questions(questions, run.plant, run.warehouse, *run.language_model())
 
 
 @command("--source --target [--json] [--output]")
@@ -72,7 +71,7 @@ def import_dataset(run: Run) -> Result:
 @command("[--source] --target [--output]")
 def repair_dataset(run: Run) -> Result:
     """Rebuild the windows of the dataset that late readings fall into."""
-    return dataset.repair_dataset(run.plant, run.warehouse)
+    return dataset.repair_dataset(run.plant, run.warehouse, has_stored_log=not run.options.source)
 
 
 @command("--source --target")
@@ -95,19 +94,25 @@ def build_features(run: Run) -> Result:
     return features.build_matrix(run.warehouse) if run.options.matrix else None
 
 
-@command("--target [--machine-id] [--machine-name] [--no-validation] [--tune-on] [--output]")
+@command("--target [--machine-id] [--machine-name] [--predict] [--test-share] [--no-validation] [--tune-on] [--output]")
 def train(run: Run) -> Result:
     """Train and save the classifiers of all machines, or of one."""
     machine = run.options.machine_id, run.options.machine_name
     return machine_models.train_models(run.warehouse, *machine, **run.training()).withColumns(evaluation.grades())
 
 
-@command("--target [--no-validation] [--tune-on] [--output]")
+@command("--target [--predict] [--test-share] [--no-validation] [--tune-on] [--output]")
 def train_on_features(run: Run) -> Result:
     """Train and save classifiers that see the engineered features instead of the bare sensor values."""
     return feature_models.train_on_features(run.warehouse, **run.training()).withColumns(evaluation.grades())
 
 
+@command("--target [--predict] [--test-share] [--output]")
+def compare_models(run: Run) -> Result:
+    """Train and save both kinds of classifier, and report what the engineered features gain on the same test rows."""
+    return feature_models.compare_with_sensor_models(run.warehouse, goal=run.goal())
+
+
 @command("--target [--output]")
 def train_fleet(run: Run) -> Result:
     """Train and save one classifier for the whole fleet, and score the weeks that it has not seen."""

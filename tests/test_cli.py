@@ -10,6 +10,7 @@ import pytest
 
 from millwright.cli import main
 from millwright.cli.options import REPORTS
+from millwright.plans.assistant import question_intents
 from millwright.plans.catalog import named_queries
 from tests.building import column
 from tests.comparing import assert_same_rows
@@ -40,9 +41,16 @@ def test_sql_parameters_are_values_and_never_code(run, awkward_dir):
 
 def test_one_question_and_one_status(run, awkward_dir):
     assert "Caldeira 1, flow:" in run("ask", "como está a caldeira?", "--source", awkward_dir)
+    assert "A mais crítica é" in run("ask", "o que é mais urgente?", "--source", awkward_dir)
     assert "only_counter" in run("status", "--source", awkward_dir, "--machine-id", "7")
 
 
+def test_the_prompt_of_a_stored_question(spark, run, awkward_dir):
+    question = question_intents(spark, awkward_dir).filter("intent = 'temperature'").first().question_id
+    assert "pico de" in run("prompt", str(question), "--source", awkward_dir)
+    assert "has_failed" in run("priorities", str(question), "--source", awkward_dir)
+
+
 @pytest.mark.parametrize("report", ["failures", "availability"])
 def test_a_report_takes_a_machine_and_a_period(spark, run, awkward, awkward_dir, tmp_path, report):
     narrowing = "--machine-id", "4", "--end", "2026-03-08 12:00", "--last-days", "1"
