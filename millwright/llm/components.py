@@ -13,7 +13,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     are shuffled and are never gathered, and adaptive execution splits the join of a hub.
     """
     node, other = F.col("node"), F.col("other")
-    downward = links.filter(node != other).select(F.greatest(node, other).alias("node"), F.least(node, other).alias("other"))
+    downward = links.filter(node != other).select(F.greatest(node, other), F.least(node, other)).toDF("node", "other")
     while True:
         downward = materialize(downward.distinct())
         both_ways = downward.union(downward.select("other", "node"))

@@ -1,7 +1,7 @@
 """Turning batches of texts into token ids inside a task.
 
-Texts are cut into chunks of about a word at places that no token crosses. Most chunks of a corpus repeat, so each worker
-remembers the ids of those it has met, and encodes only the new ones.
+Texts are cut into chunks of about a word at places that no token crosses. Most chunks of a corpus repeat, so each
+worker remembers the ids of those it has met, and encodes only the new ones.
 """
 
 import json

@@ -22,9 +22,9 @@ def dedup_lines(docs: DataFrame, min_length: int = MIN_LENGTH, batches: int = 4)
     shorter than `min_length` always stay, and so do repeats within the owning document. The corpus goes through a new
     `LineIndex` in so many `batches` of ascending ids; the result is the same for any number.
 
-    A null or empty text is one empty line and stays as it is, and a text of any length is handled whole. Rows that share
-    an id are one document, so repeated rows keep or lose the same lines. Rows without an id are one document that comes
-    last. Other columns pass through, and an empty table gives an empty one.
+    A null or empty text is one empty line and stays as it is, and a text of any length is handled whole. Rows that
+    share an id are one document, so repeated rows keep or lose the same lines. Rows without an id are one document that
+    comes last. Other columns pass through, and an empty table gives an empty one.
     """
     spark = docs.sparkSession
 
@@ -38,7 +38,7 @@ def dedup_lines(docs: DataFrame, min_length: int = MIN_LENGTH, batches: int = 4)
 
 
 def dedup_batch(docs: DataFrame, batch: int, index: LineIndex, min_length: int = MIN_LENGTH) -> DataFrame:
-    """Like `dedup_lines` for one batch of a growing corpus, as `foreachBatch` gives it. Earlier batches own their lines."""
+    """`dedup_lines` for one batch of a growing corpus, as `foreachBatch` gives it. Earlier batches own their lines."""
     hashed = materialize(_line_hashes(docs, min_length))
     return _without(docs, _not_owned(hashed, index.add(batch, hashed)))
 

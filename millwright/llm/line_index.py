@@ -66,9 +66,9 @@ class LineIndex:
         self._write(batches, reduce(DataFrame.union, parts))
 
     def _write(self, batches: range, run: DataFrame) -> None:
-        writer = run.repartition(self.buckets, "line_hash").write.bucketBy(self.buckets, "line_hash").sortBy("line_hash")
+        writer = run.repartition(self.buckets, "line_hash").write.bucketBy(self.buckets, "line_hash")
         with self._table_name() as name:
-            writer.saveAsTable(name, format="parquet", path=f"{self._prefix(batches)}{uuid.uuid4().hex}")
+            writer.sortBy("line_hash").saveAsTable(name, "parquet", path=f"{self._prefix(batches)}{uuid.uuid4().hex}")
 
     def _finished(self, batches: range) -> str | None:
         marker = SharedPath(self.spark, f"{self._prefix(batches)}*/_SUCCESS").last_match()

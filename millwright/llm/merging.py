@@ -26,8 +26,8 @@ def merge_table(merges: list[tuple[int, int, int]]) -> MergeTable:
 def merge_all(sequences: Ragged, table: MergeTable) -> Ragged:
     """The symbols that survive in each sequence.
 
-    In every pass, each sequence merges all occurrences of its own lowest-ranked pair. Sequences without a mergeable pair
-    leave the arrays, and only the pairs next to a merge are looked up again.
+    In every pass, each sequence merges all occurrences of its own lowest-ranked pair. Sequences without a mergeable
+    pair leave the arrays, and only the pairs next to a merge are looked up again.
     """
     count, no_rank = len(sequences.offsets) - 1, len(table.merged)
     symbols = sequences.values.astype(np.int32)

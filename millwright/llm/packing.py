@@ -82,7 +82,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its `ids`, its `length`, and the `doc_ids` and `offsets` of its pieces for attention masks."""
+    """One row per sequence: its `ids` and `length`, and for attention masks its pieces' `doc_ids` and `offsets`."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (

@@ -1,9 +1,10 @@
 """Quality rules whose cutoffs come with a guarantee on how many good documents they reject.
 
-Two base rules always hold. The cutoffs of the other rules form a ladder of levels, from lenient to strict, that is fixed
-before any label is seen, so all labelled documents are a holdout. For each stratum and level, an exact binomial test asks
-whether the level rejects at most the allowed share of good documents. The tests share one error budget (Bonferroni), so
-all levels that pass are safe at once, and any of them may be chosen ("Learn then Test", Angelopoulos and others, 2021).
+Two base rules always hold. The cutoffs of the other rules form a ladder of levels, from lenient to strict, that is
+fixed before any label is seen, so all labelled documents are a holdout. For each stratum and level, an exact binomial
+test asks whether the level rejects at most the allowed share of good documents. The tests share one error budget
+(Bonferroni), so all levels that pass are safe at once, and any of them may be chosen ("Learn then Test", Angelopoulos
+and others, 2021).
 """
 
 from collections.abc import Sequence
@@ -113,7 +114,8 @@ def calibrate(signals: DataFrame, labels: DataFrame, control: RiskControl = Risk
         .withColumn("place", F.row_number().over(stratum.orderBy(gain.desc(), "level")))
         .filter("place = 1")
         .drop("place")
-        .withColumns({"cutoffs": F.create_map(*cutoffs), "false_rejection_bound": binomial.upper_bound(lost, good, error)})
+        .withColumn("cutoffs", F.create_map(*cutoffs))
+        .withColumn("false_rejection_bound", binomial.upper_bound(lost, good, error))
     )
 
 

@@ -1,7 +1,7 @@
 """A corpus in shards of Parquet files, and changing their number or sizes while moving as few bytes as possible.
 
-A row's size is the UTF-8 bytes of its text plus one, so a null or empty text has size 1. Rows are never split, merged or
-dropped, whatever their ids: repeated rows each get a slot, and a shard misses its share by at most half a row per
+A row's size is the UTF-8 bytes of its text plus one, so a null or empty text has size 1. Rows are never split, merged
+or dropped, whatever their ids: repeated rows each get a slot, and a shard misses its share by at most half a row per
 transfer. All columns are stored, except that `size`, `shard` and `slot` are replaced. An empty corpus has no files.
 """
 

@@ -8,7 +8,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from millwright.llm.arrays import Ragged, ascii_lower, bytes_of, offsets_of, run_starts, span_hashes, window_hashes, word_spans
+from millwright.llm.arrays import (
+    Ragged,
+    ascii_lower,
+    bytes_of,
+    offsets_of,
+    run_starts,
+    span_hashes,
+    window_hashes,
+    word_spans,
+)
 from millwright.llm.census import Census, apply_with_census
 from millwright.llm.documents import KEY_TYPE
 

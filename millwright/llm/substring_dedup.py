@@ -1,8 +1,9 @@
 """Removing long passages that occurred earlier in the corpus, with prefix-partitioned suffix trees.
 
-Suffixes with the same opening words form a subtree that can be built on its own. A prefix is extended until its suffixes
-fit in memory, so frequent openings get long prefixes and rare ones short (Mansour and others, 2011). The deep internal
-nodes of each subtree are the repeats. Words are compared as they are there, so nothing is removed on a hash alone.
+Suffixes with the same opening words form a subtree that can be built on its own. A prefix is extended until its
+suffixes fit in memory, so frequent openings get long prefixes and rare ones short (Mansour and others, 2011). The deep
+internal nodes of each subtree are the repeats. Words are compared as they are there, so nothing is removed on a hash
+alone.
 """
 
 from functools import reduce

@@ -1,9 +1,9 @@
 """The suffixes of a corpus at which a long maximal repeat can begin.
 
-A repeat is maximal on the left if its occurrences do not all follow the same word. So a suffix matters only if its first
-`width` words occur elsewhere after a different word, and a census finds those among all word positions. Such a suffix is
-needed only as far as its words are still repeated, and only until the next one in its document takes over. That keeps
-all suffixes together within a small multiple of the repeated text.
+A repeat is maximal on the left if its occurrences do not all follow the same word. So a suffix matters only if its
+first `width` words occur elsewhere after a different word, and a census finds those among all word positions. Such a
+suffix is needed only as far as its words are still repeated, and only until the next one in its document takes over.
+That keeps all suffixes together within a small multiple of the repeated text.
 """
 
 from functools import partial

@@ -33,8 +33,8 @@ def shares(total: int, weights: Sequence[float]) -> list[int]:
 def plan_transfers(sizes: Mapping[int, int], capacities: Sequence[int], cost: Cost = bytes_moved) -> list[Transfer]:
     """Place the `sizes` of the old shards within the `capacities` of the new, at the least total cost.
 
-    Bytes that stay are a transfer from a shard to itself. The flow grows along successive shortest paths, which may undo
-    earlier transfers. The problem has one node per shard, whatever the size of the data.
+    Bytes that stay are a transfer from a shard to itself. The flow grows along successive shortest paths, which may
+    undo earlier transfers. The problem has one node per shard, whatever the size of the data.
     """
     if sum(sizes.values()) > sum(capacities):
         raise ValueError("the new shards cannot hold the old ones")

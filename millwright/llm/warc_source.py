@@ -122,8 +122,10 @@ class WarcReader(datasource.DataSourceReader):
         """Whole files, largest first, with small ones sharing a task. Gzip has no safe place to split a file."""
         system, root = _resolve(self.path)
         top = system.get_file_info(root)
-        listed = [top] if top.is_file else system.get_file_info(fs.FileSelector(root, recursive=True))
-        archives = [file for file in listed if file is top or file.is_file and file.path.endswith((".warc", ".warc.gz"))]
+        if top.is_file:
+            return [ArchiveFiles([top.path])]
+        listed = system.get_file_info(fs.FileSelector(root, recursive=True))
+        archives = [file for file in listed if file.is_file and file.path.endswith((".warc", ".warc.gz"))]
         limit = min(self.partition_bytes, sum(file.size for file in archives) / self.min_partitions)
         partitions, filled = [ArchiveFiles([])], 0
         for file in sorted(archives, key=lambda file: (-file.size, file.path)):

@@ -22,8 +22,8 @@ def archive_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, cap
 
     Of the pages with one payload of at least `min_revisit_bytes`, that with the smallest id is the response and the
     others revisit it. Pages without an id come last, and ties go by URL. A repeated row is the same record written
-    again. Null html is empty, a null URL is left out, and long pages are stored whole. Other columns are not read, and no
-    rows give a folder without archives.
+    again. Null html is empty, a null URL is left out, and long pages are stored whole. Other columns are not read, and
+    no rows give a folder without archives.
     """
     payload = text_or_empty("html").cast("binary")
     described = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha1")).withColumn(
@@ -76,8 +76,8 @@ def restore_pages(spark: SparkSession, folder: str, with_html: bool = True) -> D
         read("response", "record_id", "payload").withColumns(content).select(*identity, *content, "record_id")
     )
     revisits = materialize(read("revisit", "refers_to").select(*identity, F.col("refers_to").alias("record_id")))
-    originals = responses.select("record_id", *content, F.col("page_id").alias("refers_to")).dropDuplicates(["record_id"])
-    resolved = lookup(revisits, originals, "record_id", "page_id", "left")
+    originals = responses.select("record_id", *content, F.col("page_id").alias("refers_to"))
+    resolved = lookup(revisits, originals.dropDuplicates(["record_id"]), "record_id", "page_id", "left")
     return responses.unionByName(resolved, allowMissingColumns=True).drop("record_id")
 
 

@@ -30,7 +30,7 @@ def brute_force(ordered: list[tuple]) -> dict:
 
 def with_shared_lines(ids: range) -> list[tuple]:
     rng = random.Random(ids.start)
-    forms = ["shared line {}", "  SHARED line {}\r", "É shared LINE {}", "é shared line {}", "short {}", "ééééééé {}", ""]
+    forms = ["shared line {}", "  SHARED line {}\r", "É shared LINE {}", "é shared line {}", "ok {}", "ééééééé {}", ""]
     return [(i, "\n".join(rng.choice(forms).format(rng.randrange(30)) for _ in range(8))) for i in ids]
 
 

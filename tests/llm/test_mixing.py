@@ -25,7 +25,7 @@ def test_sources_come_near_their_targets_whatever_the_partitioning(spark):
     rows = [(i, "w " * rng.randrange(1, 40), None, rng.choice(["B", "a", "a", "a", "é", None])) for i in range(900)]
     docs, weights = documents(spark, rows), repeating_weights([5, 2, 1])
     plan = plan_mix(docs, weights)
-    sources = plan.groupBy("source", "source_size", "target").agg(F.sum(F.col("size") * F.col("repeats")).alias("taken"))
+    sources = plan.groupBy("source", "source_size", "target").agg(F.expr("sum(size * repeats) AS taken"))
     found = {row.source: row for row in sources.collect()}
     assert all(abs(row.taken - row.target) <= 20 for row in found.values())
     assert sum(row.target for row in found.values()) == pytest.approx(1.5 * sum(len(row[1]) // 2 for row in rows))

@@ -34,7 +34,8 @@ def test_counts_equal_brute_force_on_odd_and_repetitive_rows(spark):
     rng = random.Random(2)
     pieces = ["a", "b", "ab", "#", "é<", " ", " ", "\n", "\t"]
     rows = odd_rows() + [(number, "".join(rng.choices(pieces, k=number * 4))) for number in range(80)]
-    verdicts = judge_quality(with_clashing_columns(documents(spark, rows)), frame(spark, [(None, 1), (1, None)], LABELS))
+    labels = frame(spark, [(None, 1), (1, None)], LABELS)
+    verdicts = judge_quality(with_clashing_columns(documents(spark, rows)), labels)
     found = by_id(verdicts, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "kept")
     assert verdicts.count() == len(rows)
     for doc_id, text, *_ in rows:

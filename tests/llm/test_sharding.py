@@ -14,7 +14,8 @@ from tests.llm.corpora import by_id, documents, odd_rows, with_clashing_columns
 
 def assert_gapless(rows) -> None:
     counts = Counter(row.shard for row in rows)
-    assert {(row.shard, row.slot) for row in rows} == {(shard, slot) for shard in counts for slot in range(counts[shard])}
+    expected = {(shard, slot) for shard in counts for slot in range(counts[shard])}
+    assert {(row.shard, row.slot) for row in rows} == expected
 
 
 def test_the_flow_is_as_cheap_as_the_best_assignment_of_single_bytes():
@@ -41,7 +42,8 @@ def test_capacities_are_checked():
 def test_only_the_excess_moves_and_only_its_files_are_rewritten(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sharding, "BLOCK_ROWS", 7)
     docs = documents(spark, [(number, "x" * 9) for number in range(400)]).repartition(4)
-    old = write_shards(docs, F.when(F.col("doc_id") < 40, 1).when(F.col("doc_id") < 60, 7), str(tmp_path / "old layout"))
+    uneven = F.when(F.col("doc_id") < 40, 1).when(F.col("doc_id") < 60, 7)
+    old = write_shards(docs, uneven, str(tmp_path / "old layout"))
     new = reshard(old, [2, 1, 1], str(tmp_path / "new"))
     assert (old.sizes(), new.sizes()) == ({0: 3400, 1: 400, 7: 200}, {0: 2000, 1: 1000, 2: 1000})
 
@@ -59,7 +61,8 @@ def test_odd_rows_all_arrive_with_their_columns(spark, tmp_path):
     old = write_shards(with_clashing_columns(documents(spark, rows)), F.col("doc_id") % 2, str(tmp_path / "old"))
     found = reshard(old, [1] * 8, str(tmp_path / "new")).read().collect()
     assert Counter((row.doc_id, row.text) for row in found) == Counter(row[:2] for row in rows)
-    assert all(row.size == len((row.text or "").encode()) + 1 and row.file == row["_metadata"] == "own" for row in found)
+    assert all(row.size == len((row.text or "").encode()) + 1 for row in found)
+    assert all(row.file == row["_metadata"] == "own" for row in found)
     assert_gapless(found)
 
 

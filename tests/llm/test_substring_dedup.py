@@ -43,7 +43,8 @@ def test_internal_nodes_are_the_branching_repeats():
 def test_matches_equal_comparing_with_every_earlier_suffix():
     rng = random.Random(8)
     sequences = [rng.choices(["a", "ab", "b", "a\x01", "é"], k=rng.randint(1, 6)) for _ in range(300)]
-    longest = [max((len(commonprefix([one, other])) for other in sequences[:i]), default=0) for i, one in enumerate(sequences)]
+    shared = [[len(commonprefix([one, other])) for other in sequences[:i]] for i, one in enumerate(sequences)]
+    longest = [max(lengths, default=0) for lengths in shared]
     found = earlier_matches([" ".join(sequence).encode() for sequence in sequences], 2)
     assert found == [match if match >= 2 else 0 for match in longest]
 
@@ -60,7 +61,7 @@ def test_removal_equals_brute_force_with_any_memory_budget(spark, subtree_bytes)
     rows = [(number, rng.choice([" ", "\n", " \t"]).join(words)) for number, words in enumerate(texts)] + odd_rows()
 
     cleaned = dedup_substrings(with_clashing_columns(documents(spark, rows)), 6, subtree_bytes)
-    found = {doc_id: (words_of(text), removed) for doc_id, (text, removed) in by_id(cleaned, "text", "n_removed").items()}
+    found = {i: (words_of(text), removed) for i, (text, removed) in by_id(cleaned, "text", "n_removed").items()}
     assert found == kept_words(rows, 6)
     assert column(cleaned, "key") == ["own"] * len(rows)
 

@@ -30,7 +30,8 @@ def test_ids_equal_the_library_on_awkward_texts_also_after_forgetting(kind, name
     rng, tokenizer = random.Random(5), library(name)
     encoder = kind(tokenizer.to_str())
     for _ in range(8):
-        fragments = FRAGMENTS + [chr(rng.choice([rng.randrange(0xD800), rng.randrange(0xE000, 0x32000)])) for _ in range(9)]
+        rare = rng.sample(range(0xD800), 5) + rng.sample(range(0xE000, 0x32000), 4)
+        fragments = FRAGMENTS + list(map(chr, rare))
         texts = ["".join(rng.choices(fragments, k=rng.randrange(25))) for _ in range(500)]
         ids, offsets = encoder.ids(pa.array(texts))
         for text, start, end in zip(texts, offsets, offsets[1:]):

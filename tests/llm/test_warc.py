@@ -66,7 +66,8 @@ def test_unwanted_payloads_are_never_inflated(spark, tmp_path):
 
 
 def test_pushed_conditions_agree_with_spark_and_do_not_outlast_their_query(spark, tmp_path):
-    rows = [("response", "http://a.example/1", b"x" * 40), ("request", "http://b.example/", b"y"), ("warcinfo", None, None)]
+    rows = [("response", "http://a.example/1", b"x" * 40), ("request", "http://b.example/", b"y")]
+    rows.append(("warcinfo", None, None))
     write_warc(frame(spark, rows, "record_type string, target_uri string, block binary"), str(tmp_path), file_bytes=1)
     assert len(list(tmp_path.glob("*.warc.gz"))) == len(list(tmp_path.iterdir())) == 3
     columns = "record_type", "target_uri", "content_length"
