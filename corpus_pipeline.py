@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read again by the next stage."""
+    """Apply all stages to the folder's documents. Each result is written as Parquet and reread by the next stage."""
     docs = read_table(spark, sf_dir)
     for _, stage in STAGES:
         docs = result_only(partial(stage, spark, docs, sf_dir))
