@@ -72,7 +72,7 @@ def _merged(replies: DataFrame, model: LanguageModel, limits: CallLimits) -> Dat
 
 
 def _digests(facts: DataFrame) -> dict[str, Row]:
-    """Per intent, of which there are nine, the totals and extremes of all its facts, and the lines of a short report."""
+    """Per intent, of which there are nine, the totals and extremes of its facts, and the lines of a short report."""
     short_line = F.when(~F.col("intent").isin(*FLEET_SUMMARIES), F.struct("place", "line"))
     digests = facts.groupBy("intent").agg(
         F.count("*").alias("size"),

@@ -62,7 +62,7 @@ def prompt_sections(questions: DataFrame, evidence: Evidence) -> DataFrame:
     section, has_facts = F.col("section"), F.col("facts") > 0
     is_week = section == "week_failures"
     sizes = {**dict(evidence.facts.groupBy("intent").count().collect()), NAMED: F.col("named_facts")}
-    found, empty = (translate(section, {name: heading(name, has, evidence) for name in TITLES}) for has in (True, False))
+    found, empty = ({name: heading(name, has, evidence) for name in TITLES} for has in (True, False))
     return (
         with_sections(questions, evidence)
         .select("question_id", "named_facts", F.posexplode("sections").alias("index", "section"))
@@ -72,7 +72,7 @@ def prompt_sections(questions: DataFrame, evidence: Evidence) -> DataFrame:
             first_match([(has_facts, "found"), (is_week, "no_failures")], "no_data").alias("finding"),
             F.when(is_week, evidence.shown_critical).cast("long").alias("shown_critical"),
             F.when(is_week, evidence.total_critical).cast("long").alias("total_critical"),
-            F.when(has_facts, found).otherwise(empty).alias("heading"),
+            F.when(has_facts, translate(section, found)).otherwise(translate(section, empty)).alias("heading"),
         )
     )
 

@@ -132,7 +132,7 @@ def test_a_model_that_recovers_from_an_outage_answers_all_later_prompts(spark):
     assert column(outcomes, "reply") == [None] * 15 + ["fine"] * 85
 
 
-def test_every_fact_of_a_large_fleet_reaches_the_model_and_rules_describe_the_named_machine(spark, boilers, monkeypatch):
+def test_every_fact_reaches_the_model_and_rules_describe_the_named_machine(spark, boilers, monkeypatch):
     monkeypatch.setattr(answers, "REPLIES_PER_MERGE", 2)
     asked = asking(spark, "quais máquinas?", "Como está a Caldeira 7?", "teve alguma falha na semana?", "está quente?")
     evidence = facts.gather_evidence(asked, boilers)

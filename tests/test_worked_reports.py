@@ -95,7 +95,8 @@ def test_setup_intervals(spark):
 
 
 def test_sensor_correlations(spark):
-    signals = {"temperature": (1, 2, 3), "pressure": (1, 3, 2), "vacuum": (9, 6, 3), "vibration": (4, 4, 4), "current": (1, 2)}
+    signals = {"temperature": (1, 2, 3), "pressure": (1, 3, 2), "vacuum": (9, 6, 3)}
+    signals |= {"vibration": (4, 4, 4), "current": (1, 2)}
     readings = [
         (at(minutes=10 * step), label, value, "normal")
         for label, values in signals.items()
@@ -110,7 +111,7 @@ def test_sensor_correlations(spark):
 
 
 def test_status_cards_hold_the_current_picture(spark, awkward_dir):
-    cards = {row.location_id: json.loads(row.sensors) for row in reports.machine_status_cards(spark, awkward_dir).collect()}
-    found = {(machine, label): reading.get("value") for machine, card in cards.items() for label, reading in card.items()}
+    cards = reports.machine_status_cards(spark, awkward_dir).select("location_id", "sensors").collect()
+    found = {(machine, label): one.get("value") for machine, card in cards for label, one in json.loads(card).items()}
     status = reports.machine_status(spark, awkward_dir).filter("in_newest_30").collect()
     assert found and found == {(row.location_id, row.label): row.value for row in status}
