@@ -13,10 +13,13 @@ from millwright.llm.bin_packing import Pattern, pack_histogram
 from millwright.llm.documents import unpacked, whole_row
 from millwright.llm.encoders import Encoder, WordEncoder, per_worker
 from millwright.operators.ranking import with_place
+from millwright.session import session_settings
 from millwright.sources.scratch import materialize
 
 CAPACITY = 2048
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+# Token ids are small numbers in four bytes, which only a codec with entropy coding shrinks well.
+TIGHT_COMPRESSION = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 def cut_pieces(
@@ -61,7 +64,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     counts, and loses nothing to partitioning. The pieces are then numbered by length and matched with their places.
     Ties go by `doc_id`, and repeated pieces get a place each. Other columns pass through, and no rows give none.
     """
-    stored = materialize(pieces.select(F.monotonically_increasing_id().alias("row_id"), whole_row()))
+    with session_settings(pieces.sparkSession, TIGHT_COMPRESSION):
+        stored = materialize(pieces.select(F.monotonically_increasing_id().alias("row_id"), whole_row()))
     sizes = stored.select("row_id", "row.doc_id", "row.piece", "row.length")
     histogram = dict(sizes.groupBy(F.least("length", F.lit(capacity + 1))).count().collect())
     slots = _slots(pieces.sparkSession, pack_histogram(histogram, capacity))
