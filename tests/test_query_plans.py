@@ -77,7 +77,8 @@ def test_without_broadcasts_the_log_is_reduced_before_its_first_shuffle(spark, a
 
 def test_one_machine_of_a_fleet_too_large_to_broadcast_needs_no_shuffle(spark, awkward, capsys):
     many_more = spark.range(10**6).selectExpr("md5(string(id)) AS tag_name", "2L AS location_id")
-    fleet = Plant(awkward.readings, awkward.tags.unionByName(many_more, allowMissingColumns=True), awkward.locations)
+    log = awkward.readings.unionByName(many_more.selectExpr("tag_name AS tag"), allowMissingColumns=True)
+    fleet = Plant(log, awkward.tags.unionByName(many_more, allowMissingColumns=True), awkward.locations)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1MB"}):
         for plant, is_shuffled in ((fleet, True), (fleet.machine(3), False)):
             labelled_readings(plant).explain()
