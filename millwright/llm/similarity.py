@@ -1,8 +1,8 @@
 """An exact Jaccard join on word shingles, and the groups of near duplicates that it gives.
 
 A document's set holds its distinct shingles of `width` words, with A-Z in lower case; a text with fewer words is one
-shingle. Two documents link when their Jaccard similarity reaches `threshold`. Nothing is sampled or capped: filters only
-rule out pairs that cannot link. Documents with equal sets are compared as one.
+shingle. Two documents link when their Jaccard similarity reaches `threshold`. Nothing is sampled or capped: filters
+only rule out pairs that cannot link. Documents with equal sets are compared as one.
 
 A null or blank text has an empty set and links with nothing, and a text of any length is used whole. A similarity of
 exactly the threshold links. Rows without an id come last, and repeated rows get the same result. Other columns are not
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from millwright.llm.components import smallest_reachable
 from millwright.llm.documents import LAST_ID, row_key, unpacked, whole_row
 from millwright.llm.shingles import shingle_sets
-from millwright.llm.tiles import join_on_tile, similar_in_tiles, tile_members
+from millwright.llm.tiles import join_on_tile, probing_from_centres, similar_in_tiles, tile_members, with_signatures
+from millwright.operators.joins import lookup
 from millwright.sources.scratch import materialize, result_only
 
 WIDTH = 5
@@ -56,8 +57,8 @@ def similar_pairs(docs: DataFrame, width: int = WIDTH, threshold: float = THRESH
 
     firsts = sets.select("set_id", "first")
     ends = links.join(firsts, "set_id").join(firsts.toDF("other_id", "second"), "other_id")
-    ordered = ends.select(F.least("first", "second").alias("low"), F.greatest("first", "second").alias("high"), "jaccard")
-    named = described.join(sets.select("digest", "first"), "digest", "left").withColumn("first", F.coalesce("first", "key"))
+    ordered = ends.withColumns({"low": F.least("first", "second"), "high": F.greatest("first", "second")})
+    named = _with_first(described, sets.select("digest", "first"))
     return (
         ordered.select(_doc_id("low", "representative"), _doc_id("high", "other"), "jaccard"),
         named.select(_doc_id("key", "doc_id"), _doc_id("first", "representative")),
@@ -80,6 +81,7 @@ def _distinct_sets(described: DataFrame) -> DataFrame:
         described.filter(F.col("shared").isNotNull())
         .groupBy("digest")
         .agg(F.min("key").alias("first"), *(F.first(name).alias(name) for name in ("n_shingles", "shared", "prefix")))
+        .transform(with_signatures)
         .withColumn("set_id", F.monotonically_increasing_id())
     )
 
@@ -90,9 +92,13 @@ def _groups(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     sets = _distinct_sets(described)
     placed = sets.select("set_id", "digest", "first").join(_components(sets, threshold), "set_id")
     firsts = placed.drop("first").join(placed.groupBy("component").agg(F.min("first").alias("first")), "component")
-    return described.join(firsts, "digest", "left").select(
-        "key", "repeats", "n_shingles", F.coalesce("first", "key").alias("first")
-    )
+    return _with_first(described, materialize(firsts.select("digest", "first")))
+
+
+def _with_first(described: DataFrame, firsts: DataFrame) -> DataFrame:
+    """A set that has no partner is its own first. The join is salted, as one set may have masses of copies."""
+    documents = described.select("key", "repeats", "n_shingles", "digest")
+    return lookup(documents, firsts, "digest", "key", "left").withColumn("first", F.coalesce("first", "key"))
 
 
 def _components(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -104,26 +110,24 @@ def _components(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     members = materialize(tile_members(sets, threshold))
     components = sets.select("set_id", F.col("set_id").alias("component"))
-    typical = F.struct("n_rarer", "set_id")
 
     def connect(probing: DataFrame) -> DataFrame:
         links = similar_in_tiles(probing, sets, threshold)
-        ends = links.join(components.toDF("set_id", "node"), "set_id").join(components.toDF("other_id", "other"), "other_id")
+        ends = links.join(components.toDF("set_id", "node"), "set_id")
+        ends = ends.join(components.toDF("other_id", "other"), "other_id")
         roots = smallest_reachable(ends).toDF("component", "root")
         merged = components.join(roots, "component", "left")
         return materialize(merged.select("set_id", F.coalesce("root", "component").alias("component")))
 
-    centres = members.groupBy("tile").agg(F.min_by("set_id", typical).alias("centre"), F.lit(1).alias("n_probes"))
-    from_centre = {"component": F.col("set_id"), "is_probe": F.col("set_id") == F.col("centre")}
-    components = connect(join_on_tile(members, centres).withColumns(from_centre))
+    components = connect(probing_from_centres(members))
 
     quota = PROBE_GROWTH
     while True:
         labelled = members.join(components, "set_id")
-        parts = labelled.groupBy("tile", "component").count()
+        parts = labelled.groupBy("tile", "n_members", "component").count()
         strays = (F.sum("count") - F.max("count")).alias("n_strays")
         main = F.max_by("component", F.struct("count", "component")).alias("main")
-        unfinished = materialize(parts.groupBy("tile").agg(main, strays).filter("n_strays > 0"))
+        unfinished = materialize(parts.groupBy("tile", "n_members").agg(main, strays).filter("n_strays > 0"))
         most_strays = unfinished.agg(F.max("n_strays")).first()[0] or 0
         if most_strays:
             is_drawn = F.pmod(F.xxhash64("set_id", F.lit(quota)), F.col("n_strays")) < quota
@@ -131,8 +135,9 @@ def _components(sets: DataFrame, threshold: Fraction) -> DataFrame:
                 "is_probe": (F.col("component") != F.col("main")) & is_drawn,
                 "n_probes": F.least("n_strays", F.lit(quota)),
             }
-            components = connect(materialize(join_on_tile(labelled, unfinished).withColumns(from_strays)))
+            components = connect(join_on_tile(labelled, unfinished).withColumns(from_strays))
         if most_strays <= quota:
             return components
-        members = materialize(join_on_tile(members, unfinished.filter(F.col("n_strays") > quota).select("tile")))
+        crowded = unfinished.filter(F.col("n_strays") > quota).select("tile", "n_members")
+        members = materialize(join_on_tile(members, crowded))
         quota *= PROBE_GROWTH

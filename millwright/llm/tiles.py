@@ -5,7 +5,7 @@ sets that reach the threshold always meet in some tile. The signature of a set f
 signatures differ in no more bits than the sets do in shingles (Sandes, Teodoro and Melo, 2020).
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millwright.operators.joins import lookup
 from millwright.operators.partitions import spread
 from millwright.sources.scratch import materialize
 
@@ -20,17 +21,21 @@ from millwright.sources.scratch import materialize
 CELL_SIDE = 512
 # A signature has four to eight bits per shingle, up to this many bytes.
 LONGEST_SIGNATURE = 1 << 15
-# The sets of a tile are spread over this many salts when they are joined on it.
-TILE_SALTS = 16
+
+
+def with_signatures(sets: DataFrame) -> DataFrame:
+    """Add the number of `shared` shingles as `n_shared`, and their bitmap as `signature`."""
+    n_shared = (F.octet_length("shared") / 8).cast("bigint")
+    return sets.withColumns({"n_shared": n_shared, "signature": F.arrow_udf(_signatures, "binary")("shared")})
 
 
 def tile_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """One row per `tile` and `set_id`, with `n_shingles`, `n_shared`, `signature` and the tile's `n_members`.
+    """One row per `tile` and `set_id`, with the tile's `n_members`.
 
     `n_rarer` counts the set's shingles that come before the tile's own. Tiles of one set are left out, and so are all
     but one of the tiles that have the same members, as near copies meet at nearly every shingle of their prefixes.
     """
-    size, n_shared = F.col("n_shingles"), (F.octet_length("shared") / 8).cast("bigint")
+    size, n_shared = F.col("n_shingles"), F.col("n_shared")
     smallest_partner = F.ceil(size * threshold.numerator / threshold.denominator)
     postings = (
         sets.select("set_id", size, (size - n_shared).alias("n_own"), F.posexplode("prefix").alias("place", "shingle"))
@@ -48,16 +53,30 @@ def tile_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .agg(F.min("tile").alias("tile"))
         .select("tile", "n_members")
     )
-    signature = F.arrow_udf(_signatures, "binary")("shared").alias("signature")
-    signed = sets.select("set_id", size, n_shared.alias("n_shared"), signature)
-    return join_on_tile(postings, tiles).join(signed, "set_id")
+    return lookup(postings, tiles, "tile", spread_by="set_id")
 
 
 def join_on_tile(members: DataFrame, tiles: DataFrame) -> DataFrame:
-    """Add the columns of a table with one row per tile. A large tile is salted, and adaptive execution splits the rest."""
-    salted = members.withColumn("salt", F.pmod(F.hash("set_id"), F.lit(TILE_SALTS)))
-    copies = tiles.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(TILE_SALTS - 1))))
-    return salted.join(copies, ["tile", "salt"]).drop("salt")
+    """Add the columns of a table with one row per `tile` and its `n_members`, salted in proportion to that number."""
+    salts = F.ceil(F.col("n_members") / CELL_SIDE)
+    salted = members.withColumn("salt", F.pmod(F.xxhash64("set_id"), salts))
+    copies = tiles.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies.drop("n_members"), ["tile", "salt"]).drop("salt")
+
+
+def probing_from_centres(members: DataFrame) -> DataFrame:
+    """Make the most typical member of each tile its only probe. Tiles of like size with the same probe become one."""
+    most_typical = F.min_by("set_id", F.struct("n_rarer", "set_id"))
+    centres = members.groupBy("tile", "n_members").agg(most_typical.alias("centre"))
+    rounded_size = F.ceil(F.col("n_members") / CELL_SIDE) * CELL_SIDE
+    probing = {
+        "tile": F.xxhash64("centre", rounded_size),
+        "n_members": rounded_size,
+        "n_probes": F.lit(1),
+        "is_probe": F.col("set_id") == F.col("centre"),
+        "component": F.col("set_id"),
+    }
+    return join_on_tile(members, centres).withColumns(probing).select("set_id", *probing).distinct()
 
 
 def similar_in_tiles(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -73,7 +92,8 @@ def similar_in_tiles(members: DataFrame, sets: DataFrame, threshold: Fraction) -
         return (_verified(batch, threshold) for batch in batches)
 
     cell = "tile", "row", "column"
-    pairs = spread(_grid(members), *cell).groupBy(*cell).applyInArrow(bound, "set_id bigint, other_id bigint")
+    cells = spread(_grid(members.join(sets, "set_id")), *cell).groupBy(*cell)
+    pairs = cells.applyInArrow(bound, "set_id bigint, other_id bigint")
     arrays = sets.select("set_id", "n_shingles", "shared")
     others = arrays.toDF("other_id", "other_n_shingles", "other_shared")
     candidates = pairs.distinct().join(others, "other_id").join(arrays, "set_id")
@@ -97,15 +117,16 @@ def _signatures(shared: pa.Array) -> pa.Array:
 def _grid(members: DataFrame) -> DataFrame:
     """Send each probe to one row of its tile's cells, and each member to one column."""
 
-    def stripes(count: str) -> tuple[Column, Column]:
-        total = F.ceil(F.col(count) / CELL_SIDE)
-        return F.pmod(F.xxhash64("set_id"), total), F.explode(F.sequence(F.lit(0), total - 1))
+    def cells(own: str, every: str, cell: Callable[[Column, Column], tuple]) -> Column:
+        own_stripes, all_stripes = (F.ceil(F.col(count) / CELL_SIDE) for count in (own, every))
+        own_stripe = F.pmod(F.xxhash64("set_id"), own_stripes)
+        places = F.transform(F.sequence(F.lit(0), all_stripes - 1), lambda stripe: F.struct(*cell(own_stripe, stripe)))
+        return places.cast("array<struct<row: bigint, column: bigint, is_probe: boolean>>")
 
-    (own_row, every_row), (own_column, every_column) = stripes("n_probes"), stripes("n_members")
-    carried = "tile", "set_id", "component", "n_shingles", "n_shared", "signature"
-    probes = members.filter("is_probe").select(*carried, own_row, every_column, F.lit(True))
-    targets = members.select(*carried, every_row, own_column, F.lit(False))
-    return probes.union(targets).toDF(*carried, "row", "column", "is_probe")
+    as_probe = cells("n_probes", "n_members", lambda row, column: (row, column, F.lit(True)))
+    as_target = cells("n_members", "n_probes", lambda column, row: (row, column, F.lit(False)))
+    both = F.when(F.col("is_probe"), F.concat(as_probe, as_target)).otherwise(as_target)
+    return members.select("tile", "set_id", "component", "n_shingles", "n_shared", "signature", F.inline(both))
 
 
 def _reaches(overlap: np.ndarray, both_sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -114,7 +135,8 @@ def _reaches(overlap: np.ndarray, both_sizes: np.ndarray, threshold: Fraction) -
 
 def _within_bound(cell: pa.Table, threshold: Fraction) -> pa.Table:
     """The pairs of a cell whose greatest possible overlap reaches the threshold."""
-    ids, components, sizes, shared = (cell[name].to_numpy() for name in ("set_id", "component", "n_shingles", "n_shared"))
+    ids, components = cell["set_id"].to_numpy(), cell["component"].to_numpy()
+    sizes, shared = cell["n_shingles"].to_numpy(), cell["n_shared"].to_numpy()
     signatures = [np.frombuffer(signature, np.uint64) for signature in cell["signature"].to_pylist()]
     # Folding a signature in half by XOR gives the set's signature of half the length.
     length = min(map(len, signatures))
