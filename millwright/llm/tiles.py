@@ -93,10 +93,11 @@ def similar_in_tiles(members: DataFrame, sets: DataFrame, threshold: Fraction) -
 
     cell = "tile", "row", "column"
     cells = spread(_grid(members.join(sets, "set_id")), *cell).groupBy(*cell)
-    pairs = cells.applyInArrow(bound, "set_id bigint, other_id bigint")
+    # Stored pairs have a known size, so when they are few, only the arrays that they need are shuffled.
+    pairs = materialize(cells.applyInArrow(bound, "set_id bigint, other_id bigint").distinct())
     arrays = sets.select("set_id", "n_shingles", "shared")
-    others = arrays.toDF("other_id", "other_n_shingles", "other_shared")
-    candidates = pairs.distinct().join(others, "other_id").join(arrays, "set_id")
+    others = arrays.toDF("other_id", "other_n_shingles", "other_shared").join(pairs, "other_id", "left_semi")
+    candidates = arrays.join(pairs, "set_id").join(others, "other_id")
     return candidates.mapInArrow(intersect, "set_id bigint, other_id bigint, jaccard double")
 
 
