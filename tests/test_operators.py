@@ -106,3 +106,13 @@ def test_find_phrases(spark, lengths):
         frame(spark, [(phrase,) for phrase in phrases], "phrase string"),
     )
     assert_same_rows(found, arrow_table(expected, "phrase string, number int, next_character string"))
+
+
+def test_a_phrase_that_most_texts_hold_is_joined_in_many_tasks(spark, large_cluster):
+    name = F.when(F.col("id") % 10 > 0, "Caldeira 7").otherwise("Prensa 1")
+    texts = spark.range(20_000).withColumn("text", F.concat(name, F.lit("?")))
+    found = find_phrases(texts, frame(spark, [("Caldeira 7",), ("Prensa 1",), ("Moinho 2",)], "phrase string"))
+    counts = found.groupBy("phrase", F.spark_partition_id()).count().collect()
+    hot = [row["count"] for row in counts if row.phrase == "Caldeira 7"]
+    assert (sum(hot), sum(row["count"] for row in counts)) == (18_000, 20_000)
+    assert len(hot) == 3 and max(hot) < 0.6 * sum(hot)
