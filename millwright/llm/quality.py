@@ -158,11 +158,13 @@ def _first_level(control: RiskControl) -> Column:
 
 
 def _repeated_words(all_words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Windows are sorted by hash, so a long text costs n log n."""
+    """How many words lie in a window that occurs twice.
 
-    def hashed_window(_: Column, start: Column) -> Column:
-        window = (F.get(all_words, start + shift) for shift in range(REPEAT_WINDOW))
-        return F.struct(F.xxhash64(*window).alias("hash"), start.alias("start"))
+    A hash set tells whether any does. If so, the windows are sorted by hash to find them, so a long text costs n log n.
+    """
+
+    def window_hash(opener: Column, start: Column) -> Column:
+        return F.xxhash64(opener, *(F.get(all_words, start + shift) for shift in range(1, REPEAT_WINDOW)))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, i: Column) -> Column:
@@ -174,5 +176,10 @@ def _repeated_words(all_words: Column) -> Column:
         new_words = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(new_words, F.lit(0), lambda total, count: total + count)
 
+    def in_repeats(hashes: Column) -> Column:
+        windows = F.transform(hashes, lambda hashed, start: F.struct(hashed.alias("hash"), start.alias("start")))
+        has_repeat = F.size(F.array_distinct(hashes)) < F.size(hashes)
+        return F.when(has_repeat, let(let(F.sort_array(windows), repeated_starts), covered)).otherwise(0)
+
     openers = F.slice(all_words, 1, F.greatest(F.size(all_words) - REPEAT_WINDOW + 1, F.lit(0)))
-    return let(let(F.sort_array(F.transform(openers, hashed_window)), repeated_starts), covered)
+    return let(F.transform(openers, window_hash), in_repeats)
