@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.analytics.readings import greatest_per_time
-from millwright.analytics.reliability import state_moments, up_and_down_runs
+from millwright.analytics.reliability import up_and_down_runs
 from millwright.functions.clock import in_hours, in_minutes, minute_of, shift_of
 from millwright.functions.numbers import is_finite, or_zero, ratio
 from millwright.functions.rules import first_match
 from millwright.functions.sensors import COUNTER_LABELS, PRODUCT_LABELS, has_label, value_of
-from millwright.functions.states import any_failure_labels
+from millwright.functions.states import any_failure_labels, state_priority
 from millwright.operators.joins import lookup
 from millwright.operators.timeline import as_of, carry_forward, runs, with_previous
 from millwright.sources.plant import Plant
@@ -137,12 +137,12 @@ def campaign_results(plant: Plant, skus: DataFrame) -> DataFrame:
 
 def campaign_oee(plant: Plant, skus: DataFrame) -> DataFrame:
     """Each campaign's overall equipment effectiveness: availability times performance times quality, unclipped."""
-    lines = plant.extract(*OUTPUT_LABELS, *PRODUCT_LABELS)
+    lines, moments = _samples_and_moments(plant, *OUTPUT_LABELS, *PRODUCT_LABELS)
     periods = _campaign_periods(lines)
     campaigns = (
         _with_totals(periods, _output(lines))
         .filter(F.col("period_end") > F.col("start_time"))
-        .join(_downtime(periods, plant), ["location_id", "start_time"], "left")
+        .join(_downtime(periods, moments), ["location_id", "start_time"], "left")
     )
     planned = in_minutes(F.col("period_end") - F.col("start_time"))
     up = planned - or_zero("down_minutes")
@@ -197,6 +197,19 @@ def _production_increases(plant: Plant) -> DataFrame:
     return increases(plant.with_labels("production").located, "location_id")
 
 
+def _samples_and_moments(plant: Plant, *labels: str) -> tuple[Plant, DataFrame]:
+    """From one pass over the log: the distinct samples of the sensors with these labels, and all `state_moments`.
+
+    Of the other sensors only the state matters, so they shrink to one stored row per location and time.
+    """
+    sample = [F.when(has_label(*labels), F.col(name)).alias(name) for name in ("tag", "value")]
+    priority = F.max(state_priority()).alias("priority")
+    reduced = materialize(plant.located.groupBy("location_id", "time", *sample).agg(priority))
+    samples = reduced.dropna(subset="tag").select("time", "tag", "value")
+    moments = reduced.dropna(subset="priority").groupBy("location_id", "time").agg(F.max("priority").alias("priority"))
+    return plant.with_labels(*labels).with_readings(samples), moments
+
+
 def _output(plant: Plant) -> DataFrame:
     """Units `produced` and `rejected` at each counter sample of a location."""
     counted = increases(plant.with_labels(*OUTPUT_LABELS).located, "location_id", "label")
@@ -230,14 +243,14 @@ def _with_totals(periods: DataFrame, measures: DataFrame) -> DataFrame:
     return periods.join(totals, ["location_id", "start_time"], "left")
 
 
-def _downtime(periods: DataFrame, plant: Plant) -> DataFrame:
+def _downtime(periods: DataFrame, moments: DataFrame) -> DataFrame:
     """The minutes of each period during which its location stood still.
 
     An overlap of a period and a stop begins where one of the two begins. So one ordered pass over all beginnings
     finds every overlap, without comparing each period with each stop.
     """
     stops = (
-        up_and_down_runs(state_moments(plant))
+        up_and_down_runs(moments)
         .filter("is_down")
         .select("location_id", F.col("start_time").alias("time"), F.coalesce("next_start", "last_time").alias("up_at"))
     )
