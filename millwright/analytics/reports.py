@@ -1,5 +1,7 @@
 """The operational reports: what is there, what failed, what runs hot, and how each machine stands now."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,11 +15,23 @@ from millwright.operators.hierarchy import subtree_totals
 from millwright.operators.joins import join_master
 from millwright.operators.ranking import with_place
 from millwright.operators.sizes import fits_broadcast
-from millwright.sources.plant import Plant
+from millwright.sources.plant import Plant, in_period
+from millwright.sources.scratch import materialize
 
 # A machine's current picture is made up of this many of its newest readings.
 CURRENT_PICTURE = 30
 
+# How many days the reports look back, unless they are told otherwise.
+MONTH = 30
+WEEK = 7
+
+
+class RecentTallies(NamedTuple):
+    """All tallies of the last month, for `rank_failures`, and those of one label in the last week, for `rank_peaks`."""
+
+    month: DataFrame
+    week_of_label: DataFrame
+
 
 def machine_directory(locations: DataFrame, tags: DataFrame) -> DataFrame:
     """All machines, placed by name, with the number of sensors and of critical sensors on each."""
@@ -37,45 +51,64 @@ def sensor_directory(locations: DataFrame, tags: DataFrame) -> DataFrame:
     return with_place(rows, F.asc_nulls_last("location_id"), F.asc("tag_name"))
 
 
-def failure_summary(plant: Plant, days: int = 30, shown: int | None = None) -> DataFrame:
+def recent_tallies(plant: Plant, label: str) -> RecentTallies:
+    """Reduce the last month of the log in one pass, to a few stored rows per location that several reports share."""
+    this_week = in_period(plant.days_ago(WEEK), None).alias("this_week")
+    is_chosen = (F.col("this_week") & has_label(label)).alias("is_chosen")
+    tallies = plant.last_days(MONTH).tallies(known_info(), this_week)
+    month = materialize(tallies.groupBy("location_id", "info", is_chosen).agg(*merged()))
+    return RecentTallies(month, month.filter("is_chosen"))
+
+
+def failure_summary(plant: Plant, days: int = MONTH, shown: int | None = None) -> DataFrame:
     """Locations placed by their critical failures of the last days, with their anomalies and warnings.
 
     To get only the first few, give their number as `shown`, and the rest of the fleet is not sorted.
     """
-    counts = plant.named(plant.last_days(days).tallies(known_info()).groupBy("location_id").agg(*trouble_counts()))
+    return rank_failures(plant, plant.last_days(days).tallies(known_info()), shown)
+
+
+def rank_failures(plant: Plant, tallies: DataFrame, shown: int | None = None) -> DataFrame:
+    """`failure_summary` of any tallies that have `location_id` and `info`."""
+    counts = plant.named(tallies.groupBy("location_id").agg(*trouble_counts()))
     order = F.desc("critical_failures"), F.asc("location_id")
     if shown is None:
         return with_place(counts, *order)
     return counts.orderBy(*order).limit(shown).withColumn("place", F.count("*").over(Window.orderBy(*order)))
 
 
-def highest_values(plant: Plant, label: str, days: int = 7) -> DataFrame:
+def highest_values(plant: Plant, label: str, days: int = WEEK) -> DataFrame:
     """Locations placed by the highest value that their sensors of one label showed in the last days."""
+    return rank_peaks(plant, plant.last_days(days).with_labels(label).tallies())
+
+
+def rank_peaks(plant: Plant, tallies: DataFrame) -> DataFrame:
+    """`highest_values` of any tallies that have `location_id`."""
     extremes = (
-        plant.last_days(days)
-        .with_labels(label)
-        .tallies()
-        .filter(has_value())
+        tallies.filter(has_value())
         .groupBy("location_id")
         .agg(mean_value().alias("mean_value"), *merged("max_value", "min_value"))
     )
     return with_place(plant.named(extremes), F.desc("max_value"), F.asc("location_id"))
 
 
-def top_temperatures(plant: Plant, days: int = 7) -> DataFrame:
+def top_temperatures(plant: Plant, days: int = WEEK) -> DataFrame:
     """Locations placed by peak temperature, with the alert level of that peak."""
+    return with_temperature_alert(highest_values(plant, "temperature", days))
+
+
+def with_temperature_alert(peaks: DataFrame) -> DataFrame:
+    """Add to ranked temperatures the `alert` level of each peak."""
     alert = F.coalesce(temperature_alert(F.col("max_value")), F.lit("normal")).alias("alert")
-    return highest_values(plant, "temperature", days).select(
-        "location_id", "location_name", "mean_value", "max_value", "min_value", alert, "place"
-    )
+    return peaks.select("location_id", "location_name", "mean_value", "max_value", "min_value", alert, "place")
 
 
-def top_vibrations(plant: Plant, days: int = 7) -> DataFrame:
+def top_vibrations(plant: Plant, days: int = WEEK) -> DataFrame:
     """Locations placed by peak vibration."""
     return highest_values(plant, "vibration", days).drop("min_value")
 
 
-def week_failures(plant: Plant, days: int = 7, shown: int = 30) -> DataFrame:
+def week_failures(plant: Plant, days: int = WEEK, shown: int = 30) -> DataFrame:
     """The newest failure and anomaly readings, with the number of critical ones among them and in the whole period."""
     troubled = plant.last_days(days).where(reports_state("failure", "pre_failure"))
     is_critical = reports_state("failure")

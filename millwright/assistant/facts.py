@@ -5,7 +5,7 @@ question text ever becomes part of a query. The lines are in Portuguese, like th
 """
 
 from dataclasses import replace
-from functools import reduce
+from functools import cache, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -64,11 +64,12 @@ def _asked_intents(questions: DataFrame) -> dict[str, int]:
 
 
 def _intent_facts(asked: dict[str, int], plant: Plant, week: DataFrame | None) -> DataFrame:
+    tallies = cache(lambda: reports.recent_tallies(plant, "temperature"))
     gatherers = {
-        "temperature": lambda: _temperatures(plant),
+        "temperature": lambda: _temperatures(plant, tallies().week_of_label),
         "week_failures": lambda: _week_failures(week),
         "machine_list": lambda: _machine_list(plant),
-        "failure_summary": lambda: _failure_ranking(plant),
+        "failure_summary": lambda: _failure_ranking(plant, tallies().month),
     }
     parts = [gather().withColumn("intent", F.lit(name)) for name, gather in gatherers.items() if name in asked]
     if words := [word for word in MACHINE_WORDS if word in asked]:
@@ -97,9 +98,9 @@ def _named_machines(questions: DataFrame, plant: Plant) -> DataFrame:
     return facts.select("question_id", *pictures.columns)
 
 
-def _temperatures(plant: Plant) -> DataFrame:
+def _temperatures(plant: Plant, tallies: DataFrame) -> DataFrame:
     line = F.format_string("%s: pico de %.1f °C e média de %.1f °C (%s)", _name(), "max_value", "mean_value", "alert")
-    return _facts(reports.top_temperatures(plant), "alert", "max_value", line)
+    return _facts(reports.with_temperature_alert(reports.rank_peaks(plant, tallies)), "alert", "max_value", line)
 
 
 def _week_failures(week: DataFrame) -> DataFrame:
@@ -113,8 +114,8 @@ def _machine_list(plant: Plant) -> DataFrame:
     return _facts(reports.machine_directory(plant.locations, plant.tags), "location_name", None, line)
 
 
-def _failure_ranking(plant: Plant) -> DataFrame:
-    worst = reports.failure_summary(plant, shown=FAILURE_RANKING_SHOWN)
+def _failure_ranking(plant: Plant, tallies: DataFrame) -> DataFrame:
+    worst = reports.rank_failures(plant, tallies, shown=FAILURE_RANKING_SHOWN)
     line = F.format_string("%s: %d leituras em falha crítica", _name(), "critical_failures")
     return _facts(worst, "location_name", "critical_failures", line)
 
