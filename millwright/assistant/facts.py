@@ -100,7 +100,8 @@ def _named_machines(questions: DataFrame, plant: Plant) -> DataFrame:
 
 def _temperatures(plant: Plant, tallies: DataFrame) -> DataFrame:
     line = F.format_string("%s: pico de %.1f °C e média de %.1f °C (%s)", _name(), "max_value", "mean_value", "alert")
-    return _facts(reports.with_temperature_alert(reports.rank_peaks(plant, tallies)), "alert", "max_value", line)
+    peaks = reports.with_temperature_alert(reports.rank_peaks(plant, tallies))
+    return _facts(peaks, "alert", "max_value", line)
 
 
 def _week_failures(week: DataFrame) -> DataFrame:

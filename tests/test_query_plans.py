@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether a query holds up on a large cluster."""
 
+from collections.abc import Callable
 from unittest import mock
 
 import pytest
@@ -8,19 +9,32 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from millwright import Plant
 from millwright.analytics.dataset import dataset_rows
 from millwright.analytics.readings import labelled_readings
+from millwright.assistant.facts import fact_context
+from millwright.assistant.intents import question_intents
 from millwright.plans import condition, production, quality, reliability, reports
 from millwright.plans.catalog import named_queries
 from millwright.session import session_settings
 from tests.awkward_plant import END
+from tests.building import column, frame
 
 QUERIES = named_queries()
 TOPICS = {topic.__name__ for topic in (condition, production, quality, reliability, reports)}
 
 
 def executed_plans(spark, name: str, data_dir: str) -> str:
+    return final_plans(lambda: QUERIES[name](spark, data_dir))
+
+
+def log_scans(spark, query: Callable[[], DataFrame]) -> int:
+    """How often the plans read the log itself, and not a reduced copy. The search for the present is not among them."""
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        return final_plans(query).count("/readings.parquet], PartitionFilters")
+
+
+def final_plans(query: Callable[[], DataFrame]) -> str:
     """The final plans of a query and of everything that it writes to scratch space on the way."""
     with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
-        result = QUERIES[name](spark, data_dir)
+        result = query()
 
     def final_plan(rows: DataFrame) -> str:
         rows.collect()
@@ -66,6 +80,18 @@ def test_the_log_is_scanned_once(spark, small_dir, name):
     assert executed_plans(spark, name, small_dir).count("FileScan parquet [time") == 1
 
 
+def test_campaigns_output_and_downtime_share_one_scan_of_the_log(spark, awkward_dir):
+    assert log_scans(spark, lambda: production.campaign_oee(spark, awkward_dir)) == 1
+
+
+def test_temperature_and_failure_facts_share_one_scan_of_the_log(spark, awkward):
+    # The questions are made up for the test. Each has one intent.
+    rows = [(1, END, "Qual a temperatura?"), (2, END, "Quantas falhas?")]
+    asked = frame(spark, rows, "question_id bigint, asked_at timestamp_ntz, question string")
+    assert column(question_intents(asked), "intent") == ["failure_summary", "temperature"]
+    assert log_scans(spark, lambda: fact_context(asked, awkward)) == 1
+
+
 @pytest.mark.parametrize(
     "name",
     ["failure_summary", "top_vibrations", "area_rollup", "hourly_label_table", "health_score", "series_fill"],
