@@ -139,8 +139,7 @@ def test_reports_can_run_as_of_an_earlier_time(spark):
 
 
 @pytest.mark.parametrize("days_silent", [0, 30])
-def test_the_present_of_a_large_log_is_found_whether_or_not_it_is_still_fed(spark, monkeypatch, days_silent):
-    monkeypatch.setattr("millwright.sources.plant.LARGE_LOG_BYTES", 0)
+def test_the_present_of_a_large_log_is_found_whether_or_not_it_is_still_fed(spark, days_silent):
     newest = datetime.now() - timedelta(days_silent)
     assert one_machine(spark, [(newest - timedelta(days), "flow") for days in (9, 0, 1)]).now == newest
 
