@@ -1,5 +1,6 @@
+import math
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -168,3 +169,26 @@ def test_a_lost_checkpoint_is_reported_instead_of_skipping_data(spark, warehouse
     write_increment(rows, 5, step)
     with pytest.raises(RuntimeError, match="checkpoint"):
         write_increment(rows, 0, step)
+
+
+def state_records(spark, warehouse, inbox, job) -> int:
+    """How many records a job puts in the state store for two days of one sensor's minutes."""
+    rows = [(at(minutes=minute), "flow", minute, "normal", at(days=2)) for minute in range(2 * 1440)]
+    pq.write_table(arrow_table(rows, "readings"), inbox / "load.parquet")
+    writer = job(one_machine(spark, rows).with_readings(reading_stream(spark, str(inbox))), warehouse)
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query.recentProgress[0].stateOperators[0].numRowsUpdated
+
+
+def test_the_seen_minutes_of_a_sensor_take_one_state_record_a_day(spark, warehouse, inbox):
+    assert state_records(spark, warehouse, inbox, readings.first_per_minute) == 2
+    assert warehouse.live_readings.read().count() == 2 * 1440
+
+
+def test_first_readings_are_stored_unchanged(spark, warehouse):
+    far = datetime(2999, 1, 1, 0, 0, 0, 7)
+    values = [(at(), math.nan), (at(minutes=1), None), (at(minutes=2), -math.inf), (far, 1.5)]
+    plant = one_machine(spark, [(time, "flow", value, None, at()) for time, value in 2 * values])
+    replay(plant, warehouse, readings.first_per_minute)
+    assert repr(tuples(warehouse.live_readings.read(), "time", "value")) == repr(values)
