@@ -11,6 +11,7 @@ from millwright.functions.rules import first_match
 from millwright.functions.sensors import ANALOG_LABELS, DISCRETE_LABELS, has_label
 from millwright.functions.states import failure_labels, known_info, machine_state, state_counts, window_labels
 from millwright.functions.tallies import has_value, mean_value, merged
+from millwright.operators.partitions import by_size
 from millwright.operators.timeline import runs
 from millwright.sources.plant import Plant
 
@@ -60,13 +61,15 @@ def keep_last(readings: DataFrame) -> DataFrame:
     """One row per tag and time, from the latest load, with the number of `copies` and whether they disagree.
 
     Within a load the greatest value wins, then the smallest info, with nulls last. Non-finite values become null.
+    Each task gets one stretch of time, so storing the result by day takes no further shuffle.
     """
     value, info = F.col("value"), F.col("info")
     age = F.col("time") - F.col("loaded_at")
     preference = F.struct(age, value.isNull(), -value, info.isNull(), info, value, "loaded_at")
     content = F.struct(value, info)
     return (
-        readings.withColumn("value", finite())
+        by_size(readings, "time", "tag", in_ranges=True)
+        .withColumn("value", finite())
         .groupBy("time", "tag")
         .agg(
             F.min(preference).alias("kept"),

@@ -52,7 +52,7 @@ class Warehouse:
 
         # The sensor log and its intake.
         self.readings = self._table("readings", SCHEMAS["readings"], time_column="time")
-        self.compacted_readings = self._table("compacted_readings", time_column="time")
+        self.compacted_readings = self._table("compacted_readings", time_column="time", arrive_by_day=True)
         self.valid_samples = self._table("valid_samples")
         self.quarantine = self._table("quarantine")
 

@@ -1,16 +1,27 @@
 """How often the large jobs move their rows, and how much of them one task gets."""
 
+from unittest import mock
+
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from millwright.analytics.matrix import feature_scales, scaled_matrix
+from millwright.jobs import ingest
 from millwright.jobs.dataset import store_dataset
 from millwright.jobs.features import build_features
+from millwright.operators.sizes import source_bytes
 from millwright.sources.scratch import materialize
 
 pytestmark = pytest.mark.usefixtures("large_cluster")
 
 
+@pytest.fixture
+def tasks(awkward, monkeypatch) -> int:
+    """Make the awkward log count as so large that it needs this many tasks."""
+    monkeypatch.setattr("millwright.operators.partitions.FILE_BYTES_PER_TASK", source_bytes(awkward.readings) // 20)
+    return 20
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
@@ -26,3 +37,11 @@ def test_a_matrix_shuffles_features_and_scales_once_each(awkward, warehouse):
     assert shuffles(scaled_matrix(features, scales)) == 2
     assert scaled_matrix(features.filter("hour > 23"), scales).collect() == []
     assert {len(row.features) for row in scaled_matrix(features, scales.filter("position < 0")).collect()} == {0}
+
+
+def test_compacting_shuffles_the_log_once_into_tasks_that_follow_its_size(awkward, warehouse, tasks):
+    with mock.patch.object(DataFrameWriter, "save", autospec=True, side_effect=DataFrameWriter.save) as save:
+        compacted = ingest.compact_readings(awkward.readings, warehouse)
+    written = save.call_args.args[0]._df
+    assert shuffles(written) == 1 and written.rdd.getNumPartitions() >= tasks
+    assert sum(row.copies for row in compacted.collect()) == awkward.readings.count()
