@@ -5,12 +5,15 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from millwright.analytics.dataset import dataset_rows
 from millwright.analytics.matrix import feature_scales, scaled_matrix
 from millwright.jobs import ingest
 from millwright.jobs.dataset import store_dataset
 from millwright.jobs.features import build_features
 from millwright.operators.sizes import source_bytes
+from millwright.session import session_settings
 from millwright.sources.scratch import materialize
+from tests.comparing import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("large_cluster")
 
@@ -45,3 +48,13 @@ def test_compacting_shuffles_the_log_once_into_tasks_that_follow_its_size(awkwar
     written = save.call_args.args[0]._df
     assert shuffles(written) == 1 and written.rdd.getNumPartitions() >= tasks
     assert sum(row.copies for row in compacted.collect()) == awkward.readings.count()
+
+
+def test_the_dataset_shuffles_tallies_by_tag_once_however_they_are_chunked(spark, awkward, monkeypatch):
+    rows = dataset_rows(awkward)
+    # The other one is that of the sensors.
+    assert plan_of(rows).count("Exchange hashpartitioning(tag") == 2
+    expected = rows.toArrow()
+    monkeypatch.setattr("millwright.operators.reducing.CHUNK_ROWS", 20)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_same_rows(dataset_rows(awkward), expected)
