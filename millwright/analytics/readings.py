@@ -1,17 +1,18 @@
 """Views of the sensor log: labelled, deduplicated, downsampled and compressed."""
 
 from datetime import datetime
+from math import gcd, lcm
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millwright.functions.clock import WINDOW, floor_time, window_start
+from millwright.functions.clock import WINDOW, floor_time, in_microseconds, window_start
 from millwright.functions.numbers import finite, is_finite, or_zero
-from millwright.functions.rules import first_match
 from millwright.functions.sensors import ANALOG_LABELS, DISCRETE_LABELS, has_label
 from millwright.functions.states import failure_labels, known_info, machine_state, state_counts, window_labels
-from millwright.functions.tallies import has_value, mean_value, merged
+from millwright.functions.tallies import has_value, mean_value, merged, tally_of_reading
 from millwright.operators.partitions import by_size
+from millwright.operators.reducing import reduce_in_tasks
 from millwright.operators.timeline import runs
 from millwright.sources.plant import Plant
 
@@ -81,20 +82,27 @@ def keep_last(readings: DataFrame) -> DataFrame:
 
 
 def sensor_rollups(readings: DataFrame, grains: dict[str, str] = GRAINS) -> DataFrame:
-    """Count, mean, minimum and maximum of each tag's finite values at every grain, in one scan and one shuffle."""
-    rows = readings.filter(is_finite())
+    """Count, mean, minimum and maximum of each tag's finite values at every grain, in one scan and one shuffle.
+
+    Only tallies of the finest step are shuffled, by tag and a stretch of time that no window reaches out of.
+    """
+    lengths = in_microseconds(readings.sparkSession, *grains.values())
+    step, stretch = (f"{common(*lengths)} microseconds" for common in (gcd, lcm))
+    folds = {"finite_count": "sum", "finite_sum": "sum", "min_value": "min", "max_value": "max"}
+    tallies = readings.filter(is_finite()).select("tag", floor_time("time", step).alias("step"), *tally_of_reading())
+    rows = reduce_in_tasks(tallies.drop("reading_count"), folds).withColumn("stretch", floor_time("step", stretch))
+    rows = by_size(rows, "tag", "stretch")
     for grain, length in grains.items():
-        rows = rows.withColumn(grain, floor_time("time", length))
+        rows = rows.withColumn(grain, floor_time("step", length))
+    windows = (F.struct(F.lit(grain).alias("grain"), F.col(grain).alias("window_start")) for grain in grains)
     return (
-        rows.groupingSets([["tag", grain] for grain in grains], "tag", *grains)
+        rows.select("tag", "stretch", *folds, F.inline(F.array(*windows)))
+        .groupBy("tag", "stretch", "grain", "window_start")
         .agg(
-            F.count("*").alias("reading_count"),
-            F.avg("value").alias("mean_value"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
+            F.sum("finite_count").alias("reading_count"),
+            mean_value().alias("mean_value"),
+            *merged("min_value", "max_value"),
         )
-        .withColumn("grain", first_match((F.col(grain).isNotNull(), grain) for grain in grains))
-        .withColumn("window_start", F.coalesce(*grains))
         .select("grain", "tag", "window_start", "reading_count", "mean_value", "min_value", "max_value")
     )
 

@@ -5,9 +5,9 @@ Every time in the library is a `timestamp_ntz`: the wall clock of the plant, wit
 move times that fall into a daylight-saving gap, so the helpers here are used in their place.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from millwright.functions.rules import first_match, translate
@@ -31,6 +31,12 @@ def floor_time(time: str | Column, every: str = WINDOW) -> Column:
     return F.window(time, every)["start"]
 
 
+def in_microseconds(spark: SparkSession, *lengths: str) -> list[int]:
+    """Window lengths such as `10 minutes` as numbers."""
+    spans = spark.range(1, numPartitions=1).select(*(F.expr(f"INTERVAL '{length}'") for length in lengths)).first()
+    return [span // timedelta.resolution for span in spans]
+
+
 def window_start(every: str = WINDOW) -> Column:
     """The window of a reading, as the column `window_start`."""
     return floor_time("time", every).alias("window_start")

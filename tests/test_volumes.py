@@ -5,6 +5,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from millwright.analytics import readings
 from millwright.analytics.dataset import dataset_rows
 from millwright.analytics.matrix import feature_scales, scaled_matrix
 from millwright.jobs import ingest
@@ -58,3 +59,13 @@ def test_the_dataset_shuffles_tallies_by_tag_once_however_they_are_chunked(spark
     monkeypatch.setattr("millwright.operators.reducing.CHUNK_ROWS", 20)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert_same_rows(dataset_rows(awkward), expected)
+
+
+def test_rollups_multiply_rows_only_after_the_shuffle_also_for_grains_that_do_not_nest(awkward, tasks):
+    grains = {"short": "14 minutes", "long": "1 hour"}
+    rollups = readings.sensor_rollups(awkward.readings, grains)
+    after, before = plan_of(rollups).split("Exchange ")
+    assert "Generate" in after and "Expand" not in before and rollups.rdd.getNumPartitions() >= tasks
+    for grain, length in grains.items():
+        means = rollups.filter(rollups.grain == grain).selectExpr("tag", "window_start", "mean_value AS value")
+        assert_same_rows(means, readings.sensor_series(awkward.readings, length))
