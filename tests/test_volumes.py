@@ -11,6 +11,7 @@ from millwright.analytics.matrix import feature_scales, scaled_matrix
 from millwright.jobs import ingest
 from millwright.jobs.dataset import store_dataset
 from millwright.jobs.features import build_features
+from millwright.ml.examples import feature_layouts, feature_vectors, stratified_split
 from millwright.operators.sizes import source_bytes
 from millwright.session import session_settings
 from millwright.sources.scratch import materialize
@@ -69,3 +70,9 @@ def test_rollups_multiply_rows_only_after_the_shuffle_also_for_grains_that_do_no
     for grain, length in grains.items():
         means = rollups.filter(rollups.grain == grain).selectExpr("tag", "window_start", "mean_value AS value")
         assert_same_rows(means, readings.sensor_series(awkward.readings, length))
+
+
+def test_split_examples_take_one_shuffle_of_the_dataset_and_one_of_the_layouts(awkward, warehouse):
+    store_dataset(awkward, warehouse)
+    dataset = warehouse.dataset.read()
+    assert shuffles(stratified_split(feature_vectors(dataset, materialize(feature_layouts(dataset))))) == 2
