@@ -31,6 +31,7 @@ class Table(Versioned):
     Rows that share `key` are replaced together. `time_column` partitions the files by day, and must be part of the key
     if there is one. Rows are shuffled into their days before they are written, unless they always `arrive_by_day`.
     Each file is ordered by `sort_column`. A table with declared `columns` reads as empty until it is first written.
+    `compression` names a codec for new files in place of the usual one of their format.
 
     Keyword arguments of a write are saved as notes, in the same step as its rows.
     """
@@ -41,6 +42,7 @@ class Table(Versioned):
     file_format: str = "parquet"
     arrive_by_day: bool = False
     sort_column: str | None = None
+    compression: str | None = None
 
     def read(self, since: date | None = None) -> DataFrame:
         """The current rows; with `since`, only the files of that day and later are listed and opened."""
@@ -147,6 +149,8 @@ class Table(Versioned):
             rows, partitions = rows.withColumn(DAY, F.to_date(self.time_column)), [DAY]
         if self.sort_column:
             rows, options = rows.sortWithinPartitions(*partitions, self.sort_column), options | SMALL_PAGES
+        if self.compression:
+            options = options | {"compression": self.compression}
         location = self._location(Folder(batch))
         rows.write.save(location, self.file_format, partitionBy=partitions or None, **options)
         if not self.time_column:

@@ -36,14 +36,18 @@ MACHINE_WINDOW = ("window_start", "location_id")
 
 
 class Warehouse:
-    """The stored tables under one root folder, each with its key and the column that partitions it by day."""
+    """The stored tables under one root folder, each with its key and the column that partitions it by day.
 
-    def __init__(self, spark: SparkSession, root: str):
+    As plain text, the CSV copy is many times the size of the dataset. A fleet should name a `csv_compression`.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, csv_compression: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         per_site = {"key": ("site",)}
         per_window = {"key": MACHINE_WINDOW, "time_column": "window_start"}
         per_tag_window = {"key": ("window_start", "tag"), "time_column": "window_start"}
+        as_csv = {"file_format": "csv", "compression": csv_compression}
 
         # Master data.
         self.locations = self._table("locations", **per_site)
@@ -58,7 +62,7 @@ class Warehouse:
 
         # Training data.
         self.dataset = self._table("dataset", DATASET, **per_window, arrive_by_day=True)
-        self.dataset_csv = self._table("dataset_csv", DATASET, **per_window, arrive_by_day=True, file_format="csv")
+        self.dataset_csv = self._table("dataset_csv", DATASET, **per_window, arrive_by_day=True, **as_csv)
         self.wide_dataset = self._table("wide_dataset", **per_window)
         self.wide_export = Artifact(spark, f"{self.root}/wide_export")
         self.features = self._table("features")
@@ -85,9 +89,9 @@ class Warehouse:
         self.live_scores = self._table("live_scores", LIVE_SCORES, ChangeLog, **per_window)
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> Warehouse:
+    def temporary(cls, spark: SparkSession, csv_compression: str | None = "gzip") -> Warehouse:
         """An empty warehouse in shared scratch space, for trial runs that must not touch the real one."""
-        return cls(spark, scratch_folder(spark))
+        return cls(spark, scratch_folder(spark), csv_compression)
 
     def tables(self) -> dict[str, Table]:
         """All tables by name, written or not."""

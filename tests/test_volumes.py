@@ -5,6 +5,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from millwright import Warehouse
 from millwright.analytics import readings
 from millwright.analytics.dataset import dataset_rows
 from millwright.analytics.matrix import feature_scales, scaled_matrix
@@ -76,3 +77,12 @@ def test_split_examples_take_one_shuffle_of_the_dataset_and_one_of_the_layouts(a
     store_dataset(awkward, warehouse)
     dataset = warehouse.dataset.read()
     assert shuffles(stratified_split(feature_vectors(dataset, materialize(feature_layouts(dataset))))) == 2
+
+
+def test_a_compressed_csv_copy_has_its_header_and_all_rows(spark, awkward):
+    warehouse = Warehouse.temporary(spark)
+    store_dataset(awkward, warehouse, csv=True)
+    files = warehouse.dataset_csv.read().inputFiles()
+    assert files and all(file.endswith(".csv.gz") for file in files)
+    assert spark.read.text(files[0]).first().value == ",".join(warehouse.dataset.read().columns)
+    assert_same_rows(warehouse.dataset_csv.read(), warehouse.dataset.read())
