@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from millwright import Warehouse
 from millwright.analytics import readings
 from millwright.analytics.dataset import dataset_rows
+from millwright.analytics.features import feature_table, health_score
 from millwright.analytics.matrix import feature_scales, scaled_matrix
 from millwright.jobs import ingest
 from millwright.jobs.dataset import store_dataset
@@ -86,3 +87,11 @@ def test_a_compressed_csv_copy_has_its_header_and_all_rows(spark, awkward):
     assert files and all(file.endswith(".csv.gz") for file in files)
     assert spark.read.text(files[0]).first().value == ",".join(warehouse.dataset.read().columns)
     assert_same_rows(warehouse.dataset_csv.read(), warehouse.dataset.read())
+
+
+def test_all_features_take_one_shuffle_and_agree_with_the_health_score(awkward, warehouse):
+    store_dataset(awkward, warehouse)
+    with_holes = warehouse.dataset.read().filter("hash(tag, window_start) % 3 != 0")
+    features, health = feature_table(with_holes), health_score(with_holes).drop("sensors")
+    assert shuffles(features) == 1
+    assert_same_rows(features.select(health.columns).dropna().distinct(), health)
