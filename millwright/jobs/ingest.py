@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millwright.analytics.readings import keep_last
 from millwright.functions.clock import clock_time, minute_of
+from millwright.functions.numbers import or_zero
 from millwright.functions.rules import first_match
 from millwright.functions.text import is_blank
 from millwright.operators.joins import lookup
@@ -123,10 +124,15 @@ def backfill_readings(
     )
     # Readings from before the oldest offer can neither block one nor make one late.
     stored = warehouse.readings.read(since=offers.agg(F.min(F.to_date("time"))).first()[0])
-    taken = stored.select("tag", minute_of("time").alias("minute_start")).distinct().join(offers, slot, "left_semi")
+    # A tag's day is one row, with a number per hour whose bits are the minutes that have a reading.
+    place = {"day": F.to_date("time"), "hour": F.hour("time"), "bit": F.expr("shiftleft(1L, minute(time))")}
+    hours = (F.bit_or(F.when(F.col("hour") == hour, F.col("bit")).otherwise(0)) for hour in range(24))
+    taken = stored.withColumns(place).groupBy("tag", "day").agg(F.array(*hours).alias("taken"))
     newest = stored.groupBy("tag").agg(F.max("time").alias("newest"))
     inserted = materialize(
-        offers.join(taken, slot, "left_anti")
+        offers.withColumns(place)
+        .join(taken, ["tag", "day"], "left")
+        .filter(or_zero(F.get("taken", "hour")).bitwiseAND(F.col("bit")) == 0)
         .join(newest, "tag", "left")
         .select(*offers.columns, (F.col("time") < F.col("newest")).eqNullSafe(True).alias("is_late"))
     )

@@ -82,7 +82,7 @@ def ingest_to_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the job to schedule after every load. The result starts at the window that was the newest before the run.
     """
     plant, warehouse = Plant.from_folder(spark, data_dir), Warehouse.temporary(spark)
-    warehouse.readings.replace(plant.readings)
+    warehouse.readings.load(plant.readings)
     jobs.store_dataset(plant, warehouse)
     high_water_mark = warehouse.dataset.newest()
     jobs.ingest_and_refresh(read_input(spark, data_dir, "inbound_readings"), plant.tags, plant.locations, warehouse)

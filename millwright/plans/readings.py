@@ -84,5 +84,5 @@ def _uploads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def _log_copy(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
-    warehouse.readings.replace(read_input(spark, data_dir, "readings"))
+    warehouse.readings.load(read_input(spark, data_dir, "readings"))
     return warehouse

@@ -1,13 +1,14 @@
 """Stored tables of plain Parquet or CSV files that can be replaced, appended to and upserted in one step."""
 
 from collections.abc import Sequence, Set
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millwright.operators.partitions import by_size
 from millwright.sources.files import SharedPath
 from millwright.sources.versions import BATCH, DAY, Folder, Manifest, Versioned
 
@@ -83,6 +84,10 @@ class Table(Versioned):
         before = self.manifest()
         self._publish(before, [], self._write(before, rows), _schema_of(rows), notes)
 
+    def load(self, rows: DataFrame, **notes) -> None:
+        """`replace` with a long history from files. They are read twice, to give each task a short stretch of time."""
+        replace(self, arrive_by_day=True).replace(by_size(rows, self.time_column, in_ranges=True), **notes)
+
     def replace_unless_empty(self, rows: DataFrame, **notes) -> bool:
         """Put `rows` in place of all stored days if there are any rows, and tell whether there were."""
         before = self.manifest()

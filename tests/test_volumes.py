@@ -17,6 +17,7 @@ from millwright.ml.examples import feature_layouts, feature_vectors, stratified_
 from millwright.operators.sizes import source_bytes
 from millwright.session import session_settings
 from millwright.sources.scratch import materialize
+from tests.building import at, column, frame, one_machine
 from tests.comparing import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("large_cluster")
@@ -95,3 +96,18 @@ def test_all_features_take_one_shuffle_and_agree_with_the_health_score(awkward,
     features, health = feature_table(with_holes), health_score(with_holes).drop("sensors")
     assert shuffles(features) == 1
     assert_same_rows(features.select(health.columns).dropna().distinct(), health)
+
+
+def test_a_loaded_log_is_written_by_tasks_that_follow_its_size(awkward, warehouse, tasks):
+    warehouse.readings.load(awkward.readings)
+    assert len(warehouse.readings.read().inputFiles()) >= tasks
+    assert warehouse.readings.read().count() == awkward.readings.count()
+
+
+def test_a_backfill_finds_single_free_minutes_in_a_full_day(spark, warehouse):
+    free = [0, 31, 32, 59, 60, 1439]
+    plant = one_machine(spark, [(at(minutes=n), "flow", 1, None, at()) for n in range(1440) if n not in free])
+    warehouse.readings.load(plant.readings)
+    uploads = frame(spark, [(1, str(at(minutes=n, seconds=5)), "flow", "2") for n in range(1441)], "inbound_readings")
+    inserted = ingest.backfill_readings(uploads, plant.tags, warehouse)
+    assert column(inserted, "minute_start") == [at(minutes=n) for n in (*free, 1440)]
