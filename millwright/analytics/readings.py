@@ -13,7 +13,7 @@ from millwright.functions.states import failure_labels, known_info, machine_stat
 from millwright.functions.tallies import has_value, mean_value, merged, tally_of_reading
 from millwright.operators.partitions import by_size
 from millwright.operators.reducing import reduce_in_tasks
-from millwright.operators.timeline import runs
+from millwright.operators.timeline import SENSOR_SLICE, in_slices, runs
 from millwright.sources.plant import Plant
 
 GRAINS = {"10min": "10 minutes", "1h": "1 hour", "1d": "1 day"}
@@ -138,7 +138,8 @@ def label_means(plant: Plant, labels: tuple[str, ...], every: str = WINDOW) -> D
 
 def value_changes(plant: Plant, labels: tuple[str, ...] = DISCRETE_LABELS) -> DataFrame:
     """Discrete signals shrunk to the samples at which they change. Carrying them forward restores the rest."""
-    samples = greatest_per_time(plant.with_labels(*labels).registered, "tag")
+    signals = plant.with_labels(*labels).registered.select("tag", "time", "value")
+    samples = greatest_per_time(in_slices(signals, "tag", SENSOR_SLICE), "tag", "_slice")
     return runs(samples, "tag", "value").select(
         "tag", F.col("start_time").alias("time"), "value", "previous_value", "samples"
     )

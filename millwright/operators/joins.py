@@ -50,7 +50,7 @@ def lookup(facts: DataFrame, master: DataFrame, key: str, spread_by: str, how: s
     salts = _salts_per_key(facts, key)
     salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copies = master.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    return salted.join(hashed(copies), [key, "_salt"], how).drop("_salt")
 
 
 def _salts_per_key(facts: DataFrame, key: str) -> Column:

@@ -13,22 +13,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwright.functions.clock import floor_time
+from millwright.operators.partitions import by_size
 from millwright.sources.scratch import materialize
 
 # This cuts the busiest key into 144 pieces a day, and leaves at most twice as many edges per day to be pooled.
 SLICE = "10 minutes"
 
+# Most single sensors have so few samples in a short slice that nearly all of them would be edges.
+SENSOR_SLICE = "1 day"
+
 Totals = Mapping[str, Callable[[str], Column]]
 
 
+def in_slices(rows: DataFrame, key: str, slice_length: str = SLICE) -> DataFrame:
+    """Add `_slice` and partition by it and the key. A grouping by both and the next operator share this shuffle."""
+    return rows if "_slice" in rows.columns else by_size(_sliced(rows, slice_length), key, "_slice")
+
+
 def with_previous(samples: DataFrame, key: str, columns: Sequence[str], slice_length: str = SLICE) -> DataFrame:
     """Add `previous`: a struct of `columns` from the key's sample before, or null. Times are distinct per key."""
     order = Window.partitionBy(key, "_slice").orderBy("time")
     before = F.lag(F.struct(*columns)).over(order)
     return (
-        _sliced(samples, slice_length)
+        in_slices(samples, key, slice_length)
         .withColumns({"previous": before, "_has_next": F.lead("time").over(order).isNotNull()})
-        .transform(_pool_edges, F.col("previous").isNotNull() & F.col("_has_next"))
+        .transform(_pool_edges, key, F.col("previous").isNotNull() & F.col("_has_next"))
         .withColumn("previous", F.coalesce("previous", before))
         .drop("_slice", "_has_next")
     )
@@ -44,7 +53,7 @@ def runs(
     `totals` folds further columns with aggregates that can be applied in stages, such as sum, min and max.
     """
     totals = {"last_time": F.max, "samples": F.sum, **(totals or {})}
-    single = _sliced(samples, slice_length).withColumns(
+    single = in_slices(samples, key, slice_length).withColumns(
         {
             "start_time": F.col("time"),
             "last_time": F.col("time"),
@@ -55,7 +64,7 @@ def runs(
     )
     return (
         single.transform(_join_pieces, key, value, totals)
-        .transform(_pool_edges, F.col("previous_value").isNotNull() & F.col("next_start").isNotNull())
+        .transform(_pool_edges, key, F.col("previous_value").isNotNull() & F.col("next_start").isNotNull())
         .transform(_join_pieces, key, value, totals)
         .drop("_slice")
     )
@@ -107,9 +116,9 @@ def _sliced(rows: DataFrame, slice_length: str) -> DataFrame:
     return rows.withColumn("_slice", floor_time("time", slice_length))
 
 
-def _pool_edges(rows: DataFrame, is_inner: Column) -> DataFrame:
+def _pool_edges(rows: DataFrame, key: str, is_inner: Column) -> DataFrame:
     """Move the first and last row of every slice into one pool per key, where each lies next to its neighbour."""
-    return rows.withColumn("_slice", F.when(is_inner, F.col("_slice")))
+    return by_size(rows.withColumn("_slice", F.when(is_inner, F.col("_slice"))), key, "_slice")
 
 
 def _join_pieces(pieces: DataFrame, key: str, value: str, totals: Totals) -> DataFrame:

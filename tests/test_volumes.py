@@ -111,3 +111,9 @@ def test_a_backfill_finds_single_free_minutes_in_a_full_day(spark, warehouse):
     uploads = frame(spark, [(1, str(at(minutes=n, seconds=5)), "flow", "2") for n in range(1441)], "inbound_readings")
     inserted = ingest.backfill_readings(uploads, plant.tags, warehouse)
     assert column(inserted, "minute_start") == [at(minutes=n) for n in (*free, 1440)]
+
+
+def test_changes_are_found_without_sorting_the_log_in_tasks_that_follow_its_size(awkward, tasks):
+    changes = readings.value_changes(awkward)
+    assert "SortMergeJoin" not in plan_of(changes) and shuffles(changes) == 4
+    assert changes.rdd.getNumPartitions() >= tasks
