@@ -10,7 +10,7 @@ from millwright.functions.numbers import finite, or_zero
 from millwright.functions.rules import first_match, translate
 from millwright.functions.sensors import LEAKAGE_KEYWORDS, RATE_KEYWORDS, STRESS_KEYWORDS, has_name, tag_kind
 from millwright.functions.text import first_keyword
-from millwright.operators.timeline import with_previous
+from millwright.operators.timeline import SENSOR_SLICE, in_slices, with_previous
 from millwright.sources.plant import Plant, latest
 
 # The minutes expected between two samples, by label.
@@ -99,6 +99,7 @@ def sampling_cadence(plant: Plant, expected: dict[str, int] = SAMPLING_MINUTES)
     samples = (
         plant.with_labels(*expected)
         .registered.select("tag", translate(F.col("label"), expected).alias("expected_minutes"), "time")
+        .transform(in_slices, "tag", SENSOR_SLICE)
         .distinct()
     )
     step, period = F.col("step"), F.col("expected_minutes")

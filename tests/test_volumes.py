@@ -10,6 +10,7 @@ from millwright.analytics import readings
 from millwright.analytics.dataset import dataset_rows
 from millwright.analytics.features import feature_table, health_score
 from millwright.analytics.matrix import feature_scales, scaled_matrix
+from millwright.analytics.quality import sampling_cadence
 from millwright.jobs import ingest
 from millwright.jobs.dataset import store_dataset
 from millwright.jobs.features import build_features
@@ -117,3 +118,8 @@ def test_changes_are_found_without_sorting_the_log_in_tasks_that_follow_its_size
     changes = readings.value_changes(awkward)
     assert "SortMergeJoin" not in plan_of(changes) and shuffles(changes) == 4
     assert changes.rdd.getNumPartitions() >= tasks
+
+
+def test_the_cadence_drops_repeats_in_the_shuffle_that_orders_the_samples(awkward):
+    # Two for the sides of the join, two for slices and their edges, and two for the counts of gaps.
+    assert shuffles(sampling_cadence(awkward)) == 6
