@@ -198,7 +198,8 @@ class ChangeLog(Table):
 
     def _current(self, manifest: Manifest, folders: Sequence[Folder]) -> DataFrame:
         is_newest = F.col(BATCH) == F.max(BATCH).over(Window.partitionBy(*self.key))
-        return self._scan(manifest.schema, folders).withColumn(BATCH, is_newest).filter(BATCH).drop(BATCH)
+        versions = by_size(self._scan(manifest.schema, folders), *self.key)
+        return versions.withColumn(BATCH, is_newest).filter(BATCH).drop(BATCH)
 
 
 def days_of(rows: DataFrame, time: str) -> set[str]:

@@ -3,31 +3,57 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from millwright.functions.clock import window_start
 from millwright.functions.numbers import finite
-from millwright.functions.states import any_failure_labels, failure_labels
+from millwright.functions.states import failure_labels
+from millwright.functions.tallies import tally_of_reading
 from millwright.ml.examples import TARGET
 from millwright.ml.machine_models import score_windows
 from millwright.operators.joins import join_master
+from millwright.operators.partitions import shuffle_partitions
+from millwright.operators.reducing import reduce_in_tasks
 from millwright.sources.plant import Plant
 from millwright.sources.scratch import materialize
 from millwright.sources.warehouse import MACHINE_WINDOW, Warehouse
 from millwright.streaming.sink import changes_writer
+from millwright.streaming.state import with_daily_state
+
+# An increment writes one more file a day for so many shuffle partitions.
+PARTITIONS_PER_FILE = 32
 
 
 def window_means(plant: Plant, warehouse: Warehouse) -> DataStreamWriter:
     """Keep in `live_windows` each tag's count, mean and labels per window. A late reading corrects its window."""
     table, sensors = warehouse.live_windows, plant.sensors.select("tag", "location_id")
-    means = plant.readings.groupBy("tag", window_start()).agg(
-        F.count("*").alias("reading_count"), F.avg(finite()).alias("mean_value"), *any_failure_labels()
+    labels, totals = failure_labels(), ("reading_count", "finite_count", "finite_sum")
+    folds = dict.fromkeys(totals, "sum") | dict.fromkeys(labels, "max")
+
+    def add_up(arrived: pa.Table, known: pa.Table) -> tuple[pa.Table, pa.Table]:
+        is_touched = pc.is_in(known["cell"], arrived["cell"])
+        parts = pa.concat_tables([known.filter(is_touched), arrived.select(known.column_names)])
+        sums = parts.group_by("cell", use_threads=False).aggregate(list(folds.items()))
+        sums = sums.select(["cell", *map("_".join, folds.items())]).rename_columns(known.column_names)
+        names = arrived.select(["tag", "window_start"]).take(pc.index_in(sums["cell"], arrived["cell"]))
+        changed = pa.table(names.columns + sums.columns, names.column_names + sums.column_names)
+        return changed, pa.concat_tables([known.filter(pc.invert(is_touched)), sums])
+
+    tallies = plant.readings.withColumns(labels).select("tag", window_start(), *tally_of_reading(), *labels)
+    tallies = reduce_in_tasks(tallies.select("tag", "window_start", *folds), folds)
+    mean = F.try_divide("finite_sum", "finite_count").alias("mean_value")
+    means = with_daily_state(tallies, "window_start", list(folds), add_up).select(
+        "tag", "window_start", "reading_count", mean, *labels
     )
 
     def located(changed: DataFrame) -> DataFrame:
-        return join_master(changed, sensors, "tag").select("tag", *MACHINE_WINDOW, *changed.columns[2:])
+        rows = join_master(changed, sensors, "tag").select("tag", *MACHINE_WINDOW, *changed.columns[2:])
+        # A stream with state ignores the table's hint to rebalance, so every task would write a file for every day.
+        files_per_day = 1 + shuffle_partitions(changed.sparkSession) // PARTITIONS_PER_FILE
+        return rows.repartition(F.to_date("window_start"), F.pmod(F.xxhash64("tag"), F.lit(files_per_day)))
 
     return changes_writer(means, warehouse.checkpoint("window_means"), (table, located))
 

@@ -192,3 +192,8 @@ def test_first_readings_are_stored_unchanged(spark, warehouse):
     plant = one_machine(spark, [(time, "flow", value, None, at()) for time, value in 2 * values])
     replay(plant, warehouse, readings.first_per_minute)
     assert repr(tuples(warehouse.live_readings.read(), "time", "value")) == repr(values)
+
+
+def test_the_windows_of_a_sensor_take_one_state_record_a_day(spark, warehouse, inbox):
+    assert state_records(spark, warehouse, inbox, windows.window_means) == 2
+    assert tuples(warehouse.live_windows.read(), "mean_value") == [(start + 4.5,) for start in range(0, 2 * 1440, 10)]
