@@ -11,10 +11,11 @@ from millwright.analytics.dataset import dataset_rows
 from millwright.analytics.features import feature_table, health_score
 from millwright.analytics.matrix import feature_scales, scaled_matrix
 from millwright.analytics.quality import sampling_cadence
+from millwright.functions.arrays import SMALL_MAP, values_for_keys
 from millwright.jobs import ingest
 from millwright.jobs.dataset import store_dataset
 from millwright.jobs.features import build_features
-from millwright.ml.examples import feature_layouts, feature_vectors, stratified_split
+from millwright.ml.examples import feature_layouts, feature_vectors, stratified_split, window_cells
 from millwright.operators.sizes import source_bytes
 from millwright.session import session_settings
 from millwright.sources.scratch import materialize
@@ -123,3 +124,17 @@ def test_changes_are_found_without_sorting_the_log_in_tasks_that_follow_its_size
 def test_the_cadence_drops_repeats_in_the_shuffle_that_orders_the_samples(awkward):
     # Two for the sides of the join, two for slices and their edges, and two for the counts of gaps.
     assert shuffles(sampling_cadence(awkward)) == 6
+
+
+def test_examples_from_the_log_are_never_unpacked_and_equal_those_of_the_dataset(awkward):
+    layouts = materialize(feature_layouts(awkward.sensors))
+    vectors = feature_vectors(window_cells(awkward), layouts)
+    assert "Generate inline" not in plan_of(vectors)
+    flat = "location_id", "window_start", "is_pre_failure", "posexplode(vector)"
+    assert_same_rows(vectors.selectExpr(*flat), feature_vectors(dataset_rows(awkward), layouts).selectExpr(*flat))
+
+
+def test_small_and_large_maps_give_their_values_in_the_order_of_the_keys(spark):
+    rows = [([(str(n), n) for n in range(size)], ["7", "absent", "2"]) for size in (SMALL_MAP, SMALL_MAP + 1)]
+    found = frame(spark, rows, "cells map<string, int>, tags array<string>").select(values_for_keys("cells", "tags"))
+    assert [row[0] for row in found.collect()] == [[7, None, 2]] * 2
